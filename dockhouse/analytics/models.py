@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +60,7 @@ def trip_durations(trips: DataFrame, observed: DataFrame, split: str | datetime)
     if median is None:
         predicted = held_out.withColumn("predicted_seconds", F.lit(None).cast("double"))
     else:
-        regression = LinearRegression(solver="normal", regParam=1e-4)
+        regression = GeneralizedLinearRegression(family="gaussian", regParam=1e-4)
         model = regression.fit(training.select("features", F.log("tripduration").alias("label")))
         seconds = _clamped("exp(prediction)", SHORTEST_TRIP, LONGEST_TRIP, median)
         predicted = model.transform(held_out).withColumn("predicted_seconds", F.expr(seconds))

@@ -6,7 +6,7 @@ object as text, count ``true`` as 1 and cut 2.7 down to 2.
 """
 
 from dockhouse.functions.clock import from_epoch_seconds
-from dockhouse.functions.fields import fit, matches_whole
+from dockhouse.functions.fields import matches_whole, spells
 from dockhouse.functions.quoting import literal
 
 _LAST_EPOCH_SECOND = 9_999_999_999
@@ -77,15 +77,16 @@ def _text_at(document: str, path: str) -> str:
 
 
 def _number_at(document: str, path: str, data_type: str) -> str:
-    spelled = fit(_get(document, path, "string"), data_type)
-    plain = _get(document, path, data_type)
-    return f"IF({_type_at(document, path)} IN ('STRING', 'BOOLEAN'), {spelled}, {plain})"
+    # Objects, arrays and nulls need no test of their own: they fail the cast.
+    unquoted = f"NOT contains('STRING or BOOLEAN', {_type_at(document, path)})"
+    spelled = spells(_get(document, path, "string"), "double")
+    return f"IF({unquoted} OR {spelled}, {_get(document, path, data_type)}, NULL)"
 
 
 def _time_at(document: str, path: str) -> str:
-    seconds, text = _number_at(document, path, "double"), _get(document, path, "string")
+    seconds, text = _get(document, path, "double"), _get(document, path, "string")
     return f"""CASE
-        WHEN {seconds} BETWEEN 0 AND {_LAST_EPOCH_SECOND} AND {seconds} % 1 = 0
+        WHEN {_number_at(document, path, "double")} % 1 = 0 AND {seconds} BETWEEN 0 AND {_LAST_EPOCH_SECOND}
         THEN {from_epoch_seconds(f"CAST({seconds} AS BIGINT)")}
         WHEN {matches_whole(text, _ISO_UTC)} THEN try_cast(left({text}, 19) AS TIMESTAMP_NTZ)
     END"""

@@ -58,14 +58,18 @@ def field(position: int, fields: str = "fields") -> str:
     return f"""replace(nullif(get({fields}, {position - 1}), ''), '""', '"')"""
 
 
+def spells(text: str, kind: str) -> str:
+    """Whether the text has the form of a type's values, named without precision or scale."""
+    if kind not in _SPELLINGS:
+        raise ValueError(f"text cannot be read as {kind}")
+    return matches_whole(text, _SPELLINGS[kind])
+
+
 def fit(text: str, data_type: str) -> str:
     """The text as a value of ``data_type``, or null if it does not spell one."""
     kind, _, size = data_type.lower().removesuffix(")").partition("(")
     if kind == "string":
         return text
     if kind == "varchar":
-        return f"CASE WHEN char_length({text}) <= {int(size)} THEN {text} END"
-    if kind not in _SPELLINGS:
-        raise ValueError(f"text cannot be read as {data_type}")
-    spelled_right = matches_whole(text, _SPELLINGS[kind])
-    return f"CASE WHEN {spelled_right} THEN try_cast({text} AS {data_type}) END"
+        return f"IF(char_length({text}) <= {int(size)}, {text}, NULL)"
+    return f"IF({spells(text, kind)}, try_cast({text} AS {data_type}), NULL)"

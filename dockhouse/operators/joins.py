@@ -1,6 +1,7 @@
 """Joins of a large table to readings and to updates."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -63,20 +64,23 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     """``target`` after applying ``updates``, which has the same columns and one row per key.
 
     Every target row with the key of an update takes all its values, an update without a match is
-    added, and null keys match nothing. ``merge_action`` is 'updated', 'inserted' or 'kept'. This is
-    two one-sided joins because Spark cannot split the hot keys of a full outer join.
+    added, and null keys match nothing. ``merge_action`` is 'updated', 'inserted' or 'kept'.
+
+    Each action is a join of its own. The kept rows, which are most, meet only the keys of the updates
+    and are not shuffled while those are few. Spark can also split the hot keys of these joins,
+    which it cannot do for one full outer join.
     """
     keys = list(keys)
-    updates = updates.select(*target.columns)
-    source = broadcast_if_small(updates)
-    replacements = source.select(*keys, F.struct(*target.columns).alias("_new"))
-    existing = target.join(replacements, keys, "left").select(
-        F.coalesce("_new", F.struct(*target.columns)).alias("_row"),
-        F.expr("IF(_new IS NULL, 'kept', 'updated') AS merge_action"),
-    )
-    matched = target.select(*keys).join(source.select(*keys), keys, "left_semi").distinct()
-    added = source.join(matched, keys, "left_anti").withColumn("merge_action", F.lit("inserted"))
-    return existing.select("_row.*", "merge_action").unionByName(added)
+    updates = materialize(updates.select(*target.columns))
+    update_keys = broadcast_if_small(updates.select(*keys))
+    matched = target.select(*keys).join(update_keys, keys, "left_semi")
+    actions = {
+        "kept": target.join(update_keys, keys, "left_anti"),
+        "updated": matched.join(updates, keys),
+        "inserted": updates.join(matched.distinct(), keys, "left_anti"),
+    }
+    parts = (rows.select(*target.columns, F.lit(action).alias("merge_action")) for action, rows in actions.items())
+    return reduce(DataFrame.union, parts)
 
 
 def _bytes_in_memory(field: StructField) -> Column:

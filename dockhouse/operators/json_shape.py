@@ -1,4 +1,4 @@
-"""Discovering what JSON documents hold, from a variant column named ``document``."""
+"""Discovering which paths, types and keys JSON documents hold."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,16 +6,22 @@ from pyspark.sql import functions as F
 from dockhouse.functions.documents import elements, json_type, members
 from dockhouse.storage import materialize
 
+# In valid JSON, each of these runs from the end of the last match through the next string value,
+# or the next number, and captures what comes before it.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_THROUGH_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+_THROUGH_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)[0-9-][0-9.eE+-]*+'
+
 _CHILDREN = f"""coalesce(
     transform(map_entries({members("node.value")}), m -> (node.path || '.' || m.key AS path, m.value)),
     transform({elements("node.value")}, e -> (node.path || '[]' AS path, e AS value)),
     array())"""
 
-# Walks a document level by level and lists each of its values as 'type path'. It cannot be deeper
+# Walks a skeleton level by level and lists each of its values as 'type path'. It cannot be deeper
 # than it has opening brackets, and the steps after the last level do nothing.
-_VALUES = f"""aggregate(
-    sequence(0, regexp_count(to_json(document), '[\\\\[{{]')),
-    (array(('$' AS path, document AS value)) AS level, CAST(array() AS ARRAY<STRING>) AS seen),
+_TYPED_PATHS = f"""aggregate(
+    sequence(0, length(skeleton) - length(translate(skeleton, '[{{', ''))),
+    (array(('$' AS path, parse_json(skeleton) AS value)) AS level, CAST(array() AS ARRAY<STRING>) AS seen),
     (walk, step) -> IF(size(walk.level) = 0, walk, (
         flatten(transform(walk.level, node -> {_CHILDREN})) AS level,
         walk.seen || transform(walk.level, node -> {json_type("node.value")} || ' ' || node.path) AS seen)),
@@ -25,14 +31,15 @@ _VALUES = f"""aggregate(
 def path_profile(documents: DataFrame) -> DataFrame:
     """Per path and JSON type at any depth, how many values there are and in how many documents.
 
-    Paths look like ``$.weather[].main``. Documents of the same shape are counted together before
-    their paths are spread into rows, so little is shuffled.
+    ``documents`` has valid JSON in ``line``. Paths look like ``$.weather[].main``. With strings and
+    numbers blanked out most documents are equal, so these skeletons are counted first and each
+    distinct one is walked once.
     """
-    shapes = documents.selectExpr(f"{_VALUES} AS shape").groupBy("shape").count()
-    entries = shapes.selectExpr(
-        "count", "inline(array((shape AS entries, false AS once), (array_distinct(shape) AS entries, true AS once)))"
-    ).selectExpr("count", "once", "explode(entries) AS entry")
-    totals = entries.groupBy("entry").agg(
+    blanked = F.regexp_replace(F.col("line").cast("string"), _THROUGH_STRING_VALUE, '$1""')
+    skeleton = F.regexp_replace(blanked, _THROUGH_NUMBER, "$1 0").alias("skeleton")
+    shapes = documents.groupBy(skeleton).count().selectExpr("count", f"{_TYPED_PATHS} AS shape")
+    entries = shapes.selectExpr("count", "stack(2, false, shape, true, array_distinct(shape)) AS (once, shape)")
+    totals = entries.selectExpr("count", "once", "explode(shape) AS entry").groupBy("entry").agg(
         F.expr("sum(count) FILTER (WHERE NOT once) AS value_count"),
         F.expr("sum(count) FILTER (WHERE once) AS document_count"),
     )
@@ -45,15 +52,14 @@ def path_profile(documents: DataFrame) -> DataFrame:
 
 
 def key_presence(documents: DataFrame) -> DataFrame:
-    """Per top-level key of the objects, how often it has a value, is null or is absent."""
+    """Per top-level key of the objects in ``document``, how often it has a value, is null or is absent."""
     objects = documents.selectExpr(f"{members('document')} AS members")
     # Every object also counts once under the null key, which gives their number in the same pass.
     entries = objects.selectExpr("""inline(array_append(
         transform(map_entries(members), m -> (m.key AS key_name, is_variant_null(m.value) AS is_null)),
         NULL))""")
-    counts = materialize(
-        entries.groupBy("key_name").agg(F.count("*").alias("present"), F.count_if("is_null").alias("null_count"))
-    )
+    keys = entries.groupBy("key_name")
+    counts = materialize(keys.agg(F.count("*").alias("present"), F.count_if("is_null").alias("null_count")))
     object_count = counts.where("key_name IS NULL").select("present").scalar()
     return counts.where("key_name IS NOT NULL").select(
         "key_name",

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from dockhouse.analytics.trips import durations_with_age, starts_between
+from dockhouse.plans.warehouse import piped_trips
 from dockhouse.schemas import DURATION_BY_AGE, TRIP, TRIP_COLUMNS
 from dockhouse.streaming.tasks import IncrementalTask, Task
 from dockhouse.tables.database import Database
@@ -24,7 +25,7 @@ def subset_task(database: Database) -> Task:
     return Task(database.create_table("trip_subset", TRIP), target, durations_with_age)
 
 
-def feed_task(piped_trips: Table) -> IncrementalTask:
-    """Appends what a pipe has loaded since the last run to ``feed_durations_by_age``."""
-    target = piped_trips.database.create_table("feed_durations_by_age", DURATION_BY_AGE)
-    return IncrementalTask(piped_trips, target, durations_with_age)
+def feed_task(database: Database) -> IncrementalTask:
+    """Appends what the pipe has loaded since the last run to ``feed_durations_by_age``."""
+    target = database.create_table("feed_durations_by_age", DURATION_BY_AGE)
+    return IncrementalTask(piped_trips(database), target, durations_with_age)

@@ -1,7 +1,5 @@
 """The bike-share warehouse: from staged files to tables, views and the report by rider age."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from dockhouse.sources.loader import Loader
 from dockhouse.sources.stages import Stage
 from dockhouse.streaming.pipes import Pipe
 from dockhouse.tables.database import Database
+from dockhouse.tables.table import Table
 
 
 def trip_loader(database: Database, stage: Stage) -> Loader:
@@ -26,9 +25,14 @@ def weather_loader(database: Database, stage: Stage) -> Loader:
     return Loader(database.create_table("weather", WEATHER), stage, JsonFormat(), computed)
 
 
+def piped_trips(database: Database) -> Table:
+    """Declares the table that the pipe fills."""
+    return database.create_table("piped_trips", TRIP_WITH_ORIGIN)
+
+
 def trip_pipe(database: Database, stage: Stage) -> Pipe:
-    """Declares the table ``piped_trips`` and the pipe that appends arriving CSV files to it."""
-    return Pipe("trip_pipe", Loader(database.create_table("piped_trips", TRIP_WITH_ORIGIN), stage))
+    """The pipe that appends arriving CSV files to ``piped_trips``."""
+    return Pipe("trip_pipe", Loader(piped_trips(database), stage))
 
 
 def load_all(
@@ -74,6 +78,15 @@ def age_report(database: Database, stage: Stage, city_id: int = HOME_CITY_ID) ->
     return ridership.minutes_by_age(database.read("trips"), observed)
 
 
+def reject_summary(database: Database) -> DataFrame:
+    """Per table, reason and column: the records in quarantine and the files that they came from."""
+    trips, weather = (
+        database.read(f"{name}_rejects").withColumn("table_name", F.lit(name)) for name in ("trips", "weather")
+    )
+    faults = trips.union(weather).groupBy("table_name", "reject_reason", "reject_column")
+    return faults.agg(F.count("*").alias("record_count"), F.count_distinct("file_path").alias("file_count"))
+
+
 def _summary(loader: Loader) -> DataFrame:
     return loader.target.spark.sql(f"""
         SELECT '{loader.target.name}' AS table_name,

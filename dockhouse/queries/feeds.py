@@ -58,7 +58,7 @@ def task_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     early, late = split_by_staging_time(_feed_files(spark, data_dir), PAUSE_AT)
     database, stage = staged(early)
     pipe = trip_pipe(database, stage)
-    task = feed_task(pipe.loader.target)
+    task = feed_task(database)
     pipe.catch_up(stage.arrivals())
     task.run()
     stage.put(late)

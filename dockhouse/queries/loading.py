@@ -30,6 +30,21 @@ def files_to_age_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.age_report(*_staged_trips_and_weather(spark, data_dir))
 
 
+def warehouse_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every table and view of the loaded warehouse with its columns and its row count."""
+    database, stage = _staged_trips_and_weather(spark, data_dir)
+    warehouse.load_all(database, stage)
+    warehouse.define_views(database)
+    return database.inventory()
+
+
+def load_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load trips and weather, and count what went into quarantine by reason and column."""
+    database, stage = _staged_trips_and_weather(spark, data_dir)
+    warehouse.load_all(database, stage)
+    return warehouse.reject_summary(database)
+
+
 def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged trip and weather files with their sizes and staging times."""
     _, stage = _staged_trips_and_weather(spark, data_dir)

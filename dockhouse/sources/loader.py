@@ -6,15 +6,13 @@ import logging
 from collections.abc import Mapping
 from enum import StrEnum
 
-import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhouse.functions.fields import matches_whole
 from dockhouse.functions.quoting import identifier
 from dockhouse.sources.formats import ACCEPTED, REJECT, CsvFormat, FileFormat, named_format, rejected
-from dockhouse.sources.stages import MAX_NAMED_FILES, Stage
+from dockhouse.sources.stages import MAX_NAMED_FILES, Stage, path_table
 from dockhouse.storage import Folder
 from dockhouse.tables.table import Table
 
@@ -29,10 +27,6 @@ LOAD_HISTORY = (
 _ORIGIN_COLUMNS = ("file_path", "load_id")
 _RESERVED_COLUMNS = {"line", "fields", "record_text", "reject_reason", "reject_column", "accepted"}
 
-# One task must unpack a whole gzip file. Above this size it hands the lines on for parsing.
-_LARGE_GZIP_BYTES = 32 << 20
-_GZIP_BYTES_PER_TASK = 4 << 20
-
 
 class OnError(StrEnum):
     """What a rejected record does to its load."""
@@ -109,15 +103,21 @@ class Loader:
     def load_files(self, files: DataFrame, *, force: bool = False, loaded_by: str = "copy") -> int:
         """Load the files in the ``file_path`` column. Those that are not staged are passed over."""
         self._publish()
-        size = F.col("stored_bytes") if "stored_bytes" in files.columns else F.lit(0)
-        pending = files.select("file_path", size).distinct()
+        is_listing = "stored_bytes" in files.columns
+        size = F.max("stored_bytes") if is_listing else F.lit(None)
+        pending = files.groupBy("file_path").agg(size.alias("stored_bytes"))
         if not force and self.history.last_batch():
             pending = pending.join(self.loaded_files().select("file_path"), "file_path", "left_anti")
         read, last_path = 0, ""
         while True:
             remaining = pending.where(F.col("file_path") > last_path)
             page = remaining.orderBy("file_path").take(self.files_per_commit)
-            read += self._load_page(dict(page), loaded_by)
+            sizes = dict(page)
+            if sizes and not is_listing:
+                sizes = self.stage.sizes(sizes.keys())
+            if sizes:
+                self._load(sizes, loaded_by)
+            read += len(sizes)
             if len(page) < self.files_per_commit:
                 return read
             last_path = page[-1].file_path
@@ -128,7 +128,7 @@ class Loader:
 
     def validate(self, below: str = "") -> DataFrame:
         """The records that a load would reject, with the reason. Nothing is loaded."""
-        return rejected(self._parse(self.stage.read(below)))
+        return rejected(self._parse(self.stage.read_listed(self.stage.list(below))))
 
     def _parse(self, lines: DataFrame) -> DataFrame:
         if self.select is None:
@@ -140,43 +140,17 @@ class Loader:
         examined = self.file_format.examine(lines)
         return examined.selectExpr("file_path", "line", "reject_reason", "reject_column", *values)
 
-    def _read(self, sizes: dict[str, int]) -> DataFrame:
-        large = {p: n for p, n in sizes.items() if p.endswith(".gz") and n > _LARGE_GZIP_BYTES}
-        lines = self.stage.read_named(path for path in sizes if path not in large)
-        if not large:
-            return lines
-        tasks = sum(large.values()) // _GZIP_BYTES_PER_TASK + 1
-        spread = self.stage.read_named(large).repartition(tasks, F.monotonically_increasing_id())
-        return lines.union(spread)
-
-    def _load_page(self, sizes: dict[str, int], loaded_by: str) -> int:
-        if not sizes:
-            return 0
-        try:
-            lines = self._read(sizes)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            listed = self.stage.list().join(self._paths(sizes), "file_path", "left_semi")
-            staged = dict(listed.select("file_path", "stored_bytes").take(len(sizes)))
-            if len(staged) == len(sizes):
-                raise
-            log.warning("%d files are not in the stage", len(sizes) - len(staged))
-            return self._load_page(staged, loaded_by)
-
+    def _load(self, sizes: dict[str, int], loaded_by: str) -> None:
         load_id = self.target.last_batch() + 1
         work = self.target.database.work_folder()
-        self._write_results(lines, self._paths(sizes), load_id, loaded_by, work)
+        self._write_results(sizes, load_id, loaded_by, work)
         work.move_to(self._committed())
         self._publish()
         log.info("load %d of %s read %d files", load_id, self.target.name, len(sizes))
-        return len(sizes)
 
-    def _write_results(
-        self, lines: DataFrame, paths: DataFrame, load_id: int, loaded_by: str, work: Folder
-    ) -> None:
+    def _write_results(self, sizes: dict[str, int], load_id: int, loaded_by: str, work: Folder) -> None:
         """Write the attempts into ``work``, with ``_rows`` and ``_rejects`` beside them."""
-        records = self._parse(lines).selectExpr(
+        records = self._parse(self.stage.read_named(sizes)).selectExpr(
             *map(identifier, self._types),
             "file_path",
             f"{load_id}L AS load_id",
@@ -188,6 +162,7 @@ class Loader:
         parsed = self.target.database.work_folder()
         records.write.partitionBy("accepted").parquet(parsed.path)
         written = self.target.spark.read.schema(records.schema).parquet(parsed.pattern)
+        paths = path_table(self.target.spark, sizes).coalesce(1)
         self._attempts(written, paths, load_id, loaded_by).write.parquet(work.path)
 
         rows, rejects = (parsed / "accepted=true").create(), parsed / "accepted=false"
@@ -219,9 +194,6 @@ class Loader:
             F.expr(f"IF({failed}, 0, records - rejected) AS row_count"),
         )
 
-    def _paths(self, sizes: dict[str, int]) -> DataFrame:
-        return self.target.spark.createDataFrame(pa.table({"file_path": list(sizes)})).coalesce(1)
-
     def _committed(self) -> Folder:
         return self.history.location() / "_committed"
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Mapping
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhouse.operators.joins import broadcast_if_small
+from dockhouse.settings import session_default
 from dockhouse.sources.upload import stored_name, write_files
 from dockhouse.storage import Folder, without_wildcards
 from dockhouse.tables.database import Database
@@ -15,6 +18,11 @@ from dockhouse.tables.database import Database
 # The most file names that are handed to one scan as a list.
 MAX_NAMED_FILES = 50_000
 
+_GZIP_RATIO = 6
+_SPLIT_BYTES = 128 << 20
+_MIN_TASK_BYTES = 4 << 20
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _UPLOAD = "file_path string, staged_at timestamp_ntz"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -75,8 +83,7 @@ class Stage:
 
     def list(self, below: str = "") -> DataFrame:
         """``file_path``, ``stored_bytes`` and ``modified_at`` of the files, without opening any."""
-        files = self.spark.read.load(self._paths_below(below), "binaryFile", recursiveFileLookup=True)
-        return self._described(files)
+        return self._described(self._scan("binaryFile", self._paths_below(below)))
 
     def list_with_staging_times(self, below: str = "") -> DataFrame:
         """The listing with ``staged_at``: the time given to ``put``, else the file's own."""
@@ -102,17 +109,44 @@ class Stage:
         """
         return self._lines(self._paths_below(below))
 
-    def read_named(self, file_paths: Iterable[str]) -> DataFrame:
-        """The lines of the named files, without listing the rest of the stage."""
-        return self._lines([self._reader_path(path) for path in file_paths])
+    def sizes(self, file_paths: Collection[str]) -> dict[str, int]:
+        """The stored bytes of those of the named files that are there."""
+        try:
+            found = self._described(self._scan("binaryFile", [self._reader_path(p) for p in file_paths]))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            found = self.list()
+        named = found.join(path_table(self.spark, file_paths), "file_path", "left_semi")
+        return dict(named.select("file_path", "stored_bytes").collect())
+
+    def read_named(self, sizes: Mapping[str, int]) -> DataFrame:
+        """The lines of the files with these paths and sizes, without listing the rest of the stage.
+
+        Spark reads a gzip file, or one split of a plain file, in a single task. Where that is far
+        more than one core's share, the task only reads and hands the lines on for parsing.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        text = {path: size * (_GZIP_RATIO if path.endswith(".gz") else 1) for path, size in sizes.items()}
+        share = max(sum(text.values()) / cores, _MIN_TASK_BYTES)
+        large = {
+            path: size
+            for path, size in text.items()
+            if (size if path.endswith(".gz") else min(size, _SPLIT_BYTES)) > 2 * share
+        }
+        lines = self._lines([self._reader_path(path) for path in sizes if path not in large])
+        if not large:
+            return lines
+        tasks = max(cores, sum(large.values()) // _SPLIT_BYTES)
+        spread = self._lines([self._reader_path(path) for path in large])
+        return lines.union(spread.repartition(tasks, F.monotonically_increasing_id()))
 
     def read_listed(self, files: DataFrame, max_named: int = MAX_NAMED_FILES) -> DataFrame:
-        """The lines of the files whose ``file_path`` is in ``files``, however many they are."""
-        paths = files.select("file_path")
-        named = paths.take(max_named + 1)
-        if len(named) <= max_named:
-            return self.read_named(sorted({row.file_path for row in named}))
-        return self.read().join(broadcast_if_small(paths), "file_path", "left_semi")
+        """The lines of the files in a listing. If they are too many to name, a join picks them."""
+        listed = files.select("file_path", "stored_bytes").orderBy("file_path").take(max_named + 1)
+        if len(listed) <= max_named:
+            return self.read_named(dict(listed))
+        return self.read().join(broadcast_if_small(files.select("file_path")), "file_path", "left_semi")
 
     def _reader_path(self, file_path: str) -> str:
         name = stored_name(file_path) if self.managed else file_path
@@ -131,8 +165,12 @@ class Stage:
         return [path] if self.folder.holds(path.removeprefix(f"{self.folder.pattern}/")) else []
 
     def _lines(self, paths: list[str]) -> DataFrame:
-        text = self.spark.read.text(paths, recursiveFileLookup=True)
-        return text.select(self._file_path(), F.col("value").alias("line"))
+        return self._scan("text", paths).select(self._file_path(), F.col("value").alias("line"))
+
+    def _scan(self, source: str, paths: list[str]) -> DataFrame:
+        # By default Spark checks each path in a task of its own, which outlasts reading small files.
+        with session_default(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            return self.spark.read.load(paths, source, recursiveFileLookup=True)
 
     def _described(self, files: DataFrame) -> DataFrame:
         return files.select(
@@ -150,5 +188,10 @@ class Stage:
         return F.expr(f"IF(contains({encoded}, '%'), {decoded}, {encoded})").alias("file_path")
 
 
+def path_table(spark: SparkSession, file_paths: Collection[str]) -> DataFrame:
+    """A short list of paths as a DataFrame with the column ``file_path``."""
+    return spark.createDataFrame(pa.table({"file_path": pa.array(list(file_paths), pa.string())}))
+
+
 def _percent_decoded(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"

@@ -68,14 +68,12 @@ def write_files(lines: DataFrame, order: list[str], root: str) -> DataFrame:
             "file_path string, piece_no int, piece_name string, staged_at timestamp_ntz",
         )
     )
+    # These rows are tiny but stand for much copying, so a fixed count keeps them out of one task.
+    spread = pieces.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_path")
     # A file has at most one piece per task.
-    files = pieces.groupBy("file_path").agg(
-        F.sort_array(F.collect_list(F.struct("piece_no", "piece_name"))).piece_name.alias("pieces"),
-        F.min("staged_at").alias("staged_at"),
-    )
-    # These rows are tiny but stand for much copying, so they must not be gathered into one task.
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(tasks, "file_path").mapInArrow(
+    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "piece_name"))).piece_name
+    files = spread.groupBy("file_path").agg(in_order.alias("pieces"), F.min("staged_at").alias("staged_at"))
+    return files.mapInArrow(
         lambda batches: _join_pieces(batches, root), "file_path string, staged_at timestamp_ntz"
     )
 
@@ -126,6 +124,7 @@ def _join_pieces(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.Re
                 files.create_dir(target.rpartition("/")[0])
             files.move(_concatenate(files, file["pieces"]), target)
             if len(file["pieces"]) > 1:
+                # The first step of this same upload wrote them, under names of its own making.
                 for piece in file["pieces"]:
                     files.delete_file(piece)
         yield batch.select(["file_path", "staged_at"])

@@ -67,7 +67,7 @@ class Database:
         """What the catalog knows of a table or view: columns, location and properties."""
         self._require(name)
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} AS JSON")
-        return json.loads(described.first()[0])
+        return json.loads(described.collect()[0][0])
 
     def table(self, name: str) -> Table:
         """A table made by ``create_table``, for changing it."""
@@ -165,17 +165,13 @@ class Database:
         return reduce(DataFrame.union, counts)
 
     def inventory(self) -> DataFrame:
-        """One row per column of every table and view, with the number of rows it holds."""
-        names = self.names()
-        columns = [
-            (name, position, field.name, field.dataType.simpleString())
-            for name in names
-            for position, field in enumerate(self.read(name).schema, start=1)
+        """Each table and view with its ``kind``, its ``columns`` and its ``row_count``."""
+        described = [
+            (name, "view" if self._is_view(name) else "table", column_list(self.read(name).schema).lower())
+            for name in self.names()
         ]
-        described = self.spark.createDataFrame(
-            columns, "table_name string, column_no bigint, column_name string, data_type string"
-        )
-        return described.join(self.row_counts(names), "table_name")
+        listed = self.spark.createDataFrame(described, "table_name string, kind string, columns string")
+        return listed.join(self.row_counts(self.names()), "table_name")
 
     def define(self, kind: str, name: str, definition: Mapping) -> None:
         """Keep the definition of a named stage, file format or external table in the catalog."""
@@ -224,6 +220,9 @@ class Database:
         shown = self.spark.sql(f"SHOW TABLES IN {identifier(self.name)}").collect()
         return sorted(row.tableName for row in shown if not row.isTemporary)
 
+    def _is_view(self, name: str) -> bool:
+        return self.details(name)["type"] == "VIEW"
+
     def _drop_numbers(self, name: str) -> list[int]:
         found = (re.fullmatch(rf"{_plain(name)}{_DROPPED}(\d+)", n) for n in self._all_names())
         return [int(match[1]) for match in found if match]
@@ -231,7 +230,7 @@ class Database:
     def _rename(self, old: str, new: str) -> None:
         self._require_free(new)
         self._release(old)
-        kind = "VIEW" if self.details(old)["type"] == "VIEW" else "TABLE"
+        kind = "VIEW" if self._is_view(old) else "TABLE"
         self.spark.sql(f"ALTER {kind} {self.qualified(old)} RENAME TO {self.qualified(new)}")
 
     def _release(self, name: str) -> None:
