@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 # Shorter trips are false starts and longer ones are bikes that were not returned.
 SHORTEST_TRIP, LONGEST_TRIP = 60, 7200
 
+# K-means can settle in a poor local optimum, so the best of a few starts is taken.
+_K_MEANS_STARTS = 3
+
 _KM_PER_DEGREE = 111.2
 _COORDINATES = [f"{end}_station_{axis}" for end in ("start", "end") for axis in ("latitude", "longitude")]
 
@@ -75,11 +78,12 @@ def hourly_demand(trips: DataFrame, observed: DataFrame, is_held_out: Column) ->
     calendar and the weather. The baseline always predicts the mean training count.
     """
     starts = trips.groupBy(F.expr(hour_start("starttime")).alias("hour_start"))
+    features = _vector([*_calendar_features(), *_weather_features()]).alias("features")
     hours = materialize(
         last_of_each_hour(observed, "weather", "temp_avg", "wind_speed")
         .join(starts.agg(F.count("*").alias("trip_count")), "hour_start", "left")
         .fillna(0, "trip_count")
-        .select("hour_start", "trip_count", _vector([*_calendar_features(), *_weather_features()]).alias("features"))
+        .select("hour_start", "trip_count", features)
     )
     training, held_out = hours.where(~is_held_out), hours.where(is_held_out)
 
@@ -106,9 +110,12 @@ def usage_clusters(trips: DataFrame, clusters: int = 4, min_trips: int = 20) ->
         _vector([f"sum(IF(hour = {hour}, count, 0)) / sum(count)" for hour in range(24)]).alias("features"),
     )
     profiles = materialize(stations.where(F.col("trip_count") >= min_trips))
-    if profiles.isEmpty():
+    # Spark's k-means fails unless its seeding steps find as many different points as clusters.
+    clusters = len(profiles.select("features").distinct().take(clusters))
+    if clusters < 2:
         return profiles.selectExpr("station_id", "trip_count", "0L AS cluster_id")
-    model = KMeans(k=clusters, seed=1).fit(profiles)
+    starts = (KMeans(k=clusters, initSteps=clusters, seed=seed) for seed in range(_K_MEANS_STARTS))
+    model = min((start.fit(profiles) for start in starts), key=lambda fit: fit.summary.trainingCost)
     return model.transform(profiles).selectExpr(
         "station_id", "trip_count", "CAST(prediction AS BIGINT) AS cluster_id"
     )

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from dockhouse.plans import rider_ages, warehouse
+from dockhouse.queries.index import by_name
 from dockhouse.schemas import TRIP
 from dockhouse.sources.stages import Stage
 from dockhouse.tables.database import Database
@@ -50,6 +51,12 @@ def feed_task(database: Database, options: argparse.Namespace) -> None:
     rider_ages.feed_task(database).run()
 
 
+def query(database: Database, options: argparse.Namespace) -> None:
+    """Run a ready-made query, store its result as a table of the same name and show the first rows."""
+    result = by_name()[options.name](database.spark, options.data_dir)
+    database.store(options.name, result).read().show()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -79,4 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     period.add_argument("--last", required=True, help="latest start time")
     command(subset_task).add_argument("--run-no", type=int, help="makes a retry of this run harmless")
     command(feed_task)
+    ready_made = command(query)
+    ready_made.add_argument("name", choices=by_name(), metavar="name", help="one of: %(choices)s")
+    ready_made.add_argument("data_dir", help="folder of the input tables")
     return parser

@@ -46,6 +46,5 @@ def from_utc(time: str, zone: str) -> str:
 
 
 def whole_seconds_between(start: str, end: str) -> str:
-    """Seconds from ``start`` to ``end``, rounded down also where they are negative."""
-    micros = f"timestampdiff(MICROSECOND, {start}, {end})"
-    return f"(({micros} - pmod({micros}, 1000000)) DIV 1000000)"
+    """Seconds from ``start`` to ``end``, rounded down. ``timestampdiff`` would use the session's zone."""
+    return f"CAST(floor(CAST(CAST({end} - {start} AS INTERVAL SECOND) AS DECIMAL(18, 6))) AS BIGINT)"

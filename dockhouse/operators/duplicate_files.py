@@ -20,7 +20,7 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     """
     suspects = lines.join(broadcast_if_small(_suspects(lines)), "file_path", "left_semi")
     numbered = running(
-        suspects.selectExpr("file_path", "line_no", "staged_at", "sha2(line, 256) AS digest", "1L AS position"),
+        suspects.selectExpr("* EXCEPT (line)", "sha2(line, 256) AS digest", "1L AS position"),
         F.sum,
         "position",
         keys=["file_path"],

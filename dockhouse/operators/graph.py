@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in itertools.count():
         if links.isEmpty():
             break
-        nearest = F.least(F.expr(f"(xxhash64(source, {seed}), source AS node)"), F.expr(f"(xxhash64(target, {seed}), target AS node)"))
+        nearest = F.least(*(F.expr(f"(xxhash64({end}, {seed}), {end} AS node)") for end in links.columns))
         merged = materialize(links.groupBy("source").agg(F.min(nearest).node).toDF("old", "new"))
         renamed = _renamed(_renamed(links, "source", merged), "target", merged)
         links = materialize(renamed.where("source <> target").distinct())

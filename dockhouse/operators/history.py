@@ -59,7 +59,7 @@ class StatementLog:
         """The version of the one statement with this id."""
         found = self.statements.where(F.col("statement_id") == statement_id).take(2)
         if len(found) != 1:
-            raise LookupError(f"{'several statements have' if found else 'no statement has'} the id {statement_id}")
+            raise LookupError(f"{len(found)} statements found with the id {statement_id}")
         return found[0].version
 
     def find(self, wanted: str | DataFrame) -> DataFrame:

@@ -79,8 +79,8 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
         "updated": matched.join(updates, keys),
         "inserted": updates.join(matched.distinct(), keys, "left_anti"),
     }
-    parts = (rows.select(*target.columns, F.lit(action).alias("merge_action")) for action, rows in actions.items())
-    return reduce(DataFrame.union, parts)
+    parts = (rows.withColumn("merge_action", F.lit(action)) for action, rows in actions.items())
+    return reduce(DataFrame.unionByName, parts).select(*target.columns, "merge_action")
 
 
 def _bytes_in_memory(field: StructField) -> Column:

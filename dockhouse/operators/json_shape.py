@@ -38,7 +38,8 @@ def path_profile(documents: DataFrame) -> DataFrame:
     blanked = F.regexp_replace(F.col("line").cast("string"), _THROUGH_STRING_VALUE, '$1""')
     skeleton = F.regexp_replace(blanked, _THROUGH_NUMBER, "$1 0").alias("skeleton")
     shapes = documents.groupBy(skeleton).count().selectExpr("count", f"{_TYPED_PATHS} AS shape")
-    entries = shapes.selectExpr("count", "stack(2, false, shape, true, array_distinct(shape)) AS (once, shape)")
+    both_ways = "stack(2, false, shape, true, array_distinct(shape)) AS (once, shape)"
+    entries = shapes.selectExpr("count", both_ways)
     totals = entries.selectExpr("count", "once", "explode(shape) AS entry").groupBy("entry").agg(
         F.expr("sum(count) FILTER (WHERE NOT once) AS value_count"),
         F.expr("sum(count) FILTER (WHERE once) AS document_count"),

@@ -7,7 +7,7 @@ rows of each are brought together to connect them.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -74,5 +74,5 @@ def with_previous(
     return connected.drop("_is_first", "_is_last")
 
 
-def _from_start(window, until: int):
+def _from_start(window: WindowSpec, until: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, until)

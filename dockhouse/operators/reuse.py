@@ -26,7 +26,7 @@ class ResultCache:
     def answer(self, query: DataFrame) -> DataFrame:
         """The query's rows. A query that is new is run now and its result kept."""
         if self._enabled and not any(query.sameSemantics(kept) for kept in self._kept):
-            self._kept.append(query.persist(StorageLevel.MEMORY_AND_DISK))
+            self._kept.append(query.unpersist().persist(StorageLevel.MEMORY_AND_DISK))
             query.count()
         return query
 

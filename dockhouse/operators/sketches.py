@@ -24,5 +24,6 @@ def frequent_values(values: DataFrame, min_share: float) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(value, {size}) AS summary"), F.count("*").alias("rows")
     )
     merged = summaries.selectExpr(f"approx_top_k_combine(summary, {size}) AS summary", "sum(rows) AS rows")
-    candidates = merged.selectExpr("rows", f"inline(approx_top_k_estimate(summary, {size})) AS (value, estimate)")
+    estimates = f"inline(approx_top_k_estimate(summary, {size})) AS (value, estimate)"
+    candidates = merged.selectExpr("rows", estimates)
     return candidates.where(F.col("estimate") >= 0.75 * min_share * F.col("rows")).drop("rows")

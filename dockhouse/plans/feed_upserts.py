@@ -30,7 +30,7 @@ def merge_trips(target: Table, lines: DataFrame) -> None:
         .withColumn("record_text", F.expr(f"IF({ACCEPTED}, NULL, line)"))
         .drop("line")
     )
-    rejects = target.database.create_table(f"{target.name}_feed_rejects", f"{REJECT}, line_no bigint")
+    rejects = target.companion("feed_rejects", f"{REJECT}, line_no bigint")
     bad = records.where(f"NOT ({ACCEPTED})").join(rejects.read(), _LINE_KEY, "left_anti")
     rejects.append(bad.select(*rejects.schema.names).distinct())
 

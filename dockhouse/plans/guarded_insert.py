@@ -26,13 +26,9 @@ class GuardedInsert:
         large_enough = (value > self.floor) & ~F.isnan(value)
         stored = F.when(large_enough, value.try_cast(_DECIMAL))
         failed = large_enough & stored.isNull()
-        judged = rows.withColumns(
-            {
-                "status": F.when(failed, "Failed").when(large_enough, "Succeeded.").when(~large_enough, "Too Small"),
-                "num_col1": stored,
-                "error_text": F.when(failed, F.concat(value, F.lit(f" does not fit {_DECIMAL}"))),
-            }
-        )
+        status = F.when(failed, "Failed").when(large_enough, "Succeeded.").when(~large_enough, "Too Small")
+        error = F.when(failed, F.concat(value, F.lit(f" does not fit {_DECIMAL}")))
+        judged = rows.withColumns({"status": status, "num_col1": stored, "error_text": error})
         self.table.append(judged.select("num_col1").where("num_col1 IS NOT NULL"))
         return judged
 

@@ -33,7 +33,7 @@ def purge_history(history: ChangeHistory, into: Table, now: datetime | str | Non
     ``into`` takes its columns by name and may be the table that ``history`` reads. The new horizons
     are stored first, in ``<into>_horizons``, so even after a stop no read gets an incomplete state.
     """
-    horizons = into.database.create_table(f"{into.name}_horizons", HORIZON)
+    horizons = into.companion("horizons", HORIZON)
     earlier_purges = horizons.last_batch()
     horizons.append(history.log.due_horizons(now))
     into.replace(history.retained(horizons.read_after(earlier_purges)).select(*into.schema.names))

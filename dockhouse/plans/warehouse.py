@@ -81,7 +81,8 @@ def age_report(database: Database, stage: Stage, city_id: int = HOME_CITY_ID) ->
 def reject_summary(database: Database) -> DataFrame:
     """Per table, reason and column: the records in quarantine and the files that they came from."""
     trips, weather = (
-        database.read(f"{name}_rejects").withColumn("table_name", F.lit(name)) for name in ("trips", "weather")
+        database.read(f"{name}_rejects").withColumn("table_name", F.lit(name))
+        for name in ("trips", "weather")
     )
     faults = trips.union(weather).groupBy("table_name", "reject_reason", "reject_column")
     return faults.agg(F.count("*").alias("record_count"), F.count_distinct("file_path").alias("file_count"))

@@ -43,7 +43,8 @@ def task_repeated_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guarded_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the values above 4 into a table of decimals, and give a status for each call."""
-    judged = GuardedInsert(Database.scratch(spark)).insert(read_table(spark, data_dir, "proc_calls"), "float_param")
+    guard = GuardedInsert(Database.scratch(spark))
+    judged = guard.insert(read_table(spark, data_dir, "proc_calls"), "float_param")
     return judged.select("call_id", "status", "num_col1", "error_text")
 
 

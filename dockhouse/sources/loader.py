@@ -61,26 +61,21 @@ class Loader:
         on_error: OnError = OnError.CONTINUE,
         files_per_commit: int = MAX_NAMED_FILES,
     ):
-        database = target.database
-        self._types = {
-            column.name: column.dataType.simpleString()
-            for column in target.schema
-            if column.name not in _ORIGIN_COLUMNS
-        }
+        self._types = {name: kind for name, kind in target.types.items() if name not in _ORIGIN_COLUMNS}
         if reserved := _RESERVED_COLUMNS & {name.lower() for name in self._types}:
             raise ValueError(f"a load cannot fill columns named {sorted(reserved)}")
         if unknown := set(select or ()) - set(self._types):
             raise ValueError(f"{target.name} has no columns named {sorted(unknown)}")
         if isinstance(file_format, str):
-            file_format = named_format(database, file_format)
+            file_format = named_format(target.database, file_format)
         self.target = target
         self.stage = stage
         self.file_format = file_format
         self.select = select
         self.on_error = OnError(on_error)
         self.files_per_commit = files_per_commit
-        self.rejects = database.create_table(f"{target.name}_rejects", f"{REJECT}, load_id bigint")
-        self.history = database.create_table(f"{target.name}_loads", LOAD_HISTORY)
+        self.rejects = target.companion("rejects", f"{REJECT}, load_id bigint")
+        self.history = target.companion("loads", LOAD_HISTORY)
 
     def load(
         self,
@@ -128,7 +123,7 @@ class Loader:
 
     def validate(self, below: str = "") -> DataFrame:
         """The records that a load would reject, with the reason. Nothing is loaded."""
-        return rejected(self._parse(self.stage.read_listed(self.stage.list(below))))
+        return rejected(self._parse(self.stage.read(below)))
 
     def _parse(self, lines: DataFrame) -> DataFrame:
         if self.select is None:
@@ -141,15 +136,7 @@ class Loader:
         return examined.selectExpr("file_path", "line", "reject_reason", "reject_column", *values)
 
     def _load(self, sizes: dict[str, int], loaded_by: str) -> None:
-        load_id = self.target.last_batch() + 1
-        work = self.target.database.work_folder()
-        self._write_results(sizes, load_id, loaded_by, work)
-        work.move_to(self._committed())
-        self._publish()
-        log.info("load %d of %s read %d files", load_id, self.target.name, len(sizes))
-
-    def _write_results(self, sizes: dict[str, int], load_id: int, loaded_by: str, work: Folder) -> None:
-        """Write the attempts into ``work``, with ``_rows`` and ``_rejects`` beside them."""
+        spark, load_id = self.target.spark, self.target.last_batch() + 1
         records = self._parse(self.stage.read_named(sizes)).selectExpr(
             *map(identifier, self._types),
             "file_path",
@@ -159,24 +146,31 @@ class Loader:
             "reject_column",
             f"{ACCEPTED} AS accepted",
         )
-        parsed = self.target.database.work_folder()
-        records.write.partitionBy("accepted").parquet(parsed.path)
-        written = self.target.spark.read.schema(records.schema).parquet(parsed.pattern)
-        paths = path_table(self.target.spark, sizes).coalesce(1)
-        self._attempts(written, paths, load_id, loaded_by).write.parquet(work.path)
+        with self.target.database.work.temporary("load") as work:
+            parsed, results = work / "parsed", work / "results"
+            records.write.partitionBy("accepted").parquet(parsed.path)
+            written = spark.read.schema(records.schema).parquet(parsed.pattern)
+            paths = path_table(spark, sizes).coalesce(1)
+            self._attempts(written, paths, load_id, loaded_by).write.parquet(results.path)
+            self._rows_to_keep(written, parsed).create().move_to(results / "_rows")
+            (parsed / "accepted=false").create().move_to(results / "_rejects")
+            results.move_to(self._committed())
+        self._publish()
+        log.info("load %d of %s read %d files", load_id, self.target.name, len(sizes))
 
-        rows, rejects = (parsed / "accepted=true").create(), parsed / "accepted=false"
+    def _rows_to_keep(self, written: DataFrame, parsed: Folder) -> Folder:
+        """The folder of the accepted rows that ``on_error`` lets into the target."""
+        if self.on_error is OnError.CONTINUE or not (parsed / "accepted=false").exists():
+            return parsed / "accepted=true"
         bad_records = written.where("NOT accepted")
-        if rejects.exists() and self.on_error is OnError.ABORT:
-            bad = bad_records.first()
+        if self.on_error is OnError.ABORT:
+            bad = bad_records.select("file_path", "reject_reason", "record_text").first()
             raise LoadError(f"{bad.reject_reason} in {bad.file_path}: {bad.record_text!r}")
-        if rejects.exists() and self.on_error is OnError.SKIP_FILE:
-            # There are at most ``files_per_commit`` of these names.
-            failed = F.broadcast(bad_records.select("file_path").distinct())
-            rows = self.target.database.work_folder()
-            written.where("accepted").join(failed, "file_path", "left_anti").write.parquet(rows.path)
-        rows.move_to(work / "_rows")
-        rejects.create().move_to(work / "_rejects")
+        # There are at most ``files_per_commit`` of these names.
+        failed = F.broadcast(bad_records.select("file_path").distinct())
+        faultless = parsed.parent / "faultless"
+        written.where("accepted").join(failed, "file_path", "left_anti").write.parquet(faultless.path)
+        return faultless
 
     def _attempts(self, written: DataFrame, paths: DataFrame, load_id: int, by: str) -> DataFrame:
         outcomes = written.select("file_path", "accepted")

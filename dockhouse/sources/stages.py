@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockhouse.functions.fields import matches_whole
 from dockhouse.operators.joins import broadcast_if_small
 from dockhouse.settings import session_default
 from dockhouse.sources.upload import stored_name, write_files
@@ -18,11 +19,12 @@ from dockhouse.tables.database import Database
 # The most file names that are handed to one scan as a list.
 MAX_NAMED_FILES = 50_000
 
+# For estimating how much text one task has to read.
 _GZIP_RATIO = 6
 _SPLIT_BYTES = 128 << 20
 _MIN_TASK_BYTES = 4 << 20
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _UPLOAD = "file_path string, staged_at timestamp_ntz"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -70,16 +72,25 @@ class Stage:
         if "staged_at" not in lines.columns:
             lines = lines.withColumn("staged_at", F.localtimestamp())
         path = F.concat(F.lit(f"{folder.strip('/')}/" if folder else ""), "file_path")
-        target = F.when(path.endswith(".gz"), path).otherwise(F.concat(path, F.lit(".gz")))
+        with_ending = F.when(path.endswith(".gz"), path).otherwise(F.concat(path, F.lit(".gz")))
         lines = lines.select(
-            (target if compress else path).alias("file_path"),
+            (with_ending if compress else path).alias("file_path"),
             path.endswith(".gz").alias("came_compressed"),
             "line_no",
             "line",
             "staged_at",
         )
         uploads = write_files(lines, ["came_compressed", "line_no"], self.folder.path)
-        uploads.write.mode("append").parquet((self.folder / "_uploads").path)
+        uploads.write.mode("append").parquet(self._uploads().path)
+
+    def put_files(self, source: Stage, folder: str = "", pattern: str = ".*") -> None:
+        """Copy the files of another stage whose whole path matches ``pattern``, compressing them."""
+        scanned = source._scan("text", source._paths_below(""))
+        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        named = scanned.withColumn("file_path", source._file_path())
+        chosen = named.where(matches_whole("file_path", pattern))
+        lines = chosen.select("file_path", position.alias("line_no"), F.col("value").alias("line"))
+        self.put(lines, folder, compress=True)
 
     def list(self, below: str = "") -> DataFrame:
         """``file_path``, ``stored_bytes`` and ``modified_at`` of the files, without opening any."""
@@ -87,32 +98,19 @@ class Stage:
 
     def list_with_staging_times(self, below: str = "") -> DataFrame:
         """The listing with ``staged_at``: the time given to ``put``, else the file's own."""
-        listing, uploads = self.list(below), self.folder / "_uploads"
-        if not uploads.holds("*.parquet"):
+        listing = self.list(below)
+        if not self._uploads().exists():
             return listing.withColumnRenamed("modified_at", "staged_at")
-        times = self.spark.read.schema(_UPLOAD).parquet(f"{uploads.pattern}/*.parquet")
+        times = self.spark.read.schema(_UPLOAD).parquet(self._uploads().pattern)
         times = times.groupBy("file_path").agg(F.min("staged_at").alias("staged_at"))
         return listing.join(times, "file_path", "left").select(
             "file_path", "stored_bytes", F.coalesce("staged_at", "modified_at").alias("staged_at")
         )
 
-    def arrivals(self, files_per_batch: int = MAX_NAMED_FILES) -> DataFrame:
-        """The listing as a stream, with one row for each file that appears."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        return self._described(reader.load(self.folder.pattern))
-
-    def read(self, below: str = "") -> DataFrame:
-        """``file_path`` and ``line`` for the whole stage, one folder or one file.
-
-        Files are skipped unopened when a filter on ``file_path`` rules them out.
-        """
-        return self._lines(self._paths_below(below))
-
     def sizes(self, file_paths: Collection[str]) -> dict[str, int]:
         """The stored bytes of those of the named files that are there."""
         try:
-            found = self._described(self._scan("binaryFile", [self._reader_path(p) for p in file_paths]))
+            found = self._described(self._scan("binaryFile", self._reader_paths(file_paths)))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -120,6 +118,30 @@ class Stage:
         named = found.join(path_table(self.spark, file_paths), "file_path", "left_semi")
         return dict(named.select("file_path", "stored_bytes").collect())
 
+    def arrivals(self, files_per_batch: int = MAX_NAMED_FILES) -> DataFrame:
+        """The listing as a stream, with one row for each file that appears."""
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        # By default the file source passes over files that are a week older than the newest one.
+        reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+        return self._described(reader.load(self.folder.pattern, recursiveFileLookup=True))
+
+    def read(self, below: str = "") -> DataFrame:
+        """``file_path`` and ``line`` for the whole stage, one folder or one file."""
+        return self.read_listed(self.list(below))
+
+    def read_listed(self, files: DataFrame, max_named: int = MAX_NAMED_FILES) -> DataFrame:
+        """The lines of the files in a listing.
+
+        The largest ``max_named`` are opened by name. Any others are picked from a scan of the stage.
+        """
+        largest_first = files.orderBy(F.desc("stored_bytes"), "file_path")
+        named = dict(largest_first.select("file_path", "stored_bytes").take(max_named))
+        if len(named) < max_named:
+            return self.read_named(named)
+        others = files.select("file_path").join(path_table(self.spark, named), "file_path", "left_anti")
+        picked = self._lines([self.folder.pattern]).join(broadcast_if_small(others), "file_path", "left_semi")
+        return self.read_named(named).union(picked)
+
     def read_named(self, sizes: Mapping[str, int]) -> DataFrame:
         """The lines of the files with these paths and sizes, without listing the rest of the stage.
 
@@ -134,50 +156,49 @@ class Stage:
             for path, size in text.items()
             if (size if path.endswith(".gz") else min(size, _SPLIT_BYTES)) > 2 * share
         }
-        lines = self._lines([self._reader_path(path) for path in sizes if path not in large])
+        lines = self._lines(self._reader_paths(path for path in sizes if path not in large))
         if not large:
             return lines
         tasks = max(cores, sum(large.values()) // _SPLIT_BYTES)
-        spread = self._lines([self._reader_path(path) for path in large])
-        return lines.union(spread.repartition(tasks, F.monotonically_increasing_id()))
+        # A scan numbers its lines the same way each time, so a retried task deals them out alike.
+        spread = self._lines(self._reader_paths(large)).repartition(tasks, F.monotonically_increasing_id())
+        return lines.union(spread)
 
-    def read_listed(self, files: DataFrame, max_named: int = MAX_NAMED_FILES) -> DataFrame:
-        """The lines of the files in a listing. If they are too many to name, a join picks them."""
-        listed = files.select("file_path", "stored_bytes").orderBy("file_path").take(max_named + 1)
-        if len(listed) <= max_named:
-            return self.read_named(dict(listed))
-        return self.read().join(broadcast_if_small(files.select("file_path")), "file_path", "left_semi")
+    def _uploads(self) -> Folder:
+        return self.folder / "_uploads/times"
+
+    def _reader_paths(self, file_paths: Iterable[str]) -> Sequence[str]:
+        return [f"{self.folder.pattern}/{without_wildcards(self._stored(path))}" for path in file_paths]
 
-    def _reader_path(self, file_path: str) -> str:
+    def _stored(self, file_path: str) -> str:
         name = stored_name(file_path) if self.managed else file_path
         if ".." in name.split("/"):
             raise ValueError(f"{file_path} leads out of the stage")
-        return f"{self.folder.pattern}/{without_wildcards(name)}"
+        return name
 
-    def _paths_below(self, below: str) -> list[str]:
+    def _paths_below(self, below: str) -> Sequence[str]:
         """A folder in which nothing was staged is empty, while a missing stage is a mistake."""
         if not self.folder.exists():
             raise FileNotFoundError(f"there is no stage at {self.folder.path}")
-        below = below.strip("/")
-        if not below:
-            return [self.folder.pattern]
-        path = self._reader_path(below)
-        return [path] if self.folder.holds(path.removeprefix(f"{self.folder.pattern}/")) else []
-
-    def _lines(self, paths: list[str]) -> DataFrame:
-        return self._scan("text", paths).select(self._file_path(), F.col("value").alias("line"))
+        start = self.folder / self._stored(below.strip("/"))
+        return [start.pattern] if start.exists() else []
 
-    def _scan(self, source: str, paths: list[str]) -> DataFrame:
+    def _scan(self, source: str, paths: Sequence[str]) -> DataFrame:
         # By default Spark checks each path in a task of its own, which outlasts reading small files.
         with session_default(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            return self.spark.read.load(paths, source, recursiveFileLookup=True)
+            return self.spark.read.load([*paths], source, recursiveFileLookup=True)
+
+    def _lines(self, paths: Sequence[str]) -> DataFrame:
+        return self._scan("text", paths).select(self._file_path(), F.col("value").alias("line"))
 
     def _described(self, files: DataFrame) -> DataFrame:
-        return files.select(
+        # No content is read, so the number of tasks need not follow the size of the files.
+        described = files.select(
             self._file_path(),
             F.col("length").alias("stored_bytes"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         )
+        return described.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def _file_path(self) -> Column:
         """A scanned file's path below the stage. Scans report absolute, percent-encoded URIs."""

@@ -8,6 +8,7 @@ from dockhouse.sources.stages import Stage
 # Spark's defaults would trim text, escape with backslashes and keep only milliseconds.
 _CSV_OPTIONS = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +44,10 @@ class Folder:
         """The percent-encoded form in which scans report the files below this folder."""
         return self._path.toUri().toString()
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self._path.getParent().toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -60,10 +66,21 @@ class Folder:
         found = (re.fullmatch(rf"{stem}-(\d+)", name) for name in self.names())
         return sorted(int(match[1]) for match in found if match)
 
+    def latest(self, stem: str) -> Folder:
+        """The highest-numbered ``<stem>-<number>``; the first is created if there is none."""
+        return (self / f"{stem}-{max(self.numbers(stem), default=1)}").create()
+
+    def next(self, stem: str) -> Folder:
+        """The unused path that follows the highest-numbered ``<stem>-<number>``."""
+        return self / f"{stem}-{max(self.numbers(stem), default=0) + 1}"
+
+    def matching(self, wildcard: str) -> Iterator[Folder]:
+        """Whatever matches a wildcard below the folder."""
+        found = self._files.globStatus(Folder(self.spark, f"{self.pattern}/{wildcard}")._path)
+        return (Folder(self.spark, entry.getPath().toString()) for entry in found or [])
+
     def holds(self, wildcard: str) -> bool:
-        """Whether anything below the folder matches the wildcard."""
-        matches = self._files.globStatus(Folder(self.spark, f"{self.pattern}/{wildcard}")._path)
-        return matches is not None and len(matches) > 0
+        return any(self.matching(wildcard))
 
     def size(self) -> int:
         """The bytes of all files below the folder."""
@@ -82,6 +99,15 @@ class Folder:
         """A path inside this folder that nothing has used yet."""
         return self / f"{purpose}-{uuid.uuid4().hex}"
 
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[Folder]:
+        """A fresh path inside this folder. What the block has left there is removed afterwards."""
+        made = self.fresh(purpose)
+        try:
+            yield made
+        finally:
+            self._files.delete(made._path, True)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names for intermediate results, which every executor can reach.

@@ -5,7 +5,7 @@ ever. So what a job must remember lives in Parquet tables. A micro-batch only ap
 its number, which keeps its cost in line with its size and makes a repeat harmless.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -40,7 +40,7 @@ class UniqueTable:
 
     def add_new(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows whose keys are new, with null equal to null, and return them."""
-        if _prepare(self.table, batch):
+        if prepare_for(self.table, batch):
             new = rows.select(*self.table.schema.names).dropDuplicates(self.keys)
             if batch > 1:
                 stored = self.table.read_around(rows.select(self.time_column))
@@ -72,7 +72,7 @@ class MergedTable:
         database.create_view(name, f"SELECT * FROM ({merged}) WHERE {visible}")
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        if _prepare(self.updates, batch, self.compact):
+        if prepare_for(self.updates, batch, self.compact):
             self.updates.append(self._merged(rows), batch)
 
     def compact(self) -> None:
@@ -83,7 +83,7 @@ class MergedTable:
         return rows.sparkSession.sql(self.merge, rows=rows)
 
 
-def _prepare(table: Table, batch: int, compact=None) -> bool:
+def prepare_for(table: Table, batch: int, compact: Callable[[], None] | None = None) -> bool:
     """Whether the table still lacks the batch. If so, it is first compacted when that is due.
 
     It is due when the later batches have grown as large as the first, so that all compactions

@@ -7,7 +7,7 @@ from dockhouse.analytics.weather import HOME_CITY_ID
 from dockhouse.functions.clock import hour_start
 from dockhouse.streaming.intake import LINE_KEY, Intake
 from dockhouse.streaming.job import StreamJob
-from dockhouse.streaming.sinks import MergedTable, UniqueTable
+from dockhouse.streaming.sinks import MergedTable, UniqueTable, prepare_for
 from dockhouse.tables.database import Database
 
 _TRIP = ["file_path", "bikeid", "starttime", "tripduration"]
@@ -20,7 +20,7 @@ _ARRIVAL_TYPED = "line_no bigint, hour_start timestamp_ntz, batch_no bigint"
 class LatestCityWeather(StreamJob):
     """Keeps each city's latest observation and the number of its observations.
 
-    An old observation that arrives late is counted but replaces nothing.
+    An old observation that arrives late is counted but replaces nothing. Every delivered line counts.
     """
 
     def __init__(self, database: Database, name: str = "latest_city_weather"):
@@ -89,6 +89,8 @@ class TripWeatherJoin(StreamJob):
         return trips.union(weather_lines.select(*line, F.lit(False)))
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        if not prepare_for(self.pairs, batch):
+            return
         with self.trip_intake.trips(rows.where("is_trip"), batch, *_TRIP[1:]) as trips:
             new_trips = self.trips.add_new(_stamped(trips, "starttime", batch), batch)
         weather_lines = rows.where("NOT is_trip")

@@ -25,6 +25,12 @@ def column_list(columns: str | StructType) -> str:
     return columns if isinstance(columns, str) else columns.toNullable().toDDL()
 
 
+def column_types(columns: str | StructType) -> dict[str, str]:
+    """Each column's name with its type as SQL spells it."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    return {column.name: column.dataType.simpleString() for column in schema}
+
+
 class Database:
     """Creates the database ``name`` at ``location`` if it is missing, and works on its tables.
 
@@ -37,6 +43,8 @@ class Database:
         self.spark = spark
         self.name = _plain(name)
         self.folder = Folder(spark, location)
+        # Files are written here, where no reader sees them, and then moved into their table.
+        self.work = self.folder / "_work"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)} "
             f"LOCATION {literal(self.folder.path)}"
@@ -82,6 +90,7 @@ class Database:
         *,
         replace: bool = False,
         by_month: str | None = None,
+        folder: Folder | None = None,
     ) -> Table:
         """Declare a table. An existing one is kept, or dropped first if ``replace`` is set.
 
@@ -90,12 +99,16 @@ class Database:
         """
         if replace:
             self.drop(name, if_exists=True)
-        if not self.exists(name):
-            self.spark.sql(f"""
-                CREATE TABLE {self.qualified(name)} ({column_list(columns)})
-                USING parquet OPTIONS (recursiveFileLookup true)
-                LOCATION {literal(self.latest_generation(name).path)}
-                TBLPROPERTIES {_properties({IN_BATCHES: "true", BY_MONTH: by_month or ""})}""")
+        if self.exists(name):
+            table = self.table(name)
+            if list(table.types.items()) != list(column_types(columns).items()):
+                raise ValueError(f"{name} exists with other columns: {table.types}")
+            return table
+        location = (folder or self.table_folder(name)).latest("generation")
+        self.spark.sql(f"""
+            CREATE TABLE {self.qualified(name)} ({column_list(columns)})
+            USING parquet OPTIONS (recursiveFileLookup true) LOCATION {literal(location.path)}
+            TBLPROPERTIES {_properties({IN_BATCHES: "true", BY_MONTH: by_month or ""})}""")
         return Table(self, _plain(name))
 
     def store(self, name: str, rows: DataFrame) -> Table:
@@ -166,10 +179,10 @@ class Database:
 
     def inventory(self) -> DataFrame:
         """Each table and view with its ``kind``, its ``columns`` and its ``row_count``."""
-        described = [
-            (name, "view" if self._is_view(name) else "table", column_list(self.read(name).schema).lower())
-            for name in self.names()
-        ]
+        described = []
+        for name in self.names():
+            columns = ", ".join(map(" ".join, self.read(name).dtypes))
+            described.append((name, "view" if self._is_view(name) else "table", columns))
         listed = self.spark.createDataFrame(described, "table_name string, kind string, columns string")
         return listed.join(self.row_counts(self.names()), "table_name")
 
@@ -192,28 +205,18 @@ class Database:
         """The folder for whatever is written under a name."""
         return self.folder / _plain(name)
 
-    def work_folder(self) -> Folder:
-        """A place to write files that no reader sees until they are moved into a table."""
-        return (self.folder / "_work").fresh("write")
-
-    def latest_generation(self, name: str) -> Folder:
-        """The folder that a table of this name was last given; a new one if there is none."""
-        number = max(self.home(name).numbers("generation"), default=1)
-        return (self.home(name) / f"generation-{number}").create()
-
-    def next_generation(self, name: str) -> Folder:
-        """The unused path for a table's next full set of files."""
-        number = max(self.home(name).numbers("generation"), default=0) + 1
-        return self.home(name) / f"generation-{number}"
+    def table_folder(self, name: str) -> Folder:
+        """The folder of the table that is created under a name. It keeps it through any rename."""
+        return self.home(name).latest("table")
 
     def unused_folders(self) -> list[str]:
-        """Folders that no table, live or dropped, points to, for an operator to clear away."""
-        used = {self.details(name).get("location") for name in self._all_names()}
-        used = {Folder(self.spark, location).path for location in used if location}
-        work = self.folder / "_work"
-        found = [work / name for name in work.names()]
-        for home in (self.folder / name for name in self.folder.names()):
-            found += [home / f"generation-{number}" for number in home.numbers("generation")]
+        """What rewrites and stopped jobs have left, for an operator to clear away while no job runs."""
+        locations = (self.details(name).get("location") for name in self._all_names())
+        used = {Folder(self.spark, location).path for location in locations if location}
+        found = list(self.work.matching("*"))
+        for wildcard in ("*/table-*/generation-*", "*/table-*/*/generation-*"):
+            generations = self.folder.matching(wildcard)
+            found += [old for old in generations if old.path != old.parent.latest("generation").path]
         return [folder.path for folder in found if folder.path not in used]
 
     def _all_names(self) -> list[str]:
@@ -236,7 +239,7 @@ class Database:
     def _release(self, name: str) -> None:
         """Make sure that the next table of this name does not find the files of the last one."""
         if self.home(name).exists():
-            self.next_generation(name).create()
+            self.home(name).next("table").create()
 
     def _require(self, name: str) -> None:
         if not self.exists(name):

@@ -21,7 +21,7 @@ class DailyTable:
         self.name = name
         self.day_column = day_column
         if not database.exists(name):
-            location = database.latest_generation(name)
+            location = database.table_folder(name)
             database.spark.sql(f"""
                 CREATE TABLE {database.qualified(name)} ({column_list(columns)}) USING parquet
                 PARTITIONED BY ({identifier(day_column)}) LOCATION {literal(location.path)}""")
@@ -34,12 +34,11 @@ class DailyTable:
         """Replace every day that occurs in ``rows`` and leave the other days untouched."""
         day = F.coalesce(self.day_column, F.raise_error(f"{self.day_column} must not be null"))
         rows = rows.withColumn(self.day_column, day).to(self.read().schema)
-        work = self.database.work_folder()
+        work = self.database.work.fresh(self.name)
         # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
         rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column).parquet(work.path)
         location = Folder(self.database.spark, self.database.details(self.name)["location"])
-        number = max(location.numbers("batch"), default=0) + 1
-        self._point_at([work.move_to(location / f"batch-{number}")])
+        self._point_at([work.move_to(location.next("batch"))])
 
     def _point_at(self, batches: list[Folder]) -> None:
         """Point each day at the last of the batches that holds it."""

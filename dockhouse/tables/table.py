@@ -40,6 +40,28 @@ class Table:
     def schema(self) -> StructType:
         return self.read().schema
 
+    @cached_property
+    def types(self) -> dict[str, str]:
+        """Each column's declared type, which unlike the schema includes the length of a varchar."""
+        described = self.spark.sql(f"DESCRIBE TABLE {self.qualified}").collect()
+        return {column.col_name: column.data_type for column in described}
+
+    def companion(self, role: str, columns: str) -> Table:
+        """The table ``<name>_<role>``, for records about this very table such as its loaded files.
+
+        It lies in this table's folder. So after a replace, swap or undrop, the name is pointed at the
+        records of whichever table then bears this one's name.
+        """
+        name, folder = f"{self.name}_{role}", self.location().parent / role
+        if self.database.exists(name):
+            present = self.database.table(name).location().parent.path
+            if not present.endswith(f"/{role}"):
+                raise ValueError(f"the name {name} is in use in {self.database.name}")
+            if present != folder.path:
+                # The table is external, so this only unregisters it.
+                self.spark.sql(f"DROP TABLE {self.database.qualified(name)}")
+        return self.database.create_table(name, columns, folder=folder)
+
     def read(self) -> DataFrame:
         return self.spark.table(self.qualified)
 
@@ -87,24 +109,24 @@ class Table:
         A caller that may be retried numbers its appends; a number already reached adds nothing.
         """
         if batch is None or batch > self.last_batch():
-            work = self.database.work_folder()
+            work = self.database.work.fresh(self.name)
             self._write(rows, work)
             self.adopt(work, batch)
 
     def adopt(self, written: Folder, batch: int | None = None) -> None:
         """Append a folder of finished Parquet files by moving it into the table."""
-        written.move_to(self.batch_folder(batch or self.last_batch() + 1))
+        written.move_to(self.batch_folder(batch) if batch else self.location().next("batch"))
         self.spark.catalog.refreshTable(self.qualified)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
-        work = self.database.work_folder()
+        work = self.database.work.fresh(self.name)
         self._write(rows, work / f"batch-{self.last_batch()}")
         self._relocate(work)
 
     def truncate(self) -> None:
         """Remove all rows and keep the columns."""
-        work = self.database.work_folder()
+        work = self.database.work.fresh(self.name)
         (work / f"batch-{self.last_batch()}").create()
         self._relocate(work)
 
@@ -147,7 +169,7 @@ class Table:
             rows.write.parquet(folder.path)
 
     def _relocate(self, written: Folder) -> None:
-        location = written.move_to(self.database.next_generation(self.name))
+        location = written.move_to(self.location().parent.next("generation"))
         self.spark.sql(f"ALTER TABLE {self.qualified} SET LOCATION {literal(location.path)}")
 
 
