@@ -65,6 +65,8 @@ _TRIP_RECORDS = [
     trip_line(starttime="2013-11-03 01:15:00", bikeid=None),
     trip_line(starttime="2014-01-20 08:40:00", stoptime="2014-09-01 00:00:00.5"),
     trip_line(starttime="2014-01-20 09:10:00.000001"),
+    trip_line(stoptime="2013-10-01 00:00:00.25"),
+    trip_line(stoptime="2013-01-01 00:00:00.25"),
     "," * 15,
     "," * 16,
     "",
@@ -91,6 +93,8 @@ _DOCUMENTS = [
     observation(1390227000.0, city_id=HOME_CITY_ID - 0.5, clouds={"all": "-2.5"}),
     observation(1390230600, city_id=0).replace('"id": 0', '"id": 5.128638e6'),
     observation(1390234200).replace("Rochester", "Roch\\u0065ster"),
+    *(observation(f"2014-03-09T0{hour}:30:00Z", city_id=1) for hour in range(9)),
+    *(observation(f"2013-11-03T0{hour}:30:00Z", city_id=1) for hour in range(9)),
     observation(0, temp=True),
     observation(9_999_999_999, weather=[]),
     observation(10_000_000_000, weather={"main": "Fog"}),

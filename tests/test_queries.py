@@ -1,29 +1,12 @@
 """Every ready-made query against its DuckDB SQL, on odd rows and on empty tables."""
 
-import inspect
-
 import pytest
 
-from dockhouse.queries import (
-    feeds,
-    history,
-    loading,
-    maintenance,
-    orders,
-    plain_sql,
-    ridership,
-    trips,
-    uploads,
-    weather,
-)
+from dockhouse.queries import plain_sql, ridership
+from dockhouse.queries.index import by_name
 from tests.compare import assert_same_table, run_sql
 
-QUERIES = {
-    name: function
-    for module in (feeds, history, loading, maintenance, orders, ridership, trips, uploads, weather)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = by_name()
 
 
 @pytest.mark.parametrize("name", plain_sql.names())
