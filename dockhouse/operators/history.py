@@ -238,6 +238,7 @@ class ChangeHistory:
             .fillna(0, ["rows_added", "rows_removed"])
             .withColumn("row_count", F.col("rows_added") - F.col("rows_removed"))
         )
+        # This window holds one row per statement, however many rows the statements changed.
         so_far = Window.partitionBy("table_name").orderBy("version")
         return growth.withColumn("row_count", F.sum("row_count").over(so_far))
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, VariantType
 
@@ -24,10 +24,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     above the limit is joined by sort-merge, where adaptive execution splits the hot keys.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
-    measured = Observation()
+    stored = materialize(rows)
     row_bytes = sum((_bytes_in_memory(field) for field in rows.schema), F.lit(16).cast("bigint"))
-    stored = materialize(rows.observe(measured, F.sum(row_bytes).alias("bytes")))
-    return F.broadcast(stored) if (measured.get["bytes"] or 0) <= limit else stored.hint("merge")
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if size <= limit else stored.hint("merge")
 
 
 def as_of_join(

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from dockhouse.operators.history import HORIZON, ChangeHistory, StatementLog
 from dockhouse.tables.table import Table
 from dockhouse.tables.tracked import Journal
@@ -37,5 +39,10 @@ def purge_history(history: ChangeHistory, into: Table, now: datetime | str | Non
     earlier_purges = horizons.last_batch()
     horizons.append(history.log.due_horizons(now))
     into.replace(history.retained(horizons.read_after(earlier_purges)).select(*into.schema.names))
-    log = StatementLog(history.log.statements, horizons.read())
-    return ChangeHistory(log, into.read().drop("table_name"))
+    return stored_history(history.log.statements, into)
+
+
+def stored_history(statements: DataFrame, changes: Table) -> ChangeHistory:
+    """The history in a table of changes. It refuses the states that purges have removed."""
+    log = StatementLog(statements, changes.companion("horizons", HORIZON).read())
+    return ChangeHistory(log, changes.read().drop("table_name"))

@@ -32,7 +32,10 @@ def pipe_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe.catch_up(_notices(spark, data_dir))
     pipe.refresh()
     pipe.refresh()
-    return pipe.loader.history.read().select("file_path", "loaded_by", "row_count", "rejected_count")
+    held = pipe.read().groupBy("file_path").count()
+    return pipe.loader.history.read().join(held, "file_path", "left").selectExpr(
+        "file_path", "loaded_by", "coalesce(count, 0) AS row_count", "rejected_count"
+    )
 
 
 def pipe_status(spark: SparkSession, data_dir: str) -> DataFrame:

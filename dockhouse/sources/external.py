@@ -44,9 +44,6 @@ class ExternalColumn:
         kind, _, size = self.data_type.removesuffix(")").partition("(")
         return int(size) if kind == "varchar" else None
 
-    def sql(self) -> str:
-        return f"{fit(self.text, self.data_type)} AS {identifier(self.name)}"
-
 
 class ExternalTable:
     """The external table ``name`` of a database.
@@ -89,8 +86,8 @@ class ExternalTable:
 
     def files(self) -> DataFrame:
         """The registered files with the columns that come from their paths."""
-        from_path = [column.sql() for column in self.columns if column.from_path]
-        return self._registered.read().selectExpr("*", *from_path)
+        from_path = [column for column in self.columns if column.from_path]
+        return _typed(self._registered.read(), from_path, "file_path", "stored_bytes")
 
     def read(self, where: Column | str = "true") -> DataFrame:
         """The declared columns and ``file_path``, from the files whose path columns meet ``where``."""
@@ -99,12 +96,9 @@ class ExternalTable:
     def records(self, where: Column | str = "true", files: DataFrame | None = None) -> DataFrame:
         """Like ``read``, with each record's ``field_count``, and for a part of ``files()`` if given."""
         chosen = (self.files() if files is None else files).where(where)
-        records = self.file_format.split(self.stage.read_listed(chosen)).selectExpr(
-            *(column.sql() for column in self.columns),
-            "file_path",
-            "coalesce(array_size(fields), 0) AS field_count",
-        )
-        return records.where(where)
+        records = self.file_format.split(self.stage.read_listed(chosen))
+        counted = records.withColumn("field_count", F.expr("coalesce(array_size(fields), 0)"))
+        return _typed(counted, self.columns, "file_path", "field_count").where(where)
 
     def describe(self) -> DataFrame:
         """One row per declared column, with the number of records in which it reads as null."""
@@ -157,6 +151,14 @@ class DailyCopy:
         return self.sources.read().where(F.col(self.day_column).isNull()).select("file_path")
 
 
+def _typed(rows: DataFrame, columns: Sequence[ExternalColumn], *kept: str) -> DataFrame:
+    """Picks each column's text first, so that testing and converting it do not both pick it."""
+    names = {identifier(column.name): column for column in columns}
+    texts = rows.selectExpr(*(f"{column.text} AS {name}" for name, column in names.items()), *kept)
+    values = (f"{fit(name, column.data_type)} AS {name}" for name, column in names.items())
+    return texts.selectExpr(*values, *kept)
+
+
 def _define(
     database: Database,
     name: str,

@@ -200,3 +200,6 @@ class Loader:
             if (committed / name).exists():
                 table.adopt(committed / name)
         self.history.adopt(committed)
+        # Every load reads the history, so a pipe must not let it fall into ever more small files.
+        if self.history.needs_compaction():
+            self.history.compact()

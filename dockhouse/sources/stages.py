@@ -80,7 +80,7 @@ class Stage:
             "line",
             "staged_at",
         )
-        uploads = write_files(lines, ["came_compressed", "line_no"], self.folder.path)
+        uploads = write_files(lines, ["came_compressed", "line_no"], self.folder.resolved())
         uploads.write.mode("append").parquet(self._uploads().path)
 
     def put_files(self, source: Stage, folder: str = "", pattern: str = ".*") -> None:

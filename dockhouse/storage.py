@@ -51,6 +51,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def resolved(self) -> str:
+        """The path with Hadoop's mount points followed, for libraries that do not know them."""
+        return self._files.resolvePath(self._path).toString()
+
     def create(self) -> Folder:
         self._files.mkdirs(self._path)
         return self
@@ -117,7 +121,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="dockhouse-"))
         path = context.getCheckpointDir()

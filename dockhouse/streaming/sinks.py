@@ -16,8 +16,6 @@ from pyspark.sql.types import StructType
 from dockhouse.tables.database import Database
 from dockhouse.tables.table import Table
 
-_BATCHES_PER_SIZE_CHECK = 8
-
 
 class UniqueTable:
     """An append-only table that takes each key once, however much later it comes again.
@@ -84,18 +82,10 @@ class MergedTable:
 
 
 def prepare_for(table: Table, batch: int, compact: Callable[[], None] | None = None) -> bool:
-    """Whether the table still lacks the batch. If so, it is first compacted when that is due.
-
-    It is due when the later batches have grown as large as the first, so that all compactions
-    together write no more than about twice what was appended.
-    """
-    stored = table.batches()
-    last = max(stored, default=0)
+    """Whether the table still lacks the batch. If so, it is first compacted when that is due."""
+    last = table.last_batch()
     if batch < last:
         raise RuntimeError(f"{table.name} is at batch {last}, but its checkpoint went back to {batch}")
-    if batch == last:
-        return False
-    if stored and len(stored) % _BATCHES_PER_SIZE_CHECK == 0:
-        if table.location().size() >= 2 * table.batch_folder(stored[0]).size():
-            (compact or table.compact)()
-    return True
+    if batch > last > 0 and table.needs_compaction():
+        (compact or table.compact)()
+    return batch > last

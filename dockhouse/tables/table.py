@@ -20,6 +20,7 @@ IN_BATCHES = "dockhouse.in_batches"
 BY_MONTH = "dockhouse.by_month"
 
 _MONTH_FOLDER = "stored_month"
+_BATCHES_PER_SIZE_CHECK = 8
 
 
 class Table:
@@ -138,6 +139,16 @@ class Table:
             self.replace(self.read().where(~condition.eqNullSafe(True)))
         return deleted
 
+    def needs_compaction(self) -> bool:
+        """Whether the later batches have grown as large as the first, checked every few batches.
+
+        Compacting no more often than that writes, in all, about twice what was appended.
+        """
+        stored = self.batches()
+        if not stored or len(stored) % _BATCHES_PER_SIZE_CHECK:
+            return False
+        return self.location().size() >= 2 * self.batch_folder(stored[0]).size()
+
     def compact(self) -> None:
         """Rewrite the same rows into few, well-sized files."""
         rows = self.read()

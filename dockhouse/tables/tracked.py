@@ -103,6 +103,8 @@ class Journal:
             F.lit(operation),
             F.lit(retention_days).cast("bigint"),
         )
+        if self.statements.needs_compaction():
+            self.statements.compact()
         self.statements.append(entry, version)
         return statement_id
 

@@ -1,6 +1,6 @@
 import pytest
 
-from dockhouse import CsvFormat, Database, JsonFormat, Loader, OnError
+from dockhouse import CsvFormat, Database, JsonFormat, Loader, OnError, Table
 from dockhouse.functions.fields import field
 from dockhouse.sources.formats import create_format
 from dockhouse.sources.loader import LoadError
@@ -45,10 +45,11 @@ def test_a_pattern_opens_only_matching_files_and_force_loads_again(loader_with,
     assert_same_rows(loader.target.read(), [(2, "two")] * 2)
 
 
-def test_a_long_listing_is_loaded_in_several_commits(loader_with):
+def test_a_long_listing_is_loaded_in_several_commits(loader_with, monkeypatch):
+    monkeypatch.setattr(Table, "needs_compaction", lambda table: True)
     loader = loader_with(files_per_commit=1)
     assert loader.load() == 2
-    assert loader.target.batches() == [1, 2]
+    assert (loader.target.batches(), loader.history.batches()) == ([1, 2], [2])
     assert_loaded_once(loader)
 
 

@@ -92,7 +92,7 @@ def test_a_late_trip_joins_two_sessions(spark, database):
 
 
 def test_sinks_compact_themselves_and_notice_a_lost_checkpoint(spark, database, monkeypatch):
-    monkeypatch.setattr(sinks, "_BATCHES_PER_SIZE_CHECK", 3)
+    monkeypatch.setattr("dockhouse.tables.table._BATCHES_PER_SIZE_CHECK", 3)
     columns = "n bigint, at timestamp_ntz"
     seen = sinks.UniqueTable(database, "seen", columns, ["n"], "at")
     total = sinks.MergedTable(database, "total", "n bigint", "SELECT sum(n) AS n FROM {rows}")
