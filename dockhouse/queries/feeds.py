@@ -7,7 +7,13 @@ from dockhouse.functions.clock import timestamp
 from dockhouse.operators.history import StatementLog
 from dockhouse.plans.rider_ages import feed_task
 from dockhouse.plans.warehouse import trip_pipe
-from dockhouse.queries.inputs import read_table, split_by_staging_time, staged, stream_table
+from dockhouse.queries.inputs import (
+    read_table,
+    split_by_staging_time,
+    staged,
+    stream_for_parsing,
+    stream_table,
+)
 from dockhouse.schemas import TRIP, TRIP_COLUMNS
 from dockhouse.streaming.intake import LINE_KEY
 from dockhouse.streaming.job import StreamJob
@@ -73,34 +79,38 @@ def task_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each distinct trip of the feed once."""
-    return _caught_up(DistinctTrips(Database.scratch(spark)), stream_table(spark, data_dir, "feed_lines"))
+    job = DistinctTrips(Database.scratch(spark))
+    return _caught_up(job, stream_for_parsing(spark, data_dir, "feed_lines"))
 
 
 def stream_station_hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the departures per station and hour current."""
-    return _caught_up(HourlyDepartures(Database.scratch(spark)), stream_table(spark, data_dir, "feed_lines"))
+    job = HourlyDepartures(Database.scratch(spark))
+    return _caught_up(job, stream_for_parsing(spark, data_dir, "feed_lines"))
 
 
 def stream_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch, per day of arrival, how long after their end trips reach the stage."""
-    return _caught_up(ArrivalDelays(Database.scratch(spark)), stream_table(spark, data_dir, "feed_lines"))
+    job = ArrivalDelays(Database.scratch(spark))
+    return _caught_up(job, stream_for_parsing(spark, data_dir, "feed_lines"))
 
 
 def stream_bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each bike's arriving trips into sessions of continuous use."""
-    return _caught_up(BikeSessions(Database.scratch(spark)), stream_table(spark, data_dir, "feed_lines"))
+    job = BikeSessions(Database.scratch(spark))
+    return _caught_up(job, stream_for_parsing(spark, data_dir, "feed_lines"))
 
 
 def stream_latest_city_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each city's latest observation current."""
     job = LatestCityWeather(Database.scratch(spark))
-    return _caught_up(job, stream_table(spark, data_dir, "weather_lines")).drop(*LINE_KEY)
+    return _caught_up(job, stream_for_parsing(spark, data_dir, "weather_lines")).drop(*LINE_KEY)
 
 
 def stream_trip_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join arriving trips to arriving weather by the hour, whichever comes first."""
     lines = TripWeatherJoin.combined(
-        stream_table(spark, data_dir, "feed_lines"), stream_table(spark, data_dir, "weather_lines")
+        stream_for_parsing(spark, data_dir, "feed_lines"), stream_for_parsing(spark, data_dir, "weather_lines")
     )
     return _caught_up(TripWeatherJoin(Database.scratch(spark)), lines)
 

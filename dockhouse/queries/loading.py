@@ -7,7 +7,7 @@ from dockhouse.analytics.weather import OBSERVATION_FIELDS, observations, utc_ti
 from dockhouse.functions.documents import members, value_at
 from dockhouse.operators.duplicate_files import duplicate_files
 from dockhouse.plans import warehouse
-from dockhouse.queries.inputs import read_table, split_by_staging_time, staged
+from dockhouse.queries.inputs import read_for_parsing, read_table, split_by_staging_time, staged
 from dockhouse.schemas import TRIP, TRIP_WITH_ORIGIN
 from dockhouse.sources.formats import JsonFormat
 from dockhouse.sources.loader import Loader, OnError
@@ -122,7 +122,7 @@ def trips_unload_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_unload_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export five fields of each observation as gzip JSON lines and read them back."""
-    observed = observations(read_table(spark, data_dir, "weather_lines"))
+    observed = observations(read_for_parsing(spark, data_dir, "weather_lines"))
     exported = observed.select("city_id", "observation_time", "temp_avg", "weather_desc", "wind_dir")
     stage = Stage.create(Database.scratch(spark), "exports")
     unload_json(exported, stage, "weather")

@@ -14,7 +14,7 @@ from dockhouse.plans.feed_upserts import merge_trips, update_directory
 from dockhouse.plans.guarded_insert import GuardedInsert
 from dockhouse.plans.recovery import restore_before
 from dockhouse.plans.warehouse import define_trip_weather
-from dockhouse.queries.inputs import read_table, table_path, trips_and_weather
+from dockhouse.queries.inputs import read_for_parsing, read_table, table_path, trips_and_weather
 from dockhouse.storage import materialize
 from dockhouse.tables.database import Database
 from dockhouse.tables.tracked import Journal
@@ -152,7 +152,7 @@ def trips_merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's new and corrected trips into the trips table."""
     trips = read_table(spark, data_dir, "trips").withColumn("merge_action", F.lit(None).cast("string"))
     target = Database.scratch(spark).store("trips", trips)
-    merge_trips(target, read_table(spark, data_dir, "feed_lines"))
+    merge_trips(target, read_for_parsing(spark, data_dir, "feed_lines"))
     return target.read()
 
 
@@ -160,5 +160,5 @@ def station_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a directory of the stations in the trips, then bring it up to date with the feed."""
     from_trips = stations.directory(read_table(spark, data_dir, "trips"))
     directory = Database.scratch(spark).store("stations", from_trips)
-    update_directory(directory, read_table(spark, data_dir, "feed_lines"))
+    update_directory(directory, read_for_parsing(spark, data_dir, "feed_lines"))
     return directory.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockhouse.analytics import weather
 from dockhouse.operators.json_shape import path_profile
-from dockhouse.queries.inputs import read_table
+from dockhouse.queries.inputs import read_for_parsing
 from dockhouse.sources.formats import JsonFormat
 from dockhouse.tables.database import Database
 
@@ -15,33 +15,33 @@ REPORT_TEMPERATURE_OFFSET = 214.84
 
 def city_weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List one city's observations as typed columns, warmest first."""
-    lines = read_table(spark, data_dir, "weather_lines")
+    lines = read_for_parsing(spark, data_dir, "weather_lines")
     return weather.warmest_first(weather.observations(lines, REPORT_CITY, REPORT_TEMPERATURE_OFFSET))
 
 
 def city_weather_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each weather type was observed in one city."""
-    lines = read_table(spark, data_dir, "weather_lines")
+    lines = read_for_parsing(spark, data_dir, "weather_lines")
     return weather.type_counts(weather.observations(lines, REPORT_CITY))
 
 
 def weather_flatten_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the observations of all cities as a typed table."""
-    observed = weather.observations(read_table(spark, data_dir, "weather_lines"))
+    observed = weather.observations(read_for_parsing(spark, data_dir, "weather_lines"))
     typed = observed.select(*weather.OBSERVATION_COLUMNS)
     return Database.scratch(spark).store("observations", typed).read()
 
 
 def weather_condition_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every condition that each observation reports, not only the first."""
-    return weather.conditions(weather.observations(read_table(spark, data_dir, "weather_lines")))
+    return weather.conditions(weather.observations(read_for_parsing(spark, data_dir, "weather_lines")))
 
 
 def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each city's unbroken spells of one weather type."""
-    return weather.spells(weather.observations(read_table(spark, data_dir, "weather_lines")))
+    return weather.spells(weather.observations(read_for_parsing(spark, data_dir, "weather_lines")))
 
 
 def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the paths and types in the weather documents, to choose paths and spot drift."""
-    return path_profile(JsonFormat().documents(read_table(spark, data_dir, "weather_lines")))
+    return path_profile(JsonFormat().documents(read_for_parsing(spark, data_dir, "weather_lines")))
