@@ -53,7 +53,7 @@ class ExternalTable:
     """
 
     def __init__(self, database: Database, name: str):
-        definition = database.definition("external table", name)
+        definition = database.definition("external_table", name)
         self.database = database
         self.name = name
         self.stage = Stage(database.spark, **definition["stage"])
@@ -174,4 +174,4 @@ def _define(
         "format": asdict(file_format),
         "columns": [asdict(column) for column in columns],
     }
-    database.define("external table", name, definition)
+    database.define("external_table", name, definition)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -76,6 +77,8 @@ class Loader:
         self.files_per_commit = files_per_commit
         self.rejects = target.companion("rejects", f"{REJECT}, load_id bigint")
         self.history = target.companion("loads", LOAD_HISTORY)
+        # A running pipe loads from a thread of its own, while a refresh may come from another.
+        self._loading = threading.Lock()
 
     def load(
         self,
@@ -97,25 +100,13 @@ class Loader:
 
     def load_files(self, files: DataFrame, *, force: bool = False, loaded_by: str = "copy") -> int:
         """Load the files in the ``file_path`` column. Those that are not staged are passed over."""
-        self._publish()
-        is_listing = "stored_bytes" in files.columns
-        size = F.max("stored_bytes") if is_listing else F.lit(None)
-        pending = files.groupBy("file_path").agg(size.alias("stored_bytes"))
-        if not force and self.history.last_batch():
-            pending = pending.join(self.loaded_files().select("file_path"), "file_path", "left_anti")
-        read, last_path = 0, ""
-        while True:
-            remaining = pending.where(F.col("file_path") > last_path)
-            page = remaining.orderBy("file_path").take(self.files_per_commit)
-            sizes = dict(page)
-            if sizes and not is_listing:
-                sizes = self.stage.sizes(sizes.keys())
-            if sizes:
+        with self._loading:
+            self._publish()
+            read = 0
+            for sizes in self._pending(files, force):
                 self._load(sizes, loaded_by)
-            read += len(sizes)
-            if len(page) < self.files_per_commit:
-                return read
-            last_path = page[-1].file_path
+                read += len(sizes)
+            return read
 
     def loaded_files(self) -> DataFrame:
         """The attempts that succeeded."""
@@ -125,6 +116,22 @@ class Loader:
         """The records that a load would reject, with the reason. Nothing is loaded."""
         return rejected(self._parse(self.stage.read(below)))
 
+    def _pending(self, files: DataFrame, force: bool) -> Iterator[dict[str, int]]:
+        """The paths and sizes of the files to load, at most ``files_per_commit`` at a time."""
+        has_sizes = "stored_bytes" in files.columns
+        pending = files.groupBy("file_path").agg(F.max("stored_bytes") if has_sizes else F.lit(None))
+        if not force and self.history.last_batch():
+            pending = pending.join(self.loaded_files().select("file_path"), "file_path", "left_anti")
+        last_path = ""
+        while True:
+            remaining = pending.where(F.col("file_path") > last_path)
+            page = dict(remaining.orderBy("file_path").take(self.files_per_commit))
+            if page and (sizes := page if has_sizes else self.stage.sizes(page)):
+                yield sizes
+            if len(page) < self.files_per_commit:
+                return
+            last_path = max(page)
+
     def _parse(self, lines: DataFrame) -> DataFrame:
         if self.select is None:
             return self.file_format.parse(lines, self._types)

@@ -28,7 +28,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream.writeStream.queryName(f"{self.database.name}_{self.name}")
-            .option("checkpointLocation", (self.database.home(self.name) / "checkpoint").path)
+            .option("checkpointLocation", (self.database.table_folder(self.name) / "checkpoint").path)
             .foreachBatch(lambda rows, batch_id: self.process(rows, batch_id + 1))
             .trigger(**trigger)
             .start()

@@ -17,7 +17,7 @@ from dockhouse.storage import Folder, shared_folder
 from dockhouse.tables.table import BY_MONTH, IN_BATCHES, Table
 
 _DROPPED = "__dropped_"
-_DEFINITIONS = "named__definitions"
+_PROPERTY = "dockhouse."
 
 
 def column_list(columns: str | StructType) -> str:
@@ -77,9 +77,15 @@ class Database:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} AS JSON")
         return json.loads(described.collect()[0][0])
 
+    def properties(self, name: str) -> dict[str, str]:
+        """The properties that this library has set on a table or view."""
+        stored = self.details(name).get("table_properties", {})
+        own = (key for key in stored if key.startswith(_PROPERTY))
+        return {key.removeprefix(_PROPERTY): bytes.fromhex(stored[key]).decode() for key in own}
+
     def table(self, name: str) -> Table:
         """A table made by ``create_table``, for changing it."""
-        if IN_BATCHES not in self.details(name).get("table_properties", {}):
+        if IN_BATCHES not in self.properties(name):
             raise ValueError(f"{name} is a view or a linked table and cannot be changed")
         return Table(self, _plain(name))
 
@@ -95,7 +101,8 @@ class Database:
         """Declare a table. An existing one is kept, or dropped first if ``replace`` is set.
 
         A table that the catalog has forgotten, as in a new session without a metastore, is found
-        again in its folder. ``by_month`` names a time column by which to lay out the files.
+        again in its folder, which is ``<database>/<name>/table-<n>`` unless one is given. Each rewrite
+        adds a ``generation-<n>`` there. ``by_month`` names a time column by which to lay out the files.
         """
         if replace:
             self.drop(name, if_exists=True)
@@ -112,9 +119,11 @@ class Database:
         return Table(self, _plain(name))
 
     def store(self, name: str, rows: DataFrame) -> Table:
-        """Create or replace a table that holds ``rows``."""
+        """Create or replace a table that holds ``rows``. The name changes hands once they are written."""
+        written = self.work.fresh(_plain(name))
+        rows.write.parquet(written.path)
         table = self.create_table(name, rows.schema, replace=True)
-        table.append(rows)
+        table.adopt(written)
         return table
 
     def clone(self, source: str, name: str) -> Table:
@@ -188,18 +197,13 @@ class Database:
 
     def define(self, kind: str, name: str, definition: Mapping) -> None:
         """Keep the definition of a named stage, file format or external table in the catalog."""
-        holder = self.qualified(_DEFINITIONS)
-        entry = {f"{kind}.{_plain(name)}": json.dumps(definition)}
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {holder} AS SELECT true AS present")
-        self.spark.sql(f"ALTER VIEW {holder} SET TBLPROPERTIES {_properties(entry)}")
+        self.create_view(f"{kind}__{name}", f"VALUES ({literal(json.dumps(definition))}) AS t(definition)")
 
     def definition(self, kind: str, name: str) -> dict:
         """What ``define`` has kept under a name."""
-        known = self.details(_DEFINITIONS) if self.exists(_DEFINITIONS) else {}
-        text = known.get("table_properties", {}).get(f"{kind}.{_plain(name)}")
-        if text is None:
+        if not self.exists(f"{kind}__{name}"):
             raise LookupError(f"{self.name} has no {kind} named {name}")
-        return json.loads(text)
+        return json.loads(self.read(f"{kind}__{name}").first().definition)
 
     def home(self, name: str) -> Folder:
         """The folder for whatever is written under a name."""
@@ -261,4 +265,6 @@ def _parking_name(first: str, second: str) -> str:
 
 
 def _properties(values: Mapping[str, str]) -> str:
-    return "(" + ", ".join(f"{literal(key)} = {literal(text)}" for key, text in values.items()) + ")"
+    """Values are in hex, because Spark hides those that contain words like 'url' or 'token'."""
+    pairs = (f"'{_PROPERTY}{key}' = '{text.encode().hex()}'" for key, text in values.items())
+    return f"({', '.join(pairs)})"

@@ -16,8 +16,8 @@ if TYPE_CHECKING:
     from dockhouse.tables.database import Database
 
 # Table properties: the mark of a table laid out as below, and the time column that splits it.
-IN_BATCHES = "dockhouse.in_batches"
-BY_MONTH = "dockhouse.by_month"
+IN_BATCHES = "in_batches"
+BY_MONTH = "by_month"
 
 _MONTH_FOLDER = "stored_month"
 _BATCHES_PER_SIZE_CHECK = 8
@@ -39,7 +39,7 @@ class Table:
 
     @cached_property
     def schema(self) -> StructType:
-        return self.read().schema
+        return self.database.read(self.name).schema
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -64,7 +64,8 @@ class Table:
         return self.database.create_table(name, columns, folder=folder)
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.qualified)
+        """The rows as of now. Unlike a read by name, this never uses the session's cached listing."""
+        return self._read_paths([self.location().pattern])
 
     def location(self) -> Folder:
         return Folder(self.spark, self.database.details(self.name)["location"])
@@ -77,9 +78,6 @@ class Table:
         """The highest batch number so far, or 0. Rewrites and truncation keep it."""
         return max(self.batches(), default=0)
 
-    def batch_folder(self, batch: int) -> Folder:
-        return self.location() / f"batch-{batch}"
-
     def read_after(self, batch: int) -> DataFrame:
         """The rows of the batches above ``batch``, without listing the files of the others."""
         location = self.location()
@@ -116,8 +114,10 @@ class Table:
 
     def adopt(self, written: Folder, batch: int | None = None) -> None:
         """Append a folder of finished Parquet files by moving it into the table."""
-        written.move_to(self.batch_folder(batch) if batch else self.location().next("batch"))
+        location = self.location()
+        written.move_to(location / f"batch-{batch}" if batch else location.next("batch"))
         self.spark.catalog.refreshTable(self.qualified)
+        self.spark.catalog.refreshByPath(location.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
@@ -144,10 +144,11 @@ class Table:
 
         Compacting no more often than that writes, in all, about twice what was appended.
         """
-        stored = self.batches()
+        location = self.location()
+        stored = location.numbers("batch")
         if not stored or len(stored) % _BATCHES_PER_SIZE_CHECK:
             return False
-        return self.location().size() >= 2 * self.batch_folder(stored[0]).size()
+        return location.size() >= 2 * (location / f"batch-{stored[0]}").size()
 
     def compact(self) -> None:
         """Rewrite the same rows into few, well-sized files."""
@@ -160,7 +161,7 @@ class Table:
 
     @cached_property
     def _month_column(self) -> str | None:
-        return self.database.details(self.name)["table_properties"].get(BY_MONTH)
+        return self.database.properties(self.name).get(BY_MONTH)
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:

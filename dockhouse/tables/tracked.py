@@ -18,7 +18,7 @@ from dockhouse.tables.table import Table
 
 Clock = Callable[[], datetime]
 
-_HISTORY_NAME = "dockhouse.history"
+_HISTORY_NAME = "history"
 _ROW_ID = ["inserted_version", "inserted_position"]
 _ROW_ID_COLUMNS = "inserted_version bigint, inserted_position bigint"
 
@@ -51,7 +51,9 @@ class Journal:
             f"{history_name}__deletes", f"{_ROW_ID_COLUMNS}, deleted_version bigint"
         )
         self.commit(history_name, "create", version)
-        current = _state_query(rows, deletes, self.statements)
+        current = _state_query(history_name).format(
+            rows=rows.qualified, deletes=deletes.qualified, statements=self.statements.qualified
+        )
         self.database.create_view(
             name,
             f"SELECT * EXCEPT ({', '.join(_ROW_ID)}) FROM ({current})",
@@ -67,7 +69,7 @@ class Journal:
 
     def table(self, name: str) -> TrackedTable:
         """The tracked table that goes by ``name`` at the moment."""
-        history_name = self.database.details(name).get("table_properties", {}).get(_HISTORY_NAME)
+        history_name = self.database.properties(name).get(_HISTORY_NAME)
         if history_name is None:
             raise ValueError(f"{name} keeps no history")
         return TrackedTable(self, history_name)
@@ -190,8 +192,12 @@ class TrackedTable:
         return self.journal.commit(self.history_name, operation, version)
 
     def _state(self, version: int | None = None) -> DataFrame:
-        query = _state_query(self._rows, self._deletes, self.journal.statements, version)
-        return self.journal.database.spark.sql(query)
+        return self.journal.database.spark.sql(
+            _state_query(self.history_name, version),
+            rows=self._rows.read(),
+            deletes=self._deletes.read(),
+            statements=self.journal.statements.read(),
+        )
 
     def _past(self, version: int | None) -> DataFrame:
         log = self.journal.log().of_table(self.history_name)
@@ -201,13 +207,11 @@ class TrackedTable:
         return self._state(version).drop(*_ROW_ID)
 
 
-def _state_query(rows: Table, deletes: Table, statements: Table, version: int | None = None) -> str:
+def _state_query(history_name: str, version: int | None = None) -> str:
     """The rows that are live at a version, or now. They are shuffled only if markers are many."""
     up_to = "" if version is None else f"AND version <= {version}"
-    committed = f"""
-        SELECT version FROM {statements.qualified}
-        WHERE table_name = '{rows.name.removesuffix("__rows")}' {up_to}"""
+    committed = f"SELECT version FROM {{statements}} WHERE table_name = '{history_name}' {up_to}"
     return f"""
-        SELECT * FROM (SELECT * FROM {rows.qualified} WHERE inserted_version IN ({committed})) r
-        ANTI JOIN (SELECT * FROM {deletes.qualified} WHERE deleted_version IN ({committed})) d
+        SELECT * FROM (SELECT * FROM {{rows}} WHERE inserted_version IN ({committed})) r
+        ANTI JOIN (SELECT * FROM {{deletes}} WHERE deleted_version IN ({committed})) d
         ON r.inserted_version = d.inserted_version AND r.inserted_position = d.inserted_position"""

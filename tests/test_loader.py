@@ -1,6 +1,8 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from dockhouse import CsvFormat, Database, JsonFormat, Loader, OnError, Table
+from dockhouse import CsvFormat, Database, JsonFormat, Loader, OnError, Stage, Table
 from dockhouse.functions.fields import field
 from dockhouse.sources.formats import create_format
 from dockhouse.sources.loader import LoadError
@@ -133,3 +135,21 @@ def test_text_that_is_too_long_for_its_column_is_rejected(database, stage, tmp_p
     loader.load()
     assert_same_rows(loader.target.read(), [("ab",)])
     assert_same_rows(loader.rejects.read().select("record_text", "reject_column"), [("abc", "code")])
+
+
+def test_a_session_sees_what_another_has_loaded_meanwhile(spark, loader_with, database, tmp_path):
+    ours = loader_with()
+    ours.load("b.csv")
+    assert ours.load("b.csv") == 0
+    other = spark.newSession()
+    table = Database(other, database.name, database.folder.path).table("words")
+    Loader(table, Stage(other, str(tmp_path))).load()
+    assert ours.load() == 0
+    assert_loaded_once(ours)
+
+
+def test_threads_that_share_a_loader_take_turns(loader_with):
+    loader = loader_with()
+    with ThreadPoolExecutor() as threads:
+        assert sorted(threads.map(loader.load, ["", ""])) == [0, 2]
+    assert_loaded_once(loader)

@@ -167,3 +167,12 @@ def test_a_plain_task_appends_on_every_run_but_not_on_a_retry(spark, database):
     for run_no in (1, 2, 2):
         task.run(run_no)
     assert task.target.read().count() == 4
+
+
+def test_an_emptied_database_forgets_its_checkpoints(database, pipe, stage, tmp_path):
+    write_files(tmp_path, {"1.csv": ["1"]})
+    pipe.catch_up(stage.arrivals())
+    database.drop_all()
+    again = Pipe(pipe.name, Loader(database.create_table("numbers", "n bigint"), stage))
+    again.catch_up(stage.arrivals())
+    assert rows(again.read()) == [(1,)]

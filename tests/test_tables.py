@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException
 
-from dockhouse import Database, Table
+from dockhouse import Database, Journal, Stage, Table
 from dockhouse.plans.guarded_insert import GuardedInsert
 from dockhouse.storage import CHECKPOINT_SETTING, shared_folder
 from tests.compare import assert_same_rows, rows
@@ -147,3 +147,20 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
         shared_folder(spark)
+
+
+def test_names_that_spark_would_redact_are_kept(spark, database, tmp_path):
+    """Spark hides table properties that contain words like 'url', as 'hourly' does."""
+    Stage.create(database, "hourly", str(tmp_path / "tokens"))
+    assert Stage.named(database, "hourly").folder.path.endswith("/tokens")
+    Journal(database).store("hourly_counts", spark.range(2))
+    assert Journal(database).table("hourly_counts").read().count() == 2
+    table = database.create_table("readings", "hourly_at timestamp_ntz", by_month="hourly_at")
+    table.append(spark.sql("SELECT localtimestamp()"))
+    assert table.read().count() == 1
+
+
+def test_a_failed_store_leaves_the_old_table(spark, database, numbers):
+    with pytest.raises(Exception, match="broken"):
+        database.store("numbers", spark.range(1).selectExpr("IF(id = 0, raise_error('broken'), id) AS n"))
+    assert_same_rows(database.read("numbers"), NUMBERS)
