@@ -51,11 +51,19 @@ def split_fields(line: str, delimiter: str = ",") -> str:
     END"""
 
 
-def field(position: int, fields: str = "fields") -> str:
-    """The text of a field, counted from 1; null if it is missing or empty."""
+def raw_field(position: int) -> str:
+    """A field of the column ``fields``, counted from 1, with inner quotes still doubled."""
     if position < 1:
         raise ValueError(f"fields are counted from 1, got {position}")
-    return f"""replace(nullif(get({fields}, {position - 1}), ''), '""', '"')"""
+    return f"get(fields, {position - 1})"
+
+
+def field(position: int, data_type: str = "string") -> str:
+    """A field as a value of ``data_type``; null if it is missing or empty or does not fit."""
+    text = raw_field(position)
+    if data_type.lower().startswith(("string", "varchar")):
+        text = f"""replace(nullif({text}, ''), '""', '"')"""
+    return fit(text, data_type)
 
 
 def spells(text: str, kind: str) -> str:

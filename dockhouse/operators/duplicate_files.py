@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dockhouse.operators.joins import broadcast_if_small
 from dockhouse.operators.ordered import running
+from dockhouse.storage import materialize
 
 _LINE_NUMBERS_PER_SPAN = 1 << 17
 
@@ -28,7 +29,7 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
         span=F.expr(f"line_no DIV {_LINE_NUMBERS_PER_SPAN}"),
     )
     words = [f"sum(CAST(conv(substr(digest, {at}, 16), 16, 10) AS DECIMAL(28, 0)))" for at in (1, 17, 33, 49)]
-    files = (
+    files = materialize(
         numbered.withColumn("digest", F.expr("sha2(position || digest, 256)"))
         .groupBy("file_path")
         .agg(

@@ -110,7 +110,8 @@ def stream_latest_city_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trip_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join arriving trips to arriving weather by the hour, whichever comes first."""
     lines = TripWeatherJoin.combined(
-        stream_for_parsing(spark, data_dir, "feed_lines"), stream_for_parsing(spark, data_dir, "weather_lines")
+        stream_for_parsing(spark, data_dir, "feed_lines"),
+        stream_for_parsing(spark, data_dir, "weather_lines"),
     )
     return _caught_up(TripWeatherJoin(Database.scratch(spark)), lines)
 

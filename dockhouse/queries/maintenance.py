@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +69,13 @@ def trips_drop_undrop(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database.scratch(spark)
 
     def seen(phase: str) -> DataFrame:
-        if not database.exists("trips"):
+        try:
+            rows = database.read("trips")
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+                raise
             return spark.sql("SELECT :phase AS phase, false AS readable", {"phase": phase})
-        return database.read("trips").agg(
+        return rows.agg(
             F.lit(phase).alias("phase"),
             F.lit(True).alias("readable"),
             F.count("*").alias("row_count"),

@@ -26,18 +26,18 @@ class ExternalColumn:
 
     name: str
     data_type: str
-    text: str
+    sql: str
     from_path: bool
 
     @classmethod
     def of_field(cls, name: str, data_type: str, position: int) -> ExternalColumn:
         """A column that holds a field of each record, counted from 1."""
-        return cls(name, data_type.lower(), field(position), from_path=False)
+        return cls(name, data_type.lower(), field(position, data_type), from_path=False)
 
     @classmethod
     def of_path(cls, name: str, data_type: str, text: str) -> ExternalColumn:
         """A column whose text is SQL over ``file_path``. A filter on it skips whole files."""
-        return cls(name, data_type.lower(), text, from_path=True)
+        return cls(name, data_type.lower(), fit(text, data_type), from_path=True)
 
     @property
     def max_length(self) -> int | None:
@@ -152,11 +152,7 @@ class DailyCopy:
 
 
 def _typed(rows: DataFrame, columns: Sequence[ExternalColumn], *kept: str) -> DataFrame:
-    """Picks each column's text first, so that testing and converting it do not both pick it."""
-    names = {identifier(column.name): column for column in columns}
-    texts = rows.selectExpr(*(f"{column.text} AS {name}" for name, column in names.items()), *kept)
-    values = (f"{fit(name, column.data_type)} AS {name}" for name, column in names.items())
-    return texts.selectExpr(*values, *kept)
+    return rows.selectExpr(*(f"{column.sql} AS {identifier(column.name)}" for column in columns), *kept)
 
 
 def _define(

@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from dockhouse.functions.documents import elements
-from dockhouse.functions.fields import field, fit, is_record, split_fields
+from dockhouse.functions.fields import field, is_record, raw_field, split_fields
 from dockhouse.functions.quoting import identifier, literal
 from dockhouse.tables.database import Database
 
@@ -46,26 +46,18 @@ class CsvFormat:
 
     def parse(self, lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
         """Add one column per entry of ``types``, filled by position."""
-        texts = {name: f"field_text_{position}" for position, name in enumerate(types, start=1)}
-        picked = [f"{field(n)} AS {text}" for n, text in enumerate(texts.values(), start=1)]
-        values = [f"{fit(text, types[name])} AS {identifier(name)}" for name, text in texts.items()]
+        positions = {name: position for position, name in enumerate(types, start=1)}
+        values = [f"{field(at, types[name])} AS {identifier(name)}" for name, at in positions.items()]
         misfits = " ".join(
-            f"WHEN {text} IS NOT NULL AND {identifier(name)} IS NULL THEN {literal(name)}"
-            for name, text in texts.items()
+            f"WHEN {identifier(name)} IS NULL AND {raw_field(at)} <> '' THEN {literal(name)}"
+            for name, at in positions.items()
+            if types[name] != "string"
         )
         ragged = f"NOT (array_size(fields) <=> {len(types)})"
-        judged = (
-            self.split(lines)
-            .selectExpr("*", *picked)
-            .selectExpr("*", *values)
-            .selectExpr("*", f"CASE WHEN {ragged} THEN NULL {misfits} END AS reject_column")
-            .selectExpr(
-                "*",
-                f"""CASE WHEN {ragged} THEN 'field_count'
-                    WHEN reject_column IS NOT NULL THEN 'bad_value' END AS reject_reason""",
-            )
-        )
-        return _computed_once(judged, lines.columns, [*types, "reject_reason", "reject_column"])
+        typed = _computed_once(self.split(lines).selectExpr("*", *values))
+        blamed = typed.selectExpr("*", f"CASE WHEN {ragged} THEN string(NULL) {misfits} END AS reject_column")
+        reason = f"CASE WHEN {ragged} THEN 'field_count' WHEN reject_column IS NOT NULL THEN 'bad_value' END"
+        return _computed_once(blamed.selectExpr("* EXCEPT (fields)", f"{reason} AS reject_reason"))
 
 
 @dataclass(frozen=True)
@@ -90,12 +82,12 @@ class JsonFormat:
         parsed = (
             lines.where(is_record(text))
             .selectExpr("*", f"IF(is_valid_utf8({text}), try_parse_json({framed}), NULL) AS frame")
-            .selectExpr("*", f"{document} AS document")
+            .selectExpr("* EXCEPT (frame)", f"{document} AS document")
         )
         # Only rejected records meet this second parser, which is as strict but allows equal keys.
         strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
         well_formed = f"get(from_json({framed}, 'array<string>', {strict}), 1) = {mark}"
-        judged = _computed_once(parsed, lines.columns, ["document"]).selectExpr(
+        judged = _computed_once(parsed).selectExpr(
             "*",
             f"""CASE WHEN document IS NOT NULL THEN NULL
                 WHEN NOT is_valid_utf8({text}) THEN 'bad_utf8'
@@ -138,14 +130,14 @@ def rejected(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _computed_once(rows: DataFrame, kept: list[str], computed: list[str]) -> DataFrame:
-    """Select columns so that later filters use the values of ``computed``, not their formulas.
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator so that later steps use values, not formulas.
 
     The optimizer pushes a filter below a projection by copying the formulas into it, which would
-    parse a record again for each mention. It cannot do that through a generator.
+    parse a record again for each mention. The generator also starts a new method in the generated
+    code, which keeps each one below the size at which the JVM stops compiling.
     """
-    together = f"inline(array(struct({', '.join(map(identifier, computed))})))"
-    return rows.selectExpr(*map(identifier, kept), together)
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def _without_outer_array(judged: DataFrame) -> DataFrame:

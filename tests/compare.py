@@ -23,11 +23,10 @@ def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame |
     assert not extra and not missing, f"unexpected: {extra[:3]}\nmissing: {missing[:3]}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
-    table = actual.toArrow()
-    assert [(f.name, f.type) for f in table.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(table, expected)
+    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert_same_rows(actual, expected)
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

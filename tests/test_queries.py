@@ -1,5 +1,8 @@
 """Every ready-made query against its DuckDB SQL, on odd rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from dockhouse.queries import plain_sql, ridership
@@ -9,20 +12,35 @@ from tests.compare import assert_same_table, run_sql
 QUERIES = by_name()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir, empty_dir):
+    """The selected queries, started side by side: on tables this small, one alone leaves most cores idle."""
+    folders = {"test_matches_plain_sql": odd_dir, "test_empty_tables": empty_dir}
+    selected = [item for item in request.session.items if item.originalname in folders]
+    runs = [(item.callspec.params["name"], folders[item.originalname]) for item in selected]
+
+    def compute(name: str, folder: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
+
+    threads = ThreadPoolExecutor(4)
+    yield {run: threads.submit(compute, *run) for run in runs}
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", plain_sql.names())
-def test_matches_plain_sql(spark, odd_dir, name):
-    assert_same_table(QUERIES[name](spark, odd_dir), run_sql(plain_sql.text(name), odd_dir))
+def test_matches_plain_sql(results, odd_dir, name):
+    assert_same_table(results[name, odd_dir].result(), run_sql(plain_sql.text(name), odd_dir))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_empty_tables(results, empty_dir, name):
+    result = results[name, empty_dir].result()
     if name in plain_sql.names():
         assert_same_table(result, run_sql(plain_sql.text(name), empty_dir))
     elif name == "warehouse_inventory":
-        assert {row.row_count for row in result.collect()} == {0}
+        assert set(result["row_count"].to_pylist()) == {0}
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0
 
 
 @pytest.mark.parametrize(
