@@ -15,15 +15,15 @@ def frequent_values(values: DataFrame, min_share: float) -> DataFrame:
     Each task sends one summary, however many distinct values it met. The summaries are merged in two
     levels, so no task receives them all.
     """
-    values = values.toDF("value")
-    if values.isEmpty():
-        return values.withColumn("estimate", F.lit(0).cast("bigint"))
     # A summary of this size errs by at most 3.5 / size of the rows.
     size = round(16 / min_share)
-    summaries = values.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+    summaries = values.toDF("value").groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(value, {size}) AS summary"), F.count("*").alias("rows")
     )
-    merged = summaries.selectExpr(f"approx_top_k_combine(summary, {size}) AS summary", "sum(rows) AS rows")
+    # The constant key keeps empty partitions silent; Spark fails on combining no summaries at all.
+    merged = summaries.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(summary, {size}) AS summary"), F.sum("rows").alias("rows")
+    )
     estimates = f"inline(approx_top_k_estimate(summary, {size})) AS (value, estimate)"
     candidates = merged.selectExpr("rows", estimates)
     return candidates.where(F.col("estimate") >= 0.75 * min_share * F.col("rows")).drop("rows")

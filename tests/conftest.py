@@ -56,13 +56,16 @@ def stage(spark, tmp_path) -> Stage:
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the end of the test."""
-    changed = []
+    earlier = {}
 
     def set_for_test(settings: dict[str, object]) -> None:
         for name, value in settings.items():
-            changed.append(name)
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, str(value))
 
     yield set_for_test
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -104,8 +104,10 @@ def test_components_of_a_long_chain_a_star_and_single_nodes(spark):
     assert_same_rows(connected_components(frame(spark, "source bigint, target bigint", edges)), expected)
 
 
-def test_frequent_values_among_more_than_a_summary_holds(spark):
-    values = spark.range(0, 400_000, 1, 16).selectExpr(
+@pytest.mark.parametrize("with_empty_partitions", [False, True])
+def test_frequent_values_among_more_than_a_summary_holds(spark, configure, with_empty_partitions):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": not with_empty_partitions})
+    values = spark.range(0, 400_000, 1, 3 if with_empty_partitions else 16).selectExpr(
         """CASE WHEN id % 100 = 0 THEN -1 WHEN id % 201 = 1 THEN -2 WHEN id > 300000 THEN -3
             ELSE id END AS value"""
     )
