@@ -7,6 +7,7 @@ from dockhouse.functions.clock import from_utc, hour_start
 from dockhouse.functions.documents import may_hold, value_at
 from dockhouse.operators.ordered import latest_per_key
 from dockhouse.sources.formats import JsonFormat
+from dockhouse.storage import materialize
 
 # The city in which the trips happen, and the zone of its clocks.
 HOME_CITY_ID = 5128638
@@ -92,7 +93,8 @@ def warmest_first(observed: DataFrame) -> DataFrame:
         "wind_dir",
         "wind_speed",
     )
-    return report.orderBy(F.desc("temp_avg"))
+    # A sort reads its input twice, first to sample it, and the documents should be parsed only once.
+    return materialize(report).orderBy(F.desc("temp_avg"))
 
 
 def type_counts(observed: DataFrame) -> DataFrame:

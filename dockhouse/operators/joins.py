@@ -38,7 +38,7 @@ def as_of_join(
     Of readings with equal times, the greatest in the ``ties`` columns counts; those columns are
     dropped. The timeline is cut at every reading and at the start of every hour that has facts.
     Each piece then lies within one hour, which turns the search into an equi-join on the hour that
-    neither sorts nor multiplies the facts.
+    neither sorts nor multiplies the facts. It suits readings that come a few times an hour.
     """
     values = [name for name in readings.columns if name not in (reading_time, *ties)]
     known = latest_per_key(readings.where(F.col(reading_time).isNotNull()), [reading_time], ties)

@@ -32,7 +32,8 @@ def running(
 ) -> DataFrame:
     """Replace ``column`` by its aggregate over the key's rows up to and including each row.
 
-    The aggregate must accept its own results as input, as ``sum`` and ``max`` do.
+    The aggregate must accept its own results as input, as ``sum`` and ``max`` do. Without keys,
+    Spark warns of a window in a single partition; that window holds one row per span.
     """
     spanned = rows.withColumns({"_span": span, "_is_row": F.lit(True)})
     earlier_spans = Window.partitionBy(*keys).orderBy("_span")

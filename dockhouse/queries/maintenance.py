@@ -121,6 +121,25 @@ def trips_delete_look_back(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.at_offset(180).agg(F.count("*").alias("before_delete")).withColumn("after_delete", after)
 
 
+def trips_retention_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show that purges keep deleted trips for the table's 30 days, not the database's one, then free them."""
+    deleted_at = now = datetime(2014, 8, 15, 12)
+    journal = Journal(Database.scratch(spark), clock=lambda: now)
+    table = journal.store("trips", read_table(spark, data_dir, "trips"))
+    journal.set_retention(1)
+    table.set_retention(30)
+    table.delete_where(starts_after(DELETE_AFTER))
+    phases = []
+    for days in (29, 30):
+        now = deleted_at + timedelta(days=days)
+        table.purge()
+        stored = table.history().changes.where("change_type = 'insert'").agg(
+            F.lit(days).cast("bigint").alias("days_after_delete"), F.count("*").alias("stored_rows")
+        )
+        phases.append(materialize(stored.withColumn("live_rows", table.read().agg(F.count("*")).scalar())))
+    return reduce(DataFrame.union, phases)
+
+
 def trips_restore_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete trips by mistake, then restore the table from just before that statement."""
     journal = Journal(Database.scratch(spark))

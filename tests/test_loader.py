@@ -10,6 +10,7 @@ from dockhouse.storage import Folder
 from tests.compare import assert_same_rows
 from tests.helpers import frame, spoil, stopping, write_files
 
+# The bad records are made up for the tests.
 FILES = {"a.csv.gz": ["1,one", "", "1,one"], "b.csv": ["2,two", "x,bad", "3"]}
 GOOD = [(1, "one"), (1, "one"), (2, "two")]
 BAD = [("b.csv", "x,bad", "bad_value", "id"), ("b.csv", "3", "field_count", None)]

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from dockhouse.analytics import models
 from dockhouse.analytics.weather import observations
+from dockhouse.plans import warehouse
 from dockhouse.queries import loading, maintenance, plain_sql, ridership, trips, uploads
-from dockhouse.queries.inputs import table_path, trips_and_weather
+from dockhouse.queries.inputs import read_table, staged, table_path, trips_and_weather
 from dockhouse.schemas import TRIP
 from tests.compare import assert_same_rows, rows, run_sql
 from tests.helpers import frame
@@ -73,6 +74,14 @@ def test_weather_load_local_time(spark, odd_dir):
     assert set(rows(loaded.selectExpr("extract(HOUR FROM utc_time - t)"))) == {(4,), (5,), (None,)}
 
 
+def test_the_view_over_stored_documents_equals_flattening_their_lines(spark, odd_dir):
+    database, stage = staged(read_table(spark, odd_dir, "weather_lines"))
+    warehouse.load_all(database, stage)
+    warehouse.define_views(database)
+    flat = run_sql(plain_sql.text("weather_flatten_table"), odd_dir)
+    assert_same_rows(database.read("observations"), flat)
+
+
 def test_copy_json_strict(spark, odd_dir):
     expected = []
     for record in records(odd_dir, "category_lines"):
