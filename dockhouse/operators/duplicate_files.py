@@ -40,7 +40,7 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     )
     content = ["fingerprint", "line_count"]
     first = F.min(F.struct("staged_at", "file_path")).file_path.alias("original_path")
-    copies = files.join(files.groupBy(*content).agg(first), content)
+    copies = files.join(broadcast_if_small(files.groupBy(*content).agg(first)), content)
     return copies.where("file_path <> original_path").select("file_path", "original_path", "line_count")
 
 

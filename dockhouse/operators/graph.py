@@ -5,6 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockhouse.operators.joins import broadcast_if_small
 from dockhouse.storage import materialize
 
 _STEPS_PER_CHECKPOINT = 5
@@ -64,7 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = _renamed(labels, "label", merged)
     labels = materialize(labels)
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(components, "label").drop("label")
+    return labels.join(broadcast_if_small(components), "label").drop("label")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockhouse.operators.joins import broadcast_if_small
 from dockhouse.tables.database import Database
 from dockhouse.tables.table import Table
 
@@ -40,13 +41,19 @@ class UniqueTable:
         """Store the rows whose keys are new, with null equal to null, and return them."""
         if prepare_for(self.table, batch):
             new = rows.select(*self.table.schema.names).dropDuplicates(self.keys)
-            if batch > 1:
-                stored = self.table.read_around(rows.select(self.time_column))
-                equal = (F.col(f"new.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in self.keys)
-                new = new.alias("new").join(stored.alias("stored"), reduce(and_, equal), "left_anti")
-            self.table.append(new, batch)
+            self.table.append(new if batch == 1 else self._not_stored(new), batch)
         return self.table.read_after(batch - 1)
 
+    def _not_stored(self, rows: DataFrame) -> DataFrame:
+        # An anti join cannot broadcast its left side. So hashes of the batch's keys first thin out the
+        # stored rows, and only the few that are left are shuffled and compared in full.
+        key_hash = F.xxhash64(*self.keys).alias("key_hash")
+        probes = broadcast_if_small(rows.select(key_hash, self.time_column))
+        nearby = self.table.read_around(probes.select(self.time_column)).select(key_hash, *self.keys)
+        suspects = nearby.join(probes, "key_hash", "left_semi")
+        equal = (F.col(f"new.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in self.keys)
+        return rows.alias("new").join(suspects.alias("stored"), reduce(and_, equal), "left_anti")
+
 
 class MergedTable:
     """A keyed table that takes upserts without being rewritten for each of them.

@@ -3,6 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from dockhouse import CsvFormat, Database, JsonFormat, Loader, OnError, Stage, Table
+from dockhouse.functions.documents import value_at
 from dockhouse.functions.fields import field
 from dockhouse.sources.formats import create_format
 from dockhouse.sources.loader import LoadError
@@ -154,3 +155,29 @@ def test_threads_that_share_a_loader_take_turns(loader_with):
     with ThreadPoolExecutor() as threads:
         assert sorted(threads.map(loader.load, ["", ""])) == [0, 2]
     assert_loaded_once(loader)
+
+
+@pytest.mark.parametrize(
+    "documents",
+    [
+        ['{"id": 1, "ID": "two", "nested": {"a": 1, "A": 2}}', '{"Id": 3}'],
+        ['{"": 1, "a.b": {}, "a b,;{}()=`": [[]], "value": null, "typed_value": [{}], "é": "\\u0000"}'],
+        ['{"id": 0.1234567890123456789012345}', '{"id": 123456789012345678901234}', '{"id": 2.5}'],
+        ['{"id": 2.5}', '{"id": 7}', '{"id": 1e2}', '{"id": "7.5"}', '{"id": true}'],
+        ['{"id": 2.5}', '{"id": 7}'],
+        ['{"id": "7.5"}', '{"id": "1e2"}', '{"id": " 1"}'],
+        ['{"ID": 1}'],
+        ["null"],
+        ["{}"],
+        ["[null]", "[]"],
+    ],
+)
+def test_stored_documents_read_like_their_lines(database, stage, tmp_path, documents):
+    """Spark stores the keys that a file's documents share as Parquet columns of their own."""
+    write_files(tmp_path, {"documents.json": documents * 3})
+    table = database.create_table("documents", "document variant")
+    Loader(table, stage, JsonFormat()).load()
+    parsed = JsonFormat().documents(stage.read())
+    ids = [value_at("document", "$.id", data_type) for data_type in ("bigint", "double", "string")]
+    for selected in (["to_json(document)"], ids):
+        assert_same_rows(table.read().selectExpr(*selected), parsed.selectExpr(*selected))
