@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockhouse.analytics.trips import REPORT_YEAR
 from dockhouse.analytics.weather import last_of_each_hour
-from dockhouse.functions.clock import hour_start, timestamp
+from dockhouse.functions.clock import hour_number, start_of_hour, timestamp
 from dockhouse.operators.joins import broadcast_if_small
 from dockhouse.storage import materialize
 
@@ -51,8 +51,8 @@ def trip_durations(trips: DataFrame, observed: DataFrame, split: str | datetime)
     usable = trips.where(f"tripduration BETWEEN {SHORTEST_TRIP} AND {LONGEST_TRIP} AND {located}")
     weather = broadcast_if_small(last_of_each_hour(observed, "weather", "temp_avg", "wind_speed"))
     examples = (
-        usable.withColumns({"hour_start": F.expr(hour_start("starttime")), "km": _distance_km()})
-        .join(weather, "hour_start", "left")
+        usable.withColumns({"hour_no": F.expr(hour_number("starttime")), "km": _distance_km()})
+        .join(weather, "hour_no", "left")
         .withColumn("features", _vector([*_route_features(), *_rider_features(), *_weather_features()]))
     )
     training = examples.where(f"starttime < {timestamp(split)}")
@@ -77,13 +77,13 @@ def hourly_demand(trips: DataFrame, observed: DataFrame, is_held_out: Column) ->
     ``is_held_out`` is a condition on ``hour_start``. The model is a Poisson regression on the
     calendar and the weather. The baseline always predicts the mean training count.
     """
-    starts = trips.groupBy(F.expr(hour_start("starttime")).alias("hour_start"))
+    starts = trips.groupBy(F.expr(hour_number("starttime")).alias("hour_no"))
     features = _vector([*_calendar_features(), *_weather_features()]).alias("features")
     hours = materialize(
         last_of_each_hour(observed, "weather", "temp_avg", "wind_speed")
-        .join(starts.agg(F.count("*").alias("trip_count")), "hour_start", "left")
+        .join(starts.agg(F.count("*").alias("trip_count")), "hour_no", "left")
         .fillna(0, "trip_count")
-        .select("hour_start", "trip_count", features)
+        .select(F.expr(start_of_hour("hour_no")).alias("hour_start"), "trip_count", features)
     )
     training, held_out = hours.where(~is_held_out), hours.where(is_held_out)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dockhouse.analytics.stations import HAS_ROUTE
 from dockhouse.analytics.trips import PLAUSIBLE_BIRTH_YEAR, REPORT_YEAR, age
 from dockhouse.analytics.weather import FILE_ORDER, HOME_CITY_ID, last_of_each_hour
-from dockhouse.functions.clock import hour_start
+from dockhouse.functions.clock import hour_number, start_of_hour
 from dockhouse.operators.joins import as_of_join, broadcast_if_small
 from dockhouse.operators.ordered import running
 
@@ -23,13 +23,13 @@ def trip_weather_query(trips: str, observations: str, city_id: int = HOME_CITY_I
     return f"""
         SELECT * FROM {trips} AS trip
         LEFT JOIN (SELECT * FROM {observations} WHERE city_id = {city_id:d}) AS observed
-        ON {hour_start("trip.starttime")} = {hour_start("observed.observation_time")}"""
+        ON {hour_number("trip.starttime")} = {hour_number("observed.observation_time")}"""
 
 
 def minutes_by_age(trips: DataFrame, observed: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Mean trip minutes and rows of the hourly join per rider age, the largest group first."""
     riders = _with_hour(trips.where(PLAUSIBLE_BIRTH_YEAR), "starttime")
-    weighed = riders.join(broadcast_if_small(_hourly_counts(observed)), "hour_start", "left")
+    weighed = riders.join(broadcast_if_small(_hourly_counts(observed)), "hour_no", "left")
     weight = F.coalesce("observation_count", F.lit(1))
     seconds = F.col("tripduration").cast("double")
     mean_seconds = F.sum(seconds * weight) / F.sum(F.when(seconds.isNotNull(), weight))
@@ -42,29 +42,30 @@ def minutes_by_age(trips: DataFrame, observed: DataFrame, year: int = REPORT_YEA
 def durations_under(trips: DataFrame, observed: DataFrame, descriptions: Sequence[str]) -> DataFrame:
     """Trip durations in the hourly join under the described skies, longest first within each."""
     wanted = observed.where(F.col("weather_desc").isin(*descriptions))
-    skies = _with_hour(wanted, "observation_time").select("hour_start", "weather_desc")
-    pairs = _with_hour(trips, "starttime").join(broadcast_if_small(skies), "hour_start")
+    skies = _with_hour(wanted, "observation_time").select("hour_no", "weather_desc")
+    pairs = _with_hour(trips, "starttime").join(broadcast_if_small(skies), "hour_no")
     return pairs.select("tripduration", "weather_desc").orderBy("weather_desc", F.desc("tripduration"))
 
 
 def join_audit(trips: DataFrame, observed: DataFrame) -> DataFrame:
     """Per hour with trips: trips, observations, and the rows that the hourly join makes of them."""
-    hours = _with_hour(trips, "starttime").groupBy("hour_start").agg(F.count("*").alias("trip_count"))
-    return (
-        hours.join(_hourly_counts(observed), "hour_start", "left")
-        .fillna(0, "observation_count")
-        .withColumn("view_rows", F.expr("trip_count * greatest(observation_count, 1)"))
+    hours = _with_hour(trips, "starttime").groupBy("hour_no").agg(F.count("*").alias("trip_count"))
+    return hours.join(_hourly_counts(observed), "hour_no", "left").selectExpr(
+        f"{start_of_hour('hour_no')} AS hour_start",
+        "trip_count",
+        "coalesce(observation_count, 0) AS observation_count",
+        "trip_count * coalesce(observation_count, 1) AS view_rows",
     )
 
 
 def by_weather(trips: DataFrame, observed: DataFrame) -> DataFrame:
     """Trips per hour and mean trip minutes under each hour's last weather, counting trips once."""
-    hours = _with_hour(trips, "starttime").groupBy("hour_start").agg(
+    hours = _with_hour(trips, "starttime").groupBy("hour_no").agg(
         F.count("*").alias("trips"),
         F.count("tripduration").alias("timed_trips"),
         F.sum(F.col("tripduration").cast("double")).alias("seconds"),
     )
-    joined = last_of_each_hour(observed, "weather").join(hours, "hour_start", "left")
+    joined = last_of_each_hour(observed, "weather").join(hours, "hour_no", "left")
     return joined.groupBy("weather").agg(
         F.expr("count(*) AS hour_count"),
         F.expr("coalesce(sum(trips), 0) AS trip_count"),
@@ -99,7 +100,7 @@ def top_routes(trips: DataFrame, observed: DataFrame, count: int = 10) -> DataFr
     """The ``count`` routes with the most rows in the hourly join under each weather type."""
     route = ["start_station_id", "end_station_id"]
     weights = broadcast_if_small(_hourly_counts(observed.where("weather IS NOT NULL"), "weather"))
-    weighed = _with_hour(trips.where(HAS_ROUTE), "starttime").join(weights, "hour_start")
+    weighed = _with_hour(trips.where(HAS_ROUTE), "starttime").join(weights, "hour_no")
     totals = weighed.groupBy("weather", *route).agg(F.sum("observation_count").alias("total"))
     # Given the filter on the rank, each task keeps only its own best routes before the shuffle.
     rank = F.row_number().over(Window.partitionBy("weather").orderBy(F.desc("total"), *route))
@@ -108,9 +109,9 @@ def top_routes(trips: DataFrame, observed: DataFrame, count: int = 10) -> DataFr
 
 
 def _with_hour(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("hour_start", F.expr(hour_start(time)))
+    return rows.withColumn("hour_no", F.expr(hour_number(time)))
 
 
 def _hourly_counts(observed: DataFrame, *keys: str) -> DataFrame:
-    hours = _with_hour(observed, "observation_time").groupBy("hour_start", *keys)
+    hours = _with_hour(observed, "observation_time").groupBy("hour_no", *keys)
     return hours.agg(F.count("*").alias("observation_count"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockhouse.functions.clock import hour_start
+from dockhouse.functions.clock import hour_number, start_of_hour
 from dockhouse.operators.graph import connected_components, page_rank
 from dockhouse.operators.ordered import with_previous
 from dockhouse.operators.sketches import frequent_values
@@ -52,12 +52,18 @@ def hourly_flow(trips: DataFrame) -> DataFrame:
         (start_station_id AS station_id, starttime AS time, false AS is_arrival),
         (end_station_id AS station_id, stoptime AS time, true AS is_arrival)))""")
     known = moves.where("station_id IS NOT NULL AND time IS NOT NULL")
-    hours = known.groupBy("station_id", F.expr(hour_start("time")).alias("hour_start")).agg(
+    hours = known.groupBy("station_id", F.expr(hour_number("time")).alias("hour_no")).agg(
         F.expr("count_if(NOT is_arrival) AS departures"), F.expr("count_if(is_arrival) AS arrivals")
     )
     # However busy a station is, its window holds no more than one row per hour of the calendar.
-    so_far = Window.partitionBy("station_id").orderBy("hour_start")
-    return hours.withColumn("running_net", F.expr("sum(arrivals - departures)").over(so_far))
+    so_far = Window.partitionBy("station_id").orderBy("hour_no")
+    return hours.select(
+        "station_id",
+        F.expr(start_of_hour("hour_no")).alias("hour_start"),
+        "departures",
+        "arrivals",
+        F.expr("sum(arrivals - departures)").over(so_far).alias("running_net"),
+    )
 
 
 def relocations(trips: DataFrame) -> DataFrame:

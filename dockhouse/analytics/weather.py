@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockhouse.functions.clock import from_utc, hour_start
+from dockhouse.functions.clock import from_utc, hour_number, start_of_hour
 from dockhouse.functions.documents import may_hold, value_at
 from dockhouse.operators.ordered import latest_per_key
 from dockhouse.sources.formats import JsonFormat
@@ -120,26 +120,26 @@ def conditions(observed: DataFrame) -> DataFrame:
 
 
 def last_of_each_hour(observed: DataFrame, *columns: str) -> DataFrame:
-    """``hour_start`` and the given columns of each local hour's last observation."""
+    """The number ``hour_no`` of each local hour, with the given columns of its last observation."""
     order = ["observation_time", *FILE_ORDER]
-    timed = observed.selectExpr(f"{hour_start('observation_time')} AS hour_start", *order, *columns)
-    last = latest_per_key(timed, ["hour_start"], order)
-    return last.where("observation_time IS NOT NULL").select("hour_start", *columns)
+    timed = observed.selectExpr(f"{hour_number('observation_time')} AS hour_no", *order, *columns)
+    last = latest_per_key(timed, ["hour_no"], order)
+    return last.where("observation_time IS NOT NULL").select("hour_no", *columns)
 
 
 def spells(observed: DataFrame) -> DataFrame:
     """Each city's longest runs of consecutive UTC hours with one weather type."""
     order = ["utc_time", *FILE_ORDER]
     usable = observed.where("weather IS NOT NULL AND city_id IS NOT NULL")
-    timed = usable.selectExpr("city_id", f"{hour_start('utc_time')} AS hour", "weather", *order)
-    hours = latest_per_key(timed, ["city_id", "hour"], order).where("utc_time IS NOT NULL")
+    timed = usable.selectExpr("city_id", f"{hour_number('utc_time')} AS hour_no", "weather", *order)
+    hours = latest_per_key(timed, ["city_id", "hour_no"], order).where("utc_time IS NOT NULL")
     # However busy a city is, its window holds no more than one row per hour of the calendar.
-    position = F.row_number().over(Window.partitionBy("city_id", "weather").orderBy("hour"))
+    position = F.row_number().over(Window.partitionBy("city_id", "weather").orderBy("hour_no"))
     # Hours and positions advance together within a spell, so their difference names it.
-    marked = hours.withColumn("spell", F.timestamp_add("HOUR", -position, "hour"))
+    marked = hours.withColumn("spell", F.col("hour_no") - position)
     found = marked.groupBy("city_id", "weather", "spell").agg(
-        F.min("hour").alias("first_hour"),
-        F.max("hour").alias("last_hour"),
+        F.expr(start_of_hour("min(hour_no)")).alias("first_hour"),
+        F.expr(start_of_hour("max(hour_no)")).alias("last_hour"),
         F.count("*").alias("hour_count"),
     )
     return found.select("city_id", "first_hour", "last_hour", "weather", "hour_count")

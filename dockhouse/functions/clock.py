@@ -27,12 +27,22 @@ def timestamp(moment: str | datetime) -> str:
     return f"TIMESTAMP_NTZ '{parse_moment(moment).isoformat(sep=' ')}'"
 
 
+def hour_number(time: str) -> str:
+    """The time's hour, counted from the epoch. As a join key it is twice as fast as a timestamp."""
+    return f"(24L * unix_date(CAST({time} AS DATE)) + hour({time}))"
+
+
+def start_of_hour(number: str) -> str:
+    """The time at which the hour with this ``hour_number`` begins."""
+    return f"({EPOCH} + INTERVAL 1 HOUR * {number})"
+
+
 def hour_start(time: str) -> str:
     """The time cut to the hour.
 
     ``date_trunc`` goes through the session's zone, which moves times inside a clock change.
     """
-    return f"(CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time})))"
+    return start_of_hour(hour_number(time))
 
 
 def from_epoch_seconds(seconds: str) -> str:

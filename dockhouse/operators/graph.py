@@ -20,7 +20,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     steps = materialize(_steps(materialize(edges), damping))
     nodes = steps.where("source IS NOT NULL AND target IS NULL").selectExpr("source AS node")
-    shares = nodes.groupBy(F.expr("nullif(node, node) AS node")).agg(F.expr("1 / count(*) AS share"))
+    null_node = F.lit(None).cast(nodes.schema["node"].dataType).alias("node")
+    shares = nodes.groupBy(null_node).agg(F.expr("1 / count(*) AS share"))
     for iteration in range(1, iterations + 1):
         passed = steps.join(shares, F.col("source").eqNullSafe(F.col("node")))
         shares = passed.groupBy(F.col("target").alias("node")).agg(F.expr("sum(share * chance) AS share"))
@@ -32,7 +33,11 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
 
 def _steps(edges: DataFrame, damping: float) -> DataFrame:
-    """The ``chance`` of each step; a null target means every node, a null source all of them."""
+    """The ``chance`` of each step.
+
+    A step to the null node is a jump, which reaches every node. The steps from the null node carry
+    the share that every node holds, so their chances are the sums over all sources.
+    """
     ends = edges.select("source", "weight").union(edges.selectExpr("target", "0"))
     totals = ends.groupBy("source").agg(F.sum("weight").alias("total"))
     node_count = totals.agg(F.count("*")).scalar()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, VariantType
 
-from dockhouse.functions.clock import hour_start
+from dockhouse.functions.clock import hour_number, start_of_hour
 from dockhouse.functions.quoting import identifier
 from dockhouse.operators.ordered import latest_per_key, running
 from dockhouse.storage import materialize
@@ -45,13 +45,14 @@ def as_of_join(
     changes = known.select(
         F.col(reading_time).alias("_from"), F.struct(reading_time, *values).alias("_reading")
     )
-    fact_hour = F.expr(hour_start(identifier(fact_time)))
-    hours = facts.select(fact_hour.alias("_from")).distinct().where("_from IS NOT NULL")
+    fact_hour = F.expr(hour_number(identifier(fact_time)))
+    hours = facts.select(fact_hour.alias("_hour")).distinct().dropna()
+    hours = hours.selectExpr(f"{start_of_hour('_hour')} AS _from")
     cuts = changes.unionByName(hours, allowMissingColumns=True)
     cuts = cuts.groupBy("_from").agg(F.max("_reading").alias("_reading"))
     cuts = running(cuts, F.max, "_reading", order=["_from"], span=F.expr("trunc(_from, 'month')"))
 
-    hour = F.expr(hour_start("_from"))
+    hour = F.expr(hour_number("_from"))
     until = F.lead("_from").over(Window.partitionBy(hour).orderBy("_from"))
     pieces = cuts.select(hour.alias("_hour"), "_from", until.alias("_until"), "_reading.*")
     time = F.col(fact_time)

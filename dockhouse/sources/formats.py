@@ -27,8 +27,8 @@ class CsvFormat:
     """Delimited text without a header.
 
     Fields are never trimmed. A field may be wholly in double quotes, with ``""`` for a quote, and
-    an empty one is null. A record is rejected for its 'field_count', which covers misplaced
-    quotes, or for a 'bad_value'.
+    an empty one is null. A record is rejected for 'bad_utf8', for its 'field_count', which covers
+    misplaced quotes, or for a 'bad_value'.
     """
 
     delimiter: str = ","
@@ -56,7 +56,8 @@ class CsvFormat:
         ragged = f"NOT (array_size(fields) <=> {len(types)})"
         typed = _computed_once(self.split(lines).selectExpr("*", *values))
         blamed = typed.selectExpr("*", f"CASE WHEN {ragged} THEN string(NULL) {misfits} END AS reject_column")
-        reason = f"CASE WHEN {ragged} THEN 'field_count' WHEN reject_column IS NOT NULL THEN 'bad_value' END"
+        reason = f"""CASE WHEN NOT is_valid_utf8(line) THEN 'bad_utf8' WHEN {ragged} THEN 'field_count'
+            WHEN reject_column IS NOT NULL THEN 'bad_value' END"""
         return _computed_once(blamed.selectExpr("* EXCEPT (fields)", f"{reason} AS reject_reason"))
 
 
@@ -126,7 +127,7 @@ def named_format(database: Database, name: str) -> FileFormat:
 def rejected(parsed: DataFrame) -> DataFrame:
     """The rejected records of a parser's result, with the columns of ``REJECT``."""
     return parsed.where(f"NOT ({ACCEPTED})").selectExpr(
-        "file_path", "CAST(line AS STRING) AS record_text", "reject_reason", "reject_column"
+        "file_path", "make_valid_utf8(line) AS record_text", "reject_reason", "reject_column"
     )
 
 

@@ -139,6 +139,12 @@ def test_text_that_is_too_long_for_its_column_is_rejected(database, stage, tmp_p
     assert_same_rows(loader.rejects.read().select("record_text", "reject_column"), [("abc", "code")])
 
 
+def test_csv_in_another_encoding_is_rejected_not_repaired(loader_with, tmp_path):
+    (tmp_path / "latin.csv").write_bytes("4,café\n".encode("latin-1"))
+    rejected = loader_with().validate("latin.csv")
+    assert_same_rows(rejected, [("latin.csv", "4,caf\N{REPLACEMENT CHARACTER}", "bad_utf8", None)])
+
+
 def test_a_session_sees_what_another_has_loaded_meanwhile(spark, loader_with, database, tmp_path):
     ours = loader_with()
     ours.load("b.csv")

@@ -1,5 +1,6 @@
 """Streaming jobs fed in shuffled order, with stops in between, against the DuckDB SQL."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -138,6 +139,15 @@ def test_a_running_pipe_takes_files_as_they_come(pipe, stage, tmp_path):
     assert pipe.loader.rejects.read().count() == 1
 
 
+def test_a_pipe_takes_a_file_with_an_old_modification_time(pipe, stage, tmp_path):
+    write_files(tmp_path, {"new.csv": ["1"]})
+    pipe.catch_up(stage.arrivals())
+    write_files(tmp_path, {"old.csv": ["2"]})
+    os.utime(tmp_path / "old.csv", (1e9, 1e9))
+    pipe.catch_up(stage.arrivals())
+    assert_same_rows(pipe.read().select("n"), [(1,), (2,)])
+
+
 def test_a_pipe_that_repeats_a_batch_doubles_nothing(pipe, stage, tmp_path):
     write_files(tmp_path, {"1.csv": ["1"]})
     with pytest.raises(Exception, match="Stopped"):
