@@ -67,6 +67,17 @@ class Journal:
         table.insert(rows)
         return table
 
+    def track(self, name: str) -> TrackedTable:
+        """Replace a plain table by a copy that keeps history. Views on the name stay valid."""
+        helper = f"{name}_tracked"
+        if not self.database.is_swapping(name, helper):
+            rows = self.database.table(name).read()
+            self.database.drop(helper, if_exists=True)
+            self.store(helper, rows)
+        self.database.swap(name, helper)
+        self.database.drop(helper)
+        return self.table(name)
+
     def table(self, name: str) -> TrackedTable:
         """The tracked table that goes by ``name`` at the moment."""
         history_name = self.database.properties(name).get(_HISTORY_NAME)
