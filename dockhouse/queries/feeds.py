@@ -27,13 +27,19 @@ PAUSE_AT = "2014-06-01 00:00:00"
 
 
 def pipe_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each trip file to a typed table when its notice arrives."""
+    """Append each trip file to a typed table when its notice arrives.
+
+    A file that is never announced stays in the stage, and one announced twice is loaded once.
+    """
     pipe = trip_pipe(*staged(_feed_files(spark, data_dir)))
     return _caught_up(pipe, _notices(spark, data_dir)).select("file_path", *TRIP_COLUMNS)
 
 
 def pipe_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on the files whose notice was lost, and show how each file came in."""
+    """Catch up on the files whose notice was lost, and show how each file came in.
+
+    The second refresh finds nothing left to load.
+    """
     pipe = trip_pipe(*staged(_feed_files(spark, data_dir)))
     pipe.catch_up(_notices(spark, data_dir))
     pipe.refresh()
@@ -53,7 +59,10 @@ def pipe_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pipe_truncate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty a pipe's target and resume the pipe, which does not load the old files again."""
+    """Empty a pipe's target and resume the pipe, which does not load the old files again.
+
+    What is left are the trips of the files staged after ``PAUSE_AT``.
+    """
     early, late = split_by_staging_time(_feed_files(spark, data_dir), PAUSE_AT)
     database, stage = staged(early)
     trip_pipe(database, stage).catch_up(stage.arrivals())
@@ -78,7 +87,11 @@ def task_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each distinct trip of the feed once."""
+    """Store each distinct trip of the feed once.
+
+    Trips are the same if all their typed values are, so a corrected trip stays beside the first
+    version.
+    """
     job = DistinctTrips(Database.scratch(spark))
     return _caught_up(job, stream_for_parsing(spark, data_dir, "feed_lines"))
 
@@ -90,13 +103,19 @@ def stream_station_hourly_departures(spark: SparkSession, data_dir: str) -> Data
 
 
 def stream_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch, per day of arrival, how long after their end trips reach the stage."""
+    """Watch, per day of arrival, how long after their end trips reach the stage.
+
+    A trip is late if it takes more than a day.
+    """
     job = ArrivalDelays(Database.scratch(spark))
     return _caught_up(job, stream_for_parsing(spark, data_dir, "feed_lines"))
 
 
 def stream_bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each bike's arriving trips into sessions of continuous use."""
+    """Group each bike's arriving trips into sessions of continuous use.
+
+    A start at most 30 minutes after the previous one continues its session.
+    """
     job = BikeSessions(Database.scratch(spark))
     return _caught_up(job, stream_for_parsing(spark, data_dir, "feed_lines"))
 

@@ -35,14 +35,21 @@ def history_row_count_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_undo_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the tables as they would be without each one's last delete, keeping all later work."""
+    """Store the tables as they would be without each one's last delete, keeping all later work.
+
+    A restore would also lose what was committed after the delete. ``recovered`` marks the rows won
+    back.
+    """
     history = _history(spark, data_dir)
     repaired = Database.scratch(spark).store("repaired_trips", history.without(history.log.latest("delete")))
     return repaired.read().select("table_name", "row_id", *_TRIP_IN_BRIEF, "recovered")
 
 
 def history_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history without what is older than each table's retention."""
+    """Store the history without what is older than each table's retention.
+
+    What stays is the state at the start of the retention and every change after it.
+    """
     history = _history(spark, data_dir)
     retained = Database.scratch(spark).create_table("trip_changes", history.committed().schema)
     purge_history(history, retained)
@@ -50,7 +57,10 @@ def history_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each table with its row count and the retention set on it or on its database."""
+    """Show each table with its row count and the retention set on it or on its database.
+
+    A table's own setting wins, even over a newer one of the database.
+    """
     history = _history(spark, data_dir)
     settings = Database.scratch(spark).store("retention_settings", history.log.retention_settings())
     tables = history.log.retention(settings.read()).join(history.row_counts(), "table_name", "left")

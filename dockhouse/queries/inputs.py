@@ -11,19 +11,29 @@ from dockhouse.sources.stages import Stage
 from dockhouse.storage import Folder, without_wildcards
 from dockhouse.tables.database import Database
 
-# One line of a staged file.
+# A table of lines stands for files: each row is one line, with its place in the file and its arrival.
 _LINE = "file_path string, line_no bigint, line string, staged_at timestamp_ntz"
 
 TABLES = {
+    # Loaded trips. They have no key, and any column may be null.
     "trips": TRIP,
+    # Trip CSV files that wait for the bulk load.
     "trip_lines": _LINE,
+    # Trip CSV files that keep arriving, some twice. ``notified_at`` is when the storage announced the
+    # file, or null if that notice was lost.
     "feed_lines": f"{_LINE}, notified_at timestamp_ntz",
+    # JSON files with the weather observations of many cities.
     "weather_lines": _LINE,
+    # CSV files of order lines, in folders by day.
     "ext_order_lines": _LINE,
+    # Hand-uploaded CSV files with seven text fields.
     "upload_lines": _LINE,
+    # Hand-uploaded JSON files, as bytes because not all of them are UTF-8.
     "category_lines": "file_path string, line_no bigint, line binary, staged_at timestamp_ntz",
+    # The commit log of some tracked trip tables, and the rows that its statements inserted and deleted.
     "table_statements": STATEMENT,
     "trip_changes": f"row_id bigint, version bigint, change_type string, {TRIP}",
+    # Values handed to the guarded insert.
     "proc_calls": "call_id bigint, called_at timestamp_ntz, float_param double",
 }
 

@@ -19,7 +19,10 @@ FIRST_LOAD_AT = "2014-06-01 00:00:00"
 
 
 def setup_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up the warehouse, repeat the loads to no effect, and count files, rows and rejects."""
+    """Set up the warehouse, repeat the loads to no effect, and count files, rows and rejects.
+
+    The second pass is what a restart after a stop would do. Blank lines count nowhere.
+    """
     database, stage = _staged_trips_and_weather(spark, data_dir)
     warehouse.load_all(database, stage, replace=True)
     return warehouse.load_all(database, stage)
@@ -46,7 +49,10 @@ def load_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the staged trip and weather files with their sizes and staging times."""
+    """List the staged trip and weather files with their sizes and staging times.
+
+    No file is opened, so the plain size of a compressed file is null.
+    """
     _, stage = _staged_trips_and_weather(spark, data_dir)
     listing = stage.list_with_staging_times().withColumn("compressed", F.col("file_path").endswith(".gz"))
     return listing.selectExpr(
@@ -65,20 +71,30 @@ def stage_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the good trips of all staged CSV files, plain and gzip, into the typed table."""
+    """Load the good trips of all staged CSV files, plain and gzip, into the typed table.
+
+    A good trip has exactly 16 fields, each empty or fitting its column. Implausible values and repeated
+    records are loaded; any other record goes to quarantine whole.
+    """
     loader = warehouse.trip_loader(*staged(read_table(spark, data_dir, "trip_lines")))
     loader.load()
     return loader.target.read()
 
 
 def trips_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every record that a load of the trip files would reject, without loading any."""
+    """List every record that a load of the trip files would reject, without loading any.
+
+    ``reason`` is 'field_count' or 'bad_value', and ``bad_column`` the first column that does not fit.
+    """
     loader = warehouse.trip_loader(*staged(read_table(spark, data_dir, "trip_lines")))
     return loader.validate().toDF("file_path", "record_text", "reason", "bad_column")
 
 
 def trips_load_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each trip file wholly or, if it has a bad record, not at all; report on each."""
+    """Load each trip file wholly or, if it has a bad record, not at all; report on each.
+
+    A failed file is not noted as loaded, so the next load tries it again.
+    """
     database, stage = staged(read_table(spark, data_dir, "trip_lines"))
     loader = Loader(database.create_table("trips", TRIP_WITH_ORIGIN), stage, on_error=OnError.SKIP_FILE)
     loader.load()
@@ -88,7 +104,10 @@ def trips_load_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the load three times while the stage fills, and show which run took each file."""
+    """Run the load three times while the stage fills, and show which run took each file.
+
+    Run 1 sees the files staged by ``FIRST_LOAD_AT``, run 2 all of them, and run 3 finds nothing new.
+    """
     early, late = split_by_staging_time(read_table(spark, data_dir, "trip_lines"), FIRST_LOAD_AT)
     database, stage = staged(early)
     loader = Loader(database.create_table("trips", TRIP_WITH_ORIGIN), stage)
@@ -102,7 +121,10 @@ def trips_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_load_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the weather documents whole, each with its US/Eastern time."""
+    """Load the weather documents whole, each with its US/Eastern time.
+
+    A document without a readable time is kept with a null one.
+    """
     loader = warehouse.weather_loader(*staged(read_table(spark, data_dir, "weather_lines")))
     loader.load()
     return loader.target.read().selectExpr(
@@ -121,7 +143,10 @@ def trips_unload_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_unload_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export five fields of each observation as gzip JSON lines and read them back."""
+    """Export five fields of each observation as gzip JSON lines and read them back.
+
+    ``key_count`` shows that null fields were written and not left out.
+    """
     observed = observations(read_for_parsing(spark, data_dir, "weather_lines"))
     exported = observed.select("city_id", "observation_time", "temp_avg", "weather_desc", "wind_dir")
     stage = Stage.create(Database.scratch(spark), "exports")

@@ -33,7 +33,10 @@ def trips_subset_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_repeated_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the task on that day's trips three times, and list its target from the oldest rider."""
+    """Run the task on that day's trips three times, and list its target from the oldest rider.
+
+    The task is not incremental, so every trip with a birth year ends up there three times.
+    """
     database = Database.scratch(spark)
     rider_ages.write_subset(database, read_table(spark, data_dir, "trips"), *SUBSET_PERIOD)
     task = rider_ages.subset_task(database)
@@ -58,7 +61,10 @@ def row_count_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the recent trips from a stored table and return what is left."""
+    """Delete the recent trips from a stored table and return what is left.
+
+    Trips exactly on the bound, and trips without a start time, stay.
+    """
     table = Database.scratch(spark).store("trips", read_table(spark, data_dir, "trips"))
     table.delete_where(starts_after(DELETE_AFTER))
     return table.read()
@@ -173,7 +179,10 @@ def view_after_delete_and_restore(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def trips_merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed's new and corrected trips into the trips table."""
+    """Merge the feed's new and corrected trips into the trips table.
+
+    A trip is known by its bike and start time. ``merge_action`` is 'updated', 'inserted' or 'kept'.
+    """
     trips = read_table(spark, data_dir, "trips").withColumn("merge_action", F.lit(None).cast("string"))
     target = Database.scratch(spark).store("trips", trips)
     merge_trips(target, read_for_parsing(spark, data_dir, "feed_lines"))

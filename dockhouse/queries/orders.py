@@ -16,7 +16,10 @@ FIRST_REFRESH_AT = "1996-12-02 00:00:00"
 
 
 def external_orders_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all order files as a typed table, with the order date taken from each path."""
+    """Read all order files as a typed table, with the order date taken from each path.
+
+    Unlike a load, this keeps every record: a field that is missing or does not fit reads as null.
+    """
     return _refreshed(read_table(spark, data_dir, "ext_order_lines")).read()
 
 
@@ -26,7 +29,10 @@ def external_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def external_day_supplier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total one day's order lines per supplier, opening only that day's files."""
+    """Total one day's order lines per supplier, opening only that day's files.
+
+    The supplier itself is not shown, so equal rows may repeat.
+    """
     table = _refreshed(read_table(spark, data_dir, "ext_order_lines"))
     return orders.supplier_totals(table.read(REPORT_DAY)).drop("l_suppkey")
 
@@ -54,7 +60,11 @@ def external_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def external_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show that files become visible through a refresh and not through their arrival."""
+    """Show that files become visible through a refresh and not through their arrival.
+
+    The files staged by ``FIRST_REFRESH_AT`` are there from the start; the others come between the
+    refreshes.
+    """
     early, late = split_by_staging_time(read_table(spark, data_dir, "ext_order_lines"), FIRST_REFRESH_AT)
     table = orders.declare(*staged(early))
 

@@ -14,7 +14,11 @@ FIRST_PREDICTED_DAY = "2014-07-01"
 
 
 def trip_weather_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define and read the view that pairs each trip with the observations of its starting hour."""
+    """Define and read the view that pairs each trip with the observations of its starting hour.
+
+    Two observations in an hour double its trips, and a trip without any appears once. The city's
+    observations are stored first, so that Spark knows their size whenever it plans the view.
+    """
     _, observed = trips_and_weather(spark, data_dir)
     database = Database.scratch(spark)
     database.link("trips", table_path(data_dir, "trips"))
@@ -29,7 +33,10 @@ def trip_durations_by_sky(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_minutes_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean trip minutes and the rows of the trip and weather join per rider age."""
+    """Give the mean trip minutes and the rows of the trip and weather join per rider age.
+
+    Riders born in 1930 or earlier are left out as implausible.
+    """
     return ridership.minutes_by_age(*trips_and_weather(spark, data_dir))
 
 
@@ -39,12 +46,18 @@ def trip_weather_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridership_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare trips per hour and trip length across weather types."""
+    """Compare trips per hour and trip length across weather types.
+
+    Unlike in the view, each trip counts once, and observed hours without trips count too.
+    """
     return ridership.by_weather(*trips_and_weather(spark, data_dir))
 
 
 def trip_weather_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each trip the last weather that was known when it started."""
+    """Give each trip the last weather that was known when it started.
+
+    Unlike the view, this never multiplies a trip, and it bridges hours without an observation.
+    """
     trips, observed = trips_and_weather(spark, data_dir)
     shown = trips.select("bikeid", "starttime", "tripduration")
     return ridership.with_last_weather(shown, observed, "weather_desc", "temp_avg")
@@ -61,11 +74,17 @@ def top_routes_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn trip durations from the earlier trips and predict those from July 2014 on."""
+    """Learn trip durations from the earlier trips and predict those from July 2014 on.
+
+    The mean absolute error is logged beside that of always predicting the median.
+    """
     return models.trip_durations(*trips_and_weather(spark, data_dir), FIRST_PREDICTED_DAY).predictions
 
 
 def hourly_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the trips per hour and predict them for every fifth day of the month."""
+    """Learn the trips per hour and predict them for every fifth day of the month.
+
+    The mean absolute error is logged beside that of always predicting the mean.
+    """
     held_out = F.dayofmonth("hour_start") % 5 == 0
     return models.hourly_demand(*trips_and_weather(spark, data_dir), held_out).predictions

@@ -32,7 +32,10 @@ def trips_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tail of the trip duration per rider age."""
+    """Estimate the median and the tail of the trip duration per rider age.
+
+    A few trips that last for days distort the mean but not these.
+    """
     return trips.duration_quantiles(read_table(spark, data_dir, "trips"))
 
 
@@ -47,7 +50,10 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often bikes were moved between stations from one trip to the next."""
+    """Count how often bikes were moved between stations from one trip to the next.
+
+    A bike that starts elsewhere than it last stopped was carried there, usually by the operator.
+    """
     return stations.relocations(read_table(spark, data_dir, "trips"))
 
 

@@ -23,7 +23,10 @@ FIRST_RESULT = r"(.*/)?result00001[.]csv[.]gz"
 
 
 def stage_put_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put all uploads into a new stage as gzip files, and measure what was stored."""
+    """Put all uploads into a new stage as gzip files, and measure what was stored.
+
+    Nothing is parsed or repaired: blank lines, bad records and bad UTF-8 keep their bytes.
+    """
     text = read_table(spark, data_dir, "upload_lines").withColumn("line", F.col("line").cast("binary"))
     stage = Stage.create(Database.scratch(spark), "uploads")
     stage.put(text.unionByName(read_table(spark, data_dir, "category_lines")), compress=True)
@@ -43,7 +46,10 @@ def stage_select_positional(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_column_then_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load field 2 of one file into the first column, then the other matching files in full."""
+    """Load field 2 of one file into the first column, then the other matching files in full.
+
+    Both loads share the table's history, so the second skips the file that the first has taken.
+    """
     database, stage = staged(read_table(spark, data_dir, "upload_lines"))
     table = database.create_table("uploads", SEVEN_TEXTS)
     Loader(table, stage, select={"c1": field(2)}).load(pattern=FIRST_RESULT)
@@ -66,7 +72,10 @@ def copy_pattern_force(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_json_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the uploaded JSON into a table of documents, using a named strict format."""
+    """Load the uploaded JSON into a table of documents, using a named strict format.
+
+    Arrays, scalars and null are documents too and stay one row each.
+    """
     database, stage = staged(read_table(spark, data_dir, "category_lines"))
     create_format(database, "strict_json", JsonFormat())
     table = database.create_table("categories", "category variant, file_path string")

@@ -38,7 +38,10 @@ def weather_condition_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each city's unbroken spells of one weather type."""
+    """Find each city's unbroken spells of one weather type.
+
+    An hour's weather is that of its last observation, and an hour without one ends a spell.
+    """
     return weather.spells(weather.observations(read_for_parsing(spark, data_dir, "weather_lines")))
 
 

@@ -141,6 +141,7 @@ class DailyCopy:
         seen = self.sources.read().select("file_path")
         new_files = materialize(self.external.files().join(seen, "file_path", "left_anti"))
         gained = self.external.records(day.isNotNull(), new_files)
+        # The calendar bounds this set, however many records there are.
         days = sorted(gained.agg(F.collect_set(day)).first()[0])
         if days:
             self.table.replace_days(self.external.read(day.isin(days)))

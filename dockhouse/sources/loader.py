@@ -207,6 +207,7 @@ class Loader:
             if (committed / name).exists():
                 table.adopt(committed / name)
         self.history.adopt(committed)
-        # Every load reads the history, so a pipe must not let it fall into ever more small files.
-        if self.history.needs_compaction():
-            self.history.compact()
+        # A pipe loads all day, and its tables must not fall into ever more small files.
+        for table in (self.target, self.rejects, self.history):
+            if table.is_fragmented():
+                table.compact()

@@ -5,7 +5,7 @@ ever. So what a job must remember lives in Parquet tables. A micro-batch only ap
 its number, which keeps its cost in line with its size and makes a repeat harmless.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -60,7 +60,8 @@ class MergedTable:
 
     ``merge`` is a query that reduces ``{rows}`` to one row per key and can be applied to its own
     output again. Each batch is merged and appended to ``<name>_updates``. The view ``name`` merges
-    those and shows the rows that meet ``visible``, so deleted keys can stay behind as markers.
+    those and shows the rows that meet ``visible``, so deleted keys can stay behind as markers. Once
+    the updates have doubled the table, the merged rows are stored in their place.
     """
 
     def __init__(
@@ -77,22 +78,31 @@ class MergedTable:
         database.create_view(name, f"SELECT * FROM ({merged}) WHERE {visible}")
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        if prepare_for(self.updates, batch, self.compact):
-            self.updates.append(self._merged(rows), batch)
+        if not prepare_for(self.updates, batch):
+            return
+        if self._has_doubled():
+            self.compact()
+        self.updates.append(self._merged(rows), batch)
 
     def compact(self) -> None:
         """Store the merged rows in place of the updates."""
         self.updates.replace(self._merged(self.updates.read()))
 
+    def _has_doubled(self) -> bool:
+        """Merging only then keeps both the work of reads and the rewriting within a constant factor."""
+        location = self.updates.location()
+        stored = location.numbers("batch")
+        return len(stored) > 1 and location.size() >= 2 * (location / f"batch-{stored[0]}").size()
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.sparkSession.sql(self.merge, rows=rows)
 
 
-def prepare_for(table: Table, batch: int, compact: Callable[[], None] | None = None) -> bool:
+def prepare_for(table: Table, batch: int) -> bool:
     """Whether the table still lacks the batch. If so, it is first compacted when that is due."""
     last = table.last_batch()
     if batch < last:
         raise RuntimeError(f"{table.name} is at batch {last}, but its checkpoint went back to {batch}")
-    if batch > last > 0 and table.needs_compaction():
-        (compact or table.compact)()
+    if batch > last > 0 and table.is_fragmented():
+        table.compact()
     return batch > last

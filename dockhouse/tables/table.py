@@ -22,6 +22,9 @@ BY_MONTH = "by_month"
 _MONTH_FOLDER = "stored_month"
 _BATCHES_PER_SIZE_CHECK = 8
 
+# Listing a folder is reckoned to cost as much as rewriting this much data.
+_BYTES_PER_LISTED_FOLDER = 1 << 20
+
 
 class Table:
     """A catalog table whose location holds one numbered folder of Parquet files per append.
@@ -139,25 +142,24 @@ class Table:
             self.replace(self.read().where(~condition.eqNullSafe(True)))
         return deleted
 
-    def needs_compaction(self) -> bool:
-        """Whether the later batches have grown as large as the first, checked every few batches.
+    def is_fragmented(self) -> bool:
+        """Whether listing the ever more batch folders has by now cost as much as one rewrite would.
 
-        Compacting no more often than that writes, in all, about twice what was appended.
+        Compacting at that point lets their number grow only with the square root of the table's size.
         """
         location = self.location()
-        stored = location.numbers("batch")
-        if not stored or len(stored) % _BATCHES_PER_SIZE_CHECK:
+        count = len(location.numbers("batch"))
+        if count == 0 or count % _BATCHES_PER_SIZE_CHECK:
             return False
-        return location.size() >= 2 * (location / f"batch-{stored[0]}").size()
+        return _BYTES_PER_LISTED_FOLDER * count**2 / 2 >= location.size()
 
     def compact(self) -> None:
-        """Rewrite the same rows into few, well-sized files."""
+        """Rewrite the same rows as one batch. The scan packs small files together."""
         rows = self.read()
         if self._month_column:
             rows = rows.withColumn(_MONTH_FOLDER, _month_of(F.col(self._month_column)))
-            self.replace(rows.hint("rebalance", _MONTH_FOLDER).drop(_MONTH_FOLDER))
-        else:
-            self.replace(rows.hint("rebalance"))
+            rows = rows.hint("rebalance", _MONTH_FOLDER).drop(_MONTH_FOLDER)
+        self.replace(rows)
 
     @cached_property
     def _month_column(self) -> str | None:

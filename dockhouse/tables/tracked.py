@@ -116,7 +116,7 @@ class Journal:
             F.lit(operation),
             F.lit(retention_days).cast("bigint"),
         )
-        if self.statements.needs_compaction():
+        if self.statements.is_fragmented():
             self.statements.compact()
         self.statements.append(entry, version)
         return statement_id

@@ -49,11 +49,12 @@ def test_a_pattern_opens_only_matching_files_and_force_loads_again(loader_with,
     assert_same_rows(loader.target.read(), [(2, "two")] * 2)
 
 
-def test_a_long_listing_is_loaded_in_several_commits(loader_with, monkeypatch):
-    monkeypatch.setattr(Table, "needs_compaction", lambda table: True)
+def test_a_long_listing_is_loaded_in_several_commits_and_compacted(loader_with, monkeypatch):
+    monkeypatch.setattr(Table, "is_fragmented", lambda table: True)
     loader = loader_with(files_per_commit=1)
     assert loader.load() == 2
-    assert (loader.target.batches(), loader.history.batches()) == ([1, 2], [2])
+    assert_same_rows(loader.history.read().select("load_id"), [(1,), (2,)])
+    assert loader.target.batches() == loader.history.batches() == [2]
     assert_loaded_once(loader)
 
 

@@ -101,7 +101,7 @@ def test_sinks_compact_themselves_and_notice_a_lost_checkpoint(spark, database,
     for batch in range(1, 6):
         total.upsert(seen.add_new(frame(spark, columns, records[:batch]), batch), batch)
     assert rows(database.read("total")) == [(15,)]
-    assert seen.table.batches() == total.updates.batches() == [3, 4, 5]
+    assert (seen.table.batches(), total.updates.batches()) == ([3, 4, 5], [4, 5])
     with pytest.raises(RuntimeError, match="checkpoint went back"):
         total.upsert(spark.range(1).toDF("n"), 1)
 
