@@ -18,11 +18,10 @@ from dockhouse.plans import warehouse
 from dockhouse.queries import loading, maintenance, plain_sql, ridership, trips, uploads
 from dockhouse.queries.inputs import read_table, staged, table_path, trips_and_weather
 from dockhouse.schemas import TRIP
+from tests.by_hand import judge_by_hand, ranks_by_hand, typed_paths
 from tests.compare import assert_same_rows, rows, run_sql
 from tests.helpers import frame
 from tests.odd_rows import at, observation, trip
-from tests.test_operators import ranks_by_hand
-from tests.test_parsing import judge_by_hand, typed_paths
 
 
 def records(data_dir, name: str) -> list[dict]:

@@ -1,7 +1,6 @@
 """General operators against brute force."""
 
 import random
-from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -13,6 +12,7 @@ from dockhouse.operators.joins import BROADCAST_SETTING, as_of_join, merge_rows
 from dockhouse.operators.ordered import running, with_previous
 from dockhouse.operators.reuse import ResultCache
 from dockhouse.operators.sketches import frequent_values
+from tests.by_hand import ranks_by_hand
 from tests.compare import assert_same_rows, rows
 from tests.helpers import final_plan, frame
 
@@ -81,20 +81,6 @@ def test_page_rank_equals_plain_iteration(spark, iterations):
     assert dict(rows(found)) == pytest.approx(ranks_by_hand(edges, iterations), rel=1e-12)
 
 
-def ranks_by_hand(edges: list[tuple], iterations: int) -> dict:
-    nodes = {node for source, target, _ in edges for node in (source, target)}
-    leaving = Counter()
-    for source, _, weight in edges:
-        leaving[source] += weight
-    scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(iterations):
-        received = dict.fromkeys(nodes, sum(scores[n] for n in nodes if not leaving[n]) / len(nodes))
-        for source, target, weight in edges:
-            received[target] += scores[source] * weight / leaving[source]
-        scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
-    return scores
-
-
 def test_components_of_a_long_chain_a_star_and_single_nodes(spark):
     chain = random.Random(3).sample(range(600), 600)
     star = [(1000, leaf) for leaf in range(1001, 1200)]

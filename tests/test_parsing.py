@@ -15,31 +15,13 @@ from dockhouse.functions.documents import may_hold, value_at
 from dockhouse.functions.fields import field, fit
 from dockhouse.functions.quoting import literal
 from dockhouse.operators.json_shape import path_profile
+from tests.by_hand import judge_by_hand, split_by_hand, typed_paths
 from tests.compare import assert_same_rows, rows
 from tests.helpers import frame
 
 at = datetime.fromisoformat
 
 
-def split_by_hand(line: str, delimiter: str) -> list | None:
-    """Cut where the quotes so far are balanced, then judge each part."""
-    parts = [""]
-    for character in line:
-        if character == delimiter and parts[-1].count('"') % 2 == 0:
-            parts.append("")
-        else:
-            parts[-1] += character
-    fields = []
-    for part in parts:
-        if '"' in part:
-            inner = part[1:-1]
-            if part != f'"{inner}"' or '"' in inner.replace('""', ""):
-                return None
-            part = inner.replace('""', '"')
-        fields.append(part or None)
-    return fields
-
-
 @pytest.mark.parametrize("delimiter", [",", "|", "\t"])
 def test_every_short_record_splits_as_by_hand(spark, delimiter):
     alphabet = f'a"{delimiter}'
@@ -78,19 +60,6 @@ def test_fields_fit_only_their_exact_spelling(spark, data_type, fitting, unfitti
     assert dict(rows(texts.selectExpr("text", fit("text", data_type)))) == fitting | dict.fromkeys(unfitting)
 
 
-def judge_by_hand(line: str) -> str | None:
-    repeated = []
-
-    def note_keys(pairs):
-        repeated.append(len(dict(pairs)) < len(pairs))
-
-    try:
-        json.loads(line, object_pairs_hook=note_keys, parse_constant=int)
-    except ValueError:
-        return "bad_syntax"
-    return "duplicate_key" if any(repeated) else None
-
-
 def mangled_documents() -> list[str]:
     chance = random.Random(1)
     nested = '{"a": 1, "ab": [10, -2.5e1, "x\\"y:", null], "c": {"a": true, "": {}}}'
@@ -113,17 +82,6 @@ def test_json_verdicts_agree_with_a_strict_parser(spark):
     assert_same_rows(examined.select("line", "reject_reason"), expected)
 
 
-def typed_paths(value, path="$"):
-    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
-    yield path, names.get(type(value), "number")
-    if isinstance(value, dict):
-        for key, member in value.items():
-            yield from typed_paths(member, f"{path}.{key}")
-    elif isinstance(value, list):
-        for element in value:
-            yield from typed_paths(element, f"{path}[]")
-
-
 def test_path_profile_agrees_with_a_walk_at_any_depth(spark):
     lines = [line for line in mangled_documents() if judge_by_hand(line) is None]
     lines += ['{"k": [' * 60 + "1" + "]}" * 60, json.dumps({"long": ["a\\"] * 20_000})] * 2
