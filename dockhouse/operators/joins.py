@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, VariantType
 
-from dockhouse.functions.clock import hour_number, start_of_hour
+from dockhouse.functions.clock import EPOCH, hour_number
 from dockhouse.functions.quoting import identifier
 from dockhouse.operators.ordered import latest_per_key, running
 from dockhouse.storage import materialize
@@ -15,6 +15,10 @@ from dockhouse.storage import materialize
 BROADCAST_SETTING = "spark.dockhouse.maxBroadcastBytes"
 _DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 
+# The as-of join compares a fact with each reading of its bucket.
+_MAX_READINGS_PER_BUCKET = 60
+_BUCKETS_PER_SPAN = 4096
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute one side of a join, and have it broadcast only if it turns out small.
@@ -36,29 +40,32 @@ def as_of_join(
     """Give each fact the columns of the last reading at or before its time, however old.
 
     Of readings with equal times, the greatest in the ``ties`` columns counts; those columns are
-    dropped. The timeline is cut at every reading and at the start of every hour that has facts.
-    Each piece then lies within one hour, which turns the search into an equi-join on the hour that
-    neither sorts nor multiplies the facts. It suits readings that come a few times an hour.
+    dropped. The timeline is cut at every reading and at the start of every bucket that has facts.
+    Each piece then lies within one bucket, which turns the search into an equi-join that neither
+    sorts nor multiplies the facts. Buckets are hours, or shorter where readings are dense.
     """
     values = [name for name in readings.columns if name not in (reading_time, *ties)]
-    known = latest_per_key(readings.where(F.col(reading_time).isNotNull()), [reading_time], ties)
-    changes = known.select(
+    known = latest_per_key(readings, [reading_time], ties).select(
         F.col(reading_time).alias("_from"), F.struct(reading_time, *values).alias("_reading")
     )
-    fact_hour = F.expr(hour_number(identifier(fact_time)))
-    hours = facts.select(fact_hour.alias("_hour")).distinct().dropna()
-    hours = hours.selectExpr(f"{start_of_hour('_hour')} AS _from")
-    cuts = changes.unionByName(hours, allowMissingColumns=True)
-    cuts = cuts.groupBy("_from").agg(F.max("_reading").alias("_reading"))
-    cuts = running(cuts, F.max, "_reading", order=["_from"], span=F.expr("trunc(_from, 'month')"))
-
-    hour = F.expr(hour_number("_from"))
-    until = F.lead("_from").over(Window.partitionBy(hour).orderBy("_from"))
-    pieces = cuts.select(hour.alias("_hour"), "_from", until.alias("_until"), "_reading.*")
+    changes = materialize(known).where("_from IS NOT NULL")
+    unit = next((unit for unit in ("HOUR", "MINUTE") if _is_sparse(changes, unit)), "SECOND")
+
+    fact_bucket = _bucket(identifier(fact_time), unit)
+    starts = facts.select(fact_bucket).distinct().dropna()
+    starts = starts.selectExpr(f"{EPOCH} + INTERVAL 1 {unit} * _bucket AS _from")
+    cuts = changes.unionByName(starts, allowMissingColumns=True)
+    cuts = cuts.groupBy("_from", _bucket("_from", unit)).agg(F.max("_reading").alias("_reading"))
+    span = F.expr(f"_bucket DIV {_BUCKETS_PER_SPAN}")
+    until = F.lead("_from").over(Window.partitionBy("_bucket").orderBy("_from"))
+    pieces = running(cuts, F.max, "_reading", order=["_from"], span=span).select(
+        "_bucket", "_from", until.alias("_until"), "_reading.*"
+    )
+
     time = F.col(fact_time)
     inside = (time >= F.col("_from")) & (F.col("_until").isNull() | (time < F.col("_until")))
-    joined = facts.join(broadcast_if_small(pieces), (fact_hour == F.col("_hour")) & inside, "left")
-    return joined.drop("_hour", "_from", "_until")
+    joined = facts.join(broadcast_if_small(pieces), (fact_bucket == F.col("_bucket")) & inside, "left")
+    return joined.drop("_bucket", "_from", "_until")
 
 
 def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,6 +91,19 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     return reduce(DataFrame.unionByName, parts).select(*target.columns, "merge_action")
 
 
+def _bucket(time: str, unit: str) -> Column:
+    """The whole hours, minutes or seconds from the epoch to a time."""
+    hours = hour_number(time)
+    minutes = f"(60 * {hours} + minute({time}))"
+    numbers = {"HOUR": hours, "MINUTE": minutes, "SECOND": f"60 * {minutes} + second({time})"}
+    return F.expr(numbers[unit]).alias("_bucket")
+
+
+def _is_sparse(changes: DataFrame, unit: str) -> bool:
+    counts = changes.groupBy(_bucket("_from", unit)).count()
+    return counts.where(F.col("count") > _MAX_READINGS_PER_BUCKET).isEmpty()
+
+
 def _bytes_in_memory(field: StructField) -> Column:
     value = F.col(identifier(field.name))
     if isinstance(field.dataType, VariantType) or not isinstance(field.dataType, AtomicType):

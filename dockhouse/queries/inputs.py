@@ -59,7 +59,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     batch_bytes = _MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses a table that is a single file, unless a wildcard leads to it.
-    return reader.parquet(f"{without_wildcards(data_dir)}/{{{name}}}.parquet")
+    return reader.parquet(f"{without_wildcards(str(data_dir))}/{{{name}}}.parquet")
 
 
 def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

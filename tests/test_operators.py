@@ -43,20 +43,22 @@ def test_with_previous_equals_one_window(series):
     assert_same_rows(found, series.withColumn("before", F.lag("value").over(whole)))
 
 
-def test_as_of_join_equals_a_search(spark, either_join):
+@pytest.mark.parametrize(("step_seconds", "steps"), [(900, 40), (7, 400), (0.25, 400)])
+def test_as_of_join_equals_a_search(spark, either_join, step_seconds, steps):
+    """The three densities lead to buckets of hours, minutes and seconds."""
     chance = random.Random(2)
 
     def moment() -> datetime:
-        days = chance.choice([0, 0, 1, 45, 4000])
-        return datetime(2014, 3, 9) + timedelta(days=days, minutes=15 * chance.randrange(40))
+        days = chance.choice([0, 0, 1, 45, 4000, -20_000])
+        return datetime(2014, 3, 9) + timedelta(days=days, seconds=step_seconds * chance.randrange(steps))
 
     facts = [None, datetime(1900, 1, 1), datetime(2020, 1, 1), datetime(9999, 1, 1)]
     facts += [moment() for _ in range(300)]
-    readings = [(moment(), tie, chance.choice([None, "a", "b"])) for tie in range(60)]
+    readings = [(moment(), tie, chance.choice([None, "a", "b"])) for tie in range(2 * steps)]
     joined = as_of_join(
         frame(spark, "at timestamp_ntz", [(at,) for at in facts]),
         "at",
-        frame(spark, "read_at timestamp_ntz, tie int, value string", [*readings, (None, 99, "c")]),
+        frame(spark, "read_at timestamp_ntz, tie int, value string", [*readings, (None, -1, "c")]),
         "read_at",
         ["tie"],
     )
