@@ -37,8 +37,10 @@ def pipe(database: Database, options: argparse.Namespace) -> None:
 
 def subset(database: Database, options: argparse.Namespace) -> None:
     """Copy the trips of a period into trip_subset."""
-    trips = database.create_table("trips", TRIP).read()
-    rider_ages.write_subset(database, trips, options.first, options.last)
+    if not database.exists("trips"):
+        # Without a metastore, declaring the table finds it again.
+        database.create_table("trips", TRIP)
+    rider_ages.write_subset(database, database.read("trips"), options.first, options.last)
 
 
 def subset_task(database: Database, options: argparse.Namespace) -> None:

@@ -165,8 +165,15 @@ class TrackedTable:
         return self._past(self.journal.log().version_of(statement_id) - 1)
 
     def clone(self, name: str, before: str | None = None) -> TrackedTable:
-        """Copy the table, as it is or as it was before a statement, into an independent one."""
-        return self.journal.store(name, self.before(before) if before else self.read())
+        """Copy the table, as it is or as it was before a statement, into an independent one.
+
+        The copy starts a history of its own and takes over the table's retention.
+        """
+        copy = self.journal.store(name, self.before(before) if before else self.read())
+        settings = self.journal.log().retention_settings()
+        if own := settings.where(F.col("table_name") == self.history_name).first():
+            copy.set_retention(own.retention_days)
+        return copy
 
     def history(self) -> ChangeHistory:
         """The table's changes, for timelines, net changes and undoing a statement."""

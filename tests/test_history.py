@@ -93,6 +93,14 @@ def test_a_stopped_restore_is_finished_by_running_it_again(spark, journal, table
     assert not journal.database.exists("numbers_restored")
 
 
+def test_a_restored_table_keeps_its_retention(journal, table):
+    journal.set_retention(1)
+    table.set_retention(30)
+    restore_before(journal, "numbers", table.truncate())
+    restored = journal.table("numbers").history().log.retention()
+    assert rows(restored.select("retention_days", "retention_from")) == [(30, "table")]
+
+
 def test_a_restore_refuses_the_statement_of_another_table(spark, journal, table):
     elsewhere = journal.create_table("others", "n bigint").insert(spark.range(1))
     with pytest.raises(LookupError, match="did not change"):
