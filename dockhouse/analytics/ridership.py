@@ -15,7 +15,7 @@ from dockhouse.analytics.trips import PLAUSIBLE_BIRTH_YEAR, REPORT_YEAR, age
 from dockhouse.analytics.weather import FILE_ORDER, HOME_CITY_ID, last_of_each_hour
 from dockhouse.functions.clock import hour_number, start_of_hour
 from dockhouse.operators.joins import as_of_join, broadcast_if_small
-from dockhouse.operators.ordered import running
+from dockhouse.operators.ordered import running, sorted_evenly
 
 
 def trip_weather_query(trips: str, observations: str, city_id: int = HOME_CITY_ID) -> str:
@@ -44,7 +44,7 @@ def durations_under(trips: DataFrame, observed: DataFrame, descriptions: Sequenc
     wanted = observed.where(F.col("weather_desc").isin(*descriptions))
     skies = _with_hour(wanted, "observation_time").select("hour_no", "weather_desc")
     pairs = _with_hour(trips, "starttime").join(broadcast_if_small(skies), "hour_no")
-    return pairs.select("tripduration", "weather_desc").orderBy("weather_desc", F.desc("tripduration"))
+    return sorted_evenly(pairs.select("tripduration", "weather_desc"), "weather_desc", F.desc("tripduration"))
 
 
 def join_audit(trips: DataFrame, observed: DataFrame) -> DataFrame:

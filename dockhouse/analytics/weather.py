@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockhouse.functions.clock import from_utc, hour_number, start_of_hour
 from dockhouse.functions.documents import may_hold, value_at
-from dockhouse.operators.ordered import latest_per_key
+from dockhouse.operators.ordered import latest_per_key, sorted_evenly
 from dockhouse.sources.formats import JsonFormat
 from dockhouse.storage import materialize
 
@@ -94,7 +94,7 @@ def warmest_first(observed: DataFrame) -> DataFrame:
         "wind_speed",
     )
     # A sort reads its input twice, first to sample it, and the documents should be parsed only once.
-    return materialize(report).orderBy(F.desc("temp_avg"))
+    return sorted_evenly(materialize(report), F.desc("temp_avg"))
 
 
 def type_counts(observed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Order-dependent operators that stay parallel when one key holds a large share of the rows.
 
-A plain window sends all rows of a key to one task. These operators cut each key into *spans*, such
+A plain window sends all rows of a key to one task. The windows here cut each key into *spans*, such
 as days, that never decrease along the order. Spans are worked on separately, and only one or two
 rows of each are brought together to connect them.
 """
@@ -21,6 +21,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(*rows.columns)
 
 
+def sorted_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """All rows in order, with ties in any order.
+
+    A plain sort sends all rows with equal values to one task. Here ties are broken by the partition
+    that a row comes from, which a retried task reproduces, so a frequent value spans many tasks.
+    """
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+
+
 def running(
     rows: DataFrame,
     aggregate: Callable[[str], Column],

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dockhouse.analytics import stations
 from dockhouse.analytics.trips import longer_than, starts_after
 from dockhouse.analytics.weather import OBSERVATION_COLUMNS
+from dockhouse.operators.ordered import sorted_evenly
 from dockhouse.plans import rider_ages
 from dockhouse.plans.feed_upserts import merge_trips, update_directory
 from dockhouse.plans.guarded_insert import GuardedInsert
@@ -42,7 +43,7 @@ def task_repeated_append(spark: SparkSession, data_dir: str) -> DataFrame:
     task = rider_ages.subset_task(database)
     for _ in range(3):
         task.run()
-    return task.target.read().orderBy(F.desc("age"))
+    return sorted_evenly(task.target.read(), F.desc("age"))
 
 
 def guarded_insert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockhouse.operators.graph import connected_components, page_rank
 from dockhouse.operators.joins import BROADCAST_SETTING, as_of_join, merge_rows
-from dockhouse.operators.ordered import running, with_previous
+from dockhouse.operators.ordered import running, sorted_evenly, with_previous
 from dockhouse.operators.reuse import ResultCache
 from dockhouse.operators.sketches import frequent_values
 from tests.by_hand import ranks_by_hand
@@ -37,6 +37,14 @@ def test_running_equals_one_window(series, aggregate):
     assert_same_rows(found, series.withColumn("value", aggregate("value").over(whole)))
 
 
+def test_a_frequent_value_is_sorted_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    values = spark.range(0, 16_000, 1, 16).selectExpr("IF(id % 2 = 0, 7, id) AS value")
+    found = rows(sorted_evenly(values, F.desc("value")).select("value", F.spark_partition_id()))
+    assert [(value,) for value, _ in found] == sorted(rows(values), reverse=True)
+    assert len({task for value, task in found if value == 7}) >= 3
+
+
 def test_with_previous_equals_one_window(series):
     found = with_previous(series, "value", "before", keys=["key"], order=["at"], span=F.expr("at DIV 7"))
     whole = Window.partitionBy("key").orderBy("at")
