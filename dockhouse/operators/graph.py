@@ -20,16 +20,15 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     steps = materialize(_steps(materialize(edges), damping))
     nodes = steps.where("source IS NOT NULL AND target IS NULL").selectExpr("source AS node")
-    null_node = F.lit(None).cast(nodes.schema["node"].dataType).alias("node")
-    shares = nodes.groupBy(null_node).agg(F.expr("1 / count(*) AS share"))
+    shares = nodes.withColumn("share", 1 / nodes.agg(F.count("*")).scalar())
     for iteration in range(1, iterations + 1):
         passed = steps.join(shares, F.col("source").eqNullSafe(F.col("node")))
         shares = passed.groupBy(F.col("target").alias("node")).agg(F.expr("sum(share * chance) AS share"))
         if iteration % _STEPS_PER_CHECKPOINT == 0 or iteration == iterations:
             shares = materialize(shares)
     common = shares.where("node IS NULL").select("share").scalar()
-    own = F.coalesce("share", F.lit(0.0))
-    return nodes.join(shares, "node", "left").select("node", (own + common).alias("score"))
+    score = F.coalesce("share", F.lit(0.0)) + F.coalesce(common, F.lit(0.0))
+    return nodes.join(shares, "node", "left").select("node", score.alias("score"))
 
 
 def _steps(edges: DataFrame, damping: float) -> DataFrame:
