@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from dockhouse.plans import rider_ages, warehouse
 from dockhouse.queries.index import by_name
@@ -35,6 +36,14 @@ def pipe(database: Database, options: argparse.Namespace) -> None:
     warehouse.trip_pipe(database, stage).start(stage.arrivals(), options.every).awaitTermination()
 
 
+def pipe_status(database: Database, options: argparse.Namespace) -> None:
+    """Count the staged files that the pipe has loaded and those that are pending."""
+    files = warehouse.trip_pipe(database, Stage(database.spark, options.stage)).status()
+    files.groupBy("status").agg(
+        F.count("*").alias("files"), F.sum("row_count").alias("rows"), F.min("staged_at").alias("oldest")
+    ).show()
+
+
 def subset(database: Database, options: argparse.Namespace) -> None:
     """Copy the trips of a period into trip_subset."""
     if not database.exists("trips"):
@@ -59,6 +68,12 @@ def query(database: Database, options: argparse.Namespace) -> None:
     database.store(options.name, result).read().show()
 
 
+def unused_folders(database: Database, options: argparse.Namespace) -> None:
+    """List the folders that rewrites and stopped jobs have left. Run it while no other job does."""
+    for folder in database.unused_folders():
+        print(folder)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -83,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     command(setup, with_stage=True).add_argument("--replace", action="store_true", help="start afresh")
     command(age_report, with_stage=True)
     command(pipe, with_stage=True).add_argument("--every", help="keep running, for example '1 minute'")
+    command(pipe_status, with_stage=True)
     period = command(subset)
     period.add_argument("--first", required=True, help="earliest start time")
     period.add_argument("--last", required=True, help="latest start time")
@@ -91,4 +107,5 @@ def _parser() -> argparse.ArgumentParser:
     ready_made = command(query)
     ready_made.add_argument("name", choices=by_name(), metavar="name", help="one of: %(choices)s")
     ready_made.add_argument("data_dir", help="folder of the input tables")
+    command(unused_folders)
     return parser

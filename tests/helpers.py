@@ -43,6 +43,12 @@ def final_plan(query: DataFrame) -> str:
     return query._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def pairs_every_row(query: DataFrame) -> bool:
+    """Whether the plan has a join without a key."""
+    plan = query._jdf.queryExecution().executedPlan().toString()
+    return "NestedLoopJoin" in plan or "CartesianProduct" in plan
+
+
 @contextmanager
 def stopping(owner: type, method: str, after: int = 0) -> Iterator[None]:
     """Expects the block to die at a method, once that has been called ``after`` times."""

@@ -26,13 +26,23 @@ def test_from_files_to_the_report_and_the_task(database, tmp_path):
     assert rows(database.read("subset_durations_by_age")) == [(60, 39)] * 2
 
 
-def test_pipe_and_incremental_task(database, tmp_path):
+def test_pipe_and_incremental_task(database, tmp_path, capsys):
     for seconds in (60, 120):
         write_files(tmp_path, {f"{seconds}.csv": [trip_line(tripduration=seconds)]})
         run(database, "pipe", "--stage", tmp_path)
         run(database, "feed-task")
     assert_same_rows(database.read("feed_durations_by_age"), [(60, 39), (120, 39)])
 
+    write_files(tmp_path, {"late.csv": [trip_line()]})
+    run(database, "pipe-status", "--stage", tmp_path)
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|loaded|2|2|" in shown and "|pending|1|0|" in shown
+
+    emptied = database.table("piped_trips").location().path
+    database.table("piped_trips").truncate()
+    run(database, "unused-folders")
+    assert capsys.readouterr().out.splitlines() == [emptied]
+
 
 def test_a_ready_made_query_is_stored(database, odd_dir):
     run(database, "query", "trips_quality_checks", odd_dir)

@@ -7,7 +7,8 @@ import pytest
 from dockhouse.analytics import ridership as reports
 from dockhouse.operators.joins import BROADCAST_SETTING
 from dockhouse.queries import history, loading, ridership, trips, weather
-from tests.helpers import final_plan
+from dockhouse.storage import materialize
+from tests.helpers import final_plan, pairs_every_row
 
 
 def test_a_filter_reaches_the_parquet_scan(spark, odd_dir):
@@ -60,3 +61,13 @@ def test_records_are_parsed_once_and_in_the_jvm(spark, odd_dir, configure):
 
 def test_history_reads_only_the_columns_that_are_asked_for(spark, odd_dir):
     assert "station" not in final_plan(history.history_net_changes(spark, odd_dir))
+
+
+@pytest.mark.parametrize("query", [trips.station_flow_rank, trips.station_networks])
+def test_every_step_on_a_graph_joins_on_a_key(spark, odd_dir, monkeypatch, query):
+    def checked(step):
+        assert not pairs_every_row(step)
+        return materialize(step)
+
+    monkeypatch.setattr("dockhouse.operators.graph.materialize", checked)
+    query(spark, odd_dir)

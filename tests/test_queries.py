@@ -8,6 +8,7 @@ import pytest
 from dockhouse.queries import plain_sql, ridership
 from dockhouse.queries.index import by_name
 from tests.compare import assert_same_table, run_sql
+from tests.helpers import pairs_every_row
 
 QUERIES = by_name()
 
@@ -20,7 +21,9 @@ def results(request, spark, odd_dir, empty_dir):
     runs = [(item.callspec.params["name"], folders[item.originalname]) for item in selected]
 
     def compute(name: str, folder: str) -> pa.Table:
-        return QUERIES[name](spark, folder).toArrow()
+        result = QUERIES[name](spark, folder)
+        assert not pairs_every_row(result)
+        return result.toArrow()
 
     threads = ThreadPoolExecutor(4)
     yield {run: threads.submit(compute, *run) for run in runs}
