@@ -68,7 +68,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Unlike a read by name, this never uses the session's cached listing."""
-        return self._read_paths([self.location().pattern])
+        location = self.location()
+        # Spark takes scans with equal paths and options for the same data, and would reuse one for the other.
+        return self._read_paths([location.pattern], lastBatch=max(location.numbers("batch"), default=0))
 
     def location(self) -> Folder:
         return Folder(self.spark, self.database.details(self.name)["location"])
@@ -120,7 +122,6 @@ class Table:
         location = self.location()
         written.move_to(location / f"batch-{batch}" if batch else location.next("batch"))
         self.spark.catalog.refreshTable(self.qualified)
-        self.spark.catalog.refreshByPath(location.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
@@ -165,11 +166,12 @@ class Table:
     def _month_column(self) -> str | None:
         return self.database.properties(self.name).get(BY_MONTH)
 
-    def _read_paths(self, paths: list[str]) -> DataFrame:
+    def _read_paths(self, paths: list[str], **options: int) -> DataFrame:
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self.schema).options(**options)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         if len(rows.columns) != len(self.schema):

@@ -164,3 +164,9 @@ def test_a_failed_store_leaves_the_old_table(spark, database, numbers):
     with pytest.raises(Exception, match="broken"):
         database.store("numbers", spark.range(1).selectExpr("IF(id = 0, raise_error('broken'), id) AS n"))
     assert_same_rows(database.read("numbers"), NUMBERS)
+
+
+def test_reads_from_before_and_after_an_append_can_meet_in_one_query(spark, numbers):
+    before = numbers.read()
+    numbers.append(spark.range(3))
+    assert_same_rows(before.selectExpr("count(*)").union(numbers.read().selectExpr("count(*)")), [(4,), (7,)])
