@@ -56,26 +56,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor in expectation, so even a long chain takes only logarithmically many passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    links = materialize(_both_ways(edges))
+    links = materialize(both_ways(edges))
     labels = links.where("source IS NOT NULL").selectExpr("source AS node", "source AS label").distinct()
     links = links.where("source <> target")
     for seed in itertools.count():
         if links.isEmpty():
             break
-        nearest = F.least(*(F.expr(f"(xxhash64({end}, {seed}), {end} AS node)") for end in links.columns))
-        merged = materialize(links.groupBy("source").agg(F.min(nearest).node).toDF("old", "new"))
-        renamed = _renamed(_renamed(links, "source", merged), "target", merged)
-        links = materialize(renamed.where("source <> target").distinct())
-        labels = _renamed(labels, "label", merged)
+        merged, links = contract(links, seed)
+        labels = renamed(labels, "label", merged)
     labels = materialize(labels)
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return labels.join(broadcast_if_small(components), "label").drop("label")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
+def contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One pass over links that go both ways: each ``old`` node's ``new`` one, and the links that remain."""
+    nearest = F.least(*(F.expr(f"(xxhash64({end}, {seed}), {end} AS node)") for end in links.columns))
+    merged = materialize(links.groupBy("source").agg(F.min(nearest).node).toDF("old", "new"))
+    moved = renamed(renamed(links, "source", merged), "target", merged)
+    return merged, materialize(moved.where("source <> target").distinct())
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)").distinct()
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """The rows with each ``old`` value of a column replaced by its ``new`` one."""
     joined = rows.join(names.withColumnRenamed("old", column), column, "left")
     return joined.withColumn(column, F.coalesce("new", column)).drop("new")

@@ -10,7 +10,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockhouse.settings import session_default
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def without_wildcards(path: str) -> str:
@@ -59,6 +62,14 @@ class Folder:
         self._files.mkdirs(self._path)
         return self
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a new file."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """The names directly inside; none if the folder is missing."""
         if not self.exists():
@@ -131,8 +142,10 @@ def shared_folder(spark: SparkSession) -> Folder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and read them from the shared folder from here on.
 
-    This cuts the lineage, tells the optimizer the true size, and outlives any executor.
+    This cuts the lineage, tells the optimizer the true size, and outlives any executor. Nothing
+    needs the shuffle files of the computation afterwards, so Spark is asked to release them at once.
     """
     folder = shared_folder(rows.sparkSession).fresh("rows")
-    rows.write.parquet(folder.path)
+    with session_default(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
