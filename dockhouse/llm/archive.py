@@ -5,7 +5,7 @@ record's exact header bytes and the address of its payload. A join of the two gi
 records back, byte for byte.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhouse.llm.warc import RECORD_END
@@ -22,7 +22,8 @@ def store_records(records: DataFrame, path: str) -> None:
     folder = Folder(records.sparkSession, path)
     has_payload = ~F.col("record_type").eqNullSafe("revisit") | (F.length("payload") > 0)
     addressed = records.withColumn("address", F.when(has_payload, F.sha2("payload", 256)))
-    addressed.drop("payload").write.parquet((folder / "headers").path, compression="zstd")
+    checked = addressed.withColumn("checksum", F.xxhash64(_whole_record()))
+    checked.drop("payload").write.parquet((folder / "headers").path, compression="zstd")
 
     headers = records.sparkSession.read.parquet((folder / "headers").pattern)
     repeated = broadcast_if_small(headers.groupBy("address").count().where("count > 1").select("address"))
@@ -33,11 +34,11 @@ def store_records(records: DataFrame, path: str) -> None:
 
 
 def restore_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored record with the columns of ``read_warc``, and two more.
+    """Every stored record with the columns of ``read_warc``, and three more.
 
-    ``record`` is its original bytes. ``full_payload`` is its payload or, for a revisit, that of a record
-    with the same declared digest; it is null if the store has none. A payload that does not match its
-    address, or is missing, fails the read.
+    ``record`` is its bytes, and ``is_restored`` says that they match a checksum of the original.
+    ``full_payload`` is its payload or, for a revisit, that of a record with the same declared digest; it
+    is null if the store has none. A payload that does not match its address, or is missing, fails the read.
     """
     headers, payloads = (spark.read.parquet((Folder(spark, path) / name).pattern) for name in ("headers", "payloads"))
     whole = headers.where("address IS NOT NULL").withColumn("is_whole", F.lit(True))
@@ -51,6 +52,11 @@ def restore_records(spark: SparkSession, path: str) -> DataFrame:
     return (
         joined.withColumn("full_payload", F.when(is_intact, F.col("payload")).otherwise(damage))
         .withColumn("payload", F.when(F.col("is_whole"), F.col("full_payload")).otherwise(F.lit(b"")))
-        .withColumn("record", F.concat("header", "payload", F.lit(RECORD_END)))
-        .drop("address", "is_whole")
+        .withColumn("record", _whole_record())
+        .withColumn("is_restored", F.xxhash64("record") == F.col("checksum"))
+        .drop("address", "is_whole", "checksum")
     )
+
+
+def _whole_record() -> Column:
+    return F.concat("header", "payload", F.lit(RECORD_END))

@@ -44,7 +44,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def build_lexicon(docs: DataFrame, tokenizer: str, max_words: int = 100_000) -> str:
-    """Compile the most frequent words of up to 32 bytes, and return the file's path in the shared folder.
+    """Compile the most frequent words of up to 32 bytes, and return the file's URI in the shared folder.
 
     Ties go to the smaller word. A corpus without words gives an empty lexicon.
     """
@@ -53,7 +53,7 @@ def build_lexicon(docs: DataFrame, tokenizer: str, max_words: int = 100_000) ->
     ids = (tuple(np.frombuffer(packed, ID_TYPE).tolist()) for packed in Vocabulary(tokenizer).merge(words).to_pylist())
     file = shared_folder(docs.sparkSession).fresh("lexicon")
     file.write_bytes(compile_transducer(zip(words.cast(pa.binary()).to_pylist(), ids)))
-    return file.path
+    return file.uri
 
 
 def encode(docs: DataFrame, tokenizer: str, lexicon: str | None = None) -> DataFrame:

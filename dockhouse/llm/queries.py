@@ -32,7 +32,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha1("full_payload").alias("payload_digest"),
         "record_type",
         warc.page_id("refers_to").alias("refers_to"),
-        F.crc32("record").alias("record_crc32"),
+        "is_restored",
     )
 
 
