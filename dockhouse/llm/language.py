@@ -71,7 +71,7 @@ def fit_languages(labelled: DataFrame, examples_per_language: int = 1000, centro
     return LanguageModel(idf, [found[number].lang for number in kept], weights[kept].T.copy(), spreads)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.5) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.25) -> DataFrame:
     """Every row and column of ``docs`` with ``lang_pred``, ``score`` (the cosine) and ``rejected``.
 
     Only ``text`` is read, whole at any length, so null ids and repeated rows do not matter. A text is
