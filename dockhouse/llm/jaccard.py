@@ -32,6 +32,7 @@ from dockhouse.storage import materialize
 
 _BYTES_PER_WORD = 6
 _HOLDERS_PER_TASK = 1024
+_PAIRS_PER_HOLDER = 64
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,11 @@ def _shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _labelled(sets: DataFrame, similarity: Similarity, fragments: int) -> DataFrame:
-    """The sets, without their shingles, under one ``label`` for each component."""
+    """The sets, without their shingles, under one ``label`` for each component.
+
+    A leader has met all holders of its shingle and leaves their list. New leaders follow as long as many
+    pairs are open and each turn halves them. Whatever is open then is compared in full.
+    """
     ordered = materialize(_in_global_order(sets, similarity))
     segments = _segments(ordered, fragments)
     labels = sets.drop("shingles").withColumn("label", F.col("set"))
@@ -130,8 +135,7 @@ def _labelled(sets: DataFrame, similarity: Similarity, fragments: int) -> DataFr
     holders = _prefixes(ordered, similarity).withColumn("label", F.col("set"))
     open_pairs = float("inf")
     while True:
-        leader = F.min(F.struct(-F.col("rest") / F.col("size"), "set", "label", "size", "rest")).alias("other")
-        led = materialize(holders.join(holders.groupBy("shingle").agg(leader), "shingle").where("set <> other.set"))
+        led = materialize(_pairs_with_leaders(holders, similarity))
         labels = materialize(linked(led))
         holders = led.drop("label", "other").join(broadcast_if_small(labels.select("set", "label")), "set")
         contested = materialize(_contested(holders))
@@ -139,8 +143,8 @@ def _labelled(sets: DataFrame, similarity: Similarity, fragments: int) -> DataFr
         entries, open_pairs = contested.agg(F.sum("holders"), F.sum(F.expr("1D * holders * outsiders"))).first()
         if not open_pairs:
             return labels
-        if open_pairs <= 64 * entries or open_pairs > before / 2:
-            return linked(_pairs_across_groups(holders.join(contested, "shingle")))
+        if open_pairs <= _PAIRS_PER_HOLDER * entries or open_pairs > before / 2:
+            return linked(_pairs_across_groups(holders.join(contested, "shingle"), similarity))
         holders = holders.join(contested, "shingle", "left_semi")
 
 
@@ -176,6 +180,17 @@ def _prefixes(ordered: DataFrame, similarity: Similarity) -> DataFrame:
     return held.select("shingle", "set", "size", F.expr("bigint(n - place) AS rest"))
 
 
+def _pairs_with_leaders(holders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each holder with the ``other`` that leads its shingle: the one with the largest share still ahead.
+
+    A holder drops out if its rest is too short even for the smallest set on the list.
+    """
+    leader = F.min(F.struct(-F.col("rest") / F.col("size"), "set", "label", "size", "rest")).alias("other")
+    led = holders.join(holders.groupBy("shingle").agg(leader, F.min("size").alias("smallest")), "shingle")
+    has_chance = similarity.links(F.col("rest"), F.col("size") + F.col("smallest"))
+    return led.where("set <> other.set").where(has_chance).drop("smallest")
+
+
 def _contested(holders: DataFrame) -> DataFrame:
     """The shingles whose ``holders`` lie in several groups: the ``largest``, and how many ``outsiders``."""
     groups = holders.groupBy("shingle", "label").count().groupBy("shingle")
@@ -186,13 +201,23 @@ def _contested(holders: DataFrame) -> DataFrame:
     ).where("outsiders > 0")
 
 
-def _pairs_across_groups(holders: DataFrame) -> DataFrame:
-    """Each outsider with the ``other`` holders of its shingle, whose list is salted if it is long."""
+def _pairs_across_groups(holders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each outsider with the ``other`` holders of its shingle, whose list is salted if it is long.
+
+    The smaller set of a link has enough ahead for a partner of its own size. Two holders that both lack
+    that, like pages that merely share a template, never meet.
+    """
     salts = F.ceil(F.col("holders") / _HOLDERS_PER_TASK)
-    outsiders = holders.where("label <> largest").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    other = F.struct("set", "label", "size", "rest").alias("other")
-    others = holders.select("shingle", F.pmod(F.xxhash64("set"), salts).alias("salt"), other)
-    return outsiders.join(others, ["shingle", "salt"]).where("other.label = largest OR other.label < label")
+    lacks = ~similarity.links(F.col("rest"), 2 * F.col("size"))
+    outsiders = holders.where("label <> largest").withColumn("lacks", lacks)
+    outsiders = outsiders.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    others = holders.select(
+        "shingle",
+        F.pmod(F.xxhash64("set"), salts).alias("salt"),
+        F.explode(F.array_distinct(F.array(F.lit(False), ~lacks))).alias("lacks"),
+        F.struct("set", "label", "size", "rest").alias("other"),
+    )
+    return outsiders.join(others, ["shingle", "salt", "lacks"]).where("other.label = largest OR other.label < label")
 
 
 def _links(pairs: DataFrame, segments: DataFrame, similarity: Similarity) -> DataFrame:

@@ -58,6 +58,12 @@ def test_a_large_group_of_near_copies_needs_no_pass_over_its_pairs(spark, monkey
     assert rows(groups(docs).groupBy("component_id").count()) == [(0, 3000)]
 
 
+def test_pages_that_share_a_template_need_no_pass_over_their_pairs(spark, monkeypatch):
+    monkeypatch.delattr(jaccard, "_pairs_across_groups")
+    texts = [f"{prose(0, 104)} {prose(seed, 9 + seed % 15)}" for seed in range(1, 400)]
+    assert_same_rows(groups(documents(spark, texts)), by_hand(texts, Similarity()))
+
+
 def test_odd_rows(spark):
     long = prose(0, 100_000)
     odd = [
