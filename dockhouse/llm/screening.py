@@ -19,6 +19,7 @@ from dockhouse.llm.corpus import keyed, share_count
 
 Hashing = Callable[[bytes], np.ndarray]
 
+_BLOCK = "bucket long, keys binary, marks binary"
 _HASHES_PER_BUCKET = 2 << 20
 _TEXT_BYTES_AT_ONCE = 8 << 20
 # A hash that could crowd a bucket shows up hundreds of times in a sample of this share.
@@ -32,43 +33,78 @@ def fingerprints(hashes: np.ndarray) -> np.ndarray:
 
 
 def shared_fingerprints(docs: DataFrame, hashes_of: Hashing, expected_hashes: float) -> DataFrame:
-    """Rows of ``text_key`` and ``fingerprints``, several for each distinct text.
+    """One row of ``text_key`` and ``fingerprints`` for each distinct text that shares any hash.
 
-    Together they list every 64-bit hash that ``hashes_of`` finds in a different text as well, or twice in
-    this one, and a few more. Copies of a text do not count as different texts.
+    The list has an entry for every 64-bit hash that ``hashes_of`` finds in a different text as well, or
+    twice in this one, and a few more. Copies of a text do not count as different texts.
 
-    Hashes that a sample shows to be common, or that a text repeats, are listed without asking their
-    bucket. They travel with their text's key instead, so none of them crowds a task.
+    Hashes that a sample shows to be common, or that a text repeats, are *settled* without asking their
+    bucket. They travel by their text's key instead, so none of them crowds a task.
     """
     texts = keyed(docs).drop("doc_id")
     buckets = share_count(docs, expected_hashes, _HASHES_PER_BUCKET)
     common = docs.sparkSession.sparkContext.broadcast(_common_hashes(texts, hashes_of))
 
-    def to_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in portions(batches, "text", _TEXT_BYTES_AT_ONCE):
-            keys, firsts = np.unique(batch["text_key"], return_index=True)
-            counted = [np.unique(hashes_of(text), return_counts=True) for text in as_bytes(batch["text"].take(firsts))]
-            keys = np.repeat(keys, [len(hashes) for hashes, _ in counted])
-            hashes, counts = map(np.concatenate, zip(*counted))
-            is_settled = (counts > 1) | pc.is_in(hashes, pa.array(common.value)).to_numpy(zero_copy_only=False)
-            # Settled hashes use a second range of buckets, where nothing is compared.
-            bucket = np.where(is_settled, buckets + keys % buckets, (hashes.view(np.int64) >> 32) % buckets)
-            order = np.argsort(bucket.astype(np.min_scalar_type(2 * buckets)), kind="stable")
-            bounds = run_bounds(bucket[order])
-            blocks = {"keys": blobs(keys[order], bounds), "marks": blobs(fingerprints(hashes)[order], bounds)}
-            yield pa.record_batch({"bucket": bucket[order[bounds[:-1]]], **blocks})
-
-    def shared_in_bucket(bucket: tuple, blocks: pa.Table) -> pa.Table:
-        keys, marks = unpacked(blocks["keys"], "i8")[0], unpacked(blocks["marks"], "i4")[0]
+            if len(batch := batch.filter(_first_sight(batch["text_key"].to_pylist(), seen))):
+                counted = [np.unique(hashes_of(text), return_counts=True) for text in as_bytes(batch["text"])]
+                keys = np.repeat(batch["text_key"].to_numpy(), [len(hashes) for hashes, _ in counted])
+                hashes, counts = map(np.concatenate, zip(*counted))
+                is_settled = (counts > 1) | pc.is_in(hashes, pa.array(common.value)).to_numpy(zero_copy_only=False)
+                bucket = np.where(is_settled, buckets + keys % buckets, (hashes.view(np.int64) >> 32) % buckets)
+                yield _packed(bucket, keys, fingerprints(hashes))
+
+    def answer(bucket: tuple, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if bucket[0].as_py() < buckets:
-            is_shared = _under_several_keys(marks, keys)
-            keys, marks = keys[is_shared], marks[is_shared]
+            keys, marks = _entries(pa.Table.from_batches(blocks))
+            shared = _under_several_keys(marks, keys)
+            keys, marks = keys[shared], marks[shared]
+        else:
+            keys, marks = _settled_once(blocks)
+        yield _packed(keys % buckets, keys, marks)
+
+    def gather(blocks: pa.Table) -> pa.Table:
+        keys, marks = _entries(blocks)
         order = np.argsort(keys)
         bounds = run_bounds(keys[order])
         return pa.table({"text_key": keys[order[bounds[:-1]]], "fingerprints": lists(marks[order], bounds)})
 
-    packed = texts.mapInArrow(to_buckets, "bucket long, keys binary, marks binary")
-    return packed.groupBy("bucket").applyInArrow(shared_in_bucket, "text_key long, fingerprints array<int>")
+    answers = texts.mapInArrow(ask, _BLOCK).groupBy("bucket").applyInArrow(answer, _BLOCK)
+    return answers.groupBy("bucket").applyInArrow(gather, "text_key long, fingerprints array<int>")
+
+
+def _packed(buckets: np.ndarray, keys: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+    """One block for each bucket, in which the entries keep their order."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    bounds = run_bounds(buckets[order])
+    contents = {"keys": blobs(keys[order], bounds), "marks": blobs(marks[order], bounds)}
+    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]], **contents})
+
+
+def _entries(blocks: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return unpacked(blocks["keys"], "i8")[0], unpacked(blocks["marks"], "i4")[0]
+
+
+def _first_sight(keys: list[int], seen: set[int]) -> np.ndarray:
+    """Which keys are not in ``seen`` yet. They are added to it."""
+    is_new = np.zeros(len(keys), bool)
+    for place, key in enumerate(keys):
+        is_new[place] = key not in seen
+        seen.add(key)
+    return is_new
+
+
+def _settled_once(blocks: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Every task that met a copy of a text has sent the same settled hashes. One set of them is kept."""
+    seen, kept = set(), []
+    for batch in blocks:
+        keys, marks = _entries(batch)
+        bounds = np.union1d(run_bounds(keys), unpacked(batch["keys"], "i8")[1])
+        is_new = np.repeat(_first_sight(keys[bounds[:-1]].tolist(), seen), np.diff(bounds))
+        kept.append((keys[is_new], marks[is_new]))
+    return tuple(map(np.concatenate, zip(*kept)))
 
 
 def _under_several_keys(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -99,8 +99,7 @@ def _shared_suffixes(docs: DataFrame, texts: DataFrame, length: int) -> tuple[Da
 
     total_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 0
     shared = shared_fingerprints(docs, leads, 2 * total_bytes / (length - _lead_length(length) + 2))
-    wanted = shared.groupBy("text_key").agg(F.flatten(F.collect_set(F.array_distinct("fingerprints"))).alias("wanted"))
-    wanted = materialize(texts.select(*DOCUMENT).join(wanted, "text_key"))
+    wanted = materialize(texts.select(*DOCUMENT).join(shared.toDF("text_key", "wanted"), "text_key"))
     joined, found = join_findings(docs.select("doc_id", "text"), wanted, "inner")
     count = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
     return joined.select(f"{found}.*", "text").mapInArrow(suffixes, _SUFFIX), count
