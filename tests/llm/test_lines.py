@@ -24,8 +24,8 @@ def by_hand(texts: list[str], window: int) -> list[tuple]:
 
 @pytest.mark.parametrize("window", [1, 3])
 def test_it_agrees_with_a_sequential_pass(spark, window):
-    chance = random.Random(window)
-    texts = ["\n".join(chance.choices(["a", "b", "c", "é", "", " ", "a\r"], k=chance.randrange(12))) for _ in range(150)]
+    chance, lines = random.Random(window), ["a", "b", "c", "é", "", " ", "a\r"]
+    texts = ["\n".join(chance.choices(lines, k=chance.randrange(12))) for _ in range(150)]
     cleaned = remove_repeated_lines(documents(spark, texts), window)
     assert_same_rows(cleaned.select("doc_id", "text", "n_removed"), by_hand(texts, window))
 

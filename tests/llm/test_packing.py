@@ -63,7 +63,8 @@ def test_sequences_are_gapless_and_as_few_as_can_be(spark):
 def test_odd_documents_are_cut_and_assembled(spark):
     odd = [(None, packed(5, 6, 7)), (1, None), (1, None), (2, b""), (3, packed(*range(10, 18)))]
     pieces = cut_pieces(with_clashes(frame(spark, "doc_id long, ids binary", odd)), 4, end_id=1)
-    full = [(None, 0, 0, 4, packed(5, 6, 7, 1)), (3, 0, 0, 4, packed(10, 11, 12, 13)), (3, 1, 4, 4, packed(14, 15, 16, 17))]
+    full = [(3, 0, 0, 4, packed(10, 11, 12, 13)), (3, 1, 4, 4, packed(14, 15, 16, 17))]
+    full.append((None, 0, 0, 4, packed(5, 6, 7, 1)))
     ends = [(*place, 1, packed(1)) for place in ((1, 0, 0), (1, 0, 0), (2, 0, 0), (3, 2, 8))]
     assert_same_rows(pieces, full + ends)
     assert_same_rows(assemble(pack(pieces, 4)).select("ids"), [piece[-1:] for piece in full] + [(packed(1, 1, 1, 1),)])
