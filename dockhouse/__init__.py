@@ -1,7 +1,7 @@
 """Warehouse work on plain Spark: load staged files, query JSON, look back in time, follow feeds."""
 
 from dockhouse.sources.external import ExternalColumn, ExternalTable
-from dockhouse.sources.formats import CsvFormat, JsonFormat
+from dockhouse.sources.formats import CsvFormat, ExportFormat, JsonFormat
 from dockhouse.sources.loader import Loader, OnError
 from dockhouse.sources.stages import Stage
 from dockhouse.streaming.pipes import Pipe
@@ -13,6 +13,7 @@ from dockhouse.tables.tracked import Journal
 __all__ = [
     "CsvFormat",
     "Database",
+    "ExportFormat",
     "ExternalColumn",
     "ExternalTable",
     "IncrementalTask",

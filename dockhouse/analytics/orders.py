@@ -33,6 +33,12 @@ ORDER_LINE = [
     ExternalColumn.of_field("l_comment", "varchar(44)", 16),
 ]
 
+# Spark's avg of short decimals goes through doubles, which can miss a tie in the last place.
+_SUPPLIER_TOTALS = [
+    "sum(l_quantity) AS sum_quantity",
+    "CAST(sum(l_discount) / count(l_discount) AS DECIMAL(16, 6)) AS avg_discount",
+]
+
 
 def declare(database: Database, stage: Stage, name: str = "order_lines") -> ExternalTable:
     """Create or replace the external table of order lines over a stage."""
@@ -46,10 +52,15 @@ def add_region_and_division(table: ExternalTable) -> None:
 
 def supplier_totals(order_lines: DataFrame) -> DataFrame:
     """Total quantity and mean discount per supplier."""
-    return order_lines.groupBy("l_suppkey").agg(
-        F.sum("l_quantity").alias("sum_quantity"),
-        # Spark's avg of short decimals goes through doubles, which can miss a tie in the last place.
-        F.expr("CAST(sum(l_discount) / count(l_discount) AS DECIMAL(16, 6)) AS avg_discount"),
+    return order_lines.groupBy("l_suppkey").agg(*map(F.expr, _SUPPLIER_TOTALS))
+
+
+def define_daily_supplier_totals(table: ExternalTable, name: str) -> None:
+    """Define a view over the external table's name with each supplier's lines and totals per day."""
+    table.database.create_view(
+        name,
+        f"""SELECT l_orderdate, l_suppkey, count(*) AS line_count, {", ".join(_SUPPLIER_TOTALS)}
+            FROM {table.database.qualified(table.name)} GROUP BY l_orderdate, l_suppkey""",
     )
 
 

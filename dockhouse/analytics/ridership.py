@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 
 from dockhouse.analytics.stations import HAS_ROUTE
 from dockhouse.analytics.trips import PLAUSIBLE_BIRTH_YEAR, REPORT_YEAR, age
-from dockhouse.analytics.weather import FILE_ORDER, HOME_CITY_ID, last_of_each_hour
+from dockhouse.analytics.weather import FILE_ORDER, last_of_each_hour
 from dockhouse.functions.clock import hour_number, start_of_hour
 from dockhouse.operators.joins import as_of_join, broadcast_if_small
 from dockhouse.operators.ordered import running, sorted_evenly
 
 
-def trip_weather_query(trips: str, observations: str, city_id: int = HOME_CITY_ID) -> str:
-    """SQL for the hourly join of two named relations. A trip without weather appears once."""
+def trip_weather_query(trips: str, observed: str) -> str:
+    """SQL for the hourly join of two named relations. A trip without weather appears once.
+
+    Trips without a start time are spread over made-up hours before the calendar begins.
+    """
+    no_hour = "-100000000 - pmod(hash(trip.tripduration, trip.bikeid), 100000)"
     return f"""
-        SELECT * FROM {trips} AS trip
-        LEFT JOIN (SELECT * FROM {observations} WHERE city_id = {city_id:d}) AS observed
-        ON {hour_number("trip.starttime")} = {hour_number("observed.observation_time")}"""
+        SELECT * FROM {trips} AS trip LEFT JOIN {observed} AS observed
+        ON coalesce({hour_number("trip.starttime")}, {no_hour}) = {hour_number("observed.observation_time")}"""
 
 
 def minutes_by_age(trips: DataFrame, observed: DataFrame, year: int = REPORT_YEAR) -> DataFrame:

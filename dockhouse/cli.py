@@ -8,10 +8,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from dockhouse.plans import rider_ages, warehouse
+from dockhouse.plans.inventory import inventory as list_all
 from dockhouse.queries.index import by_name
-from dockhouse.schemas import TRIP
 from dockhouse.sources.stages import Stage
+from dockhouse.streaming.pipes import read_notices
 from dockhouse.tables.database import Database
+from dockhouse.tables.table import FILE_BYTES
+from dockhouse.tables.tracked import changeable_table
 
 _SHOWN_ROWS = 200
 
@@ -31,9 +34,26 @@ def age_report(database: Database, options: argparse.Namespace) -> None:
 
 
 def pipe(database: Database, options: argparse.Namespace) -> None:
-    """Append the trip files of a stage to piped_trips as they arrive."""
+    """Append the trip files of a stage to piped_trips as they arrive, or as their notices do."""
     stage = Stage(database.spark, options.stage)
-    warehouse.trip_pipe(database, stage).start(stage.arrivals(), options.every).awaitTermination()
+    notices = read_notices(database.spark, options.notices) if options.notices else stage.arrivals()
+    warehouse.trip_pipe(database, stage).start(notices, options.every).awaitTermination()
+
+
+def pipe_refresh(database: Database, options: argparse.Namespace) -> None:
+    """Load the staged files whose notice the pipe never got."""
+    print(warehouse.trip_pipe(database, Stage(database.spark, options.stage)).refresh(), "files loaded")
+
+
+def compact(database: Database, options: argparse.Namespace) -> None:
+    """Merge the small files of a table, by default the pipe's."""
+    table = changeable_table(database, options.table) if options.table else warehouse.piped_trips(database)
+    print(table.compact(options.file_bytes), "files merged")
+
+
+def inventory(database: Database, options: argparse.Namespace) -> None:
+    """List the tables, views, external tables and pipes."""
+    list_all(database, options.count_views).orderBy("table_name").show(_SHOWN_ROWS)
 
 
 def pipe_status(database: Database, options: argparse.Namespace) -> None:
@@ -48,7 +68,7 @@ def subset(database: Database, options: argparse.Namespace) -> None:
     """Copy the trips of a period into trip_subset."""
     if not database.exists("trips"):
         # Without a metastore, declaring the table finds it again.
-        database.create_table("trips", TRIP)
+        warehouse.trip_table(database)
     rider_ages.write_subset(database, database.read("trips"), options.first, options.last)
 
 
@@ -97,7 +117,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command(setup, with_stage=True).add_argument("--replace", action="store_true", help="start afresh")
     command(age_report, with_stage=True)
-    command(pipe, with_stage=True).add_argument("--every", help="keep running, for example '1 minute'")
+    piping = command(pipe, with_stage=True)
+    piping.add_argument("--every", help="keep running, for example '1 minute'")
+    piping.add_argument("--notices", help="folder of JSON lines that each name a new file_path")
+    command(pipe_refresh, with_stage=True)
+    merging = command(compact)
+    merging.add_argument("--table", help="name of the table")
+    merging.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="size of the merged files")
+    command(inventory).add_argument("--count-views", action="store_true", help="run views to count their rows")
     command(pipe_status, with_stage=True)
     period = command(subset)
     period.add_argument("--first", required=True, help="earliest start time")

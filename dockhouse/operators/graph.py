@@ -8,45 +8,39 @@ from pyspark.sql import functions as F
 from dockhouse.operators.joins import broadcast_if_small
 from dockhouse.storage import materialize
 
-_STEPS_PER_CHECKPOINT = 5
-
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``node`` and ``score`` after so many steps of a walk that follows edges by their ``weight``.
 
     The walk starts anywhere. It jumps to any node with the chance ``1 - damping``, and always where
-    no edge leads on. What every node gains from jumps is the same, so that share is kept once, in a
-    null node. A step is then one join and one sum, with no total to wait for in between.
+    no edge leads on. Whatever does not flow along edges is thus shared out evenly, which takes one
+    number and no join. The edges are partitioned by source once, and each step moves only the scores.
     """
-    steps = materialize(_steps(materialize(edges), damping))
-    nodes = steps.where("source IS NOT NULL AND target IS NULL").selectExpr("source AS node")
-    shares = nodes.withColumn("share", 1 / nodes.agg(F.count("*")).scalar())
-    for iteration in range(1, iterations + 1):
-        passed = steps.join(shares, F.col("source").eqNullSafe(F.col("node")))
-        shares = passed.groupBy(F.col("target").alias("node")).agg(F.expr("sum(share * chance) AS share"))
-        if iteration % _STEPS_PER_CHECKPOINT == 0 or iteration == iterations:
-            shares = materialize(shares)
-    common = shares.where("node IS NULL").select("share").scalar()
-    score = F.coalesce("share", F.lit(0.0)) + F.coalesce(common, F.lit(0.0))
-    return nodes.join(shares, "node", "left").select("node", score.alias("score"))
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = _steps(materialize(edges), damping).repartition(partitions, "source").persist()
+    try:
+        flows = materialize(steps.selectExpr("source AS node", "0D AS flow").distinct())
+        for _ in range(iterations):
+            passed = steps.join(_with_jumps(flows), F.col("source") == F.col("node"))
+            flows = materialize(passed.groupBy("target").agg(F.expr("sum(score * chance)")).toDF("node", "flow"))
+        return _with_jumps(flows)
+    finally:
+        steps.unpersist()
 
 
 def _steps(edges: DataFrame, damping: float) -> DataFrame:
-    """The ``chance`` of each step.
-
-    A step to the null node is a jump, which reaches every node. The steps from the null node carry
-    the share that every node holds, so their chances are the sums over all sources.
-    """
+    """The ``chance`` of following each edge. A step of no chance to itself keeps every node in the result."""
     ends = edges.select("source", "weight").union(edges.selectExpr("target", "0"))
     totals = ends.groupBy("source").agg(F.sum("weight").alias("total"))
-    node_count = totals.agg(F.count("*")).scalar()
     follows = edges.join(totals, "source").select(
         "source", "target", (damping * F.col("weight") / F.col("total")).alias("chance")
     )
-    jump_chance = F.when(F.col("total") == 0, 1.0).otherwise(1 - damping)
-    steps = follows.union(totals.select("source", F.lit(None), jump_chance / node_count))
-    from_all = steps.groupBy("target").agg(F.sum("chance").alias("chance"))
-    return steps.unionByName(from_all, allowMissingColumns=True)
+    return follows.union(totals.selectExpr("source", "source", "0D"))
+
+
+def _with_jumps(flows: DataFrame) -> DataFrame:
+    jumps = flows.agg(F.expr("(1 - sum(flow)) / count(*)")).first()[0]
+    return flows.select("node", (F.col("flow") + F.lit(jumps)).alias("score"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     keys = list(keys)
     updates = materialize(updates.select(*target.columns))
     update_keys = broadcast_if_small(updates.select(*keys))
-    matched = target.select(*keys).join(update_keys, keys, "left_semi")
+    matched = materialize(target.select(*keys).join(update_keys, keys, "left_semi"))
     actions = {
         "kept": target.join(update_keys, keys, "left_anti"),
         "updated": matched.join(updates, keys),

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhouse.analytics import stations
-from dockhouse.operators.joins import merge_rows
+from dockhouse.operators.joins import broadcast_if_small, merge_rows
 from dockhouse.operators.ordered import latest_per_key
-from dockhouse.schemas import TRIP_COLUMNS, TRIP_TYPES
-from dockhouse.sources.formats import ACCEPTED, REJECT, CsvFormat
+from dockhouse.schemas import REJECT, TRIP_TYPES
+from dockhouse.sources.formats import ACCEPTED, CsvFormat
 from dockhouse.storage import materialize
-from dockhouse.tables.table import Table
+from dockhouse.tables.table import PARTITION, Table
 
 _TRIP_KEY = ["bikeid", "starttime"]
 _LINE_KEY = ["file_path", "line_no"]
@@ -19,8 +19,9 @@ def merge_trips(target: Table, lines: DataFrame) -> None:
     """Correct and add trips by bike and start time; of several lines the last staged wins.
 
     Bad and keyless records go to ``<target>_feed_rejects``. A ``merge_action`` column in the target
-    receives what this merge did to each row. A stop leaves the old table or the merged one, and
-    merging the same lines again changes no trip.
+    is set to 'updated' or 'inserted' in the rows that the merge changes. Only partitions with such rows
+    are rewritten. A stop leaves the old table or the merged one, and merging the same lines again
+    changes no trip.
     """
     keyless = F.when(F.col("bikeid").isNull() | F.col("starttime").isNull(), "missing_key")
     records = materialize(
@@ -34,9 +35,15 @@ def merge_trips(target: Table, lines: DataFrame) -> None:
     bad = records.where(f"NOT ({ACCEPTED})").join(rejects.read(), _LINE_KEY, "left_anti")
     rejects.append(bad.select(*rejects.schema.names).distinct())
 
-    winners = latest_per_key(records.where(ACCEPTED), _TRIP_KEY, ["staged_at", *_LINE_KEY])
-    merged = merge_rows(target.read().select(*TRIP_COLUMNS), winners, _TRIP_KEY)
-    target.replace(merged.select(*target.schema.names))
+    winners = materialize(latest_per_key(records.where(ACCEPTED), _TRIP_KEY, ["staged_at", *_LINE_KEY]))
+    matched = target.read_with_partitions().join(broadcast_if_small(winners.select(*_TRIP_KEY)), _TRIP_KEY, "left_semi")
+    touched = set(matched.agg(F.collect_set(PARTITION)).first()[0])
+
+    stored = target.read(touched).withColumnRenamed("merge_action", "earlier_action")
+    merged = merge_rows(stored, winners.withColumn("earlier_action", F.lit("")), _TRIP_KEY)
+    if "merge_action" in target.schema.names:
+        merged = merged.withColumn("merge_action", F.expr("IF(merge_action = 'kept', earlier_action, merge_action)"))
+    target.replace_partitions(touched, merged.select(*target.schema.names))
 
 
 def update_directory(directory: Table, lines: DataFrame) -> None:

@@ -13,8 +13,8 @@ def restore_before(journal: Journal, name: str, statement_id: str) -> None:
     """Put a tracked table back as it was just before a statement.
 
     The earlier state is cloned and swapped in, and the damaged table is dropped, from where
-    ``undrop`` of ``<name>_restored`` still brings it back. Views on ``name`` stay valid. If the job
-    is stopped, running it again finishes it.
+    ``undrop`` of ``<name>_restored`` still brings it back. Views on ``name`` stay valid, and loads
+    go on from the files that the earlier state had. If the job is stopped, running it again finishes it.
     """
     database, helper = journal.database, f"{name}_restored"
     if database.is_swapping(name, helper):
@@ -26,6 +26,7 @@ def restore_before(journal: Journal, name: str, statement_id: str) -> None:
         database.swap(name, helper)
     if not database.exists(helper) or journal.table(helper).history_name != damaged:
         raise LookupError(f"statement {statement_id} did not change the table now named {name}")
+    journal.table(name).with_named_load_records()
     database.drop(helper)
 
 
@@ -33,12 +34,16 @@ def purge_history(history: ChangeHistory, into: Table, now: datetime | str | Non
     """Write the changes that each table's retention still needs, and return that shorter history.
 
     ``into`` takes its columns by name and may be the table that ``history`` reads. The new horizons
-    are stored first, in ``<into>_horizons``, so even after a stop no read gets an incomplete state.
+    are stored first, in ``<into>_horizons``, so even after a stop no read gets an incomplete state. A purge
+    in place that finds nothing to remove writes no changes.
     """
     horizons = into.companion("horizons", HORIZON)
     earlier_purges = horizons.last_batch()
     horizons.append(history.log.due_horizons(now))
-    into.replace(history.retained(horizons.read_after(earlier_purges)).select(*into.schema.names))
+    retained = history.retained(horizons.read_after(earlier_purges))
+    is_in_place = set(history.changes.inputFiles()) == set(into.read().inputFiles()) != set()
+    if not is_in_place or retained.count() < into.read().count():
+        into.replace(retained.select(*into.schema.names))
     return stored_history(history.log.statements, into)
 
 

@@ -10,19 +10,42 @@ from dockhouse.sources.formats import JsonFormat
 from dockhouse.sources.loader import Loader
 from dockhouse.sources.stages import Stage
 from dockhouse.streaming.pipes import Pipe
+from dockhouse.streaming.tasks import IncrementalTask
 from dockhouse.tables.database import Database
-from dockhouse.tables.table import Table
+from dockhouse.tables.table import Table, by_month
+from dockhouse.tables.tracked import Journal, TrackedTable, keeps_history
+
+# Trips are stored by month, since deletes, corrections and purges concern a period.
+TRIP_MONTH = by_month("starttime")
+
+_WEATHER_FROM_DOCUMENT = {"v": "document", "t": local_time("document"), "source_text": "source_text"}
+_OBSERVATION = ["t AS observation_time", *observation_fields("v")]
+
+
+def trip_table(database: Database) -> Table | TrackedTable:
+    """Declares the table ``trips``, which may have been told to keep history."""
+    if keeps_history(database, "trips"):
+        return Journal(database).table("trips")
+    return database.create_table("trips", TRIP, split_by=TRIP_MONTH)
 
 
 def trip_loader(database: Database, stage: Stage) -> Loader:
-    """Declares the table ``trips`` and loads CSV into it by position."""
-    return Loader(database.create_table("trips", TRIP), stage)
+    """Loads CSV into ``trips`` by position."""
+    return Loader(trip_table(database), stage)
 
 
 def weather_loader(database: Database, stage: Stage) -> Loader:
     """Declares the table ``weather`` and loads whole JSON documents with their local time."""
-    computed = {"v": "document", "t": local_time("document")}
-    return Loader(database.create_table("weather", WEATHER), stage, JsonFormat(), computed)
+    table = database.create_table("weather", WEATHER)
+    return Loader(table, stage, JsonFormat(), _WEATHER_FROM_DOCUMENT, then=lambda: update_observations(database))
+
+
+def insert_weather(database: Database, lines: DataFrame) -> None:
+    """Add to ``weather`` the documents among JSON lines that are at hand as rows instead of files."""
+    table = database.create_table("weather", WEATHER)
+    documents = JsonFormat().documents(lines).selectExpr(*_WEATHER_FROM_DOCUMENT.values())
+    table.append(documents.withColumn("load_id", F.lit(table.last_batch() + 1)))
+    update_observations(database)
 
 
 def piped_trips(database: Database) -> Table:
@@ -32,7 +55,7 @@ def piped_trips(database: Database) -> Table:
 
 def trip_pipe(database: Database, stage: Stage) -> Pipe:
     """The pipe that appends arriving CSV files to ``piped_trips``."""
-    return Pipe("trip_pipe", Loader(piped_trips(database), stage))
+    return Pipe.create("trip_pipe", Loader(piped_trips(database), stage))
 
 
 def load_all(
@@ -56,26 +79,31 @@ def load_all(
 
 
 def define_views(database: Database, city_id: int = HOME_CITY_ID) -> None:
-    """Define ``observations``, the documents as typed columns, and their join ``trip_weather``."""
-    fields = ", ".join(observation_fields("v"))
-    database.create_view(
-        "observations", f"SELECT t AS observation_time, {fields} FROM {database.qualified('weather')}"
-    )
-    define_trip_weather(database, city_id)
+    """Define ``observations``, all documents as typed columns, and ``trip_weather``, the trips with one city's.
+
+    The join reads a typed table of that city alone, which every load of weather keeps current. Spark
+    thus sees its true size, however many other cities there are: it is broadcast while it is small, and
+    beyond that adaptive execution splits the busy hours. The view follows whatever is named ``trips``.
+    """
+    weather = database.create_table("weather", WEATHER)
+    database.create_view("observations", f"SELECT {', '.join(_OBSERVATION)} FROM {weather.qualified}")
+    database.define("view_city", _city_table(city_id), {"city_id": city_id})
+    update_observations(database)
+    relations = database.qualified("trips"), database.qualified(_city_table(city_id))
+    database.create_view("trip_weather", ridership.trip_weather_query(*relations))
 
 
-def define_trip_weather(database: Database, city_id: int = HOME_CITY_ID) -> None:
-    """Define ``trip_weather`` over whatever is named ``trips`` and ``observations`` when it is read."""
-    trips, observations = database.qualified("trips"), database.qualified("observations")
-    database.create_view("trip_weather", ridership.trip_weather_query(trips, observations, city_id))
+def update_observations(database: Database) -> None:
+    """Type the newly loaded weather of the cities that views are defined for."""
+    for name in database.defined("view_city"):
+        _observation_task(database, name, **database.definition("view_city", name)).run()
 
 
 def age_report(database: Database, stage: Stage, city_id: int = HOME_CITY_ID) -> DataFrame:
     """Load what is new, define the views, and summarise ``trip_weather`` by rider age."""
     load_all(database, stage)
     define_views(database, city_id)
-    observed = database.read("observations").where(F.col("city_id") == city_id)
-    return ridership.minutes_by_age(database.read("trips"), observed)
+    return ridership.minutes_by_age(database.read("trips"), database.read(_city_table(city_id)))
 
 
 def reject_summary(database: Database) -> DataFrame:
@@ -88,9 +116,21 @@ def reject_summary(database: Database) -> DataFrame:
     return faults.agg(F.count("*").alias("record_count"), F.count_distinct("file_path").alias("file_count"))
 
 
+def _city_table(city_id: int) -> str:
+    return f"city_{city_id:d}_observations"
+
+
+def _observation_task(database: Database, name: str, city_id: int) -> IncrementalTask:
+    def typed(documents: DataFrame) -> DataFrame:
+        return documents.selectExpr(*_OBSERVATION).where(F.col("city_id") == city_id).hint("rebalance")
+
+    weather = database.table("weather")
+    return IncrementalTask(weather, database.create_table(name, typed(weather.read(())).schema), typed)
+
+
 def _summary(loader: Loader) -> DataFrame:
-    return loader.target.spark.sql(f"""
+    return loader.spark.sql(f"""
         SELECT '{loader.target.name}' AS table_name,
             (SELECT count(DISTINCT file_path) FROM {loader.history.qualified}) AS file_count,
-            (SELECT count(*) FROM {loader.target.qualified}) AS row_count,
+            (SELECT count(*) FROM {loader.target.database.qualified(loader.target.name)}) AS row_count,
             (SELECT count(*) FROM {loader.rejects.qualified}) AS rejected_count""")

@@ -6,17 +6,14 @@ from pyspark.sql import functions as F
 from dockhouse.functions.clock import timestamp
 from dockhouse.operators.history import StatementLog
 from dockhouse.plans.rider_ages import feed_task
-from dockhouse.plans.warehouse import trip_pipe
-from dockhouse.queries.inputs import (
-    read_table,
-    split_by_staging_time,
-    staged,
-    stream_for_parsing,
-    stream_table,
-)
+from dockhouse.plans.warehouse import piped_trips, trip_pipe
+from dockhouse.queries.inputs import feed_files, read_table, split_by_staging_time, staged, stream_table
 from dockhouse.schemas import TRIP, TRIP_COLUMNS
+from dockhouse.sources.loader import Loader
+from dockhouse.sources.stages import Stage
 from dockhouse.streaming.intake import LINE_KEY
 from dockhouse.streaming.job import StreamJob
+from dockhouse.streaming.pipes import Pipe, list_pipes
 from dockhouse.streaming.replica import Replica
 from dockhouse.streaming.trip_feed import ArrivalDelays, BikeSessions, DistinctTrips, HourlyDepartures
 from dockhouse.streaming.weather_feed import LatestCityWeather, TripWeatherJoin
@@ -31,7 +28,7 @@ def pipe_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A file that is never announced stays in the stage, and one announced twice is loaded once.
     """
-    pipe = trip_pipe(*staged(_feed_files(spark, data_dir)))
+    pipe = trip_pipe(*staged(feed_files(spark, data_dir)))
     return _caught_up(pipe, _notices(spark, data_dir)).select("file_path", *TRIP_COLUMNS)
 
 
@@ -40,7 +37,7 @@ def pipe_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second refresh finds nothing left to load.
     """
-    pipe = trip_pipe(*staged(_feed_files(spark, data_dir)))
+    pipe = trip_pipe(*staged(feed_files(spark, data_dir)))
     pipe.catch_up(_notices(spark, data_dir))
     pipe.refresh()
     pipe.refresh()
@@ -52,7 +49,7 @@ def pipe_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pipe_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which of the files staged by a moment the pipe has loaded, and which are pending."""
-    arrived, _ = split_by_staging_time(_feed_files(spark, data_dir), PAUSE_AT)
+    arrived, _ = split_by_staging_time(feed_files(spark, data_dir), PAUSE_AT)
     pipe = trip_pipe(*staged(arrived))
     pipe.catch_up(_notices(spark, data_dir).where(F.col("notified_at") <= F.expr(timestamp(PAUSE_AT))))
     return pipe.status()
@@ -63,7 +60,7 @@ def pipe_truncate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     What is left are the trips of the files staged after ``PAUSE_AT``.
     """
-    early, late = split_by_staging_time(_feed_files(spark, data_dir), PAUSE_AT)
+    early, late = split_by_staging_time(feed_files(spark, data_dir), PAUSE_AT)
     database, stage = staged(early)
     trip_pipe(database, stage).catch_up(stage.arrivals())
     database.table("piped_trips").truncate()
@@ -71,9 +68,56 @@ def pipe_truncate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(trip_pipe(database, stage), stage.arrivals()).select("file_path", *TRIP_COLUMNS)
 
 
+def pipe_target_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a pipe load the files staged by ``PAUSE_AT`` in a few batches, merge its small files, and resume it.
+
+    Each phase shows the rows, which the compaction leaves as they are, and the files that hold them.
+    """
+    early, late = split_by_staging_time(feed_files(spark, data_dir), PAUSE_AT)
+    database, stage = staged(early)
+    pipe, table = trip_pipe(database, stage), piped_trips(database)
+
+    def seen(phase: str) -> DataFrame:
+        sizes = table.file_sizes().values()
+        return table.read().agg(
+            F.lit(phase).alias("phase"),
+            F.count("*").alias("row_count"),
+            F.sum("tripduration").alias("duration_sum"),
+            F.lit(sum(files for files, _ in sizes)).cast("bigint").alias("data_files"),
+            F.lit(sum(size for _, size in sizes)).cast("bigint").alias("stored_bytes"),
+        )
+
+    pipe.catch_up(stage.arrivals(files_per_batch=stage.list().count() // 3 + 1))
+    loaded = seen("loaded")
+    table.compact()
+    compacted = seen("compacted")
+    stage.put(late)
+    pipe.catch_up(stage.arrivals())
+    return loaded.union(compacted).union(seen("resumed"))
+
+
+def pipe_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List two stored pipes that feed one table: after one has streamed, and after the other was refreshed.
+
+    The refresh happens as after a restart, with nothing at hand but the names of database and pipe.
+    """
+    database = Database.scratch(spark)
+    sources = {"feed": feed_files(spark, data_dir), "backfill": read_table(spark, data_dir, "trip_lines")}
+    for name, lines in sources.items():
+        stage = Stage.create(database, f"{name}_stage")
+        stage.put(lines)
+        Pipe.create(f"{name}_pipe", Loader(piped_trips(database), stage))
+    Pipe.named(database, "feed_pipe").catch_up(_notices(spark, data_dir))
+    streamed = list_pipes(database).selectExpr("'streamed' AS phase", "*")
+
+    reopened = Database(spark, database.name, database.folder.path)
+    Pipe.named(reopened, "backfill_pipe").refresh()
+    return streamed.union(list_pipes(reopened).selectExpr("'refreshed'", "*"))
+
+
 def task_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain a pipe and a task, so that each run transforms only the newly loaded trips."""
-    early, late = split_by_staging_time(_feed_files(spark, data_dir), PAUSE_AT)
+    early, late = split_by_staging_time(feed_files(spark, data_dir), PAUSE_AT)
     database, stage = staged(early)
     pipe = trip_pipe(database, stage)
     task = feed_task(database)
@@ -93,13 +137,13 @@ def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     version.
     """
     job = DistinctTrips(Database.scratch(spark))
-    return _caught_up(job, stream_for_parsing(spark, data_dir, "feed_lines"))
+    return _caught_up(job, stream_table(spark, data_dir, "feed_lines"))
 
 
 def stream_station_hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the departures per station and hour current."""
     job = HourlyDepartures(Database.scratch(spark))
-    return _caught_up(job, stream_for_parsing(spark, data_dir, "feed_lines"))
+    return _caught_up(job, stream_table(spark, data_dir, "feed_lines"))
 
 
 def stream_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +152,7 @@ def stream_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     A trip is late if it takes more than a day.
     """
     job = ArrivalDelays(Database.scratch(spark))
-    return _caught_up(job, stream_for_parsing(spark, data_dir, "feed_lines"))
+    return _caught_up(job, stream_table(spark, data_dir, "feed_lines"))
 
 
 def stream_bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,20 +161,20 @@ def stream_bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     A start at most 30 minutes after the previous one continues its session.
     """
     job = BikeSessions(Database.scratch(spark))
-    return _caught_up(job, stream_for_parsing(spark, data_dir, "feed_lines"))
+    return _caught_up(job, stream_table(spark, data_dir, "feed_lines"))
 
 
 def stream_latest_city_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each city's latest observation current."""
     job = LatestCityWeather(Database.scratch(spark))
-    return _caught_up(job, stream_for_parsing(spark, data_dir, "weather_lines")).drop(*LINE_KEY)
+    return _caught_up(job, stream_table(spark, data_dir, "weather_lines")).drop(*LINE_KEY)
 
 
 def stream_trip_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join arriving trips to arriving weather by the hour, whichever comes first."""
     lines = TripWeatherJoin.combined(
-        stream_for_parsing(spark, data_dir, "feed_lines"),
-        stream_for_parsing(spark, data_dir, "weather_lines"),
+        stream_table(spark, data_dir, "feed_lines"),
+        stream_table(spark, data_dir, "weather_lines"),
     )
     return _caught_up(TripWeatherJoin(Database.scratch(spark)), lines)
 
@@ -142,11 +186,6 @@ def stream_history_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(replica, stream_table(spark, data_dir, "trip_changes"))
 
 
-def _feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the feed's files, each once however often it was delivered."""
-    return read_table(spark, data_dir, "feed_lines").drop("notified_at").distinct()
-
-
 def _notices(spark: SparkSession, data_dir: str) -> DataFrame:
     announced = stream_table(spark, data_dir, "feed_lines").where("notified_at IS NOT NULL")
     return announced.select("file_path", "notified_at")

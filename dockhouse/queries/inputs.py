@@ -8,7 +8,7 @@ from dockhouse.functions.clock import timestamp
 from dockhouse.operators.joins import broadcast_if_small
 from dockhouse.schemas import STATEMENT, TRIP
 from dockhouse.sources.stages import Stage
-from dockhouse.storage import Folder, without_wildcards
+from dockhouse.storage import without_wildcards
 from dockhouse.tables.database import Database
 
 # A table of lines stands for files: each row is one line, with its place in the file and its arrival.
@@ -38,7 +38,6 @@ TABLES = {
 }
 
 _MICRO_BATCH_BYTES_PER_CORE = 256 << 20
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,11 +48,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(without_wildcards(table_path(data_dir, name)))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of lines, dealt out to all cores if it is too small for its scan to use them."""
-    return _on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream, in micro-batches that are sized to the cluster."""
     batch_bytes = _MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
@@ -62,9 +56,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{without_wildcards(str(data_dir))}/{{{name}}}.parquet")
 
 
-def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_for_parsing``, as a stream."""
-    return _on_all_cores(stream_table(spark, data_dir, name), table_path(data_dir, name))
+def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the feed's files, each once however often it was delivered."""
+    return read_table(spark, data_dir, "feed_lines").drop("notified_at").distinct()
 
 
 def trips_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -86,9 +80,3 @@ def split_by_staging_time(lines: DataFrame, moment: str) -> tuple[DataFrame, Dat
     early = lines.where(F.col("staged_at") <= F.expr(timestamp(moment)))
     files = broadcast_if_small(early.select("file_path").distinct())
     return lines.join(files, "file_path", "left_semi"), lines.join(files, "file_path", "left_anti")
-
-
-def _on_all_cores(lines: DataFrame, path: str) -> DataFrame:
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    is_small = Folder(lines.sparkSession, path).size() < cores * _SMALLEST_SPLIT_BYTES
-    return lines.repartition(cores) if is_small else lines

@@ -7,15 +7,18 @@ from dockhouse.analytics.weather import OBSERVATION_FIELDS, observations, utc_ti
 from dockhouse.functions.documents import members, value_at
 from dockhouse.operators.duplicate_files import duplicate_files
 from dockhouse.plans import warehouse
-from dockhouse.queries.inputs import read_for_parsing, read_table, split_by_staging_time, staged
-from dockhouse.schemas import TRIP, TRIP_WITH_ORIGIN
-from dockhouse.sources.formats import JsonFormat
+from dockhouse.plans.inventory import inventory
+from dockhouse.queries.inputs import read_table, split_by_staging_time, staged
+from dockhouse.schemas import TRIP, TRIP_COLUMNS, TRIP_WITH_ORIGIN
+from dockhouse.sources.formats import CsvFormat, JsonFormat
 from dockhouse.sources.loader import Loader, OnError
 from dockhouse.sources.stages import Stage
 from dockhouse.sources.unload import read_unloaded_csv, unload_csv, unload_json
 from dockhouse.tables.database import Database
+from dockhouse.tables.tracked import Journal
 
 FIRST_LOAD_AT = "2014-06-01 00:00:00"
+TOLERANT_CSV = CsvFormat(null_words=("n/a", "unknown"), trailing_delimiter=True)
 
 
 def setup_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +37,16 @@ def files_to_age_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every table and view of the loaded warehouse with its columns and its row count."""
+    """List the tables, views and pipes of a loaded warehouse, with the rows and retention of each table.
+
+    The trips keep 30 days of history. No view is run, so views have no row count.
+    """
     database, stage = _staged_trips_and_weather(spark, data_dir)
+    Journal(database).create_table("trips", TRIP, warehouse.TRIP_MONTH).set_retention(30)
+    warehouse.trip_pipe(database, Stage.create(database, "incoming"))
     warehouse.load_all(database, stage)
     warehouse.define_views(database)
-    return database.inventory()
+    return inventory(database)
 
 
 def load_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +128,23 @@ def trips_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the trip files, replay the quarantine under ``TOLERANT_CSV``, and show what became of each record.
+
+    A 'recovered' record comes with its trip as stored; a 'rejected' one is still in quarantine. The
+    second replay finds nothing more.
+    """
+    database, stage = staged(read_table(spark, data_dir, "trip_lines"))
+    loader = Loader(database.create_table("trips", f"{TRIP}, file_path string, record_text string"), stage)
+    loader.load()
+    loader.replay(TOLERANT_CSV)
+    loader.replay(TOLERANT_CSV)
+    replayed = loader.target.read().where("record_text IS NOT NULL")
+    recovered = replayed.selectExpr("file_path", "record_text", "'recovered' AS status", *TRIP_COLUMNS)
+    left = loader.rejects.read().selectExpr("file_path", "record_text", "'rejected' AS status")
+    return recovered.unionByName(left, allowMissingColumns=True)
+
+
 def weather_load_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the weather documents whole, each with its US/Eastern time.
 
@@ -128,7 +153,7 @@ def weather_load_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = warehouse.weather_loader(*staged(read_table(spark, data_dir, "weather_lines")))
     loader.load()
     return loader.target.read().selectExpr(
-        "to_json(v) AS v",
+        "coalesce(source_text, to_json(v)) AS v",
         "t",
         f"{value_at('v', *OBSERVATION_FIELDS['city_id'])} AS city_id",
         f"{utc_time('v')} AS utc_time",
@@ -147,7 +172,7 @@ def weather_unload_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``key_count`` shows that null fields were written and not left out.
     """
-    observed = observations(read_for_parsing(spark, data_dir, "weather_lines"))
+    observed = observations(read_table(spark, data_dir, "weather_lines"))
     exported = observed.select("city_id", "observation_time", "temp_avg", "weather_desc", "wind_dir")
     stage = Stage.create(Database.scratch(spark), "exports")
     unload_json(exported, stage, "weather")

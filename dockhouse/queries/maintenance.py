@@ -9,21 +9,25 @@ from pyspark.sql import functions as F
 
 from dockhouse.analytics import stations
 from dockhouse.analytics.trips import longer_than, starts_after
-from dockhouse.analytics.weather import OBSERVATION_COLUMNS
 from dockhouse.operators.ordered import sorted_evenly
 from dockhouse.plans import rider_ages
 from dockhouse.plans.feed_upserts import merge_trips, update_directory
 from dockhouse.plans.guarded_insert import GuardedInsert
 from dockhouse.plans.recovery import restore_before
-from dockhouse.plans.warehouse import define_trip_weather
-from dockhouse.queries.inputs import read_for_parsing, read_table, table_path, trips_and_weather
+from dockhouse.plans.warehouse import TRIP_MONTH, define_views, insert_weather
+from dockhouse.queries.inputs import feed_files, read_table, split_by_staging_time, table_path
+from dockhouse.schemas import TRIP
+from dockhouse.sources.loader import Loader
+from dockhouse.sources.stages import Stage
 from dockhouse.storage import materialize
+from dockhouse.streaming.pipes import Pipe
 from dockhouse.tables.database import Database
 from dockhouse.tables.tracked import Journal
 
 # The mistaken delete removes the trips that start after this moment. Hour 24 ends a day.
 DELETE_AFTER = "2014-07-25 24:00:00.000"
 SUBSET_PERIOD = ("2014-07-28 24:00:00.000", "2014-07-29 24:00:00.000")
+RELOAD_AT = "2014-06-01 00:00:00"
 COUNTED_TABLES = ["trips", "TRIP_CHANGES", "weather_lines", "proc_calls"]
 
 
@@ -66,7 +70,7 @@ def trips_delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Trips exactly on the bound, and trips without a start time, stay.
     """
-    table = Database.scratch(spark).store("trips", read_table(spark, data_dir, "trips"))
+    table = Database.scratch(spark).store("trips", read_table(spark, data_dir, "trips"), TRIP_MONTH)
     table.delete_where(starts_after(DELETE_AFTER))
     return table.read()
 
@@ -100,7 +104,7 @@ def trips_drop_undrop(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_clone_diverge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clone the trips table, delete different trips from the two, and sum up each."""
     database = Database.scratch(spark)
-    source = database.store("source", read_table(spark, data_dir, "trips"))
+    source = database.store("source", read_table(spark, data_dir, "trips"), TRIP_MONTH)
     clone = database.clone("source", "clone")
     source.delete_where(starts_after(DELETE_AFTER))
     clone.delete_where(longer_than(1200))
@@ -129,10 +133,13 @@ def trips_delete_look_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_retention_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show that purges keep deleted trips for the table's 30 days, not the database's one, then free them."""
+    """Show that purges keep deleted trips for the table's 30 days, not the database's one.
+
+    After that they are no longer stored in the table. Their old files wait in ``unused_folders``.
+    """
     deleted_at = now = datetime(2014, 8, 15, 12)
     journal = Journal(Database.scratch(spark), clock=lambda: now)
-    table = journal.store("trips", read_table(spark, data_dir, "trips"))
+    table = journal.store("trips", read_table(spark, data_dir, "trips"), TRIP_MONTH)
     journal.set_retention(1)
     table.set_retention(30)
     table.delete_where(starts_after(DELETE_AFTER))
@@ -156,14 +163,47 @@ def trips_restore_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     return journal.database.read("trips")
 
 
+def trips_load_recover_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up one table as it is loaded, damaged, looked back at, restored, loaded again and fed by a pipe.
+
+    The restored table remembers its files. So the second load adds only the feed files staged by
+    ``RELOAD_AT``, and the pipe only the others.
+    """
+    now = datetime(2014, 8, 15, 12)
+    journal = Journal(Database.scratch(spark), clock=lambda: now)
+    stage = Stage.create(journal.database, "landing")
+    stage.put(read_table(spark, data_dir, "trip_lines"), "bulk")
+    table = journal.create_table("trips", TRIP, TRIP_MONTH)
+    Loader(table, stage).load()
+    phases = {"loaded": table.read()}
+
+    now += timedelta(minutes=10)
+    mistake = table.delete_where(starts_after(DELETE_AFTER))
+    now += timedelta(minutes=1)
+    phases |= {"deleted": table.read(), "look_back": table.at_offset(180)}
+    restore_before(journal, "trips", mistake)
+    loader = Loader(journal.table("trips"), stage)
+    phases["restored"] = loader.target.read()
+
+    early, late = split_by_staging_time(feed_files(spark, data_dir), RELOAD_AT)
+    stage.put(early, "feed")
+    loader.load()
+    phases["reloaded"] = loader.target.read()
+    stage.put(late, "feed")
+    Pipe("trip_pipe", loader).catch_up(stage.arrivals())
+    phases["piped"] = loader.target.read()
+
+    totals = ["count(*) AS row_count", "sum(tripduration) AS duration_sum", "max(starttime) AS last_start"]
+    return reduce(DataFrame.union, (rows.selectExpr(f"'{phase}' AS phase", *totals) for phase, rows in phases.items()))
+
+
 def view_after_delete_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count one trip and weather view while its trips table is loaded, damaged and restored."""
-    trips, observed = trips_and_weather(spark, data_dir)
     database = Database.scratch(spark)
     journal = Journal(database)
-    table = journal.store("trips", trips)
-    database.store("observations", observed.select(*OBSERVATION_COLUMNS).hint("rebalance"))
-    define_trip_weather(database)
+    table = journal.store("trips", read_table(spark, data_dir, "trips"))
+    insert_weather(database, read_table(spark, data_dir, "weather_lines"))
+    define_views(database)
 
     def seen(phase: str) -> DataFrame:
         return database.read("trip_weather").agg(
@@ -184,9 +224,9 @@ def trips_merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A trip is known by its bike and start time. ``merge_action`` is 'updated', 'inserted' or 'kept'.
     """
-    trips = read_table(spark, data_dir, "trips").withColumn("merge_action", F.lit(None).cast("string"))
-    target = Database.scratch(spark).store("trips", trips)
-    merge_trips(target, read_for_parsing(spark, data_dir, "feed_lines"))
+    trips = read_table(spark, data_dir, "trips").withColumn("merge_action", F.lit("kept"))
+    target = Database.scratch(spark).store("trips", trips, TRIP_MONTH)
+    merge_trips(target, read_table(spark, data_dir, "feed_lines"))
     return target.read()
 
 
@@ -194,5 +234,5 @@ def station_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a directory of the stations in the trips, then bring it up to date with the feed."""
     from_trips = stations.directory(read_table(spark, data_dir, "trips"))
     directory = Database.scratch(spark).store("stations", from_trips)
-    update_directory(directory, read_for_parsing(spark, data_dir, "feed_lines"))
+    update_directory(directory, read_table(spark, data_dir, "feed_lines"))
     return directory.read()

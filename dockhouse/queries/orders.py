@@ -86,6 +86,19 @@ def external_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, phases)
 
 
+def external_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read one SQL view of daily supplier totals while new files wait for a refresh, and after it."""
+    early, late = split_by_staging_time(read_table(spark, data_dir, "ext_order_lines"), FIRST_REFRESH_AT)
+    table = _refreshed(early)
+    orders.add_region_and_division(table)
+    orders.define_daily_supplier_totals(table, "daily_supplier_totals")
+    view = table.database.qualified("daily_supplier_totals")
+    table.stage.put(late)
+    stale = materialize(spark.sql(f"SELECT 'stale' AS phase, * FROM {view}"))
+    table.refresh()
+    return stale.union(spark.sql(f"SELECT 'refreshed', * FROM {view}"))
+
+
 def external_materialize_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored copy by day over two runs, and show which days the second one rewrote."""
     early, late = split_by_staging_time(read_table(spark, data_dir, "ext_order_lines"), FIRST_REFRESH_AT)

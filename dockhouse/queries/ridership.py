@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhouse.analytics import models, ridership
-from dockhouse.analytics.weather import OBSERVATION_COLUMNS
-from dockhouse.plans.warehouse import define_trip_weather
-from dockhouse.queries.inputs import table_path, trips_and_weather
+from dockhouse.plans import warehouse
+from dockhouse.queries.inputs import read_table, table_path, trips_and_weather
 from dockhouse.tables.database import Database
 
 COMPARED_SKIES = ["sky is clear", "light snow", "heavy snow"]
@@ -16,14 +15,13 @@ FIRST_PREDICTED_DAY = "2014-07-01"
 def trip_weather_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define and read the view that pairs each trip with the observations of its starting hour.
 
-    Two observations in an hour double its trips, and a trip without any appears once. The city's
-    observations are stored first, so that Spark knows their size whenever it plans the view.
+    Two observations in an hour double its trips, and a trip without any appears once. It is the
+    warehouse's own view, so weather that is loaded later shows in it too.
     """
-    _, observed = trips_and_weather(spark, data_dir)
     database = Database.scratch(spark)
     database.link("trips", table_path(data_dir, "trips"))
-    database.store("observations", observed.select(*OBSERVATION_COLUMNS).hint("rebalance"))
-    define_trip_weather(database)
+    warehouse.insert_weather(database, read_table(spark, data_dir, "weather_lines"))
+    warehouse.define_views(database)
     return database.read("trip_weather")
 
 

@@ -74,16 +74,17 @@ def copy_pattern_force(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_json_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded JSON into a table of documents, using a named strict format.
 
-    Arrays, scalars and null are documents too and stay one row each.
+    Arrays, scalars and null are documents too and stay one row each. Where a variant might not hold
+    a document exactly, its text is stored beside it.
     """
     database, stage = staged(read_table(spark, data_dir, "category_lines"))
     create_format(database, "strict_json", JsonFormat())
-    table = database.create_table("categories", "category variant, file_path string")
-    Loader(table, stage, "strict_json").load()
+    table = database.create_table("categories", "category variant, source_text string, file_path string")
+    Loader(table, stage, "strict_json", {"category": "document", "source_text": "source_text"}).load()
     member_count = f"array_size(coalesce(map_values({members('document')}), {elements('document')}))"
     return table.read().withColumnRenamed("category", "document").selectExpr(
         "file_path",
-        "to_json(document) AS category",
+        "coalesce(source_text, to_json(document)) AS category",
         f"{json_type('document')} AS json_type",
         f"CAST({member_count} AS BIGINT) AS member_count",
         f"{value_at('document', '$.id', 'bigint')} AS category_id",

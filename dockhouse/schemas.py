@@ -25,8 +25,21 @@ TRIP = ", ".join(f"{name} {data_type}" for name, data_type in TRIP_TYPES.items()
 # A trip together with the file and the load that brought it.
 TRIP_WITH_ORIGIN = f"{TRIP}, file_path string, load_id bigint"
 
-# A whole weather document and its local time.
-WEATHER = "v variant, t timestamp_ntz"
+# A whole weather document, its local time, its text if a variant might not hold it exactly, and its load.
+WEATHER = "v variant, t timestamp_ntz, source_text string, load_id bigint"
+
+# A record in quarantine. ``reject_column`` is the first column that its value did not fit.
+REJECT = "file_path string, record_text string, reject_reason string, reject_column string"
+
+# What loads keep beside their target: the quarantine, and each attempt at each file of a stage, whose
+# ``status`` is 'loaded', 'failed' or 'replayed'.
+LOAD_RECORDS = {
+    "rejects": f"{REJECT}, load_id bigint",
+    "loads": (
+        "file_path string, load_id bigint, loaded_by string, status string, "
+        "record_count bigint, rejected_count bigint, row_count bigint, stage string"
+    ),
+}
 
 DURATION_BY_AGE = "tripduration bigint, age bigint"
 

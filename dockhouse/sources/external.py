@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from dockhouse.functions.fields import field, fit
 from dockhouse.functions.quoting import identifier, literal
 from dockhouse.sources.formats import CsvFormat
-from dockhouse.sources.stages import Stage
+from dockhouse.sources.stages import Stage, listed_sizes
 from dockhouse.storage import materialize
-from dockhouse.tables.database import Database
+from dockhouse.tables.database import KIND, Database
 from dockhouse.tables.partitioned import DailyTable
 
+_EXTERNAL = "external table"
 _REGISTERED_FILE = "file_path string, stored_bytes bigint"
 
 
@@ -49,7 +50,9 @@ class ExternalTable:
     """The external table ``name`` of a database.
 
     It shows the files that its last ``refresh`` found, so queries neither list the stage nor see
-    files that are still arriving.
+    files that are still arriving. SQL reads it under its name, where a filter on path columns opens no
+    other files. Planning that SQL checks the status of every registered file, while ``read`` takes the
+    filter first and touches only the files that it leaves.
     """
 
     def __init__(self, database: Database, name: str):
@@ -71,18 +74,24 @@ class ExternalTable:
         file_format: CsvFormat = CsvFormat(),
     ) -> ExternalTable:
         """Create or replace an external table. It is empty until its first refresh."""
+        if database.exists(name) and database.properties(name).get(KIND) != _EXTERNAL:
+            raise ValueError(f"the name {name} is in use in {database.name}")
         database.drop(f"{name}_files", if_exists=True)
         _define(database, name, stage, columns, file_format)
-        return cls(database, name)
+        table = cls(database, name)
+        table._publish()
+        return table
 
     def refresh(self) -> None:
         """Register the files that are in the stage now."""
         self._registered.replace(self.stage.list().select("file_path", "stored_bytes").hint("rebalance"))
+        self._publish()
 
     def add_column(self, column: ExternalColumn) -> None:
         """Extend the declaration. No file is touched."""
         _define(self.database, self.name, self.stage, [*self.columns, column], self.file_format)
         self.columns.append(column)
+        self._publish()
 
     def files(self) -> DataFrame:
         """The registered files with the columns that come from their paths."""
@@ -115,6 +124,13 @@ class ExternalTable:
         counted = self.read().selectExpr(f"array({', '.join(descriptions)}) AS described")
         return counted.selectExpr("inline(described)")
 
+    def _publish(self) -> None:
+        """Define the view through which SQL reads the registered files."""
+        lines = self.stage.lines_query(listed_sizes(self._registered.read()))
+        columns = ", ".join(f"{column.sql} AS {identifier(column.name)}" for column in self.columns)
+        query = f"SELECT {columns}, file_path FROM ({self.file_format.split_query(lines)})"
+        self.database.create_view(self.name, query, {KIND: _EXTERNAL})
+
 
 class DailyCopy:
     """A stored, typed copy of an external table, partitioned by a date from the path.

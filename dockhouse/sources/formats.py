@@ -6,7 +6,7 @@ keeps the other columns. A rejected record stays in the result and has a ``rejec
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -14,12 +14,28 @@ from pyspark.sql import DataFrame
 from dockhouse.functions.documents import elements
 from dockhouse.functions.fields import field, is_record, raw_field, split_fields
 from dockhouse.functions.quoting import identifier, literal
+from dockhouse.sources.stages import BYTE_ORDER_MARK, Stage
 from dockhouse.tables.database import Database
 
 ACCEPTED = "reject_reason IS NULL"
 
-# A record in quarantine. ``reject_column`` is the first column that its value did not fit.
-REJECT = "file_path string, record_text string, reject_reason string, reject_column string"
+# How CSV is exported. Spark's defaults would trim text, escape with backslashes and keep only milliseconds.
+EXPORT_OPTIONS = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+_UNMARKED = [
+    "* EXCEPT (line)",
+    f"IF(startswith(string(line), {literal(BYTE_ORDER_MARK)}), substr(string(line), 2), string(line)) AS line",
+]
+
+# What a variant may not hold exactly: a number with an exponent or over 38 digits, and half a surrogate pair.
+_BEYOND_VARIANT = r"[0-9][eE]|(?<![0-9.])[0-9.]{39}|\\u[dD][89a-fA-F]"
 
 
 @dataclass(frozen=True)
@@ -29,15 +45,29 @@ class CsvFormat:
     Fields are never trimmed. A field may be wholly in double quotes, with ``""`` for a quote, and
     an empty one is null. A record is rejected for 'bad_utf8', for its 'field_count', which covers
     misplaced quotes, or for a 'bad_value'.
+
+    The options make it more tolerant. ``null_words`` read as null in columns that are not text.
+    ``trailing_delimiter`` allows one empty field after the last column. ``skip_byte_order_mark`` drops
+    that mark from the start of a record, where it is otherwise part of the first field.
     """
 
     delimiter: str = ","
+    null_words: Sequence[str] = ()
+    trailing_delimiter: bool = False
+    skip_byte_order_mark: bool = False
 
     def split(self, lines: DataFrame) -> DataFrame:
         """Add ``fields``, from which ``functions.fields.field`` picks by position."""
         fields = split_fields("line", self.delimiter)
+        lines = lines.selectExpr(*_UNMARKED) if self.skip_byte_order_mark else lines
         return lines.where(is_record("line")).selectExpr("*", f"{fields} AS fields")
 
+    def split_query(self, lines: str) -> str:
+        """SQL that does to a query of lines what ``split`` does."""
+        if self.skip_byte_order_mark:
+            lines = f"SELECT {', '.join(_UNMARKED)} FROM ({lines})"
+        return f"SELECT *, {split_fields('line', self.delimiter)} AS fields FROM ({lines}) WHERE {is_record('line')}"
+
     def examine(self, lines: DataFrame) -> DataFrame:
         """Add ``fields`` and accept every record, for loads that choose their own fields."""
         return self.split(lines).selectExpr(
@@ -47,19 +77,47 @@ class CsvFormat:
     def parse(self, lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
         """Add one column per entry of ``types``, filled by position."""
         positions = {name: position for position, name in enumerate(types, start=1)}
-        values = [f"{field(at, types[name])} AS {identifier(name)}" for name, at in positions.items()]
+        values = [f"{self._value(at, types[name])} AS {identifier(name)}" for name, at in positions.items()]
         misfits = " ".join(
-            f"WHEN {identifier(name)} IS NULL AND {raw_field(at)} <> '' THEN {literal(name)}"
+            f"WHEN {identifier(name)} IS NULL AND NOT {self._is_null(at, types[name])} THEN {literal(name)}"
             for name, at in positions.items()
             if types[name] != "string"
         )
         ragged = f"NOT (array_size(fields) <=> {len(types)})"
+        if self.trailing_delimiter:
+            ragged += f" AND NOT (slice(fields, {len(types) + 1}, 2) <=> array(''))"
         typed = _computed_once(self.split(lines).selectExpr("*", *values))
         blamed = typed.selectExpr("*", f"CASE WHEN {ragged} THEN string(NULL) {misfits} END AS reject_column")
         reason = f"""CASE WHEN NOT is_valid_utf8(line) THEN 'bad_utf8' WHEN {ragged} THEN 'field_count'
             WHEN reject_column IS NOT NULL THEN 'bad_value' END"""
         return _computed_once(blamed.selectExpr("* EXCEPT (fields)", f"{reason} AS reject_reason"))
 
+    def _is_null(self, position: int, data_type: str) -> str:
+        words = () if data_type.startswith(("string", "varchar")) else self.null_words
+        return f"({raw_field(position)} IN ({', '.join(map(literal, ['', *words]))}))"
+
+    def _value(self, position: int, data_type: str) -> str:
+        value = field(position, data_type)
+        return f"IF({self._is_null(position, data_type)}, NULL, {value})" if self.null_words else value
+
+
+@dataclass(frozen=True)
+class ExportFormat:
+    """The CSV that ``unload_csv`` writes, whose quoted text may run over several lines.
+
+    Such files cannot be cut at line ends, so one task reads each, with Spark's own parser. A record that
+    it cannot type is rejected for a 'bad_value'.
+    """
+
+    def read(self, stage: Stage, file_paths: Collection[str], types: Mapping[str, str]) -> DataFrame:
+        """The rows that ``CsvFormat.parse`` gives, except that ``line`` is null for accepted records."""
+        plain = {name: "string" if kind.startswith("varchar") else kind for name, kind in types.items()}
+        columns = ", ".join(f"{identifier(name)} {kind}" for name, kind in {**plain, "line": "string"}.items())
+        options = {**EXPORT_OPTIONS, "multiLine": True, "columnNameOfCorruptRecord": "line"}
+        return _computed_once(stage.scan_named("csv", file_paths, schema=columns, **options)).selectExpr(
+            "*", "IF(line IS NULL, NULL, 'bad_value') AS reject_reason", "CAST(NULL AS STRING) AS reject_column"
+        )
+
 
 @dataclass(frozen=True)
 class JsonFormat:
@@ -67,13 +125,20 @@ class JsonFormat:
 
     A record is rejected for 'bad_utf8', for 'bad_syntax', which covers numbers like 017 and a
     second value on the line, or for a 'duplicate_key'. A top-level array stays one row unless
-    ``strip_outer_array`` is set, which gives a row per element with its ``element_index``.
+    ``strip_outer_array`` is set, which gives a row per element with its ``element_index``. A byte-order
+    mark is bad syntax unless ``skip_byte_order_mark`` is set.
     """
 
     strip_outer_array: bool = False
+    skip_byte_order_mark: bool = False
 
     def examine(self, lines: DataFrame) -> DataFrame:
-        """Add the variant ``document``, which is null for a rejected record."""
+        """Add the variant ``document``, which is null for a rejected record.
+
+        A variant rounds very long or large numbers and replaces half a surrogate pair. ``source_text`` is
+        the record wherever that may have happened, and otherwise null.
+        """
+        lines = lines.selectExpr(*_UNMARKED) if self.skip_byte_order_mark else lines
         text = "CAST(line AS STRING)"
         # Spark's parser ignores whatever follows the first value. So the line is parsed inside an
         # array that ends with its own hash, which comes second only after exactly one value.
@@ -95,6 +160,7 @@ class JsonFormat:
                 WHEN {well_formed} THEN 'duplicate_key'
                 ELSE 'bad_syntax' END AS reject_reason""",
             "CAST(NULL AS STRING) AS reject_column",
+            f"IF({text} RLIKE {literal(_BEYOND_VARIANT)}, {text}, NULL) AS source_text",
         )
         return _without_outer_array(judged) if self.strip_outer_array else judged
 
@@ -110,22 +176,29 @@ class JsonFormat:
         return found.drop("reject_reason", "reject_column")
 
 
-FileFormat = CsvFormat | JsonFormat
-_FORMATS = {kind.__name__: kind for kind in (CsvFormat, JsonFormat)}
+FileFormat = CsvFormat | ExportFormat | JsonFormat
+_FORMATS = {kind.__name__: kind for kind in (CsvFormat, ExportFormat, JsonFormat)}
 
 
 def create_format(database: Database, name: str, file_format: FileFormat) -> None:
     """Keep a format under a name, by which loads can ask for it."""
-    database.define("format", name, {"kind": type(file_format).__name__, **asdict(file_format)})
+    database.define("format", name, format_definition(file_format))
 
 
 def named_format(database: Database, name: str) -> FileFormat:
-    settings = database.definition("format", name)
-    return _FORMATS[settings.pop("kind")](**settings)
+    return defined_format(**database.definition("format", name))
+
+
+def format_definition(file_format: FileFormat) -> dict:
+    return {"kind": type(file_format).__name__, **asdict(file_format)}
+
+
+def defined_format(kind: str, **settings) -> FileFormat:
+    return _FORMATS[kind](**settings)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The rejected records of a parser's result, with the columns of ``REJECT``."""
+    """The rejected records of a parser's result, with the columns of ``schemas.REJECT``."""
     return parsed.where(f"NOT ({ACCEPTED})").selectExpr(
         "file_path", "make_valid_utf8(line) AS record_text", "reject_reason", "reject_column"
     )

@@ -4,29 +4,31 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from enum import StrEnum
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhouse.functions.fields import matches_whole
 from dockhouse.functions.quoting import identifier
-from dockhouse.sources.formats import ACCEPTED, REJECT, CsvFormat, FileFormat, named_format, rejected
-from dockhouse.sources.stages import MAX_NAMED_FILES, Stage, path_table
+from dockhouse.schemas import LOAD_RECORDS
+from dockhouse.sources.formats import ACCEPTED, CsvFormat, ExportFormat, FileFormat, JsonFormat, named_format, rejected
+from dockhouse.sources.stages import MAX_NAMED_FILES, Stage, listed_sizes, path_table
 from dockhouse.storage import Folder
-from dockhouse.tables.table import Table
+from dockhouse.tables.table import PARTITION, Table, write_rows
+from dockhouse.tables.tracked import TrackedTable
 
 log = logging.getLogger(__name__)
 
-# One attempt at one file. ``status`` is 'loaded' or 'failed'.
-LOAD_HISTORY = (
-    "file_path string, load_id bigint, loaded_by string, status string, "
-    "record_count bigint, rejected_count bigint, row_count bigint"
-)
+_ORIGIN_COLUMNS = ("file_path", "load_id", "record_text")
+_RESERVED_COLUMNS = {"line", "fields", "reject_reason", "reject_column", "accepted"}
+_LOADS_PER_COMPACTION = 32
 
-_ORIGIN_COLUMNS = ("file_path", "load_id")
-_RESERVED_COLUMNS = {"line", "fields", "record_text", "reject_reason", "reject_column", "accepted"}
+# Running pipes load from threads of their own, while a refresh may come from another.
+_TARGET_LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
 class OnError(StrEnum):
@@ -46,7 +48,9 @@ class Loader:
 
     Fields fill the target's columns by position. ``select`` instead maps column names to SQL over
     ``fields`` (CSV) or ``document`` (JSON) and leaves the other columns null. Columns named
-    ``file_path`` and ``load_id`` receive a row's origin.
+    ``file_path`` and ``load_id`` receive a row's origin, and ``record_text`` the line of a replayed row.
+    The target may keep history; each load is then one of its statements. ``then`` is called after
+    every load, to bring derived tables up to date.
 
     Rejected records go to the table ``<target>_rejects`` and attempts to ``<target>_loads``. Files
     are read once for all three. One rename commits the three results together, and whoever loads
@@ -55,12 +59,13 @@ class Loader:
 
     def __init__(
         self,
-        target: Table,
+        target: Table | TrackedTable,
         stage: Stage,
         file_format: FileFormat | str = CsvFormat(),
         select: Mapping[str, str] | None = None,
         on_error: OnError = OnError.CONTINUE,
         files_per_commit: int = MAX_NAMED_FILES,
+        then: Callable[[], object] = lambda: None,
     ):
         self._types = {name: kind for name, kind in target.types.items() if name not in _ORIGIN_COLUMNS}
         if reserved := _RESERVED_COLUMNS & {name.lower() for name in self._types}:
@@ -69,16 +74,19 @@ class Loader:
             raise ValueError(f"{target.name} has no columns named {sorted(unknown)}")
         if isinstance(file_format, str):
             file_format = named_format(target.database, file_format)
+        if select and isinstance(file_format, ExportFormat):
+            raise ValueError("an export is loaded by position")
+        self.spark = target.database.spark
         self.target = target
         self.stage = stage
         self.file_format = file_format
         self.select = select
         self.on_error = OnError(on_error)
         self.files_per_commit = files_per_commit
-        self.rejects = target.companion("rejects", f"{REJECT}, load_id bigint")
-        self.history = target.companion("loads", LOAD_HISTORY)
-        # A running pipe loads from a thread of its own, while a refresh may come from another.
-        self._loading = threading.Lock()
+        self.then = then
+        self.rejects = target.companion("rejects", LOAD_RECORDS["rejects"])
+        self.history = target.companion("loads", LOAD_RECORDS["loads"])
+        self._loading = _TARGET_LOCKS[self.history.qualified]
 
     def load(
         self,
@@ -91,7 +99,7 @@ class Loader:
         """Load the whole stage, one folder or one file, and return the number of files read.
 
         ``pattern`` is a regular expression for the whole ``file_path``. Files that the target has
-        received before are skipped unopened, unless ``force`` is set.
+        received from this stage before are skipped unopened, unless ``force`` is set.
         """
         files = self.stage.list(below)
         if pattern is not None:
@@ -99,72 +107,119 @@ class Loader:
         return self.load_files(files, force=force, loaded_by=loaded_by)
 
     def load_files(self, files: DataFrame, *, force: bool = False, loaded_by: str = "copy") -> int:
-        """Load the files in the ``file_path`` column. Those that are not staged are passed over."""
+        """Load the files in the ``file_path`` column. Those that are not staged are passed over.
+
+        Every ``files_per_commit`` files are committed on their own, so a stop loses little work. With
+        ``OnError.ABORT`` all files are one commit, however many they are.
+        """
         with self._loading:
             self._publish()
+            pages = self._pending(files, force)
+            if self.on_error is OnError.ABORT:
+                pages = [{path: size for page in pages for path, size in page.items()}]
             read = 0
-            for sizes in self._pending(files, force):
+            for sizes in filter(None, pages):
                 self._load(sizes, loaded_by)
                 read += len(sizes)
+            self.then()
             return read
 
+    def replay(self, file_format: CsvFormat | JsonFormat) -> None:
+        """Move the quarantined records that a more tolerant format accepts into the target.
+
+        No staged file is opened. Records with bad UTF-8, whose bytes the quarantine does not keep, stay
+        there, and so do those of failed files, which a later load tries again.
+        """
+        with self._loading, self.target.database.work.temporary("replay") as work:
+            self._publish()
+            load_id, parsed, results = self.target.last_batch() + 1, work / "parsed", work / "results"
+            failed = self.history.read().where("status = 'failed'").selectExpr("file_path", "load_id", "true AS failed")
+            quarantined = self.rejects.read().join(failed, ["file_path", "load_id"], "left").selectExpr(
+                "file_path",
+                "record_text AS line",
+                f"struct({', '.join(self.rejects.schema.names)}) AS quarantined",
+                "failed IS NULL AND reject_reason <> 'bad_utf8' AS is_eligible",
+            )
+            records = self._parse(quarantined, file_format, "quarantined", "is_eligible").withColumns(
+                {"record_text": F.col("line"), "accepted": F.expr(f"is_eligible AND {ACCEPTED}")}
+            )
+            written = self._write(records, load_id, parsed, "quarantined")
+            if (parsed / "accepted=true").exists():
+                recovered = written.where("accepted").select("file_path", "accepted")
+                self._attempts(recovered, load_id, "replay", "replayed").write.parquet(results.path)
+                remaining = written.where("NOT accepted").select("quarantined.*")
+                write_rows(remaining, results / f"_remaining/batch-{self.rejects.last_batch()}")
+                self._commit(results, parsed / "accepted=true", load_id)
+            self.then()
+
     def loaded_files(self) -> DataFrame:
-        """The attempts that succeeded."""
-        return self.history.read().where("status = 'loaded'")
+        """The attempts at this stage's files that succeeded."""
+        is_own = F.col("stage").isNull() | (F.col("stage") == self.stage.folder.path)
+        return self.history.read().where("status = 'loaded'").where(is_own)
 
     def validate(self, below: str = "") -> DataFrame:
         """The records that a load would reject, with the reason. Nothing is loaded."""
-        return rejected(self._parse(self.stage.read(below)))
+        return rejected(self._records(listed_sizes(self.stage.list(below))))
 
     def _pending(self, files: DataFrame, force: bool) -> Iterator[dict[str, int]]:
-        """The paths and sizes of the files to load, at most ``files_per_commit`` at a time."""
+        """The paths and sizes of the files to load, at most ``files_per_commit`` at a time.
+
+        The files are listed once. Each page then asks the history only for its own range of paths.
+        """
         has_sizes = "stored_bytes" in files.columns
-        pending = files.groupBy("file_path").agg(F.max("stored_bytes") if has_sizes else F.lit(None))
-        if not force and self.history.last_batch():
-            pending = pending.join(self.loaded_files().select("file_path"), "file_path", "left_anti")
-        last_path = ""
-        while True:
-            remaining = pending.where(F.col("file_path") > last_path)
-            page = dict(remaining.orderBy("file_path").take(self.files_per_commit))
-            if page and (sizes := page if has_sizes else self.stage.sizes(page)):
-                yield sizes
-            if len(page) < self.files_per_commit:
-                return
-            last_path = max(page)
-
-    def _parse(self, lines: DataFrame) -> DataFrame:
+        size = (F.max("stored_bytes") if has_sizes else F.lit(0)).alias("stored_bytes")
+        named = listed_sizes(files.where("file_path <> ''").groupBy("file_path").agg(size))
+        loaded = self.loaded_files() if self.history.last_batch() and not force else None
+        for page in map(dict, batched(sorted(named.items()), self.files_per_commit)):
+            if loaded is not None:
+                nearby = loaded.where(F.col("file_path").between(min(page), max(page))).select("file_path")
+                for known in nearby.join(F.broadcast(path_table(self.spark, page)), "file_path").collect():
+                    page.pop(known.file_path, None)
+            yield page if has_sizes or not page else self.stage.sizes(page)
+
+    def _records(self, sizes: dict[str, int]) -> DataFrame:
+        if isinstance(self.file_format, ExportFormat):
+            return self.file_format.read(self.stage, sizes, self._types)
+        return self._parse(self.stage.read_named(sizes), self.file_format)
+
+    def _parse(self, lines: DataFrame, file_format: CsvFormat | JsonFormat, *kept: str) -> DataFrame:
         if self.select is None:
-            return self.file_format.parse(lines, self._types)
+            return file_format.parse(lines, self._types)
         values = [
             f"CAST({self.select.get(name, 'NULL')} AS {data_type}) AS {identifier(name)}"
             for name, data_type in self._types.items()
         ]
-        examined = self.file_format.examine(lines)
-        return examined.selectExpr("file_path", "line", "reject_reason", "reject_column", *values)
+        examined = file_format.examine(lines)
+        return examined.selectExpr("file_path", "line", "reject_reason", "reject_column", *kept, *values)
 
     def _load(self, sizes: dict[str, int], loaded_by: str) -> None:
-        spark, load_id = self.target.spark, self.target.last_batch() + 1
-        records = self._parse(self.stage.read_named(sizes)).selectExpr(
-            *map(identifier, self._types),
-            "file_path",
-            f"{load_id}L AS load_id",
-            f"IF({ACCEPTED}, NULL, make_valid_utf8(line)) AS record_text",
-            "reject_reason",
-            "reject_column",
-            f"{ACCEPTED} AS accepted",
+        load_id = self.target.last_batch() + 1
+        records = self._records(sizes).selectExpr(
+            "*", f"IF({ACCEPTED}, NULL, make_valid_utf8(line)) AS record_text", f"{ACCEPTED} AS accepted"
         )
         with self.target.database.work.temporary("load") as work:
             parsed, results = work / "parsed", work / "results"
-            records.write.partitionBy("accepted").parquet(parsed.path)
-            written = spark.read.schema(records.schema).parquet(parsed.pattern)
-            paths = path_table(spark, sizes).coalesce(1)
-            self._attempts(written, paths, load_id, loaded_by).write.parquet(results.path)
-            self._rows_to_keep(written, parsed).create().move_to(results / "_rows")
-            (parsed / "accepted=false").create().move_to(results / "_rejects")
-            results.move_to(self._committed())
-        self._publish()
+            written = self._write(records, load_id, parsed, "reject_reason", "reject_column")
+            paths = path_table(self.spark, sizes).coalesce(1)
+            outcomes = written.select("file_path", "accepted").unionByName(paths, allowMissingColumns=True)
+            self._attempts(outcomes, load_id, loaded_by, "loaded").write.parquet(results.path)
+            rows = self._rows_to_keep(written, parsed)
+            rejects = f"accepted=false/{PARTITION}=0" if self.target.split_by else "accepted=false"
+            (parsed / rejects).create().move_to(results / "_rejects")
+            self._commit(results, rows, load_id)
         log.info("load %d of %s read %d files", load_id, self.target.name, len(sizes))
 
+    def _write(self, records: DataFrame, load_id: int, folder: Folder, *kept: str) -> DataFrame:
+        """Write the records once, the accepted ones laid out as the target needs them, and read them back."""
+        rows = records.selectExpr(
+            *map(identifier, self._types), "file_path", f"{load_id}L AS load_id", "record_text", *kept, "accepted"
+        )
+        if isinstance(self.target, TrackedTable):
+            rows = rows.withColumns(self.target.row_ids(load_id))
+        split = {PARTITION: F.expr(f"IF(accepted, {self.target.split_by}, 0)")} if self.target.split_by else {}
+        rows.withColumns(split).write.partitionBy("accepted", *split).parquet(folder.path)
+        return self.spark.read.schema(rows.schema).parquet(folder.pattern)
+
     def _rows_to_keep(self, written: DataFrame, parsed: Folder) -> Folder:
         """The folder of the accepted rows that ``on_error`` lets into the target."""
         if self.on_error is OnError.CONTINUE or not (parsed / "accepted=false").exists():
@@ -175,13 +230,11 @@ class Loader:
             raise LoadError(f"{bad.reject_reason} in {bad.file_path}: {bad.record_text!r}")
         # There are at most ``files_per_commit`` of these names.
         failed = F.broadcast(bad_records.select("file_path").distinct())
-        faultless = parsed.parent / "faultless"
-        written.where("accepted").join(failed, "file_path", "left_anti").write.parquet(faultless.path)
-        return faultless
+        faultless = written.where("accepted").join(failed, "file_path", "left_anti")
+        return write_rows(faultless, parsed.parent / "faultless", self.target.split_by)
 
-    def _attempts(self, written: DataFrame, paths: DataFrame, load_id: int, by: str) -> DataFrame:
-        outcomes = written.select("file_path", "accepted")
-        counts = outcomes.unionByName(paths, allowMissingColumns=True).groupBy("file_path").agg(
+    def _attempts(self, outcomes: DataFrame, load_id: int, by: str, status: str) -> DataFrame:
+        counts = outcomes.groupBy("file_path").agg(
             F.count("accepted").alias("records"), F.expr("count_if(NOT accepted) AS rejected")
         )
         failed = "rejected > 0" if self.on_error is OnError.SKIP_FILE else "false"
@@ -189,12 +242,19 @@ class Loader:
             "file_path",
             F.lit(load_id).cast("bigint").alias("load_id"),
             F.lit(by).alias("loaded_by"),
-            F.expr(f"IF({failed}, 'failed', 'loaded') AS status"),
+            F.expr(f"IF({failed}, 'failed', '{status}') AS status"),
             F.expr("records AS record_count"),
             F.expr("rejected AS rejected_count"),
             F.expr(f"IF({failed}, 0, records - rejected) AS row_count"),
+            F.lit(self.stage.folder.path).alias("stage"),
         )
 
+    def _commit(self, results: Folder, rows: Folder, load_id: int) -> None:
+        rows.create().move_to(results / "_target/rows")
+        (results / f"_load-{load_id}").create()
+        results.move_to(self._committed())
+        self._publish()
+
     def _committed(self) -> Folder:
         return self.history.location() / "_committed"
 
@@ -203,11 +263,16 @@ class Loader:
         committed = self._committed()
         if not committed.exists():
             return
-        for name, table in {"_rows": self.target, "_rejects": self.rejects}.items():
-            if (committed / name).exists():
-                table.adopt(committed / name)
+        rows, (load_id,) = committed / "_target/rows", committed.numbers("_load")
+        if isinstance(self.target, TrackedTable):
+            self.target.commit_load(rows, load_id)
+        elif rows.exists():
+            self.target.adopt(rows)
+        if (committed / "_rejects").exists():
+            self.rejects.adopt(committed / "_rejects")
+        if (committed / "_remaining").exists():
+            self.rejects.relocate(committed / "_remaining")
         self.history.adopt(committed)
-        # A pipe loads all day, and its tables must not fall into ever more small files.
-        for table in (self.target, self.rejects, self.history):
-            if table.is_fragmented():
-                table.compact()
+        # Every load reads the history, so its small files are merged here. Other tables are left to ``compact``.
+        if self.history.last_batch() % _LOADS_PER_COMPACTION == 0:
+            self.history.compact()

@@ -3,31 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhouse.functions.fields import matches_whole
-from dockhouse.operators.joins import broadcast_if_small
-from dockhouse.settings import session_default
-from dockhouse.sources.upload import stored_name, write_files
-from dockhouse.storage import Folder, without_wildcards
+from dockhouse.functions.quoting import identifier, literal
+from dockhouse.sources.upload import MARKED_FILES, mark_name, stored_name, write_files
+from dockhouse.storage import Folder, few_listing_tasks, without_wildcards
 from dockhouse.tables.database import Database
 
 # The most file names that are handed to one scan as a list.
 MAX_NAMED_FILES = 50_000
 
+BYTE_ORDER_MARK = "\ufeff"
+
 # For estimating how much text one task has to read.
 _GZIP_RATIO = 6
 _SPLIT_BYTES = 128 << 20
 _MIN_TASK_BYTES = 4 << 20
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _UPLOAD = "file_path string, staged_at timestamp_ntz"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Two select lists that give a file's first line its byte-order mark back. The window holds one split.
+_NUMBERED = ["_metadata.file_block_start AS block", "monotonically_increasing_id() AS place"]
+_REMARKED = [
+    "file_path",
+    f"""IF(block = 0 AND row_number() OVER (PARTITION BY file_path, block ORDER BY place) = 1,
+        {literal(BYTE_ORDER_MARK)} || line, line) AS line""",
+]
+
 
 class Stage:
     """A folder of line-based files, plain or compressed, at any depth.
@@ -35,11 +45,13 @@ class Stage:
     A file is known by its ``file_path`` below the stage and never changes once it is there. As
     everywhere in Spark, files of zero bytes and names that start with ``_`` or ``.`` are not seen.
     Other programs fill an external stage. A ``managed`` one is filled by ``put``, which can store
-    any name and remembers when each file was staged.
+    any name and remembers when each file was staged. It also keeps a leading byte-order mark, which
+    Spark skips in the files of an external stage.
     """
 
-    def __init__(self, spark: SparkSession, location: str, managed: bool = False):
+    def __init__(self, spark: SparkSession, location: str, managed: bool = False, name: str | None = None):
         self.spark = spark
+        self.name = name
         self.folder = Folder(spark, location)
         self.managed = managed
         if managed:
@@ -49,7 +61,7 @@ class Stage:
     def create(cls, database: Database, name: str, location: str | None = None) -> Stage:
         """Name an external stage, or without a location a managed one inside the database."""
         own_folder = database.home(name) / "files"
-        stage = cls(database.spark, location or own_folder.path, managed=location is None)
+        stage = cls(database.spark, location or own_folder.path, location is None, name.lower())
         database.define("stage", name, stage.definition())
         return stage
 
@@ -58,7 +70,7 @@ class Stage:
         return cls(database.spark, **database.definition("stage", name))
 
     def definition(self) -> dict:
-        return {"location": self.folder.path, "managed": self.managed}
+        return {"location": self.folder.path, "managed": self.managed, "name": self.name}
 
     def put(self, lines: DataFrame, folder: str = "", compress: bool = False) -> None:
         """Store files that are given as rows of ``file_path``, ``line_no`` and ``line``.
@@ -87,7 +99,7 @@ class Stage:
         """Copy the files of another stage whose whole path matches ``pattern``, compressing them."""
         scanned = source._scan("text", source._paths_below(""))
         position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        named = scanned.withColumn("file_path", source._file_path())
+        named = scanned.withColumn("file_path", F.expr(source._file_path()))
         chosen = named.where(matches_whole("file_path", pattern))
         lines = chosen.select("file_path", position.alias("line_no"), F.col("value").alias("line"))
         self.put(lines, folder, compress=True)
@@ -108,18 +120,23 @@ class Stage:
         )
 
     def sizes(self, file_paths: Collection[str]) -> dict[str, int]:
-        """The stored bytes of those of the named files that are there."""
+        """The stored bytes of those of the named files that are there. No others are looked at."""
         try:
-            found = self._described(self._scan("binaryFile", self._reader_paths(file_paths)))
+            found = self._scan("binaryFile", self._reader_paths(file_paths))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            found = self.list()
-        named = found.join(path_table(self.spark, file_paths), "file_path", "left_semi")
-        return dict(named.select("file_path", "stored_bytes").collect())
+            present = [path for path in file_paths if (self.folder / self._stored(path)).exists()]
+            found = self._scan("binaryFile", self._reader_paths(present))
+        sizes = listed_sizes(self._described(found))
+        return {path: sizes[path] for path in file_paths if path in sizes}
 
     def arrivals(self, files_per_batch: int = MAX_NAMED_FILES) -> DataFrame:
-        """The listing as a stream, with one row for each file that appears."""
+        """The listing as a stream, with one row for each file that appears.
+
+        Spark lists the whole stage on each trigger and remembers every name. A stage that keeps growing
+        should feed its pipe with the storage's notices instead; see ``pipes.read_notices``.
+        """
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
         # By default the file source passes over files that are a week older than the newest one.
         reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
@@ -130,22 +147,39 @@ class Stage:
         return self.read_listed(self.list(below))
 
     def read_listed(self, files: DataFrame, max_named: int = MAX_NAMED_FILES) -> DataFrame:
-        """The lines of the files in a listing.
+        """The lines of exactly the files in a listing."""
+        return self.read_named(listed_sizes(files), max_named)
 
-        The largest ``max_named`` are opened by name. Any others are picked from a scan of the stage.
-        """
-        largest_first = files.orderBy(F.desc("stored_bytes"), "file_path")
-        named = dict(largest_first.select("file_path", "stored_bytes").take(max_named))
-        if len(named) < max_named:
-            return self.read_named(named)
-        others = files.select("file_path").join(path_table(self.spark, named), "file_path", "left_anti")
-        picked = self._lines([self.folder.pattern]).join(broadcast_if_small(others), "file_path", "left_semi")
-        return self.read_named(named).union(picked)
-
-    def read_named(self, sizes: Mapping[str, int]) -> DataFrame:
+    def read_named(self, sizes: Mapping[str, int], max_named: int = MAX_NAMED_FILES) -> DataFrame:
         """The lines of the files with these paths and sizes, without listing the rest of the stage.
 
-        Spark reads a gzip file, or one split of a plain file, in a single task. Where that is far
+        Each file is opened once, by its name, in one of several scans of ``max_named`` files.
+        """
+        pages = [dict(page) for page in batched(sorted(sizes.items()), max_named)]
+        return reduce(DataFrame.union, map(self._read_page, pages or [{}]))
+
+    def scan_named(self, source: str, file_paths: Collection[str], **options) -> DataFrame:
+        """The named files as one of Spark's own readers sees them, with their ``file_path``."""
+        return self._scan(source, self._reader_paths(file_paths), **options).selectExpr("*", self._file_path())
+
+    def lines_query(self, file_paths: Collection[str], max_named: int = 1000) -> str:
+        """SQL for ``file_path`` and ``line`` of exactly the named files, which a view can keep."""
+
+        def scans(paths: Sequence[str], *columns: str) -> Iterable[str]:
+            selected = ", ".join([self._file_path(), "value AS line", *columns])
+            for page in batched(paths, max_named):
+                # Hadoop expands braces around paths without listing anything, and takes off one layer of
+                # escapes as it does.
+                names = (without_wildcards(without_wildcards(self._stored(path))) for path in page)
+                choice = ",".join("/" + name.replace(",", "\\,") for name in names)
+                yield f"SELECT {selected} FROM text.{identifier(f'{self.folder.pattern}{{{choice}}}')}"
+
+        plain, marked = self._by_mark(sorted(file_paths))
+        remarked = (f"SELECT {', '.join(_REMARKED)} FROM ({scan})" for scan in scans(marked, *_NUMBERED))
+        return " UNION ALL ".join([*scans(plain), *remarked]) or "SELECT '' AS file_path, '' AS line WHERE false"
+
+    def _read_page(self, sizes: Mapping[str, int]) -> DataFrame:
+        """Spark reads a gzip file, or one split of a plain file, in a single task. Where that is far
         more than one core's share, the task only reads and hands the lines on for parsing.
         """
         cores = self.spark.sparkContext.defaultParallelism
@@ -156,12 +190,12 @@ class Stage:
             for path, size in text.items()
             if (size if path.endswith(".gz") else min(size, _SPLIT_BYTES)) > 2 * share
         }
-        lines = self._lines(self._reader_paths(path for path in sizes if path not in large))
+        lines = self._lines([path for path in sizes if path not in large])
         if not large:
             return lines
         tasks = max(cores, sum(large.values()) // _SPLIT_BYTES)
         # A scan numbers its lines the same way each time, so a retried task deals them out alike.
-        spread = self._lines(self._reader_paths(large)).repartition(tasks, F.monotonically_increasing_id())
+        spread = self._lines(list(large)).repartition(tasks, F.monotonically_increasing_id())
         return lines.union(spread)
 
     def _uploads(self) -> Folder:
@@ -183,30 +217,46 @@ class Stage:
         start = self.folder / self._stored(below.strip("/"))
         return [start.pattern] if start.exists() else []
 
-    def _scan(self, source: str, paths: Sequence[str]) -> DataFrame:
-        # By default Spark checks each path in a task of its own, which outlasts reading small files.
-        with session_default(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            return self.spark.read.load([*paths], source, recursiveFileLookup=True)
+    def _scan(self, source: str, paths: Sequence[str], **options) -> DataFrame:
+        with few_listing_tasks(self.spark):
+            return self.spark.read.load([*paths], source, recursiveFileLookup=True, **options)
+
+    def _lines(self, file_paths: Sequence[str]) -> DataFrame:
+        def scan(paths: Sequence[str], *columns: str) -> DataFrame:
+            scanned = self._scan("text", self._reader_paths(paths))
+            return scanned.selectExpr(self._file_path(), "value AS line", *columns)
+
+        plain, marked = self._by_mark(file_paths)
+        return scan(plain).union(scan(marked, *_NUMBERED).selectExpr(*_REMARKED)) if marked else scan(plain)
 
-    def _lines(self, paths: Sequence[str]) -> DataFrame:
-        return self._scan("text", paths).select(self._file_path(), F.col("value").alias("line"))
+    def _by_mark(self, file_paths: Sequence[str]) -> tuple[Sequence[str], Sequence[str]]:
+        """The files that do not begin with a byte-order mark, and those that do."""
+        marks = set((self.folder / MARKED_FILES).names()) if self.managed else set()
+        marked = {path for path in file_paths if marks and mark_name(path) in marks}
+        return [path for path in file_paths if path not in marked], sorted(marked)
 
     def _described(self, files: DataFrame) -> DataFrame:
         # No content is read, so the number of tasks need not follow the size of the files.
         described = files.select(
-            self._file_path(),
+            F.expr(self._file_path()),
             F.col("length").alias("stored_bytes"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         )
         return described.coalesce(self.spark.sparkContext.defaultParallelism)
 
-    def _file_path(self) -> Column:
-        """A scanned file's path below the stage. Scans report absolute, percent-encoded URIs."""
+    def _file_path(self) -> str:
+        """SQL for a scanned file's path below the stage. Scans report absolute, percent-encoded URIs."""
         encoded = f"substr(_metadata.file_path, {len(self.folder.uri.rstrip('/')) + 2})"
         decoded = _percent_decoded(encoded)
         if self.managed:
             decoded = _percent_decoded(decoded)
-        return F.expr(f"IF(contains({encoded}, '%'), {decoded}, {encoded})").alias("file_path")
+        return f"IF(contains({encoded}, '%'), {decoded}, {encoded}) AS file_path"
+
+
+def listed_sizes(files: DataFrame) -> dict[str, int]:
+    """The paths and sizes in a listing, as Spark needs them to plan a scan of those files."""
+    listed = files.select("file_path", "stored_bytes").toArrow()
+    return dict(zip(*listed.to_pydict().values(), strict=True))
 
 
 def path_table(spark: SparkSession, file_paths: Collection[str]) -> DataFrame:

@@ -3,28 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from dockhouse.sources.formats import EXPORT_OPTIONS
 from dockhouse.sources.stages import Stage
 
-# Spark's defaults would trim text, escape with backslashes and keep only milliseconds.
-_CSV_OPTIONS = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-
 
 def unload_csv(rows: DataFrame, stage: Stage, folder: str) -> None:
-    """Write headerless gzip CSV into a new folder of the stage. Empty text becomes null."""
-    writer = rows.write.options(**_CSV_OPTIONS, compression="gzip")
+    """Write headerless gzip CSV into a new folder of the stage. Empty text becomes null.
+
+    A ``Loader`` with ``ExportFormat`` loads it again.
+    """
+    writer = rows.write.options(**EXPORT_OPTIONS, compression="gzip")
     writer.csv((stage.folder / folder).path)
 
 
 def read_unloaded_csv(stage: Stage, folder: str, columns: str | StructType) -> DataFrame:
     """Read what ``unload_csv`` wrote, including text that runs over several lines."""
-    reader = stage.spark.read.schema(columns).options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST")
+    reader = stage.spark.read.schema(columns).options(**EXPORT_OPTIONS, multiLine=True, mode="FAILFAST")
     return reader.csv((stage.folder / folder).pattern)
 
 

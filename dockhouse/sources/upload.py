@@ -5,7 +5,9 @@ spread over tasks by range, whatever file they belong to, and each task compress
 second step joins the pieces of each file by copying bytes: gzip members in a row are one gzip file.
 """
 
+import codecs
 import gzip
+import hashlib
 import itertools
 import re
 import shutil
@@ -26,6 +28,9 @@ from pyspark.sql import functions as F
 # The tasks below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Below this folder, an empty file stands for each stored file that begins with a byte-order mark.
+MARKED_FILES = "_uploads/marked"
+
 _GZIP_LEVEL = 4
 _COPY_BUFFER_BYTES = 8 << 20
 
@@ -52,6 +57,10 @@ def stored_name(file_path: str) -> str:
     return _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", file_path)
 
 
+def mark_name(file_path: str) -> str:
+    return hashlib.sha256(file_path.encode()).hexdigest()
+
+
 def write_files(lines: DataFrame, order: list[str], root: str) -> DataFrame:
     """Write each ``file_path`` of ``lines`` below ``root``, gzipped if it ends in ``.gz``.
 
@@ -122,7 +131,9 @@ def _join_pieces(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.Re
                 continue
             if "/" in target:
                 files.create_dir(target.rpartition("/")[0])
-            files.move(_concatenate(files, file["pieces"]), target)
+            whole = _concatenate(files, file["pieces"])
+            _note_byte_order_mark(files, whole, file["file_path"])
+            files.move(whole, target)
             if len(file["pieces"]) > 1:
                 # The first step of this same upload wrote them, under names of its own making.
                 for piece in file["pieces"]:
@@ -130,6 +141,15 @@ def _join_pieces(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.Re
         yield batch.select(["file_path", "staged_at"])
 
 
+def _note_byte_order_mark(files: fs.FileSystem, written: str, file_path: str) -> None:
+    """Spark's text reader drops the mark without a trace, so the stage must know where to put it back."""
+    with files.open_input_stream(written, "gzip" if file_path.endswith(".gz") else None) as content:
+        is_marked = content.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+    if is_marked:
+        files.create_dir(MARKED_FILES)
+        files.open_output_stream(f"{MARKED_FILES}/{mark_name(file_path)}").close()
+
+
 def _concatenate(files: fs.FileSystem, pieces: list[str]) -> str:
     if len(pieces) == 1:
         return pieces[0]

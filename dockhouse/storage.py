@@ -6,13 +6,15 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockhouse.settings import session_default
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -21,12 +23,17 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """By default Spark checks each path of a scan in a task of its own, which outlasts reading small files."""
+    return session_default(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
 class Folder:
     """A folder on any Hadoop file system, reached with the session's own configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        new_path = _java(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(new_path(path)).toString()
         self._path = new_path(self.path)
@@ -72,9 +79,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names directly inside; none if the folder is missing."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return self.find("*")
 
     def numbers(self, stem: str) -> list[int]:
         """The numbers of the entries that are named ``<stem>-<number>``, ascending."""
@@ -89,13 +94,22 @@ class Folder:
         """The unused path that follows the highest-numbered ``<stem>-<number>``."""
         return self / f"{stem}-{max(self.numbers(stem), default=0) + 1}"
 
-    def matching(self, wildcard: str) -> Iterator[Folder]:
-        """Whatever matches a wildcard below the folder."""
-        found = self._files.globStatus(Folder(self.spark, f"{self.pattern}/{wildcard}")._path)
-        return (Folder(self.spark, entry.getPath().toString()) for entry in found or [])
-
-    def holds(self, wildcard: str) -> bool:
-        return any(self.matching(wildcard))
+    def find(self, wildcard: str) -> list[str]:
+        """The paths below the folder that match a wildcard, sorted."""
+        entries = self._matching(wildcard)
+        if not entries:
+            return []
+        # One call to the JVM fetches all paths, as "{first,second}", however many there are.
+        paths = _java(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = _java(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        unmatched, *found = f",{listed[1:-1]}".split(f",{self.path.rstrip('/')}/")
+        if unmatched:
+            raise OSError(f"the file system lists {self.path} under another name")
+        return sorted(found)
+
+    def sizes(self, wildcard: str) -> list[int]:
+        """The bytes of each file that matches a wildcard."""
+        return [entry.getLen() for entry in self._matching(wildcard) or []]
 
     def size(self) -> int:
         """The bytes of all files below the folder."""
@@ -123,6 +137,15 @@ class Folder:
         finally:
             self._files.delete(made._path, True)
 
+    def _matching(self, wildcard: str):
+        new_path = _java(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        return self._files.globStatus(new_path(f"{self.pattern}/{wildcard}"))
+
+
+@cache
+def _java(jvm: object, class_name: str):
+    return getattr(jvm, class_name)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names for intermediate results, which every executor can reach.

@@ -1,7 +1,7 @@
 """Parsing micro-batches of raw lines, with a quarantine for the bad ones.
 
 A stream of lines has the columns ``file_path``, ``line_no``, ``line`` and ``staged_at``. The same
-line may be delivered any number of times.
+line may be delivered any number of times, with any ``staged_at``; the first batch to bring it counts.
 """
 
 from collections.abc import Iterator
@@ -10,10 +10,11 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame
 
 from dockhouse.analytics.weather import flatten
-from dockhouse.schemas import TRIP_TYPES
-from dockhouse.sources.formats import ACCEPTED, REJECT, CsvFormat, JsonFormat
+from dockhouse.schemas import REJECT, TRIP_TYPES
+from dockhouse.sources.formats import ACCEPTED, CsvFormat, JsonFormat
 from dockhouse.streaming.sinks import UniqueTable
 from dockhouse.tables.database import Database
+from dockhouse.tables.table import by_hash
 
 LINE_KEY = ["file_path", "line_no"]
 
@@ -23,7 +24,7 @@ class Intake:
 
     def __init__(self, database: Database, name: str):
         columns = f"{REJECT}, line_no bigint, staged_at timestamp_ntz"
-        self.rejects = UniqueTable(database, name, columns, LINE_KEY, "staged_at")
+        self.rejects = UniqueTable(database, name, columns, LINE_KEY, by_hash("file_path"))
 
     def trips(self, lines: DataFrame, batch: int, *columns: str) -> AbstractContextManager[DataFrame]:
         """The good trips among CSV lines, with their origin and the given trip columns."""

@@ -1,10 +1,23 @@
 """Pipes: standing loads that append staged files to a table as they arrive."""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockhouse.sources.formats import defined_format, format_definition
 from dockhouse.sources.loader import Loader
+from dockhouse.sources.stages import Stage
+from dockhouse.storage import Folder
 from dockhouse.streaming.job import StreamJob
+from dockhouse.tables.database import Database
+from dockhouse.tables.tracked import changeable_table
+
+_NOTICE_FILES_PER_BATCH = 1000
+_LISTING = """pipe_name string, stage_name string, target_table string, file_format string,
+    loaded_files bigint, pending_files bigint, row_count bigint"""
 
 
 class Pipe(StreamJob):
@@ -12,13 +25,32 @@ class Pipe(StreamJob):
 
     The notices may come from the storage's event queue, or from ``Stage.arrivals`` where there is
     none. They may be late, repeated or lost. The loader's history decides what is new, so a file is
-    loaded once across notices, refreshes, restarts and truncations of the target.
+    loaded once across notices, refreshes, restarts, compactions and truncations of the target. Pipes
+    over different stages can feed one table.
     """
 
     def __init__(self, name: str, loader: Loader):
         super().__init__(loader.target.database, name)
         self.loader = loader
 
+    @classmethod
+    def create(cls, name: str, loader: Loader) -> Pipe:
+        """Create or replace a pipe whose definition the database keeps. The loader's ``then`` is not kept."""
+        definition = {
+            "target": loader.target.name,
+            "stage": loader.stage.definition(),
+            "format": format_definition(loader.file_format),
+            "options": {name: getattr(loader, name) for name in ("select", "on_error", "files_per_commit")},
+        }
+        loader.target.database.define("pipe", name, definition)
+        return cls(name, loader)
+
+    @classmethod
+    def named(cls, database: Database, name: str) -> Pipe:
+        kept = database.definition("pipe", name)
+        target, stage = changeable_table(database, kept["target"]), Stage(database.spark, **kept["stage"])
+        return cls(name, Loader(target, stage, defined_format(**kept["format"]), **kept["options"]))
+
     def process(self, rows: DataFrame, batch: int) -> None:
         self.loader.load_files(rows, loaded_by="notice")
 
@@ -31,11 +63,41 @@ class Pipe(StreamJob):
 
     def status(self) -> DataFrame:
         """Each staged file with its staging time, 'loaded' or 'pending', and the rows loaded."""
-        loaded = self.loader.loaded_files().groupBy("file_path").agg(F.sum("row_count").alias("rows"))
         staged = self.loader.stage.list_with_staging_times()
-        return staged.join(loaded, "file_path", "left").selectExpr(
+        return staged.join(self._loaded(), "file_path", "left").selectExpr(
             "file_path",
             "staged_at",
             "IF(rows IS NULL, 'pending', 'loaded') AS status",
             "coalesce(rows, 0) AS row_count",
         )
+
+    def summary(self) -> DataFrame:
+        """One row with the pipe's definition and progress. Loaded files count even if they left the stage."""
+        stage = self.loader.stage
+        return stage.list().join(self._loaded(), "file_path", "full").agg(
+            F.lit(self.name).alias("pipe_name"),
+            F.lit(stage.name or stage.folder.path).alias("stage_name"),
+            F.lit(self.loader.target.name).alias("target_table"),
+            F.lit(type(self.loader.file_format).__name__.removesuffix("Format").upper()).alias("file_format"),
+            F.expr("count(rows) AS loaded_files"),
+            F.expr("count_if(rows IS NULL) AS pending_files"),
+            F.expr("coalesce(sum(rows), 0) AS row_count"),
+        )
+
+    def _loaded(self) -> DataFrame:
+        return self.loader.loaded_files().groupBy("file_path").agg(F.sum("row_count").alias("rows"))
+
+
+def list_pipes(database: Database) -> DataFrame:
+    """The ``summary`` of every pipe that the database keeps."""
+    summaries = [Pipe.named(database, name).summary() for name in database.defined("pipe")]
+    return reduce(DataFrame.union, summaries) if summaries else database.spark.createDataFrame([], _LISTING)
+
+
+def read_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream of notices that the storage delivers to a folder, as JSON lines with a ``file_path``.
+
+    The stage itself is never listed. Old notices can be cleared away, and a refresh makes up for lost ones.
+    """
+    reader = spark.readStream.schema("file_path string").option("maxFilesPerTrigger", _NOTICE_FILES_PER_BATCH)
+    return reader.json(Folder(spark, folder).pattern)

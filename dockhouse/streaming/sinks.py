@@ -15,14 +15,16 @@ from pyspark.sql.types import StructType
 
 from dockhouse.operators.joins import broadcast_if_small
 from dockhouse.tables.database import Database
-from dockhouse.tables.table import Table
+from dockhouse.tables.table import PARTITION, Table
+
+_BATCHES_PER_COMPACTION = 16
 
 
 class UniqueTable:
     """An append-only table that takes each key once, however much later it comes again.
 
-    Rows with equal keys must be equal in ``time_column``. The table is laid out by that column, so
-    looking for earlier copies reads only the period that a batch touches.
+    Rows with equal keys must get the same partition from ``split_by``, such as a day or a hash bucket.
+    Looking for earlier copies then reads only the partitions that a batch touches.
     """
 
     def __init__(
@@ -31,25 +33,26 @@ class UniqueTable:
         name: str,
         columns: str | StructType,
         keys: Sequence[str],
-        time_column: str,
+        split_by: str,
     ):
-        self.table = database.create_table(name, columns, by_month=time_column)
+        self.table = database.create_table(name, columns, split_by=split_by)
         self.keys = list(keys)
-        self.time_column = time_column
 
     def add_new(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows whose keys are new, with null equal to null, and return them."""
         if prepare_for(self.table, batch):
             new = rows.select(*self.table.schema.names).dropDuplicates(self.keys)
-            self.table.append(new if batch == 1 else self._not_stored(new), batch)
+            new = (new if batch == 1 else self._not_stored(new)).withColumn(PARTITION, F.expr(self.table.split_by))
+            # Rebalancing gathers a quiet partition into one file and splits a busy one over many tasks.
+            self.table.append(new.hint("rebalance", PARTITION).drop(PARTITION), batch)
         return self.table.read_after(batch - 1)
 
     def _not_stored(self, rows: DataFrame) -> DataFrame:
         # An anti join cannot broadcast its left side. So hashes of the batch's keys first thin out the
         # stored rows, and only the few that are left are shuffled and compared in full.
         key_hash = F.xxhash64(*self.keys).alias("key_hash")
-        probes = broadcast_if_small(rows.select(key_hash, self.time_column))
-        nearby = self.table.read_around(probes.select(self.time_column)).select(key_hash, *self.keys)
+        probes = broadcast_if_small(rows.select(key_hash))
+        nearby = self.table.read_around(rows).select(key_hash, *self.keys)
         suspects = nearby.join(probes, "key_hash", "left_semi")
         equal = (F.col(f"new.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in self.keys)
         return rows.alias("new").join(suspects.alias("stored"), reduce(and_, equal), "left_anti")
@@ -99,10 +102,10 @@ class MergedTable:
 
 
 def prepare_for(table: Table, batch: int) -> bool:
-    """Whether the table still lacks the batch. If so, it is first compacted when that is due."""
+    """Whether the table still lacks the batch. If so, its small files are first merged when that is due."""
     last = table.last_batch()
     if batch < last:
         raise RuntimeError(f"{table.name} is at batch {last}, but its checkpoint went back to {batch}")
-    if batch > last > 0 and table.is_fragmented():
+    if batch > last > 0 and last % _BATCHES_PER_COMPACTION == 0:
         table.compact()
     return batch > last

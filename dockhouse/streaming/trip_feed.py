@@ -1,6 +1,7 @@
 """Tables that follow a stream of trip CSV lines. No result depends on the order of arrival."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockhouse.functions.clock import hour_start, whole_seconds_between
 from dockhouse.schemas import TRIP, TRIP_COLUMNS, TRIP_TYPES
@@ -8,6 +9,7 @@ from dockhouse.streaming.intake import LINE_KEY, Intake
 from dockhouse.streaming.job import StreamJob
 from dockhouse.streaming.sinks import MergedTable, UniqueTable
 from dockhouse.tables.database import Database
+from dockhouse.tables.table import by_day, by_hash
 
 
 class DistinctTrips(StreamJob):
@@ -16,7 +18,7 @@ class DistinctTrips(StreamJob):
     def __init__(self, database: Database, name: str = "distinct_trips"):
         super().__init__(database, name)
         self.intake = Intake(database, f"{name}_rejects")
-        self.trips = UniqueTable(database, name, TRIP, TRIP_COLUMNS, "starttime")
+        self.trips = UniqueTable(database, name, TRIP, TRIP_COLUMNS, by_day("starttime"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with self.intake.trips(rows, batch, *TRIP_COLUMNS) as trips:
@@ -92,7 +94,7 @@ class BikeSessions(StreamJob):
             f"{name}_starts",
             "bikeid bigint, starttime timestamp_ntz",
             ["bikeid", "starttime"],
-            "starttime",
+            by_day("starttime"),
         )
         self.sessions = MergedTable(
             database,
@@ -118,11 +120,12 @@ class _NewLines:
         self.intake = Intake(database, f"{name}_rejects")
         typed = ", ".join(f"{column} {TRIP_TYPES[column]}" for column in columns)
         stored = f"file_path string, line_no bigint, staged_at timestamp_ntz, {typed}"
-        self.seen = UniqueTable(database, f"{name}_lines", stored, LINE_KEY, "staged_at")
+        self.seen = UniqueTable(database, f"{name}_lines", stored, LINE_KEY, by_hash("file_path"))
 
     def take(self, lines: DataFrame, batch: int) -> DataFrame:
         with self.intake.trips(lines, batch, *self.columns) as trips:
-            return self.seen.add_new(trips, batch)
+            earliest = trips.groupBy(*LINE_KEY, *self.columns).agg(F.min("staged_at").alias("staged_at"))
+            return self.seen.add_new(earliest, batch)
 
 
 def _merged_sessions(gap_minutes: int) -> str:

@@ -9,6 +9,7 @@ from dockhouse.streaming.intake import LINE_KEY, Intake
 from dockhouse.streaming.job import StreamJob
 from dockhouse.streaming.sinks import MergedTable, UniqueTable, prepare_for
 from dockhouse.tables.database import Database
+from dockhouse.tables.table import by_day
 
 _TRIP = ["file_path", "bikeid", "starttime", "tripduration"]
 _WEATHER = ["observation_time", "weather_desc", "temp_avg"]
@@ -47,9 +48,9 @@ class LatestCityWeather(StreamJob):
 class TripWeatherJoin(StreamJob):
     """Keeps the hourly left join of arriving trips to one city's arriving weather.
 
-    Both sides are stored by time. A batch appends only the new pairs: its trips with all weather so
+    Both sides are stored by day. A batch appends only the new pairs: its trips with all weather so
     far, and the earlier trips with its weather. A trip that found no weather is stored with nulls,
-    and the view ``name`` hides that row as soon as its hour has an observation.
+    and the view ``name`` hides that row once a batch that stored pairs has observed its hour.
     """
 
     def __init__(self, database: Database, name: str = "trip_weather", city_id: int = HOME_CITY_ID):
@@ -58,27 +59,26 @@ class TripWeatherJoin(StreamJob):
         self.trip_intake = Intake(database, f"{name}_trip_rejects")
         self.weather_intake = Intake(database, f"{name}_weather_rejects")
         self.trips = UniqueTable(
-            database, f"{name}_trips", f"{_TRIP_TYPED}, {_ARRIVAL_TYPED}", LINE_KEY, "hour_start"
+            database, f"{name}_trips", f"{_TRIP_TYPED}, {_ARRIVAL_TYPED}", LINE_KEY, by_day("hour_start")
         )
         self.observations = UniqueTable(
             database,
             f"{name}_observations",
             f"{_WEATHER_TYPED}, file_path string, {_ARRIVAL_TYPED}",
             LINE_KEY,
-            "hour_start",
+            by_day("hour_start"),
         )
         self.pairs = database.create_table(
-            f"{name}_pairs", f"{_TRIP_TYPED}, {_WEATHER_TYPED}, hour_start timestamp_ntz"
+            f"{name}_pairs", f"{_TRIP_TYPED}, {_WEATHER_TYPED}, hour_start timestamp_ntz, batch_no bigint"
         )
         pairs = self.pairs.qualified
         database.create_view(
             name,
-            f"""SELECT * EXCEPT (hour_start) FROM {pairs} WHERE observation_time IS NOT NULL
-                UNION ALL
-                SELECT * EXCEPT (hour_start)
-                FROM (SELECT * FROM {pairs} WHERE observation_time IS NULL)
-                ANTI JOIN (SELECT DISTINCT hour_start FROM {pairs} WHERE observation_time IS NOT NULL)
-                USING (hour_start)""",
+            f"""SELECT pair.* EXCEPT (hour_start, batch_no) FROM {pairs} AS pair
+                ANTI JOIN (
+                    SELECT DISTINCT hour_start FROM {self.observations.table.qualified}
+                    WHERE batch_no <= (SELECT max(batch_no) FROM {pairs})
+                ) AS observed ON pair.hour_start = observed.hour_start AND pair.observation_time IS NULL""",
         )
 
     @staticmethod
@@ -102,7 +102,7 @@ class TripWeatherJoin(StreamJob):
         old_trips = self.trips.table.read_around(new_weather.select("hour_start"))
         pairs = new_trips.join(all_weather.select("hour_start", *_WEATHER), "hour_start", "left")
         late_pairs = old_trips.where(F.col("batch_no") < batch).join(new_weather, "hour_start")
-        self.pairs.append(pairs.unionByName(late_pairs).select(*_TRIP, *_WEATHER, "hour_start"), batch)
+        self.pairs.append(pairs.unionByName(late_pairs).select(*_TRIP, *_WEATHER, "hour_start", F.lit(batch)), batch)
 
 
 def _stamped(rows: DataFrame, time: str, batch: int) -> DataFrame:

@@ -14,7 +14,10 @@ from pyspark.sql.types import StructType
 
 from dockhouse.functions.quoting import identifier, literal
 from dockhouse.storage import Folder, shared_folder
-from dockhouse.tables.table import BY_MONTH, IN_BATCHES, Table
+from dockhouse.tables.table import COLUMNS, FOLDER, PARTITION, SPLIT_BY, Table, write_rows
+
+# The property that says what a view stands for, such as 'table' or 'external table'.
+KIND = "kind"
 
 _DROPPED = "__dropped_"
 _PROPERTY = "dockhouse."
@@ -67,6 +70,9 @@ class Database:
         """The tables and views in use. Names with two underscores in a row are internal."""
         return [name for name in self._all_names() if "__" not in name]
 
+    def internal_names(self, prefix: str) -> list[str]:
+        return [name for name in self._all_names() if name.startswith(prefix) and "__" in name]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
         return self.spark.table(self.qualified(name))
@@ -85,7 +91,7 @@ class Database:
 
     def table(self, name: str) -> Table:
         """A table made by ``create_table``, for changing it."""
-        if IN_BATCHES not in self.properties(name):
+        if FOLDER not in self.properties(name):
             raise ValueError(f"{name} is a view or a linked table and cannot be changed")
         return Table(self, _plain(name))
 
@@ -95,14 +101,14 @@ class Database:
         columns: str | StructType,
         *,
         replace: bool = False,
-        by_month: str | None = None,
+        split_by: str = "",
         folder: Folder | None = None,
     ) -> Table:
         """Declare a table. An existing one is kept, or dropped first if ``replace`` is set.
 
         A table that the catalog has forgotten, as in a new session without a metastore, is found
-        again in its folder, which is ``<database>/<name>/table-<n>`` unless one is given. Each rewrite
-        adds a ``generation-<n>`` there. ``by_month`` names a time column by which to lay out the files.
+        again in its folder, which is ``<database>/<name>/table-<n>`` unless one is given. ``split_by`` is
+        SQL for a row's partition, such as ``table.by_month`` gives; it must be the same each time.
         """
         if replace:
             self.drop(name, if_exists=True)
@@ -110,26 +116,28 @@ class Database:
             table = self.table(name)
             if list(table.types.items()) != list(column_types(columns).items()):
                 raise ValueError(f"{name} exists with other columns: {table.types}")
+            table.register(table.location(), first_batch=table.last_batch())
             return table
         location = (folder or self.table_folder(name)).latest("generation")
-        self.spark.sql(f"""
-            CREATE TABLE {self.qualified(name)} ({column_list(columns)})
-            USING parquet OPTIONS (recursiveFileLookup true) LOCATION {literal(location.path)}
-            TBLPROPERTIES {_properties({IN_BATCHES: "true", BY_MONTH: by_month or ""})}""")
-        return Table(self, _plain(name))
+        if location.find("batch-*/*.parquet" if split_by else f"batch-*/{PARTITION}=*"):
+            raise ValueError(f"the files of {name} are split in another way")
+        declared = {KIND: "table", FOLDER: location.parent.path, COLUMNS: column_list(columns), SPLIT_BY: split_by}
+        self.create_view(name, "SELECT raise_error('declare the table again') AS unfinished", declared)
+        table = Table(self, _plain(name))
+        table.register(location)
+        return table
 
-    def store(self, name: str, rows: DataFrame) -> Table:
+    def store(self, name: str, rows: DataFrame, split_by: str = "") -> Table:
         """Create or replace a table that holds ``rows``. The name changes hands once they are written."""
-        written = self.work.fresh(_plain(name))
-        rows.write.parquet(written.path)
-        table = self.create_table(name, rows.schema, replace=True)
+        written = write_rows(rows, self.work.fresh(_plain(name)), split_by)
+        table = self.create_table(name, rows.schema, replace=True, split_by=split_by)
         table.adopt(written)
         return table
 
     def clone(self, source: str, name: str) -> Table:
         """Copy a table or view into a new table that shares nothing with it."""
         self._require_free(name)
-        return self.store(name, self.read(source))
+        return self.store(name, self.read(source), self.properties(source).get(SPLIT_BY, ""))
 
     def link(self, name: str, path: str) -> None:
         """Give a name to Parquet data that lies elsewhere, without copying it."""
@@ -186,17 +194,21 @@ class Database:
             counts.append(self.read(name).select(F.lit(name), F.count("*")))
         return reduce(DataFrame.union, counts)
 
-    def inventory(self) -> DataFrame:
-        """Each table and view with its ``kind``, its ``columns`` and its ``row_count``."""
+    def inventory(self, count_views: bool = False) -> DataFrame:
+        """Each table and view with its ``kind``, its ``columns`` and its ``row_count``.
+
+        Counting a view or an external table means running it, so they get a null count unless asked.
+        """
         described = []
         for name in self.names():
-            columns = ", ".join(map(" ".join, self.read(name).dtypes))
-            described.append((name, "view" if self._is_view(name) else "table", columns))
+            kind = self.properties(name).get(KIND) or ("view" if self._is_view(name) else "table")
+            described.append((name, kind, ", ".join(map(" ".join, self.read(name).dtypes))))
         listed = self.spark.createDataFrame(described, "table_name string, kind string, columns string")
-        return listed.join(self.row_counts(self.names()), "table_name")
+        counted = (name for name, kind, _ in described if count_views or kind == "table")
+        return listed.join(self.row_counts(counted), "table_name", "left")
 
     def define(self, kind: str, name: str, definition: Mapping) -> None:
-        """Keep the definition of a named stage, file format or external table in the catalog."""
+        """Keep the definition of a named stage, file format, pipe or external table in the catalog."""
         self.create_view(f"{kind}__{name}", f"VALUES ({literal(json.dumps(definition))}) AS t(definition)")
 
     def definition(self, kind: str, name: str) -> dict:
@@ -205,6 +217,11 @@ class Database:
             raise LookupError(f"{self.name} has no {kind} named {name}")
         return json.loads(self.read(f"{kind}__{name}").first().definition)
 
+    def defined(self, kind: str) -> list[str]:
+        """The names under which ``define`` has kept something of one kind."""
+        names = self.internal_names(f"{kind}__")
+        return [name.removeprefix(f"{kind}__") for name in names if KIND not in self.properties(name)]
+
     def home(self, name: str) -> Folder:
         """The folder for whatever is written under a name."""
         return self.folder / _plain(name)
@@ -214,14 +231,12 @@ class Database:
         return self.home(name).latest("table")
 
     def unused_folders(self) -> list[str]:
-        """What rewrites and stopped jobs have left, for an operator to clear away while no job runs."""
-        locations = (self.details(name).get("location") for name in self._all_names())
-        used = {Folder(self.spark, location).path for location in locations if location}
-        found = list(self.work.matching("*"))
-        for wildcard in ("*/table-*/generation-*", "*/table-*/*/generation-*"):
-            generations = self.folder.matching(wildcard)
-            found += [old for old in generations if old.path != old.parent.latest("generation").path]
-        return [folder.path for folder in found if folder.path not in used]
+        """What rewrites and stopped jobs have left, for an operator to clear away, in order, while no job runs."""
+        unused = [f"{self.work.path}/{name}" for name in self.work.names()]
+        for name in self._all_names():
+            if FOLDER in self.properties(name):
+                unused += Table(self, name).unused_folders()
+        return list(dict.fromkeys(unused))
 
     def _all_names(self) -> list[str]:
         shown = self.spark.sql(f"SHOW TABLES IN {identifier(self.name)}").collect()

@@ -2,36 +2,59 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from functools import cached_property
 from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
-from dockhouse.functions.quoting import literal
-from dockhouse.storage import Folder
+from dockhouse.functions.quoting import identifier, literal
+from dockhouse.storage import Folder, few_listing_tasks
 
 if TYPE_CHECKING:
     from dockhouse.tables.database import Database
 
-# Table properties: the mark of a table laid out as below, and the time column that splits it.
-IN_BATCHES = "in_batches"
-BY_MONTH = "by_month"
+# Table properties: where the table lies, its declared columns, and SQL for a row's partition.
+FOLDER, COLUMNS, SPLIT_BY = "folder", "columns", "split_by"
 
-_MONTH_FOLDER = "stored_month"
-_BATCHES_PER_SIZE_CHECK = 8
+# The column by which the files of a split table are written.
+PARTITION = "stored_part"
 
-# Listing a folder is reckoned to cost as much as rewriting this much data.
-_BYTES_PER_LISTED_FOLDER = 1 << 20
+FILE_BYTES = 128 << 20
+
+_REPLACES = "_replaces-"
+_BATCH = re.compile(r"batch-(\d+)(?:\.(\d+))?")
+
+
+def by_month(time: str) -> str:
+    """Splits a table by the month of a time column, so that changes to a period leave the others alone."""
+    return f"coalesce(100 * year({identifier(time)}) + month({identifier(time)}), 0)"
+
+
+def by_day(time: str) -> str:
+    return f"coalesce(100 * {by_month(time)} + day({identifier(time)}), 0)"
+
+
+def by_hash(column: str, buckets: int = 64) -> str:
+    return f"pmod(xxhash64({identifier(column)}), {buckets:d})"
 
 
 class Table:
-    """A catalog table whose location holds one numbered folder of Parquet files per append.
+    """Parquet files in one numbered folder per append, and a name under which SQL reads them.
 
-    Spark writes every change out of sight. An append then becomes visible by renaming its folder,
-    and a rewrite by ``ALTER TABLE ... SET LOCATION``. A job that stops anywhere therefore leaves
-    the old rows or the new ones, and the batch numbers tell a retry what is already done.
+    The rows fall into *partitions*: by the whole number that ``split_by`` gives them, or else by the
+    append that brought them. Deletes, merges and compactions rewrite only the partitions that they touch.
+
+    Spark writes every change out of sight, and one rename commits it: an append as ``batch-<n>``, a
+    rewrite of some partitions as ``batch-<n>.<m>``, which names those that it replaces, and a rewrite of
+    everything as a new generation. A job that stops anywhere therefore leaves the old rows or the new
+    ones, and the batch numbers tell a retry what is already done. The name is a view on a catalog table
+    whose partitions point at the current folders.
     """
 
     def __init__(self, database: Database, name: str):
@@ -42,70 +65,84 @@ class Table:
 
     @cached_property
     def schema(self) -> StructType:
-        return self.database.read(self.name).schema
+        """The columns as they are read, where a varchar is a string."""
+        return StructType(
+            [
+                StructField(column.name, StringType()) if isinstance(column.dataType, VarcharType) else column
+                for column in self._declared_schema
+            ]
+        )
 
     @cached_property
     def types(self) -> dict[str, str]:
         """Each column's declared type, which unlike the schema includes the length of a varchar."""
-        described = self.spark.sql(f"DESCRIBE TABLE {self.qualified}").collect()
-        return {column.col_name: column.data_type for column in described}
+        return {column.name: column.dataType.simpleString() for column in self._declared_schema}
+
+    @property
+    def split_by(self) -> str:
+        return self._declared.get(SPLIT_BY, "")
 
-    def companion(self, role: str, columns: str) -> Table:
-        """The table ``<name>_<role>``, for records about this very table such as its loaded files.
+    def companion(self, role: str, columns: str, owner: str | None = None) -> Table:
+        """The table ``<name>_<role>``, or ``<owner>_<role>``, for records about this very table.
 
         It lies in this table's folder. So after a replace, swap or undrop, the name is pointed at the
         records of whichever table then bears this one's name.
         """
-        name, folder = f"{self.name}_{role}", self.location().parent / role
+        name, folder = f"{owner or self.name}_{role}", self.folder() / role
         if self.database.exists(name):
-            present = self.database.table(name).location().parent.path
+            present = self.database.properties(name).get(FOLDER, "")
             if not present.endswith(f"/{role}"):
                 raise ValueError(f"the name {name} is in use in {self.database.name}")
             if present != folder.path:
-                # The table is external, so this only unregisters it.
-                self.spark.sql(f"DROP TABLE {self.database.qualified(name)}")
+                self.spark.sql(f"DROP VIEW {self.database.qualified(name)}")
         return self.database.create_table(name, columns, folder=folder)
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Unlike a read by name, this never uses the session's cached listing."""
-        location = self.location()
-        # Spark takes scans with equal paths and options for the same data, and would reuse one for the other.
-        return self._read_paths([location.pattern], lastBatch=max(location.numbers("batch"), default=0))
+    def folder(self) -> Folder:
+        """The folder of the table that bears the name now."""
+        return Folder(self.spark, self.database.properties(self.name)[FOLDER])
 
     def location(self) -> Folder:
-        return Folder(self.spark, self.database.details(self.name)["location"])
+        return self.folder().latest("generation")
 
     def batches(self) -> list[int]:
-        """The numbers of the stored batches, ascending."""
-        return self.location().numbers("batch")
+        """The numbers of the batches that hold the current rows, ascending."""
+        return sorted({_numbers(name)[0] for name in self._current(self.location())})
 
     def last_batch(self) -> int:
         """The highest batch number so far, or 0. Rewrites and truncation keep it."""
-        return max(self.batches(), default=0)
+        return _last_numbers(self.location())[0]
 
-    def read_after(self, batch: int) -> DataFrame:
-        """The rows of the batches above ``batch``, without listing the files of the others."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as of now, or only those of some partitions."""
         location = self.location()
-        later = [number for number in location.numbers("batch") if number > batch]
-        return self._read_paths([f"{location.pattern}/batch-{number}" for number in later])
+        current = self._current(location)
+        return self._read(location, [name for name in current if partitions is None or current[name] in partitions])
 
-    def read_around(self, times: DataFrame) -> DataFrame:
-        """A part of a table laid out by month that includes every row at one of the given times.
-
-        ``times`` has one column. Only its months are listed, and only the row groups between its
-        first and last time are read, so the cost follows the period and not the table.
-        """
-        time = F.col(times.columns[0])
-        months, first, last = times.agg(
-            F.collect_set(_month_of(time)), F.min(time).cast("string"), F.max(time).cast("string")
-        ).first()
+    def read_after(self, batch: int) -> DataFrame:
+        """The rows of the batches above ``batch``. A rewrite counts as part of the batch before it."""
         location = self.location()
-        wildcard = f"batch-*/{_MONTH_FOLDER}={{{','.join(map(str, months))}}}"
-        found = bool(months) and location.holds(wildcard)
-        stored = self._read_paths([f"{location.pattern}/{wildcard}"] if found else [])
-        column, kind = F.col(self._month_column), self.schema[self._month_column].dataType
-        in_period = column.between(F.lit(first).cast(kind), F.lit(last).cast(kind))
-        return stored.where(in_period | column.isNull())
+        return self._read(location, self._current(location, first_batch=batch + 1))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The partitions of a split table into which the given rows would fall. No others are opened."""
+        partitions = rows.agg(F.collect_set(F.expr(self.split_by).cast("string"))).first()[0]
+        return self.read(set(partitions))
+
+    def read_with_partitions(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, with each row's partition in the column ``PARTITION``."""
+        rows = self.read(partitions)
+        if self.split_by or not rows.inputFiles():
+            return rows.withColumn(PARTITION, F.expr(self.split_by or "NULL").cast("string"))
+        return rows.withColumn(PARTITION, F.regexp_extract("_metadata.file_path", r"/batch-([\d.]+)/[^/]*$", 1))
+
+    def file_sizes(self) -> dict[str, tuple[int, int]]:
+        """For each partition, the number of its files and their bytes."""
+        location, sizes = self.location(), {}
+        for name, partition in self._current(location).items():
+            files = (location / name).sizes("*.parquet")
+            count, total = sizes.get(partition, (0, 0))
+            sizes[partition] = count + len(files), total + sum(files)
+        return sizes
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows, matched to the columns by position, all of them or none.
@@ -113,81 +150,166 @@ class Table:
         A caller that may be retried numbers its appends; a number already reached adds nothing.
         """
         if batch is None or batch > self.last_batch():
-            work = self.database.work.fresh(self.name)
-            self._write(rows, work)
-            self.adopt(work, batch)
+            self.adopt(self._write(rows, self.database.work.fresh(self.name)), batch)
 
     def adopt(self, written: Folder, batch: int | None = None) -> None:
-        """Append a folder of finished Parquet files by moving it into the table."""
+        """Append a folder from ``write_rows`` by moving it into the table."""
         location = self.location()
-        written.move_to(location / f"batch-{batch}" if batch else location.next("batch"))
-        self.spark.catalog.refreshTable(self.qualified)
+        last, _ = _last_numbers(location)
+        written.move_to(location / f"batch-{batch or last + 1}")
+        self.register(location, first_batch=last)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
         work = self.database.work.fresh(self.name)
         self._write(rows, work / f"batch-{self.last_batch()}")
-        self._relocate(work)
+        self.relocate(work)
+
+    def replace_partitions(self, partitions: Iterable[str], rows: DataFrame) -> None:
+        """Remove the rows of some partitions and add ``rows``, in one step. Other files stay in place."""
+        self._commit_rewrite(partitions, self._write(rows, self.database.work.fresh(self.name)))
 
     def truncate(self) -> None:
         """Remove all rows and keep the columns."""
         work = self.database.work.fresh(self.name)
         (work / f"batch-{self.last_batch()}").create()
-        self._relocate(work)
+        self.relocate(work)
 
     def delete_where(self, condition: Column | str) -> int:
         """Remove the rows for which the condition is true, not null, and say how many they were."""
         condition = F.expr(condition) if isinstance(condition, str) else condition
-        deleted = self.read().where(condition).count()
-        if deleted:
-            self.replace(self.read().where(~condition.eqNullSafe(True)))
-        return deleted
+        touched = dict(self.read_with_partitions().where(condition).groupBy(PARTITION).count().collect())
+        if touched:
+            self.replace_partitions(touched, self.read(touched).where(~condition.eqNullSafe(True)))
+        return sum(touched.values())
 
-    def is_fragmented(self) -> bool:
-        """Whether listing the ever more batch folders has by now cost as much as one rewrite would.
+    def compact(self, file_bytes: int = FILE_BYTES) -> int:
+        """Merge small files into files of about ``file_bytes``, and say how many were merged.
 
-        Compacting at that point lets their number grow only with the square root of the table's size.
+        A partition is rewritten if its files average less than a quarter of that size. No row changes.
+        """
+        sizes, fewest = self.file_sizes(), 2 if self.split_by else 1
+        small = {name for name, (count, total) in sizes.items() if count >= fewest and 4 * total < count * file_bytes}
+        files, stored_bytes = sum(sizes[name][0] for name in small), sum(sizes[name][1] for name in small)
+        if files < 2:
+            return 0
+        rows, tasks = self.read(small), max(1, stored_bytes // file_bytes)
+        if self.split_by:
+            rows = rows.repartitionByRange(tasks, F.expr(self.split_by), F.col("_metadata.file_path"))
+        self.replace_partitions(small, rows.coalesce(tasks))
+        return files
+
+    def relocate(self, written: Folder) -> None:
+        """Make a folder of batches the table's next generation."""
+        self.register(written.move_to(self.folder().next("generation")))
+
+    def register(self, location: Folder, first_batch: int = 0) -> None:
+        """Point the catalog at the current folders. Those below ``first_batch`` may be taken as known.
+
+        Appends only add partitions. A rewrite gets a catalog table of its own, to which the view then
+        switches in one step. The one before is kept for queries that are still being planned.
         """
+        rewrites = [name for name in _batch_names(location) if "." in name]
+        family = f"parts__{_digest(location.parent.path)}_"
+        name = family + _digest(f"{location.path} {rewrites[-1:]}")
+        stored, shown = self.database.qualified(name), self.database.details(self.name)["view_text"]
+        if name not in shown:
+            self.spark.sql(f"""
+                CREATE TABLE IF NOT EXISTS {stored} ({self._declared[COLUMNS]}, stored_folder string)
+                USING parquet PARTITIONED BY (stored_folder) LOCATION {literal(location.path)}""")
+        additions = [
+            f"PARTITION (stored_folder = {literal(folder)}) LOCATION {literal(f'{location.path}/{folder}')}"
+            for folder in self._current(location, first_batch if name in shown else 0)
+        ]
+        if additions:
+            self.spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS {' '.join(additions)}")
+        if name not in shown:
+            # Spark measures the files of a partitioned table only under a filter on its partitions.
+            query = f"SELECT * EXCEPT (stored_folder) FROM {stored} WHERE stored_folder <> ''"
+            self.spark.sql(f"ALTER VIEW {self.qualified} AS {query}")
+            for older in self.database.internal_names(family):
+                if older != name and older not in shown:
+                    # The table is external, so this only unregisters it.
+                    self.spark.sql(f"DROP TABLE {self.database.qualified(older)}")
+
+    def unused_folders(self) -> list[str]:
+        """Earlier generations, and the folders that rewrites have replaced."""
         location = self.location()
-        count = len(location.numbers("batch"))
-        if count == 0 or count % _BATCHES_PER_SIZE_CHECK:
-            return False
-        return _BYTES_PER_LISTED_FOLDER * count**2 / 2 >= location.size()
-
-    def compact(self) -> None:
-        """Rewrite the same rows as one batch. The scan packs small files together."""
-        rows = self.read()
-        if self._month_column:
-            rows = rows.withColumn(_MONTH_FOLDER, _month_of(F.col(self._month_column)))
-            rows = rows.hint("rebalance", _MONTH_FOLDER).drop(_MONTH_FOLDER)
-        self.replace(rows)
+        earlier = [f"{location.parent.path}/generation-{n}" for n in location.parent.numbers("generation")[:-1]]
+        replaced = set(self._folders(location, _batch_names(location))) - set(self._current(location))
+        return earlier + [f"{location.path}/{name}" for name in sorted(replaced, key=_numbers)]
 
     @cached_property
-    def _month_column(self) -> str | None:
-        return self.database.properties(self.name).get(BY_MONTH)
+    def _declared(self) -> dict[str, str]:
+        return self.database.properties(self.name)
 
-    def _read_paths(self, paths: list[str], **options: int) -> DataFrame:
-        if not paths:
+    @cached_property
+    def _declared_schema(self) -> StructType:
+        return StructType.fromDDL(self._declared[COLUMNS])
+
+    def _folders(self, location: Folder, batches: list[str]) -> dict[str, str]:
+        """The folders of files in some batches, each with its partition."""
+        if not self.split_by:
+            return {name: name.removeprefix("batch-") for name in batches}
+        return {name: name.rpartition("=")[2] for name in _inside(location, batches, f"{PARTITION}=*")}
+
+    def _current(self, location: Folder, first_batch: int = 0) -> dict[str, str]:
+        """Like ``_folders``, from a batch on and without those that a later rewrite replaces."""
+        batches = [name for name in _batch_names(location) if _numbers(name)[0] >= first_batch]
+        replaced_by = defaultdict(tuple)
+        for mark in sorted(_inside(location, [name for name in batches if "." in name], f"{_REPLACES}*"), key=_numbers):
+            replaced_by[mark.partition(_REPLACES)[2]] = _numbers(mark)
+        folders = self._folders(location, batches).items()
+        return {name: partition for name, partition in folders if _numbers(name) >= replaced_by[partition]}
+
+    def _read(self, location: Folder, folders: Collection[str]) -> DataFrame:
+        if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).options(**options)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        paths = (f"{location.pattern}/{name}" for name in folders)
+        with few_listing_tasks(self.spark):
+            return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
+    def _write(self, rows: DataFrame, folder: Folder) -> Folder:
         if len(rows.columns) != len(self.schema):
             raise ValueError(f"{self.name} has the columns {self.schema.names}, got {rows.columns}")
-        rows = rows.toDF(*self.schema.names).to(self.schema)
-        if self._month_column:
-            rows = rows.withColumn(_MONTH_FOLDER, _month_of(F.col(self._month_column)))
-            rows = rows.sortWithinPartitions(_MONTH_FOLDER, self._month_column)
-            rows.write.partitionBy(_MONTH_FOLDER).parquet(folder.path)
-        else:
-            rows.write.parquet(folder.path)
+        return write_rows(rows.toDF(*self.schema.names).to(self.schema), folder, self.split_by)
+
+    def _commit_rewrite(self, partitions: Iterable[str], written: Folder) -> None:
+        for partition in partitions:
+            (written / f"{_REPLACES}{partition}").create()
+        location = self.location()
+        batch, rewrites = _last_numbers(location)
+        written.move_to(location / f"batch-{batch}.{rewrites + 1}")
+        self.register(location)
+
+
+def write_rows(rows: DataFrame, folder: Folder, split_by: str = "") -> Folder:
+    """Write rows into a new folder, laid out for a table that is split in the given way."""
+    if split_by:
+        rows.withColumn(PARTITION, F.expr(split_by)).write.partitionBy(PARTITION).parquet(folder.path)
+    else:
+        rows.write.parquet(folder.path)
+    return folder
+
+
+def _batch_names(location: Folder) -> list[str]:
+    return sorted(filter(_BATCH.fullmatch, location.names()), key=_numbers)
+
+
+def _numbers(name: str) -> tuple[int, int]:
+    """The batch of a folder, and which rewrite after that batch it is."""
+    batch, rewrite = _BATCH.match(name).groups(default=0)
+    return int(batch), int(rewrite)
+
+
+def _last_numbers(location: Folder) -> tuple[int, int]:
+    return max(map(_numbers, _batch_names(location)), default=(0, 0))
+
 
-    def _relocate(self, written: Folder) -> None:
-        location = written.move_to(self.location().parent.next("generation"))
-        self.spark.sql(f"ALTER TABLE {self.qualified} SET LOCATION {literal(location.path)}")
+def _inside(location: Folder, batches: list[str], wildcard: str) -> list[str]:
+    return location.find(f"{{{','.join(batches)}}}/{wildcard}") if batches else []
 
 
-def _month_of(time: Column) -> Column:
-    return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]

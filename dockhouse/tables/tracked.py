@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockhouse.functions.clock import timestamp
+from dockhouse.functions.quoting import identifier
 from dockhouse.operators.history import DATABASE, HORIZON, ChangeHistory, StatementLog
-from dockhouse.schemas import STATEMENT
-from dockhouse.tables.database import Database, column_list
-from dockhouse.tables.table import Table
+from dockhouse.operators.joins import broadcast_if_small
+from dockhouse.schemas import LOAD_RECORDS, STATEMENT
+from dockhouse.storage import Folder
+from dockhouse.tables.database import KIND, Database, column_list
+from dockhouse.tables.table import FILE_BYTES, PARTITION, Table
 
 Clock = Callable[[], datetime]
 
 _HISTORY_NAME = "history"
+_VERSIONS_PER_COMPACTION = 32
 _ROW_ID = ["inserted_version", "inserted_position"]
 _ROW_ID_COLUMNS = "inserted_version bigint, inserted_position bigint"
 
@@ -27,6 +31,15 @@ def utc_clock() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def keeps_history(database: Database, name: str) -> bool:
+    return database.exists(name) and _HISTORY_NAME in database.properties(name)
+
+
+def changeable_table(database: Database, name: str) -> Table | TrackedTable:
+    """The table of a name, with or without history."""
+    return Journal(database).table(name) if keeps_history(database, name) else database.table(name)
+
+
 class Journal:
     """The log of statements that the tracked tables of a database share."""
 
@@ -36,16 +49,18 @@ class Journal:
         self.statements = database.create_table("table_statements", STATEMENT)
         self.horizons = database.create_table("purge_horizons", HORIZON)
 
-    def create_table(self, name: str, columns: str | StructType) -> TrackedTable:
+    def create_table(
+        self, name: str, columns: str | StructType, split_by: str = "", after_version: int = 0
+    ) -> TrackedTable:
         """Create an empty table that keeps history. SQL reads its current rows under ``name``."""
         if self.database.exists(name):
             raise ValueError(f"the name {name} is in use in {self.database.name}")
-        version = self.statements.last_batch() + 1
+        version = max(self.statements.last_batch(), after_version) + 1
         # A history stays with its rows through swaps and drops, so its name is never used twice.
         taken = self.database.home(f"{name}__rows").exists()
         history_name = f"{name}_{version}".lower() if taken else name.lower()
         rows = self.database.create_table(
-            f"{history_name}__rows", f"{column_list(columns)}, {_ROW_ID_COLUMNS}"
+            f"{history_name}__rows", f"{column_list(columns)}, {_ROW_ID_COLUMNS}", split_by=split_by
         )
         deletes = self.database.create_table(
             f"{history_name}__deletes", f"{_ROW_ID_COLUMNS}, deleted_version bigint"
@@ -57,33 +72,36 @@ class Journal:
         self.database.create_view(
             name,
             f"SELECT * EXCEPT ({', '.join(_ROW_ID)}) FROM ({current})",
-            {_HISTORY_NAME: history_name},
+            {KIND: "table", _HISTORY_NAME: history_name},
         )
-        return TrackedTable(self, history_name)
+        return TrackedTable(self, name.lower(), history_name)
 
-    def store(self, name: str, rows: DataFrame) -> TrackedTable:
+    def store(self, name: str, rows: DataFrame, split_by: str = "") -> TrackedTable:
         """Create a table that keeps history and insert ``rows`` into it."""
-        table = self.create_table(name, rows.schema)
+        table = self.create_table(name, rows.schema, split_by)
         table.insert(rows)
         return table
 
     def track(self, name: str) -> TrackedTable:
-        """Replace a plain table by a copy that keeps history. Views on the name stay valid."""
+        """Replace a plain table by a copy that keeps history. Views and the record of loads stay valid."""
         helper = f"{name}_tracked"
         if not self.database.is_swapping(name, helper):
-            rows = self.database.table(name).read()
+            plain = self.database.table(name)
             self.database.drop(helper, if_exists=True)
-            self.store(helper, rows)
+            # From now on versions number the loads, so they must go on from the batch numbers.
+            copy = self.create_table(helper, _columns(plain.types), plain.split_by, plain.last_batch())
+            copy.insert(plain.read())
+            copy.take_load_records(plain)
         self.database.swap(name, helper)
         self.database.drop(helper)
-        return self.table(name)
+        return self.table(name).with_named_load_records()
 
     def table(self, name: str) -> TrackedTable:
         """The tracked table that goes by ``name`` at the moment."""
         history_name = self.database.properties(name).get(_HISTORY_NAME)
         if history_name is None:
             raise ValueError(f"{name} keeps no history")
-        return TrackedTable(self, history_name)
+        return TrackedTable(self, name.lower(), history_name)
 
     def set_retention(self, days: int | None) -> str:
         """Set how many days of history the tables without a setting of their own keep."""
@@ -99,6 +117,7 @@ class Journal:
         operation: str,
         version: int | None = None,
         retention_days: int | None = None,
+        statement_id: str | None = None,
     ) -> str:
         """Log a statement, which makes the changes of its version count, and return its id."""
         if retention_days is not None and retention_days < 0:
@@ -107,7 +126,7 @@ class Journal:
         version = version or latest + 1
         if version <= latest:
             raise RuntimeError(f"another writer has committed version {latest} in the meantime")
-        statement_id = str(uuid.uuid4())
+        statement_id = statement_id or str(uuid.uuid4())
         entry = self.database.spark.range(1, numPartitions=1).select(
             F.lit(version),
             F.lit(statement_id),
@@ -116,7 +135,7 @@ class Journal:
             F.lit(operation),
             F.lit(retention_days).cast("bigint"),
         )
-        if self.statements.is_fragmented():
+        if version % _VERSIONS_PER_COMPACTION == 0:
             self.statements.compact()
         self.statements.append(entry, version)
         return statement_id
@@ -129,17 +148,56 @@ class TrackedTable:
     no committed version, so a statement that was stopped has no effect.
     """
 
-    def __init__(self, journal: Journal, history_name: str):
+    def __init__(self, journal: Journal, name: str, history_name: str):
         self.journal = journal
+        self.database = journal.database
+        self.name = name
         self.history_name = history_name
         self._rows = Table(journal.database, f"{history_name}__rows")
         self._deletes = Table(journal.database, f"{history_name}__deletes")
 
-    def insert(self, rows: DataFrame) -> str:
+    @property
+    def types(self) -> dict[str, str]:
+        return {name: kind for name, kind in self._rows.types.items() if name not in _ROW_ID}
+
+    @property
+    def split_by(self) -> str:
+        return self._rows.split_by
+
+    def companion(self, role: str, columns: str) -> Table:
+        """The plain table ``<name>_<role>``, for records about this very table."""
+        return self._rows.companion(role, columns, owner=self.name)
+
+    def last_batch(self) -> int:
+        """The highest version in use. A load that takes the next one is logged under it."""
+        return self._next_version() - 1
+
+    def row_ids(self, version: int) -> dict[str, Column]:
+        """The hidden columns that rows need in order to be inserted at a version."""
+        return dict(zip(_ROW_ID, [F.lit(version).cast("bigint"), F.monotonically_increasing_id()], strict=True))
+
+    def commit_load(self, written: Folder, version: int) -> None:
+        """Insert a load's files, which have the ``row_ids`` of a version. A repeat finishes or does nothing.
+
+        The files are only moved, unless other statements have taken the version since the load stopped.
+        """
+        statement_id = f"{self._load_prefix}{version}"
+        if version > self.journal.statements.last_batch() and version > self._deletes.last_batch():
+            if written.exists() and version > self._rows.last_batch():
+                self._rows.adopt(written, version)
+            if not written.exists():
+                self.journal.commit(self.history_name, "insert", version, statement_id=statement_id)
+                return
+        if self.journal.statements.read().where(F.col("statement_id") == statement_id).isEmpty():
+            reader = self.database.spark.read.schema(self._rows.schema).option("recursiveFileLookup", True)
+            rows = reader.parquet(written.pattern) if written.exists() else self._rows.read_after(version - 1)
+            self.insert(rows.where(F.col(_ROW_ID[0]) == version).drop(*_ROW_ID), statement_id)
+
+    def insert(self, rows: DataFrame, statement_id: str | None = None) -> str:
         """Add rows by position and return the statement's id."""
         version = self._next_version()
-        self._rows.append(rows.select("*", F.lit(version), F.monotonically_increasing_id()), version)
-        return self.journal.commit(self.history_name, "insert", version)
+        self._rows.append(rows.select("*", *self.row_ids(version).values()), version)
+        return self.journal.commit(self.history_name, "insert", version, statement_id=statement_id)
 
     def delete_where(self, condition: Column | str) -> str:
         """Remove the rows for which the condition is true and return the statement's id."""
@@ -167,14 +225,40 @@ class TrackedTable:
     def clone(self, name: str, before: str | None = None) -> TrackedTable:
         """Copy the table, as it is or as it was before a statement, into an independent one.
 
-        The copy starts a history of its own and takes over the table's retention.
+        The copy starts a history of its own and takes over the table's retention. It remembers the files
+        that had been loaded by then, so only later ones can be loaded into it.
         """
-        copy = self.journal.store(name, self.before(before) if before else self.read())
+        rows = self.before(before) if before else self.read()
+        copy = self.journal.create_table(name, _columns(self.types), self.split_by)
+        copy.insert(rows)
+        log = self.journal.log()
+        later = log.statements.where(F.col("version") >= (log.version_of(before) if before else None))
+        load_id = F.replace("statement_id", F.lit(self._load_prefix)).try_cast("bigint").alias("load_id")
+        copy.take_load_records(self._rows, later_loads=later.select(load_id))
         settings = self.journal.log().retention_settings()
         if own := settings.where(F.col("table_name") == self.history_name).first():
             copy.set_retention(own.retention_days)
         return copy
 
+    def compact(self, file_bytes: int = FILE_BYTES) -> int:
+        """Merge small files as ``Table.compact`` does. No state changes."""
+        return self._rows.compact(file_bytes) + self._deletes.compact(file_bytes)
+
+    def take_load_records(self, source: Table, later_loads: DataFrame | None = None) -> None:
+        """Copy the quarantine and the load history of the table that this one was copied from."""
+        for role, columns in LOAD_RECORDS.items():
+            if (source.folder() / role).exists():
+                records = source.companion(role, columns).read()
+                kept = records if later_loads is None else records.join(later_loads, "load_id", "left_anti")
+                self._rows.companion(role, columns).append(kept.select(records.columns))
+
+    def with_named_load_records(self) -> TrackedTable:
+        """After a swap, point the names of the quarantine and the load history at this table's own."""
+        for role, columns in LOAD_RECORDS.items():
+            if (self._rows.folder() / role).exists():
+                self.companion(role, columns)
+        return self
+
     def history(self) -> ChangeHistory:
         """The table's changes, for timelines, net changes and undoing a statement."""
         row_id = F.struct(*_ROW_ID).alias("row_id")
@@ -188,16 +272,28 @@ class TrackedTable:
         return ChangeHistory(self.journal.log().of_table(self.history_name), changes)
 
     def purge(self) -> None:
-        """Forget the rows that were deleted before the retention began."""
+        """Forget the rows that were deleted before the retention began, rewriting only their partitions."""
         horizons = self.journal.log().of_table(self.history_name).due_horizons(self.journal.clock())
         due = horizons.first()
         if due is None:
             return
         # In this order a stop can neither lose a retained state nor serve an incomplete one.
         self.journal.horizons.append(horizons)
-        later_rows = self._rows.read().where(F.col(_ROW_ID[0]) > due.base_version)
-        self._rows.replace(self._state(due.base_version).unionByName(later_rows))
-        self._deletes.replace(self._deletes.read().where(F.col("deleted_version") > due.base_version))
+        log = self.journal.log().of_table(self.history_name).table_statements()
+        is_expired = F.col("deleted_version") <= due.base_version
+        markers = self._deletes.read().where(is_expired).join(log, F.expr("version = deleted_version"), "left_semi")
+        if not markers.isEmpty():
+            markers = broadcast_if_small(markers.select(*_ROW_ID))
+            expired = self._rows.read_with_partitions().join(markers, _ROW_ID, "left_semi")
+            if touched := set(expired.agg(F.collect_set(PARTITION)).first()[0]):
+                kept = self._rows.read(touched).join(markers, _ROW_ID, "left_anti")
+                self._rows.replace_partitions(touched, kept.select(*map(identifier, self._rows.schema.names)))
+        self._deletes.delete_where(is_expired)
+
+    @property
+    def _load_prefix(self) -> str:
+        """What precedes the number of a load in the id of its statement."""
+        return f"load-{self.history_name}-"
 
     def _next_version(self) -> int:
         """Skips the versions that stopped statements have left uncommitted files under."""
@@ -225,6 +321,10 @@ class TrackedTable:
         return self._state(version).drop(*_ROW_ID)
 
 
+def _columns(types: dict[str, str]) -> str:
+    return ", ".join(f"{identifier(name)} {data_type}" for name, data_type in types.items())
+
+
 def _state_query(history_name: str, version: int | None = None) -> str:
     """The rows that are live at a version, or now. They are shuffled only if markers are many."""
     up_to = "" if version is None else f"AND version <= {version}"

@@ -44,6 +44,18 @@ def test_pipe_and_incremental_task(database, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == [emptied]
 
 
+def test_a_pipe_runs_from_notices_and_is_compacted_apart(database, tmp_path, capsys):
+    write_files(tmp_path / "stage", {f"{seconds}.csv": [trip_line(tripduration=seconds)] for seconds in (1, 2)})
+    write_files(tmp_path / "notices", {"a.json": ['{"file_path": "1.csv"}', '{"file_path": "gone.csv"}', "{"]})
+    run(database, "pipe", "--stage", tmp_path / "stage", "--notices", tmp_path / "notices")
+    assert database.read("piped_trips").count() == 1
+    run(database, "pipe-refresh", "--stage", tmp_path / "stage")
+    run(database, "compact")
+    run(database, "inventory")
+    shown = capsys.readouterr().out
+    assert shown.startswith("1 files loaded\n2 files merged") and "|trip_pipe|pipe|NULL|2|" in shown.replace(" ", "")
+
+
 def test_a_ready_made_query_is_stored(database, odd_dir):
     run(database, "query", "trips_quality_checks", odd_dir)
     assert database.read("trips_quality_checks").count() == 6

@@ -35,11 +35,21 @@ def test_filters_on_path_columns_open_no_other_file(database, sales, tmp_path):
     table, cell = ExternalTable(database, "sales"), "day = DATE '2020-01-01' AND shop = 1"
     assert_same_rows(table.read(cell).select("amount"), [(1,), (None,)])
     assert_same_rows(table.read().where(cell).select("amount"), [(1,), (None,)])
+    by_name = database.spark.sql(f"SELECT amount FROM {database.name}.sales WHERE {cell}")
+    assert_same_rows(by_name, [(1,), (None,)])
+
+
+def test_sql_sees_new_files_only_after_a_refresh(database, sales, tmp_path):
+    database.create_view("total", f"SELECT sum(amount) AS amount FROM {database.name}.sales")
+    write_files(tmp_path, {"2020-01-01/3.csv": ["a,90"]})
+    assert database.read("total").first().amount == 10
+    sales.refresh()
+    assert database.read("total").first().amount == 100
 
 
 def test_unregistered_files_are_not_opened(sales, tmp_path):
     spoil(tmp_path / "2020-01-01" / "3.csv.gz")
-    assert sales.read().count() == 5
+    assert sales.read().count() == sales.database.read("sales").count() == 5
 
 
 def test_a_column_name_is_used_once(sales):

@@ -68,7 +68,7 @@ def test_a_purge_keeps_the_retained_states_and_refuses_the_others(journal, table
     journal.clock.wait(20 * DAY)
     recent = table.delete_where("n = 2")
     journal.clock.wait(20 * DAY)
-    with stopping(Table, "replace", after=1):
+    with stopping(Table, "replace_partitions", after=1):
         table.purge()
     assert_same_rows(table.before(recent), NUMBERS[1:])
     table.purge()
@@ -79,6 +79,20 @@ def test_a_purge_keeps_the_retained_states_and_refuses_the_others(journal, table
         table.before(old)
 
 
+def test_a_purge_rewrites_only_partitions_with_expired_rows(spark, journal):
+    table = journal.store("numbers", spark.range(0, 30, 1, 1), split_by="id DIV 10")
+    table.set_retention(1)
+    stored = Table(journal.database, "numbers__rows")
+    files = set(stored.read().inputFiles())
+    journal.clock.wait(2 * DAY)
+    table.delete_where("id = 25")
+    table.purge()
+    assert set(stored.read().inputFiles()) == files
+    journal.clock.wait(2 * DAY)
+    table.purge()
+    assert stored.read().count() == 29 and len(files & set(stored.read().inputFiles())) == 2
+
+
 @pytest.mark.parametrize(
     ("owner", "method", "after"),
     [(Journal, "commit", 1), (Database, "_rename", 1), (Database, "_rename", 2), (Database, "_rename", 3)],
@@ -134,3 +148,4 @@ def test_purged_history_answers_as_before_from_its_base_on(database, history):
         purged.at_version(base - 1)
     once = rows(purged.changes)
     assert_same_rows(purge_history(purged, stored).changes, once)
+    assert stored.read().inputFiles() == purged.changes.inputFiles()

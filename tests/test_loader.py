@@ -2,11 +2,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from dockhouse import CsvFormat, Database, JsonFormat, Loader, OnError, Stage, Table
+from dockhouse import CsvFormat, Database, ExportFormat, Journal, JsonFormat, Loader, OnError, Stage
 from dockhouse.functions.documents import value_at
 from dockhouse.functions.fields import field
+from dockhouse.plans.recovery import restore_before
+from dockhouse.queries.inputs import read_table
+from dockhouse.schemas import TRIP
 from dockhouse.sources.formats import create_format
 from dockhouse.sources.loader import LoadError
+from dockhouse.sources.unload import unload_csv
 from dockhouse.storage import Folder
 from tests.compare import assert_same_rows
 from tests.helpers import frame, spoil, stopping, write_files
@@ -49,12 +53,12 @@ def test_a_pattern_opens_only_matching_files_and_force_loads_again(loader_with,
     assert_same_rows(loader.target.read(), [(2, "two")] * 2)
 
 
-def test_a_long_listing_is_loaded_in_several_commits_and_compacted(loader_with, monkeypatch):
-    monkeypatch.setattr(Table, "is_fragmented", lambda table: True)
+def test_a_long_listing_is_loaded_in_several_commits_that_compact_only_the_history(loader_with, monkeypatch):
+    monkeypatch.setattr("dockhouse.sources.loader._LOADS_PER_COMPACTION", 2)
     loader = loader_with(files_per_commit=1)
     assert loader.load() == 2
     assert_same_rows(loader.history.read().select("load_id"), [(1,), (2,)])
-    assert loader.target.batches() == loader.history.batches() == [2]
+    assert list(loader.target.file_sizes()) == ["1", "2"] and len(loader.history.read().inputFiles()) == 1
     assert_loaded_once(loader)
 
 
@@ -90,13 +94,81 @@ def test_a_failed_file_adds_nothing_and_stays_open(loader_with, tmp_path):
     assert_same_rows(loader.target.read(), GOOD)
 
 
-def test_abort_loads_nothing(loader_with):
-    loader = loader_with(on_error=OnError.ABORT)
+@pytest.mark.parametrize("files_per_commit", [1, 100])
+def test_abort_loads_nothing(loader_with, files_per_commit):
+    loader = loader_with(on_error=OnError.ABORT, files_per_commit=files_per_commit)
     with pytest.raises(LoadError, match="b.csv"):
         loader.load()
     assert loader.target.read().isEmpty() and loader.history.read().isEmpty()
 
 
+@pytest.mark.parametrize(("moves", "interrupted"), [(3, False), (4, False), (3, True), (4, True), (5, True)])
+def test_a_stopped_load_into_a_table_with_history(database, stage, tmp_path, moves, interrupted):
+    """It stops before its rows move, before their statement is logged, or after that."""
+    write_files(tmp_path, FILES)
+    table = Journal(database).create_table("words", "id bigint, word string", split_by="id % 2")
+    with stopping(Folder, "move_to", after=moves):
+        Loader(table, stage).load()
+    if interrupted:
+        table.journal.set_retention(5)
+    Loader(table, stage).load()
+    assert_loaded_once(Loader(table, stage))
+    assert_same_rows(database.read("words"), GOOD)
+
+
+def test_a_restored_table_takes_only_the_files_that_it_lacks(database, stage, tmp_path):
+    write_files(tmp_path, FILES)
+    journal = Journal(database)
+    table = journal.create_table("words", "id bigint, word string")
+    Loader(table, stage).load("a.csv.gz")
+    mistake = table.truncate()
+    Loader(table, stage).load()
+    restore_before(journal, "words", mistake)
+    assert database.read("words_loads").count() == 1
+    assert Loader(journal.table("words"), stage).load() == 1
+    assert_loaded_once(Loader(journal.table("words"), stage))
+
+
+@pytest.mark.parametrize("moves", range(1, 5))
+def test_a_replay_moves_each_record_once_wherever_it_stops(loader_with, tmp_path, moves):
+    loader = loader_with()
+    (tmp_path / "c.csv").write_bytes(b"5,x,\n6,six,,\nx,caf\xe9\n")
+    loader.load()
+    (tmp_path / "c.csv").write_bytes(b"")
+    tolerant = CsvFormat(null_words=["x"], trailing_delimiter=True)
+    with stopping(Folder, "move_to", after=moves):
+        loader.replay(tolerant)
+    loader.replay(tolerant)
+    assert_same_rows(loader.target.read(), [*GOOD, (None, "bad"), (5, "x")])
+    left = loader.rejects.read().select("file_path", "reject_reason")
+    assert_same_rows(left, [("b.csv", "field_count"), ("c.csv", "field_count"), ("c.csv", "bad_utf8")])
+
+
+def test_an_export_loads_back_whole(spark, database, data_root):
+    trips, stage = read_table(spark, str(data_root / "sf0.01"), "trips"), Stage.create(database, "exports")
+    unload_csv(trips, stage, "trips")
+    loader = Loader(database.create_table("trips", TRIP), stage, ExportFormat())
+    loader.load()
+    assert_same_rows(loader.target.read(), trips.replace("", None))
+
+
+@pytest.mark.parametrize("skip", [False, True])
+def test_a_byte_order_mark_is_judged_alike_on_every_line(spark, database, skip):
+    stage = Stage.create(database, "landing")
+    stage.put(frame(spark, "file_path string, line_no bigint, line string", [("f", n, "\ufeff7") for n in (1, 2)]))
+    formats = {"bigint": CsvFormat(skip_byte_order_mark=skip), "variant": JsonFormat(skip_byte_order_mark=skip)}
+    for kind, file_format in formats.items():
+        loader = Loader(database.create_table(kind, f"value {kind}"), stage, file_format)
+        assert loader.validate().count() == (0 if skip else 2)
+
+
+def test_a_document_that_no_variant_holds_keeps_its_text(spark):
+    documents = ["1e400", "1" * 42, '"\\ud800"', "0." + "1" * 40]
+    lines = frame(spark, "line string", [(line,) for line in [*documents, '{"plain": 1.5}']])
+    kept = JsonFormat().documents(lines).select("source_text")
+    assert_same_rows(kept, [(text,) for text in [*documents, None]])
+
+
 def test_validation_loads_nothing(loader_with):
     loader = loader_with()
     assert_same_rows(loader.validate(), BAD)
@@ -111,7 +183,8 @@ def test_chosen_fields_fill_chosen_columns(loader_with):
         loader_with(select={"other": field(1)})
 
 
-def test_a_named_file_that_is_missing_is_loaded_when_it_comes(spark, loader_with, tmp_path):
+def test_a_named_file_that_is_missing_is_loaded_when_it_comes(spark, loader_with, tmp_path, monkeypatch):
+    monkeypatch.delattr(Stage, "list")
     loader = loader_with()
     names = frame(spark, "file_path string", [("b.csv",), ("b.csv",), ("later.csv",), (None,)])
     assert loader.load_files(names) == 1

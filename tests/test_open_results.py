@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dockhouse.analytics import models
 from dockhouse.analytics.weather import observations
 from dockhouse.plans import warehouse
-from dockhouse.queries import loading, maintenance, plain_sql, ridership, trips, uploads
+from dockhouse.queries import feeds, loading, maintenance, plain_sql, ridership, trips, uploads
 from dockhouse.queries.inputs import read_table, staged, table_path, trips_and_weather
 from dockhouse.schemas import TRIP
 from tests.by_hand import judge_by_hand, ranks_by_hand, typed_paths
@@ -103,7 +103,15 @@ def test_warehouse_inventory(spark, odd_dir):
         counts = [listed[table].row_count for table in (f"{name}_loads", name, f"{name}_rejects")]
         assert counts == [files, loaded, rejected]
     assert {name for name, row in listed.items() if row.kind == "view"} == {"observations", "trip_weather"}
-    assert listed["weather"].columns == "v variant, t timestamp_ntz"
+    assert listed["weather"].columns == "v variant, t timestamp_ntz, source_text string, load_id bigint"
+    assert (listed["trips"].retention_days, listed["trip_weather"].row_count) == (30, None)
+
+
+def test_pipe_target_compaction(spark, odd_dir):
+    loaded, compacted, resumed = feeds.pipe_target_compaction(spark, odd_dir).collect()
+    late = run_sql(plain_sql.text("pipe_truncate_resume"), odd_dir)
+    assert loaded[1:3] == compacted[1:3] and resumed.row_count == loaded.row_count + late.num_rows
+    assert loaded.data_files > compacted.data_files == 1 < resumed.data_files
 
 
 @pytest.mark.parametrize("data", ["odd_dir", "medium_dir"])

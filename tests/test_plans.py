@@ -5,7 +5,9 @@ import re
 import pytest
 
 from dockhouse.analytics import ridership as reports
+from dockhouse.operators.graph import page_rank
 from dockhouse.operators.joins import BROADCAST_SETTING
+from dockhouse.plans import warehouse
 from dockhouse.queries import history, loading, ridership, trips, weather
 from dockhouse.storage import materialize
 from tests.helpers import final_plan, pairs_every_row
@@ -46,6 +48,43 @@ def test_large_weather_is_not_broadcast_and_a_hot_hour_is_split(spark, configure
     assert "SortMergeJoin(skew=true)" in plan and "Broadcast" not in plan
 
 
+def test_the_view_is_planned_by_the_size_of_its_own_city(spark, database, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "20k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.shuffle.partitions": 32,
+        }
+    )
+
+    def plan_after(count: int, city: str | int) -> str:
+        document = f"named_struct('time', 3600 * id, 'city', named_struct('id', {city}, 'name', md5(string(id))))"
+        warehouse.insert_weather(database, spark.range(count).selectExpr(f"to_json({document}) AS line"))
+        return final_plan(database.read("trip_weather").selectExpr("max(hash(*))"))
+
+    start = "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 HOUR * IF(id % 3 = 0, 0, id % 500) AS starttime"
+    database.store("trips", spark.range(0, 90_000, 1, 8).selectExpr(start, "id AS tripduration", "id AS bikeid"))
+    warehouse.define_views(database, city_id=7)
+    assert "hashpartitioning" not in plan_after(5000, city="id")
+    crowded = plan_after(5000, city=7)
+    assert "SortMergeJoin(skew=true)" in crowded and "Broadcast" not in crowded
+
+
+def test_ranking_shuffles_its_edges_once(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plans = []
+
+    def noted(step):
+        plans.append(step._jdf.queryExecution().executedPlan().toString())
+        return materialize(step)
+
+    monkeypatch.setattr("dockhouse.operators.graph.materialize", noted)
+    page_rank(spark.range(50).selectExpr("id AS source", "id * id % 50 AS target", "1 AS weight"), iterations=2)
+    above_edges = plans[-1].partition("SortMergeJoin")[2].partition("InMemoryTableScan")[0]
+    assert above_edges and "Exchange" not in above_edges
+
+
 def test_top_routes_are_cut_before_their_shuffle(spark, odd_dir):
     plan = final_plan(ridership.top_routes_by_weather(spark, odd_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -81,10 +81,27 @@ def test_files_are_copied_from_another_stage_in_order(database, stage, tmp_path,
     assert rows(managed.read()) == [("csv/in/a.csv.gz", number) for number in numbers]
 
 
-def test_a_long_listing_is_read_through_a_join(stage, tmp_path):
+def test_a_long_listing_opens_exactly_its_files(stage, tmp_path):
     write_files(tmp_path, {f"{n}.csv": [str(n)] for n in range(5)})
-    chosen = stage.list().where("file_path < '3'")
-    assert_same_rows(stage.read_listed(chosen, max_named=2), [(f"{n}.csv", str(n)) for n in range(3)])
+    spoil(tmp_path / "unchosen.csv.gz")
+    lines = stage.read_listed(stage.list().where("file_path < '3'"), max_named=2)
+    assert_same_rows(lines, [(f"{n}.csv", str(n)) for n in range(3)])
+    assert len(lines.inputFiles()) == 3
+
+
+def test_sql_reads_exactly_the_named_files_whatever_their_names(spark, stage, tmp_path):
+    names = ["top.csv", "a/x y,z.csv", "a/{b,c}/50%+[z]*?.csv.gz", "a/back\\slash`tick'.csv", "a/${user}.csv"]
+    write_files(tmp_path, {name: [name] for name in [*names, "a/unnamed.csv", "a/b/50%+zzz.csv.gz"]})
+    assert_same_rows(spark.sql(stage.lines_query(names, max_named=2)), [(name, name) for name in names])
+
+
+def test_put_keeps_a_leading_byte_order_mark(spark, database):
+    stage, mark = Stage.create(database, "landing"), stages.BYTE_ORDER_MARK
+    files = {"a.csv": [f"{mark}1", f"{mark}2", "3"], "b.csv.gz": [mark], "c.csv": [mark * 2], "d.csv": ["", mark]}
+    lines = [(name, number, line) for name, own in files.items() for number, line in enumerate(own)]
+    stage.put(frame(spark, LINES, lines))
+    for read in (stage.read(), spark.sql(stage.lines_query(files))):
+        assert_same_rows(read, [(name, line) for name, _, line in lines])
 
 
 def test_the_lines_of_an_oversized_file_are_spread(stage, tmp_path, monkeypatch):

@@ -8,15 +8,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from dockhouse import Database, IncrementalTask, Loader, Pipe, Table, Task
+from dockhouse import CsvFormat, Database, IncrementalTask, Loader, Pipe, Stage, Table, Task
 from dockhouse.operators.history import StatementLog
 from dockhouse.queries import plain_sql
-from dockhouse.queries.inputs import read_table, stream_table, table_path
+from dockhouse.queries.inputs import TABLES, read_table, stream_table, table_path
 from dockhouse.schemas import TRIP
 from dockhouse.streaming import sinks
 from dockhouse.streaming.replica import Replica
 from dockhouse.streaming.trip_feed import ArrivalDelays, BikeSessions, DistinctTrips, HourlyDepartures
 from dockhouse.streaming.weather_feed import LatestCityWeather, TripWeatherJoin
+from dockhouse.tables.table import by_day, by_hash
 from tests.compare import assert_same_rows, rows, run_sql
 from tests.helpers import Stopped, frame, spoil, stopping, write_files
 from tests.odd_rows import trip_line
@@ -93,27 +94,34 @@ def test_a_late_trip_joins_two_sessions(spark, database):
 
 
 def test_sinks_compact_themselves_and_notice_a_lost_checkpoint(spark, database, monkeypatch):
-    monkeypatch.setattr("dockhouse.tables.table._BATCHES_PER_SIZE_CHECK", 3)
+    monkeypatch.setattr(sinks, "_BATCHES_PER_COMPACTION", 3)
     columns = "n bigint, at timestamp_ntz"
-    seen = sinks.UniqueTable(database, "seen", columns, ["n"], "at")
+    seen = sinks.UniqueTable(database, "seen", columns, ["n"], by_hash("n", buckets=1))
     total = sinks.MergedTable(database, "total", "n bigint", "SELECT sum(n) AS n FROM {rows}")
     records = [(n, datetime(2014, n, 1) if n > 1 else None) for n in range(1, 6)]
     for batch in range(1, 6):
         total.upsert(seen.add_new(frame(spark, columns, records[:batch]), batch), batch)
     assert rows(database.read("total")) == [(15,)]
-    assert (seen.table.batches(), total.updates.batches()) == ([3, 4, 5], [4, 5])
+    assert (len(seen.table.read().inputFiles()), total.updates.batches()) == (3, [4, 5])
     with pytest.raises(RuntimeError, match="checkpoint went back"):
         total.upsert(spark.range(1).toDF("n"), 1)
 
 
-def test_a_lookup_lists_only_the_months_of_its_batch(spark, database):
-    table = database.create_table("times", "at timestamp_ntz", by_month="at")
-    table.append(frame(spark, "at timestamp_ntz", [(datetime(2014, month, 5),) for month in range(1, 7)]))
-    times = frame(spark, "t timestamp_ntz", [(datetime(2014, 1, 5),), (datetime(2014, 6, 5),)])
-    around = table.read_around(times)
+def test_a_lookup_opens_only_the_days_of_its_batch(spark, database):
+    table = database.create_table("times", "at timestamp_ntz", split_by=by_day("at"))
+    table.append(frame(spark, "at timestamp_ntz", [(datetime(2014, 1, day),) for day in range(1, 23)]))
+    around = table.read_around(frame(spark, "at timestamp_ntz", [(datetime(2014, 1, 1),), (datetime(2014, 1, 22),)]))
     assert len(around.inputFiles()) == around.count() == 2
 
 
+def test_a_line_that_is_delivered_again_later_counts_once(spark, database):
+    job = HourlyDepartures(database)
+    for batch, staged_at in enumerate([datetime(2014, 1, 31), datetime(2014, 3, 1)], start=1):
+        lines = [("f", 1, trip_line(), staged_at), ("f", 2, "no trip", staged_at)]
+        job.process(frame(spark, TABLES["trip_lines"], lines), batch)
+    assert job.read().first().departures == job.lines.intake.rejects.table.read().count() == 1
+
+
 @pytest.fixture
 def pipe(database, stage) -> Pipe:
     return Pipe("number_pipe", Loader(database.create_table("numbers", "n bigint, load_id bigint"), stage))
@@ -139,6 +147,16 @@ def test_a_running_pipe_takes_files_as_they_come(pipe, stage, tmp_path):
     assert pipe.loader.rejects.read().count() == 1
 
 
+def test_two_stored_pipes_load_equal_paths_of_different_stages(database, tmp_path):
+    table = database.create_table("numbers", "n bigint")
+    write_files(tmp_path, {"east/1.csv": ["1|"], "west/1.csv": ["2|"]})
+    for name in ("east", "west"):
+        stage = Stage.create(database, f"{name}_stage", str(tmp_path / name))
+        Pipe.create(name, Loader(table, stage, CsvFormat("|", trailing_delimiter=True)))
+    assert [Pipe.named(database, name).refresh() for name in ("east", "west", "east")] == [1, 1, 0]
+    assert_same_rows(table.read(), [(1,), (2,)])
+
+
 def test_a_pipe_takes_a_file_with_an_old_modification_time(pipe, stage, tmp_path):
     write_files(tmp_path, {"new.csv": ["1"]})
     pipe.catch_up(stage.arrivals())

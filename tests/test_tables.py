@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from dockhouse import Database, Journal, Stage, Table
 from dockhouse.plans.guarded_insert import GuardedInsert
 from dockhouse.storage import CHECKPOINT_SETTING, shared_folder
+from dockhouse.tables.table import by_month
 from tests.compare import assert_same_rows, rows
 from tests.helpers import frame, stopping
 
@@ -48,18 +49,54 @@ def test_delete_keeps_rows_whose_condition_is_null(numbers):
 
 
 def test_a_stopped_delete_leaves_the_old_rows(numbers):
-    with stopping(Table, "_relocate"):
+    with stopping(Table, "_commit_rewrite"):
         numbers.delete_where("n = 1")
     assert_same_rows(numbers.read(), NUMBERS)
 
 
-def test_compaction_keeps_the_rows_and_reports_the_old_folder(spark, database, numbers):
+def test_compaction_keeps_the_rows_and_reports_the_old_folders(spark, database, numbers):
     numbers.append(spark.range(1))
     old = numbers.location().path
     numbers.compact()
     assert numbers.batches() == [2]
     assert_same_rows(numbers.read(), [*NUMBERS, (0,)])
-    assert database.unused_folders() == [old]
+    assert database.unused_folders() == [f"{old}/batch-1", f"{old}/batch-2"]
+
+
+@pytest.mark.parametrize("split_by", ["", "int(id < 0)"])
+def test_compaction_rewrites_only_small_files_and_only_once(spark, database, split_by):
+    table = database.store("numbers", spark.range(0, 50_000, 1, 1), split_by)
+    large = table.read().inputFiles()
+    for number in (-1, -2, -3):
+        table.append(spark.range(number, number + 1, 1, 1))
+    with stopping(Table, "_commit_rewrite"):
+        table.compact(file_bytes=100_000)
+    assert (table.compact(file_bytes=100_000), table.compact(file_bytes=100_000)) == (3, 0)
+    assert len(set(table.read().inputFiles()) - set(large)) == len(large) == 1
+    assert_same_rows(database.read("numbers"), spark.range(-3, 50_000))
+
+
+def test_a_delete_leaves_the_files_of_other_partitions_in_place(spark, database):
+    table = database.store("numbers", spark.range(30), split_by="id DIV 10")
+    table.append(spark.range(25, 30))
+    untouched = table.read(["0"]).inputFiles()
+    assert table.delete_where("id > 12") == 22
+    table.append(spark.range(29, 30))
+    assert table.delete_where("id = 12") == 1
+    assert untouched and table.read(["0"]).inputFiles() == untouched
+
+    reopened = Database(spark, f"{database.name}_again", database.folder.path)
+    reopened.create_table("numbers", "id bigint", split_by="id DIV 10")
+    for found in (table.read(), database.read("numbers"), reopened.read("numbers")):
+        assert_same_rows(found, [(number,) for number in [*range(12), 29]])
+
+
+def test_a_catalog_that_missed_a_change_catches_up_when_the_table_is_declared(database, numbers):
+    with stopping(Table, "register"):
+        numbers.delete_where("n = 2")
+    assert_same_rows(database.read("numbers"), NUMBERS)
+    database.create_table("numbers", "n bigint")
+    assert_same_rows(database.read("numbers"), [(1,), (None,)])
 
 
 def test_drop_and_undrop(spark, database, numbers):
@@ -69,7 +106,7 @@ def test_drop_and_undrop(spark, database, numbers):
     assert database.create_table("numbers", "n bigint").read().isEmpty()
     with pytest.raises(ValueError, match="in use"):
         database.undrop("numbers")
-    spark.sql(f"DROP TABLE {numbers.qualified}")
+    spark.sql(f"DROP VIEW {numbers.qualified}")
     database.undrop("NUMBERS")
     assert_same_rows(database.read("numbers"), NUMBERS)
     with pytest.raises(LookupError):
@@ -110,7 +147,7 @@ def test_row_counts_and_inventory(database, numbers):
     database.create_view("twos", f"SELECT * FROM {numbers.qualified} WHERE n = 2")
     assert rows(database.row_counts(["NUMBERS", "numbers"])) == [("numbers", 4)]
     expected = [("numbers", "table", "n bigint", 4), ("twos", "view", "n bigint", 2)]
-    assert_same_rows(database.inventory(), expected)
+    assert_same_rows(database.inventory(count_views=True), expected)
     with pytest.raises(LookupError):
         database.row_counts(["missing"])
     with pytest.raises(ValueError):
@@ -155,7 +192,7 @@ def test_names_that_spark_would_redact_are_kept(spark, database, tmp_path):
     assert Stage.named(database, "hourly").folder.path.endswith("/tokens")
     Journal(database).store("hourly_counts", spark.range(2))
     assert Journal(database).table("hourly_counts").read().count() == 2
-    table = database.create_table("readings", "hourly_at timestamp_ntz", by_month="hourly_at")
+    table = database.create_table("readings", "hourly_at timestamp_ntz", split_by=by_month("hourly_at"))
     table.append(spark.sql("SELECT localtimestamp()"))
     assert table.read().count() == 1
 

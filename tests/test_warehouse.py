@@ -1,14 +1,15 @@
 """One warehouse through its life: loaded, queried, dropped, damaged and restored."""
 
-from dockhouse import Journal
+from dockhouse import ExternalColumn, ExternalTable, Journal
 from dockhouse.analytics.trips import starts_after
 from dockhouse.plans import warehouse
 from dockhouse.plans.feed_upserts import merge_trips
+from dockhouse.plans.inventory import inventory
 from dockhouse.plans.recovery import restore_before
 from dockhouse.queries.inputs import TABLES
 from dockhouse.schemas import TRIP
 from dockhouse.tables.table import Table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows
 from tests.helpers import frame, stopping, write_files
 from tests.odd_rows import at, observation, trip, trip_line
 
@@ -34,13 +35,37 @@ def test_the_view_follows_the_loaded_table_through_every_mishap(database, stage,
     restore_before(journal, "trips", mistake)
     assert_same_rows(seen(), whole)
 
+    later = {"trips/b.csv": [trip_line(tripduration=5)], "weather/b.json": [observation("2014-07-26T04:30:00Z")]}
+    write_files(tmp_path, later)
+    warehouse.load_all(database, stage)
+    assert_same_rows(seen(), [(seconds, "light snow") for seconds in (600, 60, 5)])
+
+
+def test_a_merge_leaves_the_files_of_other_months_in_place(spark, database):
+    stored = [trip(), trip(starttime=at("2014-03-01"))]
+    target = database.store("trips", frame(spark, TRIP, stored), warehouse.TRIP_MONTH)
+    march = target.read(["201403"]).inputFiles()
+    merge_trips(target, frame(spark, TABLES["trip_lines"], [("f", 1, trip_line(tripduration=1), at("2014-02-01"))]))
+    assert_same_rows(database.read("trips").select("tripduration"), [(1,), (600,)])
+    assert march and target.read(["201403"]).inputFiles() == march
+
+
+def test_the_inventory_shows_everything_and_runs_no_view(spark, database, stage):
+    Journal(database).store("kept", spark.range(3)).set_retention(7)
+    ExternalTable.create(database, "raw", stage, [ExternalColumn.of_field("n", "bigint", 1)])
+    warehouse.trip_pipe(database, stage)
+    database.create_view("broken", f"SELECT * FROM {database.name}.kept WHERE assert_true(id < 0) IS NULL")
+    listed = rows(inventory(database).select("table_name", "kind", "row_count", "retention_days"))
+    expected = {("kept", "table", 3, 7), ("raw", "external table", None, None), ("trip_pipe", "pipe", 0, None)}
+    assert expected | {("broken", "view", None, None)} < set(listed)
+
 
 def test_a_merge_can_be_stopped_and_repeated(spark, database):
     target = database.store("trips", frame(spark, TRIP, [trip(), trip()]))
     changes = [{"tripduration": 1}, {"tripduration": 2}, {"bikeid": 8}, {"bikeid": None}]
     lines = [("f", number, trip_line(**change), at("2014-02-01")) for number, change in enumerate(changes)]
     feed = frame(spark, TABLES["trip_lines"], lines)
-    with stopping(Table, "_relocate"):
+    with stopping(Table, "_commit_rewrite"):
         merge_trips(target, feed)
     assert_same_rows(target.read().select("bikeid", "tripduration"), [(7, 600)] * 2)
     for _ in range(2):
