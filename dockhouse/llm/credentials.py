@@ -28,7 +28,8 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 class Rule:
     """One kind of part. Matches are leftmost and do not overlap; the part is a match's last group.
 
-    Parts shorter than ``min_length`` are dropped. The pattern must suit both Python and RE2.
+    A part is dropped if it is shorter than ``min_length`` or lacks one of the ``ingredients``, which are
+    patterns too. The main pattern must suit both Python and RE2.
     """
 
     kind: str
@@ -36,6 +37,10 @@ class Rule:
     pattern: str
     min_length: int
     is_weak: bool = False
+    ingredients: tuple[str, ...] = ()
+
+    def accepts(self, part: str) -> bool:
+        return len(part) >= self.min_length and all(re.search(needed, part) for needed in self.ingredients)
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -48,13 +53,12 @@ RULES = (
     Rule("account", IDENTIFIER, rf"(?i:user(?:_?name)?|login|(?:client|key)_?id){_IS}([\w.@-]+)", 3, True),
     Rule("password", SECRET, rf"""(?i:pass(?:word|wd|phrase)?|pwd|secret){_IS}([^\s"',;]+)""", 4, True),
     Rule("url_password", SECRET, r"://[^\s:/@]+:([^\s/@]+)@", 1, True),
-    Rule("opaque", SECRET, r"([A-Za-z0-9+/]{32,}={0,2})", 32, True),
+    # Mixing cases and digits sets a key apart from a long word or a path.
+    Rule("opaque", SECRET, r"([A-Za-z0-9+/]{32,}={0,2})", 32, True, ("[a-z]", "[A-Z]", "[0-9]")),
     Rule("url", ENDPOINT, r"://(?:[^\s/@]+@)?([\w.-]+(?::\d+)?)", 4, True),
     Rule("host", ENDPOINT, rf"(?i:host(?:name)?|server|endpoint){_IS}([\w-]+\.[\w.-]+(?::\d+)?)", 4, True),
 )
 
-# An opaque key mixes all of these, which sets it apart from a long word or a path.
-_KEY_ALPHABETS = ("[a-z]", "[A-Z]", "[0-9]")
 _SCOPE_END = r"\n(?=[ \t\r]*\n|\[[\w .-]+\]\r?\n)"
 _PART = pa.struct({"rule": pa.int32(), "scope": pa.int32(), "start": pa.int32(), "end": pa.int32()})
 _FINDINGS = "array<struct<kind:string,start:int,end:int,is_weak:boolean>>"
@@ -113,8 +117,7 @@ def _parts(text: str, rules: Sequence[Rule]) -> Iterator[tuple[int, int, int, in
     for number, rule in enumerate(rules):
         for match in re.finditer(rule.pattern, text, re.ASCII):
             start, end = match.span(match.re.groups)
-            is_word = rule.kind == "opaque" and not all(re.search(kind, match[0]) for kind in _KEY_ALPHABETS)
-            if end - start >= rule.min_length and not is_word:
+            if rule.accepts(text[start:end]):
                 yield number, bisect_right(scope_ends, start), start, end
 
 

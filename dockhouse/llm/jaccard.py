@@ -40,9 +40,10 @@ class Similarity:
     """Sets of shingles of so many ``words`` link if their Jaccard index is at least ``threshold``."""
 
     words: int = 5
-    threshold: Fraction = Fraction(4, 5)
+    threshold: Fraction | float = Fraction(4, 5)
 
     def __post_init__(self):
+        object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator(10_000))
         if self.words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("a shingle needs a word, and the threshold must lie above 0 and at most at 1")
 
@@ -71,11 +72,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     copies. A component has a null id only if all its rows do. An empty table gives no rows.
     """
     rows = materialize(_shingled(docs, similarity))
-    distinct = rows.where("digest IS NOT NULL").groupBy("digest", "size")
-    sets = distinct.agg(F.first("shingles").alias("shingles"), F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    sets = materialize(sets.withColumn("set", F.monotonically_increasing_id()))
-
-    labelled = materialize(_labelled(sets, similarity, fragments))
+    labelled = materialize(_labelled(_distinct_sets(rows), similarity, fragments))
     components = labelled.groupBy("label").agg(F.min("first").alias("smallest"), F.sum("n").alias("rows"))
     members = materialize(labelled.join(components, "label").select("digest", "smallest", "rows"))
     own = [*DOCUMENT, F.col("size").alias("n_shingles")]
@@ -94,6 +91,35 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return untouched.union(repeated.dropDuplicates([found]).drop(found))
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), fragments: int = 8
+) -> tuple[DataFrame, DataFrame]:
+    """The whole join: every link between different sets, and which documents hold each set.
+
+    The first result has ``left_id``, ``right_id`` and ``jaccard``, where a set goes by the smallest id that
+    holds it. The second has, per row, ``doc_id``, that ``set_id``, and ``n_links``: the other rows that it
+    links with, copies included. Odd rows fare as in ``near_duplicate_groups``, which is the better choice
+    for deduplication, since n near copies have on the order of n * n links.
+    """
+    rows = materialize(_shingled(docs, similarity))
+    sets = _distinct_sets(rows)
+    ordered = materialize(_in_global_order(sets, similarity))
+    holders = _prefixes(ordered, similarity)
+    pairs = _pairs_across_groups(holders.join(_contested(holders), "shingle"), similarity)
+    links = materialize(_links(pairs, _segments(ordered, fragments), similarity))
+
+    links = links.union(links.select("target", "source", "jaccard"))
+    for end in ("source", "target"):
+        links = links.join(sets.select("set", "first", "n").toDF(end, f"{end}_id", f"{end}_rows"), end)
+    partners = links.groupBy(F.col("source").alias("set")).agg(F.sum("target_rows").alias("partners"))
+    counts = sets.join(partners, "set", "left").selectExpr("digest", "first", "n - 1 + coalesce(partners, 0) AS n")
+    members = rows.join(materialize(counts), "digest").select("doc_id", "first", "n")
+    members = members.union(rows.where("digest IS NULL").select("doc_id", "doc_id", F.lit(0)))
+    once = links.where(F.struct("source_id", "source") < F.struct("target_id", "target"))
+    once = once.selectExpr("source_id AS left_id", "target_id AS right_id", "jaccard")
+    return once, members.toDF("doc_id", "set_id", "n_links")
+
+
 def _shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's set ``size``; and its ``shingles`` and their ``digest``, if screening leaves it a chance."""
 
@@ -119,6 +145,13 @@ def _shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return keyed(docs).join(shared, "text_key", "left").mapInArrow(shingled, schema)
 
 
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """Each numbered ``set`` that passed screening, with the ``first`` id and the number ``n`` of its rows."""
+    distinct = rows.where("digest IS NOT NULL").groupBy("digest", "size")
+    sets = distinct.agg(F.first("shingles").alias("shingles"), F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    return materialize(sets.withColumn("set", F.monotonically_increasing_id()))
+
+
 def _labelled(sets: DataFrame, similarity: Similarity, fragments: int) -> DataFrame:
     """The sets, without their shingles, under one ``label`` for each component.
 
@@ -132,7 +165,7 @@ def _labelled(sets: DataFrame, similarity: Similarity, fragments: int) -> DataFr
     def linked(pairs: DataFrame) -> DataFrame:
         return merge_labels(labels, materialize(_links(pairs, segments, similarity)))
 
-    holders = _prefixes(ordered, similarity).withColumn("label", F.col("set"))
+    holders = _prefixes(ordered, similarity)
     open_pairs = float("inf")
     while True:
         led = materialize(_pairs_with_leaders(holders, similarity))
@@ -177,7 +210,7 @@ def _prefixes(ordered: DataFrame, similarity: Similarity) -> DataFrame:
     needed = F.expr(f"(size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}")
     prefix = F.slice("shingles", 1, (F.size("shingles") - needed + 1).cast("int"))
     held = ordered.select("set", "size", F.size("shingles").alias("n"), F.posexplode(prefix).alias("place", "shingle"))
-    return held.select("shingle", "set", "size", F.expr("bigint(n - place) AS rest"))
+    return held.select("shingle", "set", "size", F.expr("bigint(n - place) AS rest"), F.col("set").alias("label"))
 
 
 def _pairs_with_leaders(holders: DataFrame, similarity: Similarity) -> DataFrame:
@@ -225,9 +258,11 @@ def _links(pairs: DataFrame, segments: DataFrame, similarity: Similarity) -> Dat
     both_sizes = F.col("size") + F.col("other.size")
     hopeful = pairs.where("label <> other.label").where(similarity.links(F.least("rest", "other.rest"), both_sizes))
     pair = ["set", "partner", "source", "target", "both_sizes"]
-    hopeful = hopeful.select("set", "other.set", "label", "other.label", both_sizes).toDF(*pair).distinct()
+    ends = F.struct("set", "label"), F.struct("other.set", "other.label")
+    low, high = F.least(*ends), F.greatest(*ends)
+    hopeful = hopeful.select(low.set, high.set, low.label, high.label, both_sizes).toDF(*pair).distinct()
     partners = segments.toDF("partner", "fragment", "partner_segment")
     side_by_side = hopeful.join(segments, "set").join(partners, ["partner", "fragment"])
     overlap = F.sum(F.size(F.array_intersect("segment", "partner_segment"))).alias("overlap")
-    summed = side_by_side.groupBy(*pair).agg(overlap)
-    return summed.where(similarity.links(F.col("overlap"), F.col("both_sizes"))).select("source", "target")
+    linked = side_by_side.groupBy(*pair).agg(overlap).where(similarity.links(F.col("overlap"), F.col("both_sizes")))
+    return linked.selectExpr("source", "target", "overlap / (both_sizes - overlap) AS jaccard")

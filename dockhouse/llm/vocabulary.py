@@ -7,6 +7,7 @@ space. Texts are therefore cut there into *chunks*, and each distinct chunk and
 
 import json
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -49,6 +50,7 @@ def read_tokenizer(path: str | None = None) -> str:
         or splitters[0].get("pattern") != {"Regex": _WORD}
         or not definition["model"].get("end_of_word_suffix")
         or definition["decoder"]
+        or not all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in definition["added_tokens"])
     ):
         raise ValueError("only BPE tokenizers that lower-case, drop white space and mark word ends are supported")
     return text

@@ -6,18 +6,22 @@ import pytest
 
 from dockhouse.llm import jaccard
 from dockhouse.llm.components import merge_labels
-from dockhouse.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
+from dockhouse.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.compare import assert_same_rows, rows
 from tests.helpers import frame
 from tests.llm.made_up import documents, prose
 
 
-def by_hand(texts: list[str], similarity: Similarity) -> list[tuple]:
+def shingle_sets(texts: list[str], similarity: Similarity) -> list[set]:
     sets = []
     for words in (text.encode().lower().split() for text in texts):
         starts = range(max(len(words) - similarity.words + 1, 1) if words else 0)
         sets.append({tuple(words[start : start + similarity.words]) for start in starts})
-    labels = list(range(len(sets)))
+    return sets
+
+
+def by_hand(texts: list[str], similarity: Similarity) -> list[tuple]:
+    sets, labels = shingle_sets(texts, similarity), list(range(len(texts)))
     for (a, left), (b, right) in itertools.combinations(enumerate(sets), 2):
         if labels[a] != labels[b] and left and len(left & right) >= similarity.threshold * len(left | right):
             low, high = sorted([labels[a], labels[b]])
@@ -51,6 +55,19 @@ def test_small_sets_of_few_words(spark, threshold):
     assert_same_rows(groups(documents(spark, texts), similarity), by_hand(texts, similarity))
 
 
+def test_the_whole_join_has_every_link(spark):
+    chance, similarity = random.Random(3), Similarity(1, 0.7)
+    texts = [" ".join(chance.sample("abcdefghijkl", chance.randrange(11))) for _ in range(200)]
+    sets = shingle_sets(texts, similarity)
+    partners = [[at for at, b in enumerate(sets) if a and 10 * len(a & b) >= 7 * len(a | b)] for a in sets]
+    firsts = [sets.index(own) if own else at for at, own in enumerate(sets)]
+    links = {(firsts[a], firsts[b]) for a, own in enumerate(partners) for b in own if firsts[a] < firsts[b]}
+
+    pairs, members = similar_pairs(documents(spark, texts), similarity)
+    assert_same_rows(pairs, [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links])
+    assert_same_rows(members, [(at, firsts[at], max(len(own) - 1, 0)) for at, own in enumerate(partners)])
+
+
 def test_a_large_group_of_near_copies_needs_no_pass_over_its_pairs(spark, monkeypatch):
     monkeypatch.delattr(jaccard, "_pairs_across_groups")
     chance, text = random.Random(2), prose(0, 150)
