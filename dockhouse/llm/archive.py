@@ -8,6 +8,7 @@ records back, byte for byte.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockhouse.llm.corpus import join_totals
 from dockhouse.llm.warc import RECORD_END
 from dockhouse.operators.joins import broadcast_if_small
 from dockhouse.storage import Folder
@@ -43,7 +44,7 @@ def restore_records(spark: SparkSession, path: str) -> DataFrame:
     headers, payloads = (spark.read.parquet((Folder(spark, path) / name).pattern) for name in ("headers", "payloads"))
     whole = headers.where("address IS NOT NULL").withColumn("is_whole", F.lit(True))
     originals = whole.groupBy("declared_digest").agg(F.min("address").alias("address"))
-    revisits = headers.where("address IS NULL").drop("address").join(originals, "declared_digest", "left")
+    revisits = join_totals(headers.where("address IS NULL").drop("address"), originals, "declared_digest", "left")
     references = whole.unionByName(revisits.withColumn("is_whole", F.lit(False)))
 
     is_intact = F.col("address").eqNullSafe(F.sha2("payload", 256))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockhouse.operators.joins import broadcast_if_small
+from dockhouse.storage import materialize
 
 # What tells documents apart, even where ids are null or repeated. Rows equal in both are one document.
 DOCUMENT = ("doc_id", "text_key")
@@ -43,6 +44,15 @@ def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> tu
     return docs.join(side, same, how), name
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate of theirs, without sending all rows of a hot key to one task.
+
+    Joined directly, both would share the aggregate's partitioning, which Spark cannot split. Once the
+    totals are stored, adaptive execution deals a hot key's rows out to as many tasks as they need.
+    """
+    return rows.join(materialize(totals), keys, how)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed a single time, however many array elements refer to it."""
     return F.transform(F.array(value), use)[0]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from dockhouse.llm.arrays import as_bytes, bounds_of, chained, lists, opens_run, portions
 from dockhouse.llm.components import merge_labels
-from dockhouse.llm.corpus import DOCUMENT, join_findings, keyed
+from dockhouse.llm.corpus import DOCUMENT, join_findings, join_totals, keyed
 from dockhouse.llm.screening import shared_fingerprints
 from dockhouse.operators.joins import broadcast_if_small
 from dockhouse.storage import materialize
@@ -74,7 +74,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     rows = materialize(_shingled(docs, similarity))
     labelled = materialize(_labelled(_distinct_sets(rows), similarity, fragments))
     components = labelled.groupBy("label").agg(F.min("first").alias("smallest"), F.sum("n").alias("rows"))
-    members = materialize(labelled.join(components, "label").select("digest", "smallest", "rows"))
+    members = materialize(join_totals(labelled, components, "label").select("digest", "smallest", "rows"))
     own = [*DOCUMENT, F.col("size").alias("n_shingles")]
     linked = rows.join(members, "digest").select(*own, "smallest", "rows")
     alone = rows.where("digest IS NULL").select(*own, "doc_id", F.lit(1))
@@ -187,7 +187,7 @@ def _in_global_order(sets: DataFrame, similarity: Similarity) -> DataFrame:
     shared = held.groupBy("shingle").count().where("count > 1")
     place = F.expr("shiftleft(bigint(log2(count - 1)), 57) | shiftrightunsigned(shingle, 7)")
     places = F.sort_array(F.collect_list(place)).alias("shingles")
-    ordered = held.join(shared, "shingle").groupBy("set", "size").agg(places)
+    ordered = join_totals(held, shared, "shingle").groupBy("set", "size").agg(places)
     return ordered.where(similarity.is_reached(F.size("shingles").cast("long"), F.col("size")))
 
 
@@ -219,7 +219,7 @@ def _pairs_with_leaders(holders: DataFrame, similarity: Similarity) -> DataFrame
     A holder drops out if its rest is too short even for the smallest set on the list.
     """
     leader = F.min(F.struct(-F.col("rest") / F.col("size"), "set", "label", "size", "rest")).alias("other")
-    led = holders.join(holders.groupBy("shingle").agg(leader, F.min("size").alias("smallest")), "shingle")
+    led = join_totals(holders, holders.groupBy("shingle").agg(leader, F.min("size").alias("smallest")), "shingle")
     has_chance = similarity.links(F.col("rest"), F.col("size") + F.col("smallest"))
     return led.where("set <> other.set").where(has_chance).drop("smallest")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockhouse.llm.corpus import DOCUMENT, join_findings, keyed, whole_text
+from dockhouse.llm.corpus import DOCUMENT, join_findings, join_totals, keyed, whole_text
 from dockhouse.llm.spans import between, covered, merged_spans, or_no_spans
 from dockhouse.storage import materialize
 
@@ -48,7 +48,7 @@ def _later_occurrences(docs: DataFrame, window: int) -> DataFrame:
     windows = materialize(_windows(docs, window))
     place = F.struct(F.isnull("doc_id"), *DOCUMENT, "start")
     counted = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    later = windows.join(counted.where("n > 1"), ["high", "low"]).where(place > F.col("first"))
+    later = join_totals(windows, counted.where("n > 1"), ["high", "low"]).where(place > F.col("first"))
     return later.withColumn("end", F.col("start") + window)
 
 

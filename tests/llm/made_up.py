@@ -12,6 +12,13 @@ CLASHING_NAMES = (
     "found text_key digest spans start count size set label row guess score first length lot rank piece ids"
 ).split()
 
+# Settings under which a small hot key counts as skew.
+SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwxyzé") -> str:
     chance = random.Random(seed)

@@ -2,10 +2,10 @@ import random
 
 import pytest
 
-from dockhouse.llm.lines import remove_repeated_lines
+from dockhouse.llm.lines import _later_occurrences, remove_repeated_lines
 from tests.compare import assert_same_rows, rows
 from tests.helpers import final_plan
-from tests.llm.made_up import CLASHING_NAMES, documents
+from tests.llm.made_up import CLASHING_NAMES, SMALL_SKEW, documents
 
 
 def by_hand(texts: list[str], window: int) -> list[tuple]:
@@ -46,5 +46,11 @@ def test_a_very_long_text(spark):
     assert_same_rows(cleaned.select("doc_id", "text", "n_removed"), by_hand([text], 3))
 
 
+def test_a_very_common_window_is_split_over_tasks(spark, configure):
+    configure(SMALL_SKEW)
+    docs = spark.range(0, 30_000, 1, 8).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'a\nb\nc', string(id)) AS text")
+    assert "skew=true" in final_plan(_later_occurrences(docs, 3))
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
