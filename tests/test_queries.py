@@ -41,7 +41,7 @@ def test_empty_tables(results, empty_dir, name):
     if name in plain_sql.names():
         assert_same_table(result, run_sql(plain_sql.text(name), empty_dir))
     elif name == "warehouse_inventory":
-        assert set(result["row_count"].to_pylist()) == {0, None}
+        assert {row["table_name"] for row in result.to_pylist() if row["row_count"]} == {"table_statements"}
     elif name == "pipe_target_compaction":
         assert result["row_count"].to_pylist() == result["data_files"].to_pylist() == [0, 0, 0]
     else:
