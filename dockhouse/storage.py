@@ -79,7 +79,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names directly inside; none if the folder is missing."""
-        return self.find("*")
+        return self._below(self._files.listStatus(self._path)) if self.exists() else []
 
     def numbers(self, stem: str) -> list[int]:
         """The numbers of the entries that are named ``<stem>-<number>``, ascending."""
@@ -96,16 +96,7 @@ class Folder:
 
     def find(self, wildcard: str) -> list[str]:
         """The paths below the folder that match a wildcard, sorted."""
-        entries = self._matching(wildcard)
-        if not entries:
-            return []
-        # One call to the JVM fetches all paths, as "{first,second}", however many there are.
-        paths = _java(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listed = _java(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        unmatched, *found = f",{listed[1:-1]}".split(f",{self.path.rstrip('/')}/")
-        if unmatched:
-            raise OSError(f"the file system lists {self.path} under another name")
-        return sorted(found)
+        return self._below(self._matching(wildcard))
 
     def sizes(self, wildcard: str) -> list[int]:
         """The bytes of each file that matches a wildcard."""
@@ -141,6 +132,17 @@ class Folder:
         new_path = _java(self.spark._jvm, "org.apache.hadoop.fs.Path")
         return self._files.globStatus(new_path(f"{self.pattern}/{wildcard}"))
 
+    def _below(self, entries) -> list[str]:
+        if not entries:
+            return []
+        # One call to the JVM fetches all paths, as "{first,second}", however many there are.
+        paths = _java(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = _java(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        unmatched, *found = f",{listed[1:-1]}".split(f",{self.path.rstrip('/')}/")
+        if unmatched:
+            raise OSError(f"the file system lists {self.path} under another name")
+        return sorted(found)
+
 
 @cache
 def _java(jvm: object, class_name: str):
