@@ -38,8 +38,8 @@ def shared_fingerprints(docs: DataFrame, hashes_of: Hashing, expected_hashes: fl
     The list has an entry for every 64-bit hash that ``hashes_of`` finds in a different text as well, or
     twice in this one, and a few more. Copies of a text do not count as different texts.
 
-    Hashes that a sample shows to be common, or that a text repeats, are *settled* without asking their
-    bucket. They travel by their text's key instead, so none of them crowds a task.
+    Hashes that a text repeats, or that a sample shows to be common, are *settled* at once and travel by
+    their text's key. The common ones do not go to their own bucket at all, so none of them crowds a task.
     """
     texts = keyed(docs).drop("doc_id")
     buckets = share_count(docs, expected_hashes, _HASHES_PER_BUCKET)
@@ -52,9 +52,10 @@ def shared_fingerprints(docs: DataFrame, hashes_of: Hashing, expected_hashes: fl
                 counted = [np.unique(hashes_of(text), return_counts=True) for text in as_bytes(batch["text"])]
                 keys = np.repeat(batch["text_key"].to_numpy(), [len(hashes) for hashes, _ in counted])
                 hashes, counts = map(np.concatenate, zip(*counted))
-                is_settled = (counts > 1) | pc.is_in(hashes, pa.array(common.value)).to_numpy(zero_copy_only=False)
-                bucket = np.where(is_settled, buckets + keys % buckets, (hashes.view(np.int64) >> 32) % buckets)
-                yield _packed(bucket, keys, fingerprints(hashes))
+                is_common = pc.is_in(hashes, pa.array(common.value)).to_numpy(zero_copy_only=False)
+                asked, settled = hashes[~is_common], is_common | (counts > 1)
+                yield _packed((asked.view(np.int64) >> 32) % buckets, keys[~is_common], fingerprints(asked))
+                yield _packed(buckets + keys[settled] % buckets, keys[settled], fingerprints(hashes[settled]))
 
     def answer(bucket: tuple, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if bucket[0].as_py() < buckets:

@@ -51,6 +51,12 @@ def test_a_common_passage_just_too_short_is_completed_by_its_surroundings(spark)
     assert_like_brute_force(spark, list(enumerate(texts)), bucket_rows=100)
 
 
+def test_a_text_that_repeats_an_anchor_still_matches_one_that_does_not(spark):
+    passages = [prose(seed, 100, "abcdefgh")[:200] for seed in range(20)]
+    echoing = [f"{passage}#{passage[:130]}#{passage[70:]}" for passage in passages]
+    assert_like_brute_force(spark, list(enumerate(passages + echoing)))
+
+
 def test_odd_rows(spark):
     passage, long = prose(0, 100, "abcdefgh"), prose(1, 40_000)
     odd = [
