@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockhouse.llm.bloom import repeat_filter
-from dockhouse.llm.corpus import whole_text
+from dockhouse.llm.corpus import join_totals, whole_text
 from dockhouse.storage import materialize
 
 MAX_FILTER_BYTES = 128 << 20
@@ -30,7 +30,7 @@ def mark_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Da
     singles = hashed.where(~may_repeat).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
     suspects = hashed.where(may_repeat)
     groups = suspects.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return singles.unionByName(suspects.join(groups, "digest")).select(
+    return singles.unionByName(join_totals(suspects, groups, "digest")).select(
         "doc_id",
         "keep_id",
         "group_size",

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from dockhouse.llm.bloom import repeat_filter
 from dockhouse.llm.copies import drop_copies, mark_copies
 from tests.compare import assert_same_rows
-from tests.llm.made_up import documents, prose
+from tests.helpers import final_plan
+from tests.llm.made_up import SMALL_SKEW, documents, prose
 
 LONG = prose(0, 200_000)
 ODD = [
@@ -38,5 +39,11 @@ def test_the_filter_holds_every_repeated_hash_and_few_others(spark):
     assert suspects.where("id >= 5000").count() < 1500
 
 
+def test_a_large_group_of_copies_is_split_over_tasks(spark, configure):
+    configure(SMALL_SKEW)
+    docs = spark.range(0, 30_000, 1, 8).selectExpr("id AS doc_id", "string(IF(id % 3 = 0, 0, id)) AS text")
+    assert "skew=true" in final_plan(mark_copies(docs))
+
+
 def test_no_documents(spark):
     assert mark_copies(documents(spark, [])).count() == drop_copies(documents(spark, [])).count() == 0
