@@ -19,6 +19,7 @@ from dockhouse.tables.table import COLUMNS, FOLDER, PARTITION, SPLIT_BY, Table,
 # The property that says what a view stands for, such as 'table' or 'external table'.
 KIND = "kind"
 
+_DEFINITION = "definition"
 _DROPPED = "__dropped_"
 _PROPERTY = "dockhouse."
 
@@ -37,7 +38,7 @@ def column_types(columns: str | StructType) -> dict[str, str]:
 class Database:
     """Creates the database ``name`` at ``location`` if it is missing, and works on its tables.
 
-    Tables are external tables in Spark's catalog. Dropping, swapping or rewriting one changes
+    Tables are views on external tables in Spark's catalog. Dropping, swapping or rewriting one changes
     what a name points to and deletes no file, so readers are undisturbed and mistakes can be
     taken back. Each table has one writer at a time.
     """
@@ -161,6 +162,8 @@ class Database:
         folders = [name for name in self.folder.names() if re.fullmatch(r"[a-z]\w*", name)]
         for name in sorted({*self.names(), *folders}):
             self.drop(name, if_exists=True)
+        for name in self._definitions():
+            self.spark.sql(f"DROP VIEW {self.qualified(name)}")
 
     def undrop(self, name: str) -> None:
         """Bring back what was last dropped under a name, which must be free."""
@@ -209,7 +212,8 @@ class Database:
 
     def define(self, kind: str, name: str, definition: Mapping) -> None:
         """Keep the definition of a named stage, file format, pipe or external table in the catalog."""
-        self.create_view(f"{kind}__{name}", f"VALUES ({literal(json.dumps(definition))}) AS t(definition)")
+        query = f"VALUES ({literal(json.dumps(definition))}) AS t(definition)"
+        self.create_view(f"{kind}__{name}", query, {KIND: _DEFINITION})
 
     def definition(self, kind: str, name: str) -> dict:
         """What ``define`` has kept under a name."""
@@ -219,8 +223,7 @@ class Database:
 
     def defined(self, kind: str) -> list[str]:
         """The names under which ``define`` has kept something of one kind."""
-        names = self.internal_names(f"{kind}__")
-        return [name.removeprefix(f"{kind}__") for name in names if KIND not in self.properties(name)]
+        return [name.removeprefix(f"{kind}__") for name in self._definitions(f"{kind}__")]
 
     def home(self, name: str) -> Folder:
         """The folder for whatever is written under a name."""
@@ -231,7 +234,7 @@ class Database:
         return self.home(name).latest("table")
 
     def unused_folders(self) -> list[str]:
-        """What rewrites and stopped jobs have left, for an operator to clear away, in order, while no job runs."""
+        """What rewrites and stopped jobs have left, for an operator to clear away while no job runs."""
         unused = [f"{self.work.path}/{name}" for name in self.work.names()]
         for name in self._all_names():
             if FOLDER in self.properties(name):
@@ -242,6 +245,9 @@ class Database:
         shown = self.spark.sql(f"SHOW TABLES IN {identifier(self.name)}").collect()
         return sorted(row.tableName for row in shown if not row.isTemporary)
 
+    def _definitions(self, prefix: str = "") -> list[str]:
+        return [name for name in self.internal_names(prefix) if self.properties(name).get(KIND) == _DEFINITION]
+
     def _is_view(self, name: str) -> bool:
         return self.details(name)["type"] == "VIEW"
 

@@ -137,12 +137,8 @@ class Table:
 
     def file_sizes(self) -> dict[str, tuple[int, int]]:
         """For each partition, the number of its files and their bytes."""
-        location, sizes = self.location(), {}
-        for name, partition in self._current(location).items():
-            files = (location / name).sizes("*.parquet")
-            count, total = sizes.get(partition, (0, 0))
-            sizes[partition] = count + len(files), total + sum(files)
-        return sizes
+        location = self.location()
+        return _file_sizes(location, self._current(location))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows, matched to the columns by position, all of them or none.
@@ -150,7 +146,7 @@ class Table:
         A caller that may be retried numbers its appends; a number already reached adds nothing.
         """
         if batch is None or batch > self.last_batch():
-            self.adopt(self._write(rows, self.database.work.fresh(self.name)), batch)
+            self.adopt(self._written(rows), batch)
 
     def adopt(self, written: Folder, batch: int | None = None) -> None:
         """Append a folder from ``write_rows`` by moving it into the table."""
@@ -162,12 +158,12 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
         work = self.database.work.fresh(self.name)
-        self._write(rows, work / f"batch-{self.last_batch()}")
+        self._written(rows).move_to(work / f"batch-{self.last_batch()}")
         self.relocate(work)
 
     def replace_partitions(self, partitions: Iterable[str], rows: DataFrame) -> None:
         """Remove the rows of some partitions and add ``rows``, in one step. Other files stay in place."""
-        self._commit_rewrite(partitions, self._write(rows, self.database.work.fresh(self.name)))
+        self._commit_rewrite(partitions, self._written(rows), _last_numbers(self.location()))
 
     def truncate(self) -> None:
         """Remove all rows and keep the columns."""
@@ -186,17 +182,22 @@ class Table:
     def compact(self, file_bytes: int = FILE_BYTES) -> int:
         """Merge small files into files of about ``file_bytes``, and say how many were merged.
 
-        A partition is rewritten if its files average less than a quarter of that size. No row changes.
+        A partition is rewritten if its files average less than a quarter of that size. No row changes,
+        and a pipe may go on appending meanwhile.
         """
-        sizes, fewest = self.file_sizes(), 2 if self.split_by else 1
+        location = self.location()
+        last = _last_numbers(location)
+        folders = {name: partition for name, partition in self._current(location).items() if _numbers(name) <= last}
+        sizes, fewest = _file_sizes(location, folders), 2 if self.split_by else 1
         small = {name for name, (count, total) in sizes.items() if count >= fewest and 4 * total < count * file_bytes}
         files, stored_bytes = sum(sizes[name][0] for name in small), sum(sizes[name][1] for name in small)
         if files < 2:
             return 0
-        rows, tasks = self.read(small), max(1, stored_bytes // file_bytes)
+        rows = self._read(location, [name for name in folders if folders[name] in small])
+        tasks = max(1, stored_bytes // file_bytes)
         if self.split_by:
             rows = rows.repartitionByRange(tasks, F.expr(self.split_by), F.col("_metadata.file_path"))
-        self.replace_partitions(small, rows.coalesce(tasks))
+        self._commit_rewrite(small, self._written(rows.coalesce(tasks)), last)
         return files
 
     def relocate(self, written: Folder) -> None:
@@ -233,11 +234,17 @@ class Table:
                     self.spark.sql(f"DROP TABLE {self.database.qualified(older)}")
 
     def unused_folders(self) -> list[str]:
-        """Earlier generations, and the folders that rewrites have replaced."""
+        """Earlier generations, and the folders that rewrites have replaced.
+
+        A replaced rewrite is still needed while anything that it replaced itself is there.
+        """
         location = self.location()
         earlier = [f"{location.parent.path}/generation-{n}" for n in location.parent.numbers("generation")[:-1]]
-        replaced = set(self._folders(location, _batch_names(location))) - set(self._current(location))
-        return earlier + [f"{location.path}/{name}" for name in sorted(replaced, key=_numbers)]
+        folders = self._folders(location, _batch_names(location))
+        marks = (mark.split(f"/{_REPLACES}") for mark in location.find(f"batch-*/{_REPLACES}*"))
+        needed = {rewrite for rewrite, partition in marks if f"batch-{partition}" in folders}
+        needed.update(self._current(location))
+        return earlier + [f"{location.path}/{name}" for name in folders if name not in needed]
 
     @cached_property
     def _declared(self) -> dict[str, str]:
@@ -270,16 +277,16 @@ class Table:
         with few_listing_tasks(self.spark):
             return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, folder: Folder) -> Folder:
+    def _written(self, rows: DataFrame) -> Folder:
         if len(rows.columns) != len(self.schema):
             raise ValueError(f"{self.name} has the columns {self.schema.names}, got {rows.columns}")
-        return write_rows(rows.toDF(*self.schema.names).to(self.schema), folder, self.split_by)
+        typed = rows.toDF(*self.schema.names).to(self.schema)
+        return write_rows(typed, self.database.work.fresh(self.name), self.split_by)
 
-    def _commit_rewrite(self, partitions: Iterable[str], written: Folder) -> None:
+    def _commit_rewrite(self, partitions: Iterable[str], written: Folder, after: tuple[int, int]) -> None:
         for partition in partitions:
             (written / f"{_REPLACES}{partition}").create()
-        location = self.location()
-        batch, rewrites = _last_numbers(location)
+        location, (batch, rewrites) = self.location(), after
         written.move_to(location / f"batch-{batch}.{rewrites + 1}")
         self.register(location)
 
@@ -293,6 +300,13 @@ def write_rows(rows: DataFrame, folder: Folder, split_by: str = "") -> Folder:
     return folder
 
 
+def _file_sizes(location: Folder, folders: dict[str, str]) -> dict[str, tuple[int, int]]:
+    sizes = defaultdict(list)
+    for name, partition in folders.items():
+        sizes[partition] += (location / name).sizes("*.parquet")
+    return {partition: (len(files), sum(files)) for partition, files in sizes.items()}
+
+
 def _batch_names(location: Folder) -> list[str]:
     return sorted(filter(_BATCH.fullmatch, location.names()), key=_numbers)
 

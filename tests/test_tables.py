@@ -76,6 +76,25 @@ def test_compaction_rewrites_only_small_files_and_only_once(spark, database, spl
     assert_same_rows(database.read("numbers"), spark.range(-3, 50_000))
 
 
+@pytest.mark.parametrize("split_by", ["", "id % 2"])
+def test_rows_appended_during_a_compaction_stay(spark, database, monkeypatch, split_by):
+    table, commit = database.store("numbers", spark.range(0, 8, 1, 2), split_by), Table._commit_rewrite
+
+    def append_then_commit(*arguments):
+        table.append(spark.range(8, 10))
+        commit(*arguments)
+
+    monkeypatch.setattr(Table, "_commit_rewrite", append_then_commit)
+    assert table.compact()
+    assert_same_rows(database.read("numbers"), spark.range(10))
+
+
+def test_a_rewrite_is_in_use_while_what_it_replaced_is_there(database, numbers):
+    numbers.delete_where("n = 1")
+    numbers.delete_where("n = 2")
+    assert database.unused_folders() == [f"{numbers.location().path}/batch-1"]
+
+
 def test_a_delete_leaves_the_files_of_other_partitions_in_place(spark, database):
     table = database.store("numbers", spark.range(30), split_by="id DIV 10")
     table.append(spark.range(25, 30))
