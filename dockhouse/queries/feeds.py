@@ -62,10 +62,10 @@ def pipe_truncate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     early, late = split_by_staging_time(feed_files(spark, data_dir), PAUSE_AT)
     database, stage = staged(early)
-    trip_pipe(database, stage).catch_up(stage.arrivals())
+    trip_pipe(database, stage).catch_up(stage.upload_notices())
     database.table("piped_trips").truncate()
     stage.put(late)
-    return _caught_up(trip_pipe(database, stage), stage.arrivals()).select("file_path", *TRIP_COLUMNS)
+    return _caught_up(trip_pipe(database, stage), stage.upload_notices()).select("file_path", *TRIP_COLUMNS)
 
 
 def pipe_target_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,10 +121,10 @@ def task_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     database, stage = staged(early)
     pipe = trip_pipe(database, stage)
     task = feed_task(database)
-    pipe.catch_up(stage.arrivals())
+    pipe.catch_up(stage.upload_notices())
     task.run()
     stage.put(late)
-    pipe.catch_up(stage.arrivals())
+    pipe.catch_up(stage.upload_notices())
     task.run()
     task.run()
     return task.target.read()

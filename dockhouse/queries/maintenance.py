@@ -190,7 +190,7 @@ def trips_load_recover_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     loader.load()
     phases["reloaded"] = loader.target.read()
     stage.put(late, "feed")
-    Pipe("trip_pipe", loader).catch_up(stage.arrivals())
+    Pipe("trip_pipe", loader).catch_up(stage.upload_notices())
     phases["piped"] = loader.target.read()
 
     totals = ["count(*) AS row_count", "sum(tripduration) AS duration_sum", "max(starttime) AS last_start"]

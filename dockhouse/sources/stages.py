@@ -135,13 +135,19 @@ class Stage:
         """The listing as a stream, with one row for each file that appears.
 
         Spark lists the whole stage on each trigger and remembers every name. A stage that keeps growing
-        should feed its pipe with the storage's notices instead; see ``pipes.read_notices``.
+        should feed its pipe from ``upload_notices`` or ``pipes.read_notices`` instead.
         """
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
         # By default the file source passes over files that are a week older than the newest one.
         reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
         return self._described(reader.load(self.folder.pattern, recursiveFileLookup=True))
 
+    def upload_notices(self) -> DataFrame:
+        """A stream with a row for each file that ``put`` stores. The stage itself is never listed."""
+        if not self.managed:
+            raise ValueError("only a managed stage announces its files")
+        return self.spark.readStream.schema(_UPLOAD).parquet(self._uploads().create().pattern)
+
     def read(self, below: str = "") -> DataFrame:
         """``file_path`` and ``line`` for the whole stage, one folder or one file."""
         return self.read_listed(self.list(below))
