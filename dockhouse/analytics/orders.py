@@ -46,8 +46,7 @@ def declare(database: Database, stage: Stage, name: str = "order_lines") -> Exte
 
 
 def add_region_and_division(table: ExternalTable) -> None:
-    table.add_column(REGION)
-    table.add_column(DIVISION)
+    table.add_column(REGION, DIVISION)
 
 
 def supplier_totals(order_lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dockhouse.analytics.weather import HOME_CITY_ID, observations
 from dockhouse.functions.clock import timestamp
+from dockhouse.functions.documents import may_hold
 from dockhouse.operators.joins import broadcast_if_small
 from dockhouse.schemas import STATEMENT, TRIP
 from dockhouse.sources.stages import Stage
@@ -61,6 +62,11 @@ def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_lines").drop("notified_at").distinct()
 
 
+def home_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All weather lines that may concern the trips' city, chosen without parsing any."""
+    return read_table(spark, data_dir, "weather_lines").where(may_hold("line", HOME_CITY_ID))
+
+
 def trips_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The trips, and the observations of their city."""
     weather_lines = read_table(spark, data_dir, "weather_lines")

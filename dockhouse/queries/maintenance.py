@@ -15,7 +15,7 @@ from dockhouse.plans.feed_upserts import merge_trips, update_directory
 from dockhouse.plans.guarded_insert import GuardedInsert
 from dockhouse.plans.recovery import restore_before
 from dockhouse.plans.warehouse import TRIP_MONTH, define_views, insert_weather
-from dockhouse.queries.inputs import feed_files, read_table, split_by_staging_time, table_path
+from dockhouse.queries.inputs import feed_files, home_weather_lines, read_table, split_by_staging_time, table_path
 from dockhouse.schemas import TRIP
 from dockhouse.sources.loader import Loader
 from dockhouse.sources.stages import Stage
@@ -202,7 +202,7 @@ def view_after_delete_and_restore(spark: SparkSession, data_dir: str) -> DataFra
     database = Database.scratch(spark)
     journal = Journal(database)
     table = journal.store("trips", read_table(spark, data_dir, "trips"))
-    insert_weather(database, read_table(spark, data_dir, "weather_lines"))
+    insert_weather(database, home_weather_lines(spark, data_dir))
     define_views(database)
 
     def seen(phase: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockhouse.analytics import models, ridership
 from dockhouse.plans import warehouse
-from dockhouse.queries.inputs import read_table, table_path, trips_and_weather
+from dockhouse.queries.inputs import home_weather_lines, table_path, trips_and_weather
 from dockhouse.tables.database import Database
 
 COMPARED_SKIES = ["sky is clear", "light snow", "heavy snow"]
@@ -20,7 +20,7 @@ def trip_weather_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     database = Database.scratch(spark)
     database.link("trips", table_path(data_dir, "trips"))
-    warehouse.insert_weather(database, read_table(spark, data_dir, "weather_lines"))
+    warehouse.insert_weather(database, home_weather_lines(spark, data_dir))
     warehouse.define_views(database)
     return database.read("trip_weather")
 

@@ -13,7 +13,7 @@ from dockhouse.functions.fields import field, fit
 from dockhouse.functions.quoting import identifier, literal
 from dockhouse.sources.formats import CsvFormat
 from dockhouse.sources.stages import Stage, listed_sizes
-from dockhouse.storage import materialize
+from dockhouse.storage import few_listing_tasks, materialize
 from dockhouse.tables.database import KIND, Database
 from dockhouse.tables.partitioned import DailyTable
 
@@ -87,10 +87,10 @@ class ExternalTable:
         self._registered.replace(self.stage.list().select("file_path", "stored_bytes").hint("rebalance"))
         self._publish()
 
-    def add_column(self, column: ExternalColumn) -> None:
+    def add_column(self, *columns: ExternalColumn) -> None:
         """Extend the declaration. No file is touched."""
-        _define(self.database, self.name, self.stage, [*self.columns, column], self.file_format)
-        self.columns.append(column)
+        _define(self.database, self.name, self.stage, [*self.columns, *columns], self.file_format)
+        self.columns += columns
         self._publish()
 
     def files(self) -> DataFrame:
@@ -129,7 +129,8 @@ class ExternalTable:
         lines = self.stage.lines_query(listed_sizes(self._registered.read()))
         columns = ", ".join(f"{column.sql} AS {identifier(column.name)}" for column in self.columns)
         query = f"SELECT {columns}, file_path FROM ({self.file_format.split_query(lines)})"
-        self.database.create_view(self.name, query, {KIND: _EXTERNAL})
+        with few_listing_tasks(self.database.spark):
+            self.database.create_view(self.name, query, {KIND: _EXTERNAL})
 
 
 class DailyCopy:

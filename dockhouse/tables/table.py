@@ -54,7 +54,7 @@ class Table:
     rewrite of some partitions as ``batch-<n>.<m>``, which names those that it replaces, and a rewrite of
     everything as a new generation. A job that stops anywhere therefore leaves the old rows or the new
     ones, and the batch numbers tell a retry what is already done. The name is a view on a catalog table
-    whose partitions point at the current folders.
+    whose partitions point at the current folders. After a swap or a replace, ask the database for the table again.
     """
 
     def __init__(self, database: Database, name: str):
@@ -88,7 +88,7 @@ class Table:
         It lies in this table's folder. So after a replace, swap or undrop, the name is pointed at the
         records of whichever table then bears this one's name.
         """
-        name, folder = f"{owner or self.name}_{role}", self.folder() / role
+        name, folder = f"{owner or self.name}_{role}", self.folder / role
         if self.database.exists(name):
             present = self.database.properties(name).get(FOLDER, "")
             if not present.endswith(f"/{role}"):
@@ -97,12 +97,12 @@ class Table:
                 self.spark.sql(f"DROP VIEW {self.database.qualified(name)}")
         return self.database.create_table(name, columns, folder=folder)
 
+    @cached_property
     def folder(self) -> Folder:
-        """The folder of the table that bears the name now."""
-        return Folder(self.spark, self.database.properties(self.name)[FOLDER])
+        return Folder(self.spark, self._declared[FOLDER])
 
     def location(self) -> Folder:
-        return self.folder().latest("generation")
+        return self.folder.latest("generation")
 
     def batches(self) -> list[int]:
         """The numbers of the batches that hold the current rows, ascending."""
@@ -202,7 +202,7 @@ class Table:
 
     def relocate(self, written: Folder) -> None:
         """Make a folder of batches the table's next generation."""
-        self.register(written.move_to(self.folder().next("generation")))
+        self.register(written.move_to(self.folder.next("generation")))
 
     def register(self, location: Folder, first_batch: int = 0) -> None:
         """Point the catalog at the current folders. Those below ``first_batch`` may be taken as known.
@@ -214,6 +214,8 @@ class Table:
         family = f"parts__{_digest(location.parent.path)}_"
         name = family + _digest(f"{location.path} {rewrites[-1:]}")
         stored, shown = self.database.qualified(name), self.database.details(self.name)["view_text"]
+        if "parts__" in shown and family not in shown:
+            raise LookupError(f"the table that was changed no longer bears the name {self.name}")
         if name not in shown:
             self.spark.sql(f"""
                 CREATE TABLE IF NOT EXISTS {stored} ({self._declared[COLUMNS]}, stored_folder string)

@@ -247,7 +247,7 @@ class TrackedTable:
     def take_load_records(self, source: Table, later_loads: DataFrame | None = None) -> None:
         """Copy the quarantine and the load history of the table that this one was copied from."""
         for role, columns in LOAD_RECORDS.items():
-            if (source.folder() / role).exists():
+            if (source.folder / role).exists():
                 records = source.companion(role, columns).read()
                 kept = records if later_loads is None else records.join(later_loads, "load_id", "left_anti")
                 self._rows.companion(role, columns).append(kept.select(records.columns))
@@ -255,7 +255,7 @@ class TrackedTable:
     def with_named_load_records(self) -> TrackedTable:
         """After a swap, point the names of the quarantine and the load history at this table's own."""
         for role, columns in LOAD_RECORDS.items():
-            if (self._rows.folder() / role).exists():
+            if (self._rows.folder / role).exists():
                 self.companion(role, columns)
         return self
 
