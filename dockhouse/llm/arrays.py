@@ -64,6 +64,8 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Itera
         starts = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for first, end in pairwise(run_bounds(starts // size)):
             yield batch.slice(first, end - first)
+    # Workers outlive their tasks, and Arrow would keep what the hungriest of them needed.
+    pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> Iterator[bytes]:

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhouse.llm.arrays import blobs, portions
-from dockhouse.llm.corpus import whole_text
+from dockhouse.llm.corpus import use_small_batches, whole_text
 from dockhouse.llm.transducer import Transducer, compile_transducer
 from dockhouse.llm.vocabulary import ID_TYPE, Vocabulary, interleaved, plain_words, split_chunks
 from dockhouse.storage import shared_folder
 
-_TEXT_BYTES_AT_ONCE = 12 << 20
+_TEXT_BYTES_AT_ONCE = 6 << 20
 _ID_BYTES_AT_ONCE = 2 << 20
 _LONGEST_LEXICON_WORD = 32
 
@@ -39,6 +39,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             counts = np.bincount(words.indices, np.tile(np.bincount(chunk_numbers)[is_plain], 2))
             yield pa.record_batch({"word": words.dictionary, "count": counts.astype(np.int64)})
 
+    use_small_batches(docs)
     partial = docs.select(whole_text()).mapInArrow(counted, "word string, count long")
     return partial.where("word <> ''").groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -61,6 +62,7 @@ def encode(docs: DataFrame, tokenizer: str, lexicon: str | None = None) -> DataF
 
     Null, empty and blank texts have no ids. Null and repeated ``doc_id`` values are handed on as they are.
     """
+    use_small_batches(docs)
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(tokenizer)
     if lexicon:

@@ -11,6 +11,19 @@ from dockhouse.storage import materialize
 # What tells documents apart, even where ids are null or repeated. Rows equal in both are one document.
 DOCUMENT = ("doc_id", "text_key")
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(docs: DataFrame) -> None:
+    """Have the session hand rows to Python a few MiB at a time, unless its user has chosen a size.
+
+    A batch of texts is held by the JVM, by Python, and many times over by what is computed from it.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
 
 def whole_text() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")

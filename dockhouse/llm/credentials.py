@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockhouse.llm.corpus import DOCUMENT, join_findings, keyed
+from dockhouse.llm.corpus import DOCUMENT, join_findings, keyed, use_small_batches
 from dockhouse.llm.spans import between, merged_spans
 from dockhouse.storage import materialize
 
@@ -101,6 +101,7 @@ def redact_secrets(
 
 def _scan(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each row's ``parts``. One automaton for all rules first clears the texts that hold none."""
+    use_small_batches(docs)
     any_rule = "|".join(rule.pattern for rule in rules)
 
     @F.arrow_udf("array<struct<rule:int,scope:int,start:int,end:int>>")

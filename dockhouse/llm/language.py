@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockhouse.llm.corpus import unused_name, whole_text
+from dockhouse.llm.corpus import unused_name, use_small_batches, whole_text
 from dockhouse.storage import materialize
 
 UNDETERMINED = "und"
@@ -79,6 +79,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_closeness: flo
     the nearest language, the first by name among equals. A text that is null or has no letter, and any
     text under a model that learned nothing, is 'und' with score 0 and is rejected.
     """
+    use_small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhouse.llm.arrays import as_bytes, blobs, lists, opens_run, portions, run_bounds, unpacked
-from dockhouse.llm.corpus import keyed, share_count
+from dockhouse.llm.corpus import keyed, share_count, use_small_batches
 
 Hashing = Callable[[bytes], np.ndarray]
 
 _BLOCK = "bucket long, keys binary, marks binary"
-_HASHES_PER_BUCKET = 2 << 20
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_HASHES_PER_BUCKET = 1 << 20
+_TEXT_BYTES_AT_ONCE = 6 << 20
 # A hash that could crowd a bucket shows up hundreds of times in a sample of this share.
 _SAMPLED_SHARE = 1 / 256
 _MIN_SAMPLED_COUNT = 4
@@ -41,6 +41,7 @@ def shared_fingerprints(docs: DataFrame, hashes_of: Hashing, expected_hashes: fl
     Hashes that a text repeats, or that a sample shows to be common, are *settled* at once and travel by
     their text's key. The common ones do not go to their own bucket at all, so none of them crowds a task.
     """
+    use_small_batches(docs)
     texts = keyed(docs).drop("doc_id")
     buckets = share_count(docs, expected_hashes, _HASHES_PER_BUCKET)
     common = docs.sparkSession.sparkContext.broadcast(_common_hashes(texts, hashes_of))
