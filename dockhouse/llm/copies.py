@@ -23,7 +23,7 @@ def mark_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Da
 
     ``keep_id`` is the smallest id among equal texts, and null only if none of them has an id. Repeated
     rows all count towards ``group_size``, and all rows of the group that have ``keep_id`` are ``kept``.
-    An empty table gives no rows.
+    Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     hashed = materialize(docs.select("doc_id", _digest().alias("digest")))
     may_repeat = repeat_filter(hashed.select(F.xxhash64("digest")), max_filter_bytes)(F.xxhash64("digest"))
@@ -40,7 +40,10 @@ def mark_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Da
 
 
 def drop_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """Exactly one whole row for each text: one with the smallest id, null ids coming last."""
+    """Exactly one whole row for each text: one with the smallest id, null ids coming last.
+
+    Of rows that tie, any one stays. All columns are handed on, and an empty table gives no rows.
+    """
     hashes = F.xxhash64(_digest())
     may_repeat = repeat_filter(docs.select(hashes.alias("hash")), max_filter_bytes)(hashes)
     first = F.min_by(F.struct("*"), F.struct(F.isnull("doc_id"), "doc_id")).alias("first")

@@ -72,7 +72,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 25
     reported again.
 
     Texts of any length are scanned whole; null and empty ones get an empty list. Each row is judged by
-    its own text alone, so null ids, repeated ids and repeated rows all get their own result.
+    its own text alone, so null ids, repeated ids and repeated rows all get their own result. Other
+    columns are ignored, whatever their names. An empty table gives no rows.
     """
     scanned = materialize(_scan(docs, rules))
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", "kind", "end", "is_weak")))

@@ -69,7 +69,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     length count whole. ``component_id`` is the smallest id that links reach, the row's own included.
 
     Each row is linked by its own text, whether or not its id is null or repeated. Repeated rows are
-    copies. A component has a null id only if all its rows do. An empty table gives no rows.
+    copies. A component has a null id only if all its rows do. Other columns are ignored, whatever their
+    names. An empty table gives no rows.
     """
     rows = materialize(_shingled(docs, similarity))
     labelled = materialize(_labelled(_distinct_sets(rows), similarity, fragments))

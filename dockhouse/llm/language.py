@@ -77,7 +77,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_closeness: flo
     Only ``text`` is read, whole at any length, so null ids and repeated rows do not matter. A text is
     rejected if its score is below ``min_closeness`` times that expected for its length; it still names
     the nearest language, the first by name among equals. A text that is null or has no letter, and any
-    text under a model that learned nothing, is 'und' with score 0 and is rejected.
+    text under a model that learned nothing, is 'und' with score 0 and is rejected. The three new columns
+    replace any of the same names. An empty table gives no rows.
     """
     use_small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))

@@ -14,11 +14,12 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     Lines end at line feeds and compare exactly. A window is so many consecutive lines, not all of them
     blank. Its first occurrence, by ``doc_id`` and then by position, is left alone; windows are judged
     on the input. ``text`` is replaced, and ``n_lines``, ``n_removed`` and ``removed_spans`` (maximal
-    runs of line numbers, from 0) are added. Other columns are handed on.
+    runs of line numbers, from 0) are added. Other columns are handed on, unless they have those names.
 
     A null text stays null; like an empty one, it has no lines. A text that loses every line becomes
     empty. Null ids come last, and a hash of the text orders rows that share an id. Rows equal in id and
-    text are one document and get the same result. The work on a text is linear in its length.
+    text are one document and get the same result. The work on a text is linear in its length. An empty
+    table gives no rows.
     """
     if window < 1:
         raise ValueError("a window needs at least one line")

@@ -24,7 +24,8 @@ def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` for the packed ``ids`` of each row.
 
     ``end_id`` is appended first, so null or empty ids give one piece of length 1. Only a document longer
-    than ``capacity`` is cut, into full pieces and a rest. Null ids of documents and repeated rows pass.
+    than ``capacity`` is cut, into full pieces and a rest. A null ``doc_id`` and repeated rows pass
+    like any other, and other columns are ignored.
     """
     width = ID_TYPE.itemsize
 
@@ -48,7 +49,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Sequences are numbered from 0, filled without gaps, and hold a total ``length`` of at most
     ``capacity``. Every row gets a place of its own, repeated rows included; which of equally long pieces
     goes where is open. A length that is null, below 1 or above the capacity raises ``ValueError``. No
-    pieces give no rows.
+    pieces give no rows. The two new columns replace any of the same names.
     """
     lots = [F.col("length").cast("long"), F.spark_partition_id().alias("lot")]
     stored = materialize(pieces.select(*lots, F.struct("*").alias("piece")))

@@ -45,7 +45,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, bucket_rows: int = 50
     ``kept``, the remaining bytes, which may end inside a character.
 
     Null and empty texts have no bytes. Long texts are searched whole, in overlapping parts. Rows with a
-    null or repeated id take part like any other, so a repeated row is a repeat of itself.
+    null or repeated id take part like any other, so a repeated row is a repeat of itself. Other columns
+    are ignored, whatever their names. An empty table gives no rows.
     """
     joined, found = join_findings(docs.select("doc_id", "text"), repeated_spans(docs, min_length, bucket_rows))
     spans = or_no_spans(F.col(found).spans)

@@ -38,7 +38,8 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 1000, date: str = "1
     The payload is the html in UTF-8, of any length, and empty for null. Of equal payloads with at least
     ``min_revisit_bytes``, that with the largest id is a response and the others are revisits of it, which
     hold no payload. Null ids count as smallest, and repeated rows give repeated records. A missing URL
-    becomes 'about:blank'; spaces and control characters in one become '%20'. Other columns are ignored.
+    becomes 'about:blank'; spaces and control characters in one become '%20'. Other columns are ignored,
+    whatever their names. An empty table gives no records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digested = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
