@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept, and all but the last return their columns.
-Null and repeated ids, repeated rows, extra columns and an empty table are all accepted, and texts of any
-length are used whole; the operators in ``dockhouse.llm`` state the details.
+In every stage, texts of any length are used whole, an empty table gives no rows, and nulls in columns that
+the stage does not read are left alone. Extra columns of any name pass unchanged until the last stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null, empty and letterless texts go. A row with a null ``lang`` is judged like any other; if no row
     has one, no language is known and every row goes. The rows that stay are unchanged.
     """
+    _release_heaps(spark)
     guessed = language.identify_languages(_wrapped(docs), language.fit_languages(docs))
     return guessed.where("NOT rejected").select("row.*")
 
@@ -38,11 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null ids come last. Texts without words belong to no group and stay.
     """
+    _release_heaps(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets and the credential parts linked to them. Every row stays, and null texts stay null."""
+    _release_heaps(spark)
     return _with_new_text(credentials.redact_secrets(_wrapped(docs)))
 
 
@@ -51,6 +54,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text gives one piece that holds only the end-of-document id.
     """
+    _release_heaps(spark)
     pieces = packing.cut_pieces(bpe.encode(docs, read_tokenizer()), SEQUENCE_LENGTH, END_OF_DOCUMENT)
     return packing.pack(pieces, SEQUENCE_LENGTH)
 
@@ -72,6 +76,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _release_heaps(spark: SparkSession) -> None:
+    """Before a stage that works in Python, ask the executors to give back what the last one made them take.
+
+    A JVM keeps the heap of its hungriest shuffle until a full collection, while the Python workers need
+    room in the same container. An executor that gets none of these tasks merely stays as it is.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    collections = spark.range(cores, numPartitions=cores).selectExpr("reflect('java.lang.System', 'gc')")
+    collections.write.format("noop").mode("append").save()
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The whole ``row`` is put aside, where no column that an operator adds can replace one of its own."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
