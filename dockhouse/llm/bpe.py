@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhouse.llm.arrays import blobs, portions
-from dockhouse.llm.corpus import use_small_batches, whole_text
+from dockhouse.llm.corpus import most_frequent, use_small_batches, whole_text
 from dockhouse.llm.transducer import Transducer, compile_transducer
 from dockhouse.llm.vocabulary import ID_TYPE, Vocabulary, interleaved, plain_words, split_chunks
 from dockhouse.storage import shared_folder
@@ -47,10 +47,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def build_lexicon(docs: DataFrame, tokenizer: str, max_words: int = 100_000) -> str:
     """Compile the most frequent words of up to 32 bytes, and return the file's URI in the shared folder.
 
-    Ties go to the smaller word. A corpus without words gives an empty lexicon.
+    Which of about equally frequent words get in is open. A corpus without words gives an empty lexicon.
     """
     short = word_counts(docs).where(F.octet_length("word") <= _LONGEST_LEXICON_WORD)
-    words = short.orderBy(F.desc("count"), "word").limit(max_words).toArrow()["word"].combine_chunks()
+    words = most_frequent(short, "word", max_words)
     ids = (tuple(np.frombuffer(packed, ID_TYPE).tolist()) for packed in Vocabulary(tokenizer).merge(words).to_pylist())
     file = shared_folder(docs.sparkSession).fresh("lexicon")
     file.write_bytes(compile_transducer(zip(words.cast(pa.binary()).to_pylist(), ids)))
@@ -60,7 +60,9 @@ def build_lexicon(docs: DataFrame, tokenizer: str, max_words: int = 100_000) ->
 def encode(docs: DataFrame, tokenizer: str, lexicon: str | None = None) -> DataFrame:
     """Per row, ``doc_id`` and ``ids``: the whole text's token ids, packed as little-endian 32-bit integers.
 
-    Null, empty and blank texts have no ids. Null and repeated ``doc_id`` values are handed on as they are.
+    Null, empty and blank texts have no ids. Null and repeated ``doc_id`` values are handed on as they are,
+    and each repeated row is encoded. A very long text stays one row. Other columns are ignored, whatever
+    their names. An empty table gives no rows.
     """
     use_small_batches(docs)
     context = docs.sparkSession.sparkContext

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +67,23 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how:
     return rows.join(materialize(totals), keys, how)
 
 
+def most_frequent(counts: DataFrame, column: str, limit: int) -> pa.Array:
+    """Up to ``limit`` values with the highest ``count``. Among nearly equal counts the choice is open.
+
+    A sort with a limit would send that many rows from every partition to one task. Here a histogram of
+    at most 512 levels says where to cut.
+    """
+    levelled = materialize(counts.select(column, F.floor(8 * F.log2("count")).alias("level")))
+    cut, room = -1, limit
+    for level, values in sorted(levelled.groupBy("level").count().collect(), reverse=True):
+        if values > room:
+            cut = level
+            break
+        room -= values
+    chosen = levelled.where(F.col("level") > cut).union(levelled.where(F.col("level") == cut).limit(room))
+    return chosen.toArrow()[column].combine_chunks()
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed a single time, however many array elements refer to it."""
     return F.transform(F.array(value), use)[0]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhouse.llm.arrays import as_bytes, blobs, lists, opens_run, portions, run_bounds, unpacked
-from dockhouse.llm.corpus import keyed, share_count, use_small_batches
+from dockhouse.llm.corpus import keyed, most_frequent, share_count, use_small_batches
 
 Hashing = Callable[[bytes], np.ndarray]
 
@@ -124,6 +124,6 @@ def _common_hashes(texts: DataFrame, hashes_of: Hashing) -> np.ndarray:
             hashes = (np.sort(hashes_of(text)) for text in as_bytes(batch["text"]))
             yield pa.record_batch({"hash": np.concatenate([own[opens_run(own)] for own in hashes]).view(np.int64)})
 
-    counts = texts.select("text").sample(_SAMPLED_SHARE, seed=0).mapInArrow(hashed, "hash long").groupBy("hash").count()
-    common = counts.where(F.col("count") >= _MIN_SAMPLED_COUNT).orderBy(F.desc("count")).limit(_MAX_COMMON_HASHES)
-    return common.toArrow()["hash"].to_numpy().view(np.uint64)
+    sampled = texts.select("text").sample(_SAMPLED_SHARE, seed=0).mapInArrow(hashed, "hash long")
+    counts = sampled.groupBy("hash").count().where(F.col("count") >= _MIN_SAMPLED_COUNT)
+    return most_frequent(counts, "hash", _MAX_COMMON_HASHES).to_numpy().view(np.uint64)

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from dockhouse.llm import bpe, queries
+from dockhouse.llm.corpus import most_frequent
 from dockhouse.llm.transducer import Transducer, compile_transducer
 from dockhouse.llm.vocabulary import PLAIN_LETTERS, Vocabulary, read_tokenizer
 from tests.compare import assert_same_rows, rows
@@ -91,6 +92,13 @@ def test_words_are_counted_over_all_texts(spark):
     assert_same_rows(counts, [("the", 3), (",", 2), ("cat", 1), ("end", 1)])
 
 
+@pytest.mark.parametrize("limit", [3, 25, 100])
+def test_the_most_frequent_values_fill_their_limit(spark, limit):
+    counts = spark.range(40).selectExpr("id", "1 + id DIV 10 AS count")
+    chosen = sorted(value // 10 for value in most_frequent(counts, "id", limit).to_pylist())
+    assert chosen == [value // 10 for value in range(40)][-limit:]
+
+
 def test_packed_pieces_hold_the_library_ids(spark, library, data_root):
     data_dir, pieces = str(data_root / "sf0.01"), []
     for doc_id, text in rows(queries.read_table(spark, data_dir, "documents").select("doc_id", "text")):
