@@ -5,6 +5,7 @@ HTTP header), and ``payload``. In a file, the two are followed by ``RECORD_END``
 """
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
@@ -14,12 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockhouse.llm.arrays import as_bytes
+from dockhouse.llm.corpus import use_small_batches
 from dockhouse.operators.joins import broadcast_if_small
 from dockhouse.storage import Folder
 
 RECORD_END = b"\r\n\r\n"
 
 _RECORD_START = "WARC/1."
+_MEMBER_END = b"\0"
 _PAGE_URN = "urn:dockhouse:page:"
 _RECORDS_AT_ONCE = 256
 _RECORD = pa.schema(
@@ -76,14 +80,22 @@ def page_id(record_id: Column | str) -> Column:
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write one ``.warc.gz`` file per partition into a new folder. Each file is one gzip stream."""
-    contents = records.select(F.concat("header", "payload").cast("string"))
-    writer = contents.write.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(path, compression="gzip", lineSep=RECORD_END.decode())
+    """Write one ``.warc.gz`` file per partition into a new folder.
+
+    Each record is a gzip member of its own, so that indexers and replay tools can seek to it. Spark's
+    text writer commits the files, so a lost task leaves no partial one behind.
+    """
+
+    @F.arrow_udf("binary")
+    def compressed(contents: pa.Array) -> pa.Array:
+        return pa.array(map(_open_member, as_bytes(contents)), pa.binary())
+
+    use_small_batches(records)
+    members = records.select(compressed(F.concat("header", "payload", F.lit(RECORD_END))).cast("string"))
+    members.write.text(path, compression="none", lineSep=_MEMBER_END.decode())
     folder = Folder(records.sparkSession, path)
-    for name in folder.names():
-        if name.endswith(".txt.gz"):
-            (folder / name).move_to(folder / name.replace(".txt.gz", ".warc.gz"))
+    for name in folder.find("*.txt"):
+        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -113,6 +125,17 @@ def _header(first_line: str, fields: dict[str, Column | str]) -> Column:
     return F.concat_ws("\r\n", F.lit(first_line), *lines, F.lit("\r\n"))
 
 
+def _open_member(record: bytes) -> bytes:
+    """A record in gzip, less the last byte, which the text writer adds as its line separator.
+
+    That byte is the highest of the record's length. Where it is not zero, from 16 MiB on, an empty member follows.
+    """
+    member = gzip.compress(record, compresslevel=1, mtime=0)
+    if not member.endswith(_MEMBER_END):
+        member += gzip.compress(b"", mtime=0)
+    return member.removesuffix(_MEMBER_END)
+
+
 def _parse(parts: Iterable[bytes]) -> Iterator[tuple]:
     """The records of a file that was cut wherever one might start. Declared lengths undo the false cuts."""
     pending, fields, end = bytearray(), None, 0

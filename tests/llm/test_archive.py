@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -52,6 +53,22 @@ def test_odd_pages_come_back_byte_for_byte(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "store/payloads")).count() == 5
 
 
+def test_each_record_can_be_unpacked_on_its_own(spark, tmp_path):
+    htmls = [None, "a" * (17 << 20), *(prose(seed, 200) for seed in range(6))]
+    records = archived(spark, tmp_path, [(page_id, "http://a", html) for page_id, html in enumerate(htmls)])
+    members = []
+    for file in (tmp_path / "warc").glob("*.warc.gz"):
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            members.append(member.decompress(rest))
+            assert member.eof
+            rest = member.unused_data
+    digests = [(hashlib.sha1(member).hexdigest(),) for member in members if member]
+    assert len(digests) == len(htmls)
+    assert_same_rows(records.selectExpr("sha1(record)"), digests)
+
+
 def test_records_of_other_writers(spark, tmp_path):
     payload = bytes(range(256))
     originals = [foreign_record("resource", payload, payload), foreign_record("revisit", b"", payload)]
