@@ -105,13 +105,16 @@ def _guess(text: str, model: LanguageModel, min_closeness: float) -> tuple[str,
 
 
 def _examples(labelled: DataFrame, limit: int) -> DataFrame:
-    """Each language is thinned to about twice the limit where it is read, so none is shuffled whole."""
-    rows = labelled.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
-    counts = materialize(rows.groupBy("lang").count())
+    """Each language is thinned to about twice the limit where it is read, so none is shuffled whole.
+
+    Copies of a text share one lot, so the share that is drawn goes by the number of distinct texts.
+    """
+    rows = labelled.select(F.col("lang").cast("string"), "text").dropna()
+    counts = materialize(rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")))
     if counts.count() > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     lot = F.xxhash64("text") / 2.0**64 + 0.5
-    is_drawn = (lot * F.col("count") <= 2 * limit) & F.col("text").isNotNull()
+    is_drawn = lot * F.col("count") <= 2 * limit
     drawn = rows.join(F.broadcast(counts), "lang").where(is_drawn).select("lang", "text").distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(lot, "text"))
     return drawn.withColumn("place", place).where(F.col("place") <= limit).drop("place")

@@ -51,6 +51,13 @@ def test_no_examples_and_tied_examples(spark, examples, expected):
     assert identify_languages(documents(spark, []), tiny).count() == 0
 
 
+def test_copies_and_null_texts_do_not_crowd_out_a_language(spark):
+    varied = [("aa", prose(seed, 40, SCRIPTS[0][1])) for seed in range(30)]
+    few = [("bb", prose(seed, 40, SCRIPTS[1][1])) for seed in range(3)]
+    crowded = labelled(spark, varied + few + few[:1] * 5000 + [("bb", None)] * 5000)
+    assert sorted(set(fit_languages(crowded, examples_per_language=10).languages)) == ["aa", "bb"]
+
+
 def test_held_out_accuracy(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     guessed = queries.document_languages(spark, data_dir).where("held_out")
