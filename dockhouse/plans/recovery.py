@@ -3,11 +3,15 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockhouse.operators.history import HORIZON, ChangeHistory, StatementLog
-from dockhouse.tables.table import Table
+from dockhouse.operators.joins import broadcast_if_small
+from dockhouse.tables.table import PARTITION, Table
 from dockhouse.tables.tracked import Journal
 
+_CHANGE = ["row_id", "version"]
+
 
 def restore_before(journal: Journal, name: str, statement_id: str) -> None:
     """Put a tracked table back as it was just before a statement.
@@ -35,14 +39,16 @@ def purge_history(history: ChangeHistory, into: Table, now: datetime | str | Non
 
     ``into`` takes its columns by name and may be the table that ``history`` reads. The new horizons
     are stored first, in ``<into>_horizons``, so even after a stop no read gets an incomplete state. A purge
-    in place that finds nothing to remove writes no changes.
+    in place rewrites only the partitions that hold changes to remove; in the others, repeats of a change stay.
     """
     horizons = into.companion("horizons", HORIZON)
     earlier_purges = horizons.last_batch()
     horizons.append(history.log.due_horizons(now))
     retained = history.retained(horizons.read_after(earlier_purges))
     is_in_place = set(history.changes.inputFiles()) == set(into.read().inputFiles()) != set()
-    if not is_in_place or retained.count() < into.read().count():
+    if is_in_place:
+        _keep_only(into, retained)
+    else:
         into.replace(retained.select(*into.schema.names))
     return stored_history(history.log.statements, into)
 
@@ -51,3 +57,13 @@ def stored_history(statements: DataFrame, changes: Table) -> ChangeHistory:
     """The history in a table of changes. It refuses the states that purges have removed."""
     log = StatementLog(statements, changes.companion("horizons", HORIZON).read())
     return ChangeHistory(log, changes.read().drop("table_name"))
+
+
+def _keep_only(changes: Table, retained: DataFrame) -> None:
+    """The expired changes are found by their keys alone, so values are read only where they must move."""
+    stored = changes.read_with_partitions().select(*_CHANGE, PARTITION).distinct()
+    expired = broadcast_if_small(stored.join(retained.select(*_CHANGE), _CHANGE, "left_anti"))
+    touched = set(expired.agg(F.collect_set(PARTITION)).first()[0])
+    if touched:
+        kept = changes.read(touched).join(expired, _CHANGE, "left_anti")
+        changes.replace_partitions(touched, kept.select(*changes.schema.names))

@@ -4,8 +4,10 @@ import pytest
 
 from dockhouse import Database, Journal, Table
 from dockhouse.operators.history import BeyondRetention, ChangeHistory, StatementLog
-from dockhouse.plans.recovery import purge_history, restore_before
+from dockhouse.plans.recovery import purge_history, restore_before, stored_history
 from dockhouse.queries.inputs import read_table
+from dockhouse.storage import materialize
+from dockhouse.tables.table import PARTITION
 from tests.compare import assert_same_rows, rows
 from tests.helpers import frame, stopping
 
@@ -149,3 +151,20 @@ def test_purged_history_answers_as_before_from_its_base_on(database, history):
     once = rows(purged.changes)
     assert_same_rows(purge_history(purged, stored).changes, once)
     assert stored.read().inputFiles() == purged.changes.inputFiles()
+
+
+@pytest.mark.parametrize("split_by", ["", "version DIV 100"])
+def test_a_purge_in_place_rewrites_only_partitions_with_expired_changes(database, history, split_by):
+    changes = history.committed().distinct()
+    needed = materialize(history.retained(history.log.due_horizons()).select(*changes.columns))
+    stored = database.create_table("changes", changes.schema, split_by=split_by)
+    stored.append(needed)
+    stored.append(changes.subtract(needed))
+    placed = stored.read_with_partitions()
+    touched = {part for (part,) in rows(placed.join(needed, ["row_id", "version"], "left_anti").select(PARTITION))}
+    untouched_files = set(stored.read(stored.file_sizes().keys() - touched).inputFiles())
+    assert touched and untouched_files
+
+    purge_history(stored_history(history.log.statements, stored), stored)
+    assert untouched_files <= set(stored.read().inputFiles())
+    assert_same_rows(stored.read(), needed)
