@@ -62,10 +62,21 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's self-evident secrets by kind, and all its spans, linked credential parts included."""
+    """Each document's self-evident secrets by kind, and all its spans, linked credential parts included.
+
+    A self-evident secret spans its whole match, so an assignment starts at its name, not at its value.
+    Spans are listed by start, then by rule.
+    """
+    kinds = F.lit([rule.kind for rule in credentials.RULES])
+
+    def span_of(part: Column) -> Column:
+        start = F.when(part.is_weak, part.start).otherwise(part.match_start).alias("start")
+        rule = F.array_position(kinds, part.kind).alias("rule")
+        return F.struct(start, rule, part.kind.alias("kind"), part.end.alias("end"))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda part: F.concat_ws(":", part.kind, part.start, part.end)), ",")
+        spans = F.sort_array(F.transform(secrets, span_of))
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda part: part.kind == kind)).cast("long").alias(f"n_{kind}")

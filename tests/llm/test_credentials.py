@@ -1,7 +1,9 @@
 import random
 import re
+from hashlib import sha256
 
 from dockhouse.llm.credentials import find_secrets, redact_secrets
+from dockhouse.llm.queries import secret_spans
 from tests.compare import assert_same_rows, rows
 from tests.llm.made_up import documents, prose
 
@@ -72,5 +74,23 @@ def test_odd_rows_and_redaction(spark):
     assert_same_rows(redacted.select("doc_id", "text"), expected)
 
 
+def test_the_report_spans_whole_assignments(spark, tmp_path):
+    # Each text has its counts by kind, its self-evident spans, and the linked spans that follow them.
+    cases = {
+        '😀 token = "0123456789abcdef"': ((1, 0, 1), ["assign:2:27", "hex:11:27"], []),
+        f"API_KEY:{ACCESS}": ((1, 1, 0), ["assign:0:28", "access:8:28"], []),
+        "secret=madeup01234 db_passwd=madeup012345": ((1, 0, 0), ["assign:22:41"], []),
+        "user=token=madeup012345": ((1, 0, 0), ["assign:5:23"], ["account:5:10"]),
+        "user=robin\npwd=tulip7": ((0, 0, 0), [], ["account:5:10", "password:15:21"]),
+        None: ((0, 0, 0), [], []),
+    }
+    documents(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, sha256(",".join(base).encode()).hexdigest(), ",".join(base + linked))
+        for doc_id, (counts, base, linked) in enumerate(cases.values())
+    ]
+    assert_same_rows(secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_no_documents(spark):
     assert find_secrets(documents(spark, [])).count() == redact_secrets(documents(spark, [])).count() == 0
