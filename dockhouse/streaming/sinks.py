stream_history_replica: do not merge rows that are stored merged

Symptom: The replica wrote and read 46.0 MB of shuffle for 9 MB of changes.
Evidence: The batch's merge shuffled 27 MB; the view then shuffled its 200,000 rows again (19 MB), although each key was stored once.
Fix: After a keyed table's first batch and after compact(), its view shows the stored rows as they are, and it goes back to merging before the next batch is added. A DataFrame taken in between keeps showing that state.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 321 -> 223 s, shuffle 0.52 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 746 -> 483 s, shuffle 3.16 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.09 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 310 -> 226 s, shuffle 0.54 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -65,6 +65,9 @@ class MergedTable:
     output again. Each batch is merged and appended to ``<name>_updates``. The view ``name`` merges
     those and shows the rows that meet ``visible``, so deleted keys can stay behind as markers. Once
     the updates have doubled the table, the merged rows are stored in their place.
+
+    After the first batch and after ``compact``, each key is stored once. Until the next batch the view
+    then shows the rows as they are, which spares every read a shuffle of the whole table.
     """
 
     def __init__(
@@ -76,21 +79,47 @@ class MergedTable:
         visible: str = "true",
     ):
         self.merge = merge
+        self.visible = visible
+        self.view = database.qualified(name)
         self.updates = database.create_table(f"{name}_updates", columns)
-        merged = merge.format(rows=self.updates.qualified)
-        database.create_view(name, f"SELECT * FROM ({merged}) WHERE {visible}")
+        database.create_view(name, self._view_query(merging=True))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         if not prepare_for(self.updates, batch):
             return
-        if self._has_doubled():
-            self.compact()
+        earlier = self.updates.batches()
+        if len(earlier) == 1:
+            self._resume_merging()
+        elif self._has_doubled():
+            self._store_merged()
         self.updates.append(self._merged(rows), batch)
+        if not earlier:
+            self._alter_view(merging=False)
 
     def compact(self) -> None:
         """Store the merged rows in place of the updates."""
+        self._store_merged()
+        self._alter_view(merging=False)
+
+    def _store_merged(self) -> None:
         self.updates.replace(self._merged(self.updates.read()))
 
+    def _resume_merging(self) -> None:
+        """Get ready for a second batch, which queries that were planned without the merge must not see.
+
+        A rewrite, even of no rows, leaves those queries with the catalog table that they have.
+        """
+        self._alter_view(merging=True)
+        self.updates.replace_partitions([], self.updates.read([]))
+
+    def _alter_view(self, merging: bool) -> None:
+        self.updates.spark.sql(f"ALTER VIEW {self.view} AS {self._view_query(merging)}")
+
+    def _view_query(self, merging: bool) -> str:
+        stored = self.updates.qualified
+        rows = f"({self.merge.format(rows=stored)})" if merging else stored
+        return f"SELECT * FROM {rows} WHERE {self.visible}"
+
     def _has_doubled(self) -> bool:
         """Merging only then keeps both the work of reads and the rewriting within a constant factor."""
         location = self.updates.location()

@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ from dockhouse.streaming.trip_feed import ArrivalDelays, BikeSessions, DistinctT
 from dockhouse.streaming.weather_feed import LatestCityWeather, TripWeatherJoin
 from dockhouse.tables.table import by_day, by_hash
 from tests.compare import assert_same_rows, rows, run_sql
-from tests.helpers import Stopped, frame, spoil, stopping, write_files
+from tests.helpers import Stopped, final_plan, frame, spoil, stopping, write_files
 from tests.odd_rows import trip_line
 
 WAVES = 3
@@ -107,6 +108,84 @@ def test_sinks_compact_themselves_and_notice_a_lost_checkpoint(spark, database,
         total.upsert(spark.range(1).toDF("n"), 1)
 
 
+def small_replica(database: Database) -> Replica:
+    """Versions 1 to 5 belong to the table 'a', and version 6 to 'b'."""
+    statements = [*((version, "a") for version in range(1, 6)), (6, "b"), (7, "*"), (8, None), (None, "a")]
+    log = StatementLog(frame(database.spark, "version bigint, table_name string", statements))
+    return Replica(database, "replica", log, "value string")
+
+
+def apply_changes(replica: Replica, batch: int, *changes: tuple) -> None:
+    columns = "row_id bigint, version bigint, change_type string, value string"
+    replica.process(frame(replica.database.spark, columns, changes), batch)
+
+
+def test_rows_that_are_stored_merged_are_read_without_a_shuffle(database):
+    replica = small_replica(database)
+    apply_changes(replica, 1, (1, 1, "insert", "x"), (2, 1, "insert", "y"), (2, 3, "delete", None))
+    assert "Exchange" not in final_plan(replica.read())
+    assert rows(replica.read()) == [("a", 1, 1, "x")]
+
+    apply_changes(replica, 2, (1, 4, "insert", None), (2, 2, "insert", "late"))
+    assert rows(replica.read()) == [("a", 1, 4, None)]
+    replica.rows.compact()
+    assert "Exchange" not in final_plan(replica.read())
+    assert rows(replica.read()) == [("a", 1, 4, None)]
+
+    apply_changes(replica, 3, (1, 5, "delete", None), (2, 5, "insert", "back"))
+    assert rows(replica.read()) == [("a", 2, 5, "back")]
+
+
+@pytest.mark.parametrize("restarted", [False, True])
+def test_an_earlier_query_never_sees_two_batches_unmerged(database, restarted):
+    replica = small_replica(database)
+    apply_changes(replica, 1, (1, 1, "insert", "old"))
+    earlier = replica.read()
+    apply_changes(small_replica(database) if restarted else replica, 2, (1, 2, "insert", "new"))
+    assert rows(earlier) == [("a", 1, 1, "old")]
+    assert rows(replica.read()) == [("a", 1, 2, "new")]
+
+
+@pytest.mark.parametrize("step", ["replace_partitions", "register", "adopt"])
+def test_a_second_batch_that_is_stopped_halfway_is_merged_after_all(database, step):
+    replica = small_replica(database)
+    apply_changes(replica, 1, (1, 1, "insert", "old"))
+    with stopping(Table, step):
+        apply_changes(replica, 2, (1, 2, "insert", "new"))
+    assert rows(replica.read()) == [("a", 1, 1, "old")]
+    apply_changes(small_replica(database), 2, (1, 2, "insert", "new"))
+    assert rows(replica.read()) == [("a", 1, 2, "new")]
+
+
+def test_merging_small_files_does_not_count_as_merging_keys(database):
+    replica = small_replica(database)
+    apply_changes(replica, 1, (1, 1, "insert", "old"))
+    apply_changes(replica, 2, (1, 2, "insert", "new"))
+    replica.rows.updates.compact()
+    assert replica.rows.updates.batches() == [2]
+    assert rows(replica.read()) == rows(small_replica(database).read()) == [("a", 1, 2, "new")]
+
+
+@pytest.mark.parametrize("cuts", [[], [0], [1, 4]])
+def test_a_replica_of_null_repeated_and_uncommitted_changes(database, cuts):
+    changes = [
+        (None, 1, "insert", "old"),
+        *[(1, 2, "insert", None)] * 2,
+        (2, 3, "delete", None),
+        (None, 2, "insert", "new"),
+        (1, 1, "insert", "old"),
+        (2, 2, "insert", "late"),
+        (2, 6, "insert", ""),
+        (3, 1, "insert", "old"),
+        (3, 2, None, "untyped"),
+        *((1, version, "delete", None) for version in (7, 8, 9, None)),
+    ]
+    replica = small_replica(database)
+    for batch, (start, end) in enumerate(pairwise([0, *cuts, len(changes)]), start=1):
+        apply_changes(replica, batch, *changes[start:end])
+    assert_same_rows(replica.read(), [("a", None, 2, "new"), ("a", 1, 2, None), ("b", 2, 6, "")])
+
+
 def test_a_lookup_opens_only_the_days_of_its_batch(spark, database):
     table = database.create_table("times", "at timestamp_ntz", split_by=by_day("at"))
     table.append(frame(spark, "at timestamp_ntz", [(datetime(2014, 1, day),) for day in range(1, 23)]))
