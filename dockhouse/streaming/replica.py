stream_history_replica: shuffle each change with its version only once

Symptom: Merging the changes wrote and read 27.1 MB of shuffle for 9 MB of input.
Evidence: One max_by per column put 17 extra copies of the version into each of the 287,073 shuffled rows.
Fix: Keep the first change per row by descending version. Spark cuts that to one change per row and task before the shuffle, so a much-changed row stays cheap. Batches, compactions and reads all use this merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 321 -> 223 s, shuffle 0.52 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 746 -> 483 s, shuffle 3.16 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.09 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 310 -> 226 s, shuffle 0.54 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -9,6 +9,13 @@ from dockhouse.streaming.job import StreamJob
 from dockhouse.streaming.sinks import MergedTable
 from dockhouse.tables.database import Database, column_list
 
+# Spark applies the filter on the rank before the shuffle too, so each task sends on one change per row.
+_LATEST_CHANGES = """
+    SELECT * EXCEPT (_change_rank) FROM (
+        SELECT *, row_number() OVER (PARTITION BY table_name, row_id ORDER BY version DESC) AS _change_rank
+        FROM {rows})
+    WHERE _change_rank = 1"""
+
 
 class Replica(StreamJob):
     """Applies the changes that ``log`` has committed, in whatever order they arrive.
@@ -20,21 +27,17 @@ class Replica(StreamJob):
     def __init__(self, database: Database, name: str, log: StatementLog, columns: str | StructType):
         super().__init__(database, name)
         self.log = log
-        values = f"change_type string, {column_list(columns)}"
-        latest = ", ".join(
-            f"max_by({name}, version) AS {name}" for name in map(identifier, StructType.fromDDL(values).names)
-        )
         self.rows = MergedTable(
             database,
             name,
-            f"table_name string, row_id bigint, version bigint, {values}",
-            f"""SELECT table_name, row_id, max(version) AS version, {latest}
-                FROM {{rows}} GROUP BY table_name, row_id""",
+            f"table_name string, row_id bigint, version bigint, change_type string, {column_list(columns)}",
+            _LATEST_CHANGES,
             visible="change_type = 'insert'",
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.rows.upsert(ChangeHistory(self.log, rows).committed(), batch)
+        committed = ChangeHistory(self.log, rows).committed()
+        self.rows.upsert(committed.select(*map(identifier, self.rows.updates.schema.names)), batch)
 
     def read(self) -> DataFrame:
         return super().read().drop("change_type")

@@ -5,6 +5,7 @@ import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
@@ -17,6 +18,11 @@ class Stopped(Exception):
     """Stands for a job that dies."""
 
 
+class Shuffle(NamedTuple):
+    rows: int
+    columns: int
+
+
 def frame(spark: SparkSession, columns: str, rows: list) -> DataFrame:
     """A DataFrame of tuples or dicts."""
     schema = StructType.fromDDL(columns)
@@ -43,6 +49,26 @@ def final_plan(query: DataFrame) -> str:
     return query._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(query: DataFrame) -> list[Shuffle]:
+    """What each shuffle of the query has written. One that the plan reads twice is listed twice."""
+
+    def below(node) -> Iterator[Shuffle]:
+        name = node.nodeName()
+        if name == "Exchange":
+            yield Shuffle(node.metrics().apply("shuffleRecordsWritten").value(), node.output().size())
+        if name == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from below(node.plan())
+        elif name == "ReusedExchange":
+            yield from below(node.child())
+        for at in range(node.children().size()):
+            yield from below(node.children().apply(at))
+
+    query.collect()
+    return list(below(query._jdf.queryExecution().executedPlan()))
+
+
 def pairs_every_row(query: DataFrame) -> bool:
     """Whether the plan has a join without a key."""
     plan = query._jdf.queryExecution().executedPlan().toString()

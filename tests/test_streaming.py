@@ -20,7 +20,7 @@ from dockhouse.streaming.trip_feed import ArrivalDelays, BikeSessions, DistinctT
 from dockhouse.streaming.weather_feed import LatestCityWeather, TripWeatherJoin
 from dockhouse.tables.table import by_day, by_hash
 from tests.compare import assert_same_rows, rows, run_sql
-from tests.helpers import Stopped, final_plan, frame, spoil, stopping, write_files
+from tests.helpers import Shuffle, Stopped, final_plan, frame, shuffles, spoil, stopping, write_files
 from tests.odd_rows import trip_line
 
 WAVES = 3
@@ -186,6 +186,26 @@ def test_a_replica_of_null_repeated_and_uncommitted_changes(database, cuts):
     assert_same_rows(replica.read(), [("a", None, 2, "new"), ("a", 1, 2, None), ("b", 2, 6, "")])
 
 
+def test_a_replica_shuffles_one_plain_change_per_row_and_task(spark, database):
+    changes = spark.range(0, 4000, 1, 4).selectExpr(
+        "IF(id % 2 = 0, 'a', 'b') AS table_name",
+        "id % 2 AS row_id",
+        "id AS version",
+        "IF(id % 3 = 0, 'insert', 'delete') AS change_type",
+        "string(id) AS value",
+    )
+    merged = spark.sql(small_replica(database).rows.merge, rows=changes)
+    assert shuffles(merged) == [Shuffle(rows=8, columns=len(changes.columns))]
+    assert_same_rows(merged.select("row_id", "value"), [(0, "3998"), (1, "3999")])
+
+
+def test_a_replica_takes_its_columns_by_name(spark, database):
+    replica = small_replica(database)
+    columns = "value string, unwanted int, change_type string, version bigint, row_id bigint"
+    replica.process(frame(spark, columns, [("x", 0, "insert", 2, 9)]), 1)
+    assert rows(replica.read()) == [("a", 9, 2, "x")]
+
+
 def test_a_lookup_opens_only_the_days_of_its_batch(spark, database):
     table = database.create_table("times", "at timestamp_ntz", split_by=by_day("at"))
     table.append(frame(spark, "at timestamp_ntz", [(datetime(2014, 1, day),) for day in range(1, 23)]))
