trips_quality_checks: shuffle whole trips only where a hash repeats

Symptom: The checks wrote and read 159.1 MB of shuffle for 43 MB of trips.
Evidence: To count repeated rows, all 1,400,000 distinct trips were shuffled with their 16 columns; only 7,000 have a copy.
Fix: Count the five row checks in a narrow scan, shuffle one hash per trip, and compare by value only the trips whose hash repeats. Those hashes are counted first and broadcast only up to a million, and one per ten trips; beyond that all trips are compared as before, on top of the hash pass.
Effect: at 1 GB of input CPU 236 -> 228 s, shuffle 1.60 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 1.13 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 714 -> 606 s, shuffle 9.57 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 6.79 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 222 -> 223 s, shuffle 1.60 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 1.12 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockhouse.functions.clock import timestamp
 from dockhouse.schemas import TRIP_COLUMNS
+from dockhouse.storage import materialize
 
 # Ages refer to a fixed year, so that a report does not change with the day on which it runs.
 REPORT_YEAR = 2019
@@ -21,6 +22,10 @@ QUALITY_CHECKS = {
     "early_birth_year": f"NOT ({PLAUSIBLE_BIRTH_YEAR})",
 }
 
+# Repeated hashes are broadcast only while they are few, and leave enough trips out to be worth their memory.
+_MAX_REPEATED_HASHES = 1_000_000
+_MAX_REPEATED_SHARE = 0.1
+
 
 def age(year: int = REPORT_YEAR) -> Column:
     return (year - F.col("birth_year")).alias("age")
@@ -45,15 +50,20 @@ def durations_with_age(trips: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
 
 
 def quality_checks(trips: DataFrame) -> DataFrame:
-    """Per check, the number of trips that fail it. 'repeated_row' counts the surplus copies."""
-    distinct = trips.groupBy(*TRIP_COLUMNS).agg(F.count("*").alias("copies"))
-    failures = {name: f"IF({test}, copies, 0)" for name, test in QUALITY_CHECKS.items()}
-    failures["repeated_row"] = "copies - 1"
+    """Per check, the number of trips that fail it. 'repeated_row' counts the surplus copies.
+
+    Only the trips that share their hash with another are shuffled whole. They are compared by value,
+    so a collision never changes a count.
+    """
+    failures = (F.count_if(F.expr(test)).alias(name) for name, test in QUALITY_CHECKS.items())
+    counts = trips.agg(F.count("*").alias("row_count"), *failures).first()
+    suspects = _possible_copies(trips.select(*TRIP_COLUMNS), counts.row_count)
+    distinct = suspects.groupBy(*TRIP_COLUMNS).agg(F.count("*").alias("copies"))
     totals = distinct.selectExpr(
-        "coalesce(sum(copies), 0) AS row_count",
-        *(f"coalesce(sum({rows}), 0) AS {name}" for name, rows in failures.items()),
+        *(f"{count}L AS {name}" for name, count in counts.asDict().items()),
+        "coalesce(sum(copies - 1), 0) AS repeated_row",
     )
-    report = totals.unpivot("row_count", list(failures), "check_name", "failed_count")
+    report = totals.unpivot("row_count", [*QUALITY_CHECKS, "repeated_row"], "check_name", "failed_count")
     return report.select("check_name", "failed_count", "row_count")
 
 
@@ -66,3 +76,13 @@ def duration_quantiles(trips: DataFrame, year: int = REPORT_YEAR, rank_error: fl
     quantiles = F.percentile_approx("tripduration", [0.5, 0.9, 0.99], round(1 / rank_error))
     by_age = timed.groupBy(age(year)).agg(F.count("*").alias("trip_count"), quantiles.alias("q"))
     return by_age.selectExpr("age", "trip_count", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+
+
+def _possible_copies(rows: DataFrame, row_count: int) -> DataFrame:
+    """The rows whose hash is repeated, or all rows if there are too many such hashes to broadcast."""
+    row_hash = F.xxhash64(*rows.columns)
+    hashes = rows.groupBy(row_hash.alias("row_hash")).count()
+    repeated = materialize(hashes.where("count > 1").select("row_hash"))
+    if repeated.count() > min(_MAX_REPEATED_HASHES, _MAX_REPEATED_SHARE * row_count):
+        return rows
+    return rows.join(F.broadcast(repeated), row_hash == repeated.row_hash, "left_semi")
