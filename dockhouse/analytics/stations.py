bike_relocations: shuffle the rides of ordinary bikes only once

Symptom: The report wrote 84 MB and read 114 MB of shuffle for 43 MB of trips.
Evidence: The rides were shuffled to drop copies (28 MB), by bike and day (30 MB, read twice), and by bike to connect the days (23 MB), since 1,243,813 of 1,394,407 rides are the first or last of their bike's day.
Fix: with_previous counts the rows per key and cuts only busy keys into spans; it broadcasts at most 10,000 of them at any size. Other keys take one window, which also drops their copies. The moves are rebalanced so that the sorting tasks do not hold the distinct count too.
Effect: at 1 GB of input CPU 296 -> 224 s, shuffle 0.89 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.29 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 239 -> 101 MB; at 6 GB of input CPU 863 -> 463 s, shuffle 5.53 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.75 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 344 -> 302 MB; with hot keys, at 1 GB of input CPU 308 -> 249 s, shuffle 0.91 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.29 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 252 -> 101 MB.

@@ -71,16 +71,19 @@ def relocations(trips: DataFrame) -> DataFrame:
     order = ["starttime", "start_station_id", "end_station_id"]
     rides = trips.where("bikeid IS NOT NULL AND starttime IS NOT NULL").select("bikeid", *order)
     chained = with_previous(
-        rides.distinct(),
+        rides,
         "end_station_id",
         "from_station_id",
         keys=["bikeid"],
         order=[F.asc_nulls_last(name) for name in order],
         span=F.to_date("starttime"),
+        distinct=True,
     )
     moves = chained.withColumnRenamed("start_station_id", "to_station_id")
+    # Without the rebalancing, the tasks that sort the rides would also hold every step of the distinct count.
     return (
         moves.where("from_station_id <> to_station_id")
+        .hint("rebalance")
         .groupBy("from_station_id", "to_station_id")
         .agg(F.count("*").alias("move_count"), F.count_distinct("bikeid").alias("bike_count"))
     )

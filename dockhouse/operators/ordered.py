@@ -10,6 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Of the keys with more than so many rows, the largest count as busy. Any other key is therefore
+# small or holds less than a ten-thousandth of all rows, and the list of busy keys is always short.
+_BUSY_KEY_ROWS = 50_000
+_MAX_BUSY_KEYS = 10_000
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the ``order`` columns, with null lowest.
@@ -68,8 +73,33 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[Column | str],
     span: Column,
+    distinct: bool = False,
+) -> DataFrame:
+    """Add ``alias``, the value of ``column`` in the key's previous row.
+
+    The order has no ties, except that with ``distinct`` a row may have copies, which are dropped.
+    Only busy keys, which a first scan finds, are cut into spans. The others are shuffled once, for a
+    plain window: they have so few rows per span that connecting the spans would shuffle most of them again.
+    """
+    key_hash = F.xxhash64(F.struct(*keys))
+    sizes = rows.groupBy(key_hash.alias("_busy_key")).count().where(F.col("count") > _BUSY_KEY_ROWS)
+    busy_keys = F.broadcast(sizes.orderBy(F.desc("count"), "_busy_key").limit(_MAX_BUSY_KEYS).select("_busy_key"))
+    busy = rows.join(busy_keys, key_hash == F.col("_busy_key"), "left_semi")
+    quiet = rows.join(busy_keys, key_hash == F.col("_busy_key"), "left_anti")
+
+    whole = Window.partitionBy(*keys).orderBy(*order)
+    quiet = quiet.withColumn(alias, F.lag(column).over(whole))
+    if distinct:
+        # The window already has a row's copies side by side. Those of a busy key may be too many for one task.
+        quiet = quiet.withColumn("_is_copy", F.row_number().over(whole) > F.rank().over(whole))
+        quiet = quiet.where("NOT _is_copy").drop("_is_copy")
+        busy = busy.distinct()
+    return quiet.unionByName(_previous_by_spans(busy, column, alias, keys, order, span))
+
+
+def _previous_by_spans(
+    rows: DataFrame, column: str, alias: str, keys: Sequence[str], order: Sequence[Column | str], span: Column
 ) -> DataFrame:
-    """Add ``alias``, the value of ``column`` in the key's previous row. The order has no ties."""
     inside = Window.partitionBy(*keys, span).orderBy(*order)
     marked = rows.withColumns(
         {

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dockhouse.operators import ordered
 from dockhouse.operators.graph import connected_components, page_rank
 from dockhouse.operators.joins import BROADCAST_SETTING, as_of_join, merge_rows
 from dockhouse.operators.ordered import running, sorted_evenly, with_previous
@@ -14,7 +15,7 @@ from dockhouse.operators.reuse import ResultCache
 from dockhouse.operators.sketches import frequent_values
 from tests.by_hand import ranks_by_hand
 from tests.compare import assert_same_rows, rows
-from tests.helpers import final_plan, frame
+from tests.helpers import final_plan, frame, shuffles
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
@@ -51,6 +52,36 @@ def test_with_previous_equals_one_window(series):
     assert_same_rows(found, series.withColumn("before", F.lag("value").over(whole)))
 
 
+@pytest.mark.parametrize("distinct", [False, True])
+@pytest.mark.parametrize(
+    ("keys", "busy_rows", "busy_keys"),
+    [(["key"], 1000, 9), (["key"], 150, 9), (["key"], 0, 2), (["key"], 0, 9), (["key", "value"], 0, 4), ([], 0, 9)],
+)
+def test_with_previous_is_the_same_whichever_keys_are_busy(series, monkeypatch, keys, busy_rows, busy_keys, distinct):
+    monkeypatch.setattr(ordered, "_BUSY_KEY_ROWS", busy_rows)
+    monkeypatch.setattr(ordered, "_MAX_BUSY_KEYS", busy_keys)
+    given = series.union(series.where("at % 3 = 0")) if distinct else series
+    found = with_previous(given, "value", "before", keys=keys, order=["at"], span=F.expr("at DIV 7"), distinct=distinct)
+    whole = Window.partitionBy(*keys).orderBy("at")
+    assert_same_rows(found, series.withColumn("before", F.lag("value").over(whole)))
+
+
+@pytest.mark.parametrize("busy_key", ["-1", "NULL"])
+def test_with_previous_spreads_a_busy_key_over_tasks(spark, configure, busy_key):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    given = spark.range(0, 120_000, 1, 4).selectExpr(f"IF(id % 2 = 0, {busy_key}, id % 1000) AS key", "id AS at")
+    found = with_previous(given, "at", "before", keys=["key"], order=["at"], span=F.expr("at DIV 1000"))
+    per_task = found.groupBy(F.spark_partition_id()).agg(F.expr(f"count_if(key <=> {busy_key})"))
+    assert max(count for _, count in rows(per_task)) < 20_000
+
+
+def test_with_previous_drops_many_copies_before_it_shuffles(spark):
+    given = spark.range(0, 60_000, 1, 4).selectExpr("id DIV 60000 AS key", "id % 2 AS at")
+    found = with_previous(given, "at", "before", keys=["key"], order=["at"], span=F.expr("at DIV 7"), distinct=True)
+    assert max(shuffle.rows for shuffle in shuffles(found)) == 8
+    assert_same_rows(found, [(0, 0, None), (0, 1, 0)])
+
+
 @pytest.mark.parametrize(("step_seconds", "steps"), [(900, 40), (7, 400), (0.25, 400)])
 def test_as_of_join_equals_a_search(spark, either_join, step_seconds, steps):
     """The three densities lead to buckets of hours, minutes and seconds."""

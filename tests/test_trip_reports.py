@@ -1,13 +1,16 @@
 """Reports on trips: their results on odd rows, and how much they shuffle. All trips are made up for the tests."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockhouse.analytics import trips
+from dockhouse.analytics import stations, trips
+from dockhouse.operators import ordered
 from dockhouse.schemas import TRIP
 from dockhouse.storage import materialize
-from tests.compare import rows
+from tests.compare import assert_same_rows, rows
 from tests.helpers import final_plan, frame, shuffles
 from tests.odd_rows import at, trip
 
@@ -17,6 +20,20 @@ def trips_of_bikes(spark, bikes: list[int]) -> DataFrame:
     return materialize(frame(spark, TRIP, [trip(bikeid=bike) for bike in bikes]).coalesce(1))
 
 
+def trips_of_rides(spark, rides: list[tuple]) -> DataFrame:
+    """Stored trips, each given by its bike, its day, and the stations where it starts and ends."""
+    records = [
+        trip(
+            bikeid=bike,
+            starttime=None if day is None else at("2014-01-01") + timedelta(days=day),
+            start_station_id=start,
+            end_station_id=end,
+        )
+        for bike, day, start, end in rides
+    ]
+    return materialize(frame(spark, TRIP, records).coalesce(1))
+
+
 def failed_counts(report: DataFrame) -> dict[str, int]:
     return dict(rows(report.select("check_name", "failed_count")))
 
@@ -65,3 +82,23 @@ def test_quality_checks_compare_values_and_not_hashes(spark):
 def test_quality_checks_list_every_check_if_nothing_fails(spark, bikes):
     report = trips.quality_checks(trips_of_bikes(spark, bikes))
     assert rows(report.drop("check_name")) == [(0, len(bikes))] * 6
+
+
+def test_relocations_shuffle_the_rides_once(spark):
+    rides = [(bike, day, day, day + 1) for bike in range(20) for day in range(100) if day != 50]
+    report = stations.relocations(trips_of_rides(spark, rides))
+    assert sum(shuffle.rows for shuffle in shuffles(report)) < 1.1 * len(rides)
+    assert rows(report) == [(50, 51, 20, 20)]
+
+
+@pytest.mark.parametrize("all_busy", [False, True])
+@pytest.mark.parametrize("copies", [1, 3])
+def test_relocations_of_null_tied_and_repeated_rides(spark, monkeypatch, copies, all_busy):
+    if all_busy:
+        monkeypatch.setattr(ordered, "_BUSY_KEY_ROWS", 0)
+    moved = [(1, 0, 1, 2), (1, 0.5, 3, 2), (1, 400, 3, 4), (2, 0, 1, 2), (2, 1, 3, 3)]
+    unknown_stations = [(3, 0, 1, None), (3, 1, 5, 6), (3, 2, None, 7), (3, 3, 8, 9)]
+    tied = [(4, 0, None, 5), (4, 0, 2, None), (4, 0, 2, 1), (4, 1, 6, 6)]
+    ignored = [(None, 0, 1, 2), (None, 1, 3, 4), (1, None, 8, 9)]
+    report = stations.relocations(trips_of_rides(spark, [*moved, *unknown_stations, *tied, *ignored] * copies))
+    assert_same_rows(report, [(2, 3, 3, 2), (7, 8, 1, 1), (1, 2, 1, 1), (5, 6, 1, 1)])
